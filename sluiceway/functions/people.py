@@ -1,4 +1,4 @@
-"""Comparable forms of names and postal addresses."""
+"""Comparable forms of names and postal addresses. A missing value gives empty text."""
 
 import unicodedata
 
@@ -6,74 +6,89 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Name endings that tell generations apart.
-GENERATIONS = "jr|sr|ii|iii|iv"
+GENERATIONS = ("jr", "sr", "ii", "iii", "iv")
 
-# Words of a street address and their usual postal abbreviations.
-STREET_WORDS = {
+# Kinds of street and their postal abbreviations.
+STREET_KINDS = {
     "avenue": "ave",
     "boulevard": "blvd",
     "circle": "cir",
     "court": "ct",
     "drive": "dr",
-    "east": "e",
     "highway": "hwy",
     "lane": "ln",
-    "north": "n",
     "parkway": "pkwy",
     "place": "pl",
     "road": "rd",
-    "south": "s",
     "street": "st",
     "terrace": "ter",
-    "west": "w",
 }
 
-_LATIN = [unicodedata.normalize("NFD", chr(code)) for code in range(0xE0, 0x180)]
-_WITHOUT_ACCENT = {
-    unicodedata.normalize("NFC", letter): letter[0]
-    for letter in _LATIN
-    if len(letter) > 1 and letter.islower()
-}
+_ACCENTED = "".join(
+    letter
+    for letter in map(chr, range(0xE0, 0x180))
+    if letter.islower() and not unicodedata.is_normalized("NFD", letter)
+)
+_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+
+
+def plain_words(name: str) -> Column:
+    """A column as lower-case words with single spaces, without accents and punctuation."""
+    lower = F.lower(name)
+    unaccented = F.regexp_replace(F.translate(lower, _ACCENTED, _UNACCENTED), r"[̀-ͯ]", "")
+    plain = F.when(F.octet_length(name) == F.length(name), lower).otherwise(unaccented)
+    joined_up = F.replace(F.replace(plain, F.lit("'")), F.lit("’"))
+    return F.coalesce(F.trim(F.regexp_replace(joined_up, r"[^\p{L}\p{M}\p{N}]+", " ")), F.lit(""))
+
+
+def first_word(words: Column | str) -> Column:
+    return F.substring_index(words, " ", 1)
+
+
+def last_word(words: Column | str) -> Column:
+    return F.substring_index(words, " ", -1)
 
 
-def plain_words(text: Column) -> Column:
-    """Lower-case words with single spaces, without accents and punctuation; null if none remain."""
-    plain = F.translate(F.lower(text), "".join(_WITHOUT_ACCENT), "".join(_WITHOUT_ACCENT.values()))
-    unmarked = F.regexp_replace(plain, r"[̀-ͯ'’]", "")
-    words = F.trim(F.regexp_replace(unmarked, r"[^\p{L}\p{M}\p{N}]+", " "))
-    return F.regexp_substr(words, F.lit(".+"))
+def _before_last_word(words: Column) -> Column:
+    return F.left(words, F.length(words) - F.length(last_word(words)))
 
 
 def spoken_order(full_name: Column) -> Column:
     """A full name with the given name first and without a nickname in quotes."""
     without_nickname = F.regexp_replace(full_name, '"[^"]*"', " ")
-    family_first = rf"(?is)^([^,]+),(?!\s*(?:{GENERATIONS})\b)(.+)"
-    return F.regexp_replace(without_nickname, family_first, "$2 $1")
+    ending = rf"[\s,]+(?:{'|'.join(GENERATIONS)})\W*"
+    family_first = rf"(?is)^([^,]+?)({ending})?(?!{ending}\z),(.+?)({ending})?\z"
+    reordered = F.regexp_replace(without_nickname, family_first, "$3 $1$2$4")
+    return F.when(full_name.contains(",") | full_name.contains('"'), reordered).otherwise(full_name)
 
 
-def generation_in(words: Column) -> Column:
-    return F.regexp_substr(words, F.lit(rf"\b(?:{GENERATIONS})\b"))
+def generation_of(words: Column) -> Column:
+    """The number of the generation that a name ends with; null if there is none."""
+    position = F.find_in_set(last_word(words), F.lit(",".join(GENERATIONS)))
+    return F.when(position > 0, position)
 
 
 def without_generation(words: Column) -> Column:
-    return F.regexp_replace(words, rf" (?:{GENERATIONS})\b", "")
+    has_ending = last_word(words).isin(*GENERATIONS)
+    return F.when(has_ending, F.rtrim(_before_last_word(words))).otherwise(words)
 
 
 def street_line(address: Column) -> Column:
-    """The line that starts with a house number, or the whole address if there is none."""
-    return F.coalesce(F.regexp_substr(address, F.lit(r"(?m)^ *\d.*")), address)
+    """Of several lines, the one that starts with a house number, if there is one."""
+    numbered_line = F.regexp_replace(address, r"(?sm)\A.*?^ *(\d[^\r\n]*).*", "$1")
+    return F.when(address.contains("\n"), numbered_line).otherwise(address)
 
 
 def abbreviated_street(words: Column) -> Column:
-    short_forms = F.create_map(*[F.lit(word) for pair in STREET_WORDS.items() for word in pair])
-    short = F.transform(F.split(words, " "), lambda word: F.coalesce(short_forms[word], word))
-    return F.array_join(short, " ")
+    short_forms = F.create_map(*[F.lit(word) for pair in STREET_KINDS.items() for word in pair])
+    return F.coalesce(F.concat(_before_last_word(words), short_forms[last_word(words)]), words)
 
 
 def house_number(words: Column) -> Column:
-    return F.regexp_substr(words, F.lit(r"^\d+"))
+    return F.regexp_extract(words, r"^\d+", 0)
 
 
 def postal_digits(code: Column, length: int) -> Column:
-    """A postal code of so many digits; null for any other value and for all zeros."""
-    return F.regexp_substr(F.trim(code), F.lit(rf"^(?!0{{{length}}})\d{{{length}}}(?!\d)"))
+    """A postal code of so many digits. Any other value, and all zeros, count as missing."""
+    digits = F.regexp_extract(code, rf"^ *(?!0{{{length}}})(\d{{{length}}})(?!\d)", 1)
+    return F.coalesce(digits, F.lit(""))

@@ -1,8 +1,9 @@
 """Joins of many rows to a lookup that has few rows per key.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which an
-aggregated lookup does not, and it turns to a broadcast only after shuffling the large side. These
-joins measure first, and so run a small job when they are called.
+aggregated lookup does not, and it turns to a broadcast only after shuffling the large side. So
+unless Spark can already tell from file sizes that the lookup is small, these joins measure first,
+and run a job when they are called.
 """
 
 import math
@@ -36,6 +37,8 @@ def join_lookup(
     The lookup is computed once and measured. Within the limit it is broadcast, and ``rows`` is not
     shuffled at all. Beyond it, the join is salted.
     """
+    if _is_known_to_be_small(lookup):
+        return rows.join(lookup, list(on), how)
     lookup = pin(lookup)
     if size_in_bytes(lookup) <= broadcast_limit:
         return rows.join(F.broadcast(lookup), list(on), how)
@@ -57,6 +60,8 @@ def join_salted(
     """
     if how not in _JOINS_THAT_KEEP_THE_LEFT:
         raise ValueError(f"A {how} join would repeat lookup rows")
+    if _is_known_to_be_small(lookup):
+        return rows.join(lookup, list(on), how)
     hot = _pieces_of_hot_keys(rows if keys_from is None else keys_from, on, rows_per_piece)
     if not hot:
         return rows.join(lookup, list(on), how)
@@ -81,6 +86,13 @@ def size_in_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(size)).first()[0] or 0
 
 
+def _is_known_to_be_small(lookup: DataFrame) -> bool:
+    """Whether the planner's own estimate lets it broadcast ``lookup`` without being told to."""
+    estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
+
+
 def _pieces_of_hot_keys(rows: DataFrame, on: Sequence[str], rows_per_piece: int) -> dict[int, int]:
     """How many pieces each of the most frequent keys needs, by the hash of the key."""
     hottest = (

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 
 
-def spread_over_tasks(work: DataFrame) -> DataFrame:
-    """Deal rows out evenly over all cores.
+def spread_over_tasks(work: DataFrame, items: int, at_least: int = 1) -> DataFrame:
+    """Deal ``items`` rows out evenly, over all cores and ``at_least`` so many tasks.
 
     A row that names a file or a block of one is tiny, so adaptive execution, which goes by size,
     would give all of them to one task.
     """
-    spark = work.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return work.repartition(max(spark.sparkContext.defaultParallelism, configured))
+    cores = work.sparkSession.sparkContext.defaultParallelism
+    return work.repartition(max(min(items, cores), at_least, 1))

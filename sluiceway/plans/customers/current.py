@@ -10,6 +10,8 @@ from sluiceway.functions.text import has_text
 from sluiceway.operators.grouping import greatest_row
 from sluiceway.schemas import CUSTOMER_KEY, SOURCE_TABLES, schema_of
 from sluiceway.sinks.merged import MergedTable
+from sluiceway.sources.tables import read_table
+from sluiceway.workspace import new_folder
 
 
 @dataclass(frozen=True)
@@ -65,3 +67,12 @@ CAMPAIGN_CONTACTS = CurrentCustomers(
     first_loaded_at="first_seen",
     needs_load_time=True,
 )
+
+
+def merge_vendor_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the vendor's delivery into the stored table of current customers, and return it."""
+    path = output_dir or new_folder(spark, "vendor-customers")
+    VENDOR_CUSTOMERS.upsert(read_table(spark, data_dir, "vendor_customers"), path)
+    return VENDOR_CUSTOMERS.table(spark, path).read()

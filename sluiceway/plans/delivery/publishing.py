@@ -75,10 +75,10 @@ def publish_single_files(
 
 
 def encode_delimited_records(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "prospects"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write a whole source table in the delivery format, and return its records and their sizes."""
-    rows = read_table(spark, data_dir, table)
+    """Write the raw prospects in the delivery format, and return the records and their sizes."""
+    rows = read_table(spark, data_dir, "prospects")
     records = rows.select("fi_id", encode_record(rows.schema).alias("record"))
     write_records(records, output_dir or new_folder(spark, "records"))
     return records.withColumn("byte_count", stored_bytes("record"))

@@ -1,12 +1,12 @@
 """Recognising one person across vendors and customers from names and addresses alone.
 
-Records are never compared in pairs. Each distinct spelling, called a profile, yields one key per
-rule. Profiles that share a key are tied, and a person is a connected component of those ties. The
-work is therefore linear in the records, however many share a name or an address.
+Records are never compared in pairs. Each yields one key per rule, records that share a key are
+tied, and a person is a connected component of those ties. The work is therefore linear in the
+records, however many share a name or an address.
 """
 
-from collections.abc import Mapping
-from functools import partial, reduce
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sluiceway.functions import people
 from sluiceway.functions.text import email_address
 from sluiceway.operators.components import connected_components
-from sluiceway.operators.joins import join_salted
+from sluiceway.operators.joins import join_lookup, join_salted
 from sluiceway.sources.tables import read_table
 from sluiceway.workspace import spool
 
@@ -24,14 +24,14 @@ RECORD_KEYS = {
     "vendor_customers": "customer_key",
 }
 
-# Two records of a tenant are the same person if they agree in every field of one rule. All rules
-# need the given name, since members of a household share everything else.
+# Two records of a tenant are the same person if they agree in every field of one rule, which is
+# named for the difference that it forgives. All rules need the given name, since the members of a
+# household can share everything else.
 RULES = {
-    "same address": ("given", "family", "street", "zip5"),
-    "wrong zip code": ("given", "family", "street", "town"),
+    "misspelt family name": ("given", "family_sound", "street", "zip5"),
     "misspelt street": ("given", "family", "house_number", "zip5"),
     "missing street": ("given", "family", "zip5", "zip4"),
-    "misspelt family name": ("given", "family_sound", "street", "zip5"),
+    "wrong zip code": ("given", "family", "street", "town"),
     "new address": ("given", "family", "email_address"),
     "new family name": ("given", "street", "email_address"),
 }
@@ -44,12 +44,10 @@ _SHOWN = (
     "last_name",
     "address_1",
     "city",
-    "state",
     "zipcode",
     "email",
 )
 _RECORD = ("fi_id", "source_table", "record_key", *_SHOWN)
-_PROFILE = ("given", "families", "generation", "street", "town", "zip5", "zip4", "email_address")
 
 
 def match_people(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -58,26 +56,13 @@ def match_people(tables: Mapping[str, DataFrame]) -> DataFrame:
     ``record_count`` and ``source_count`` say how many rows and tables the person has. Stored ids
     play no part in the matching, so they can be used to check it.
     """
-    records = spool(_with_profiles(_records(tables)), "people")
-    keys = spool(_match_keys(records.select("fi_id", "profile", *_PROFILE)), "match-keys")
-    persons = connected_components(spool(_ties(keys), "ties")).select(
-        "fi_id", F.col("node").alias("profile"), "component"
-    )
-
-    sources = {f"rows_in_{name}": F.col("source_table") == name for name in tables}
+    records = spool(_with_keys(_with_comparable_fields(_records(tables))), "people")
+    row_counts = [F.count_if(F.col("source_table") == name).alias(name) for name in tables]
     profiles = spool(
-        records.groupBy("fi_id", "profile")
-        .agg(*[F.count_if(is_from).alias(name) for name, is_from in sources.items()])
-        .join(persons, ["fi_id", "profile"], "left")
-        .withColumn("person_id", F.coalesce("component", "profile")),
-        "profiles",
+        records.groupBy("fi_id", "profile", "generation", "keys").agg(*row_counts), "profiles"
     )
-    totals = profiles.groupBy("fi_id", "person_id").agg(
-        sum(F.sum(name) for name in sources).alias("record_count"),
-        sum((F.sum(name) > 0).cast("int") for name in sources).alias("source_count"),
-    )
-    labels = join_salted(profiles, totals, ["fi_id", "person_id"])
-    return join_salted(records.select(*_RECORD, "profile"), labels, ["fi_id", "profile"]).select(
+    persons = _persons(profiles, list(tables))
+    return join_salted(records.select(*_RECORD, "profile"), persons, ["fi_id", "profile"]).select(
         *_RECORD, "person_id", "record_count", "source_count"
     )
 
@@ -97,97 +82,105 @@ def _records(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tagged)
 
 
-def _with_profiles(records: DataFrame) -> DataFrame:
-    """Records with their comparable fields, and a ``profile`` id that equal spellings share."""
-    words = records.withColumns(
+def _with_comparable_fields(records: DataFrame) -> DataFrame:
+    """The name parts are often shortened, missing or out of step with the full name.
+
+    So the longer form of the given name is taken, and the family name is kept from both.
+    """
+    texts = records.withColumns(
         {
-            "full": people.plain_words(people.spoken_order(F.col("full_name"))),
-            "first": F.substring_index(people.plain_words(F.col("first_name")), " ", 1),
-            "last": people.plain_words(F.col("last_name")),
-            "suffix": people.plain_words(F.col("suffix")),
-            "street": people.plain_words(people.street_line(F.col("address_1"))),
-            "town": people.plain_words(F.concat("city", F.lit(" "), "state")),
+            "full": people.spoken_order(F.col("full_name")),
+            "first": F.col("first_name"),
+            "last": F.col("last_name"),
+            "street": people.street_line(F.col("address_1")),
+            "town": F.col("city"),
         }
+    )
+    words = texts.withColumns(
+        {c: people.plain_words(c) for c in ("full", "first", "last", "suffix", "street", "town")}
     ).withColumn("name", people.without_generation(F.col("full")))
 
-    # The name parts are often shortened, missing or out of step with the full name. The longer
-    # form of the given name is taken, and both family names are tried.
-    first, name = F.col("first"), F.col("name")
-    given_in_name = F.substring_index(name, " ", 1)
-    last_word = partial(F.substring_index, delim=" ", count=-1)
-    families = F.array(
-        last_word(people.without_generation(F.col("last"))),
-        F.when(name.contains(" "), last_word(name)),
-    )
-    described = words.withColumns(
+    in_name, in_part = people.first_word("name"), people.first_word("first")
+    name = F.col("name")
+    return words.withColumns(
         {
-            "given": F.coalesce(
-                F.when(given_in_name.startswith(first), given_in_name), first, given_in_name
-            ),
-            "families": F.array_distinct(F.array_compact(families)),
-            "generation": F.coalesce(*[people.generation_in(F.col(c)) for c in ("suffix", "full")]),
+            "given": F.when(in_name.startswith(in_part), in_name).otherwise(in_part),
+            "family_in_part": people.last_word(people.without_generation(F.col("last"))),
+            "family_in_name": F.when(name.contains(" "), people.last_word(name)).otherwise(""),
+            "generation": F.coalesce(*[people.generation_of(F.col(c)) for c in ("suffix", "full")]),
             "street": people.abbreviated_street(F.col("street")),
+            "house_number": people.house_number(F.col("street")),
             "zip5": people.postal_digits(F.col("zipcode"), 5),
             "zip4": people.postal_digits(F.col("zipcode_extended"), 4),
-            "email_address": email_address("email"),
+            "email_address": F.coalesce(email_address("email"), F.lit("")),
         }
     )
 
-    # A record that no rule applies to is a person of its own, even if others are just as empty.
-    fields = _rule_fields(F.get("families", 0))
-    matchable = F.coalesce(*[_key(rule, fields) for rule in RULES]).isNotNull()
-    described_as = F.when(matchable, F.to_json(F.struct(*_PROFILE)))
-    profile = F.xxhash64("fi_id", F.coalesce(described_as, F.to_json(F.struct(*_RECORD))))
-    return described.select(*_RECORD, *_PROFILE, profile.alias("profile"))
 
+def _with_keys(records: DataFrame) -> DataFrame:
+    """Records with their ``keys``, and a ``profile`` id that records with the same keys share.
 
-def _rule_fields(family: Column) -> dict[str, Column]:
-    return {name: F.col(name) for name in _PROFILE} | {
-        "family": family,
-        "family_sound": F.soundex(family),
-        "house_number": people.house_number(F.col("street")),
-    }
-
-
-def _key(rule: str, fields: Mapping[str, Column]) -> Column:
-    """A hash of the rule's fields; null if any of them is missing."""
-    values = [fields[name] for name in RULES[rule]]
-    return F.when(F.concat(*values).isNotNull(), F.xxhash64(F.lit(rule), *values))
+    A record that no rule applies to gets a profile of its own, even if others are just as empty.
+    """
+    families = F.array_distinct(F.array("family_in_part", "family_in_name"))
+    keys = F.array_distinct(F.array_compact(F.flatten(F.transform(families, _keys_for))))
+    profile = F.when(F.size("keys") > 0, F.xxhash64("fi_id", "generation", "keys"))
+    return records.select(*_RECORD, "generation", keys.alias("keys")).withColumn(
+        "profile", profile.otherwise(F.xxhash64(*_RECORD))
+    )
 
 
-def _match_keys(profiles: DataFrame) -> DataFrame:
-    fields = _rule_fields(F.col("family"))
-    keys = F.explode(F.array(*[_key(rule, fields) for rule in RULES]))
-    return (
-        profiles.withColumn("family", F.explode_outer("families"))
-        .select("fi_id", "profile", F.crc32("generation").alias("generation"), keys.alias("key"))
-        .where(F.col("key").isNotNull())
-    )
+def _keys_for(family: Column) -> Column:
+    """A hash of each rule's fields; null where one of them is missing."""
+    forms = {"family": family, "family_sound": F.soundex(family)}
+    keys = []
+    for number, fields in enumerate(RULES.values()):
+        values = [forms[name] if name in forms else F.col(name) for name in fields]
+        keys.append(F.when(F.least(*values) != "", F.xxhash64(F.lit(number), *values)))
+    return F.array(*keys)
 
 
-def _ties(keys: DataFrame) -> DataFrame:
+def _ties(profiles: DataFrame) -> DataFrame:
     """An edge from each profile to the least profile that shares a key with it.
 
     Where a key is shared by, say, a senior and a junior, each generation gets a hub of its own.
     """
+    keys = profiles.select("fi_id", "profile", "generation", F.explode("keys").alias("key"))
+    spans_generations = F.min("generation") != F.max("generation")
     shared = (
         keys.groupBy("fi_id", "key")
         .agg(
-            F.min("profile").alias("least"),
-            F.max("profile").alias("greatest"),
-            (F.min("generation") != F.max("generation")).alias("spans_generations"),
+            (F.count("*") > 1).alias("is_shared"),
+            F.when(spans_generations, None).otherwise(F.min("profile")).alias("least"),
         )
-        .where(F.col("least") != F.col("greatest"))
+        .where("is_shared")
+        .drop("is_shared")
     )
-    hub = F.when(F.col("spans_generations"), F.xxhash64("key", "generation"))
+    hub = F.coalesce("least", F.xxhash64("key", "generation"))
     return (
-        join_salted(keys, shared, ["fi_id", "key"])
-        .select("fi_id", F.col("profile").alias("a"), F.coalesce(hub, "least").alias("b"))
+        join_lookup(keys, shared, ["fi_id", "key"])
+        .select("fi_id", F.col("profile").alias("a"), hub.alias("b"))
         .where(F.col("a") != F.col("b"))
         .distinct()
     )
 
 
+def _persons(profiles: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """Each profile with its person, and that person's numbers of records and of sources."""
+    components = connected_components(spool(_ties(profiles), "ties"))
+    labelled = spool(
+        profiles.join(components.withColumnRenamed("node", "profile"), ["fi_id", "profile"], "left")
+        .withColumn("person_id", F.coalesce("component", "profile"))
+        .select("fi_id", "profile", "person_id", *sources),
+        "persons",
+    )
+    totals = labelled.groupBy("fi_id", "person_id").agg(
+        sum(F.sum(source) for source in sources).alias("record_count"),
+        sum((F.sum(source) > 0).cast("int") for source in sources).alias("source_count"),
+    )
+    return join_salted(labelled.drop(*sources), totals, ["fi_id", "person_id"])
+
+
 def match_people_across_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both vendors' prospects and the customers, each row labelled with the person it describes."""
     return match_people({name: read_table(spark, data_dir, name) for name in RECORD_KEYS})

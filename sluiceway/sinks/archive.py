@@ -69,21 +69,23 @@ def _can_write_at_offset(store: fs.FileSystem) -> bool:
 
 def _join_pieces(pieces: DataFrame, staging: str, in_parallel: bool) -> DataFrame:
     """One row per file, with the ``pieces`` that hold its bytes: just one if joined in parallel."""
-    if in_parallel:
+    piece_count, file_count = pieces.agg(F.count("*"), F.count_distinct("path")).first()
+    copies = piece_count - file_count
+    if in_parallel and copies:
         in_file = Window.partitionBy("path").orderBy("piece")
         later_pieces = pieces.select(
             "piece",
             F.first("piece").over(in_file).alias("first_piece"),
             (F.sum("byte_count").over(in_file) - F.col("byte_count")).alias("offset"),
         ).where(F.col("offset") > 0)
-        spread_over_tasks(later_pieces).foreach(partial(_copy_to_offset, staging))
+        spread_over_tasks(later_pieces, copies, copies).foreach(partial(_copy_to_offset, staging))
     remaining = F.array(F.min("piece")) if in_parallel else F.collect_list("piece")
     files = pieces.groupBy("path").agg(
         F.sum("row_count").alias("row_count"),
         F.sum("byte_count").alias("byte_count"),
         remaining.alias("pieces"),
     )
-    return spread_over_tasks(files)
+    return spread_over_tasks(files, file_count)
 
 
 def _write_pieces(staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

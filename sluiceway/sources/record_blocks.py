@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from sluiceway import storage
 from sluiceway.operators.tasks import spread_over_tasks
 
-BLOCK_BYTES = 64 * 1024 * 1024
+BLOCK_BYTES = 32 * 1024 * 1024
 # A line break with no quote in this many following bytes is taken to lie between records.
-LOOK_AHEAD_BYTES = 16 * 1024 * 1024
+LOOK_AHEAD_BYTES = 8 * 1024 * 1024
 
 _RECORDS_PER_BATCH = 10_000
 _LINE_END = b"\r\n"
@@ -32,9 +32,11 @@ def read_records(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES)
     """Every ``record`` of a file, folder or glob pattern, without its CRLF, and its ``file``."""
     files = spark.read.format("binaryFile").load(path).where(F.col("length") > 0)
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(block_bytes))
-    blocks = spread_over_tasks(files.select("path", F.explode(starts).alias("start")))
+    blocks = files.select("path", F.explode(starts).alias("start"))
+    block_count, size = files.agg(F.sum(F.size(starts)), F.sum("length")).fillna(0).first()
     return (
-        blocks.mapInArrow(partial(_read_blocks, block_bytes), "file string, records array<binary>")
+        spread_over_tasks(blocks, block_count, at_least=size // BLOCK_BYTES)
+        .mapInArrow(partial(_read_blocks, block_bytes), "file string, records array<binary>")
         .select("file", F.explode("records").alias("record"))
         .withColumn("record", F.col("record").cast("string"))
     )

@@ -8,8 +8,10 @@ from sluiceway.schemas import SOURCE_TABLES
 
 def read_table(spark: SparkSession, data_dir: str, name: str, tenants: Tenants = None) -> DataFrame:
     """One source table with its declared schema, for all tenants unless some are named."""
-    rows = spark.read.schema(SOURCE_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-    return for_tenants(rows.select(*SOURCE_TABLES[name].names), tenants)
+    schema = SOURCE_TABLES[name]
+    rows = spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    # In a table partitioned by tenant, Spark would otherwise put that column last.
+    return for_tenants(rows.to(schema), tenants)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
