@@ -30,13 +30,14 @@ _ACCENTED = "".join(
     if letter.islower() and not unicodedata.is_normalized("NFD", letter)
 )
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+_LOOSE_ACCENTS = r"\p{InCombiningDiacriticalMarks}"
 
 
-def plain_words(name: str) -> Column:
-    """A column as lower-case words with single spaces, without accents and punctuation."""
-    lower = F.lower(name)
-    unaccented = F.regexp_replace(F.translate(lower, _ACCENTED, _UNACCENTED), r"[̀-ͯ]", "")
-    plain = F.when(F.octet_length(name) == F.length(name), lower).otherwise(unaccented)
+def plain_words(text: Column) -> Column:
+    """Lower-case words with single spaces, without accents and punctuation."""
+    lower = F.lower(text)
+    unaccented = F.regexp_replace(F.translate(lower, _ACCENTED, _UNACCENTED), _LOOSE_ACCENTS, "")
+    plain = F.when(F.octet_length(text) == F.length(text), lower).otherwise(unaccented)
     joined_up = F.replace(F.replace(plain, F.lit("'")), F.lit("’"))
     return F.coalesce(F.trim(F.regexp_replace(joined_up, r"[^\p{L}\p{M}\p{N}]+", " ")), F.lit(""))
 

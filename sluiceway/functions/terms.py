@@ -16,8 +16,9 @@ def term_months(term: Column | str) -> Column:
 
     A term without one, or a null term, gives 0. A number beyond 64 bits gives null.
     """
-    digits = F.regexp_extract(term, r"^\s*([+-]?\d+)", 1)
-    return F.when(digits != "", digits.try_cast("bigint")).otherwise(0)
+    # A zero after the sign makes every term a number with a single use of the pattern.
+    number = F.regexp_replace(F.coalesce(term, F.lit("")), r"(?s)^\s*([+-]?)(\d*).*", r"$1\0$2")
+    return number.try_cast("bigint")
 
 
 def end_date(start: Column | str, months: Column) -> Column:

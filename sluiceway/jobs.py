@@ -1,4 +1,4 @@
-"""The jobs that can be started by name. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
+"""The jobs by name. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
 
 from collections.abc import Callable
 

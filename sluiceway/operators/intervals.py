@@ -1,4 +1,4 @@
-"""Merging half-open intervals."""
+"""Sweeps over half-open intervals, which never pair one interval with another."""
 
 from collections.abc import Sequence
 
@@ -31,3 +31,23 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
         .drop("run")
     )
+
+
+def count_covering(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, each ``point`` that integer intervals ``[start, end)`` cover, and their ``count``.
+
+    Only the two ends of an interval are shuffled, however long it is, and a key's window holds one
+    row per point at which the count changes.
+    """
+    ends = F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1)).alias("point", "change")
+    in_order = Window.partitionBy(*keys).orderBy("point")
+    return (
+        intervals.where(F.col("start") < F.col("end"))
+        .select(*keys, ends)
+        .groupBy(*keys, "point")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("count", F.sum("change").over(in_order))
+        .withColumn("until", F.lead("point").over(in_order))
+        .where(F.col("count") > 0)
+        .select(*keys, F.explode(F.sequence("point", F.col("until") - 1)).alias("point"), "count")
+    )

@@ -1,35 +1,59 @@
-"""Choosing among snapshot loads. A load is all rows of a tenant with one ``load_date_time``."""
+"""Choosing among snapshot loads. A load is all rows of a tenant with one ``load_date_time``.
+
+Spark does not skip Parquet row groups by a ``timestamp_ntz`` filter, so a large snapshot table
+should be partitioned by ``load_date``. Where rows have that column, only the days needed are read.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.functions.dates import on_day
+from sluiceway.functions.dates import on_days
 from sluiceway.operators.joins import join_lookup
+from sluiceway.schemas import LOAD_DATE
+from sluiceway.workspace import pin
 
 LOAD = ("fi_id", "load_date_time")
 
 
+def load_date() -> Column:
+    return F.col("load_date_time").cast("date").alias(LOAD_DATE)
+
+
 def loaded_rows(rows: DataFrame) -> DataFrame:
     """The rows that belong to a load, which takes both a tenant and a time."""
     return rows.where(F.col("fi_id").isNotNull() & F.col("load_date_time").isNotNull())
 
 
+def loaded_between(rows: DataFrame, first: date, last: date) -> DataFrame:
+    if LOAD_DATE in rows.columns:
+        rows = rows.where(F.col(LOAD_DATE).between(first, last)).drop(LOAD_DATE)
+    return rows.where(on_days("load_date_time", first, last))
+
+
 def daily_latest_loads(rows: DataFrame) -> DataFrame:
     """Each tenant's last load of each UTC day: ``fi_id``, ``load_date``, ``load_date_time``."""
     return (
         loaded_rows(rows)
-        .groupBy("fi_id", F.col("load_date_time").cast("date").alias("load_date"))
+        .groupBy("fi_id", load_date())
         .agg(F.max("load_date_time").alias("load_date_time"))
     )
 
 
+def rows_of_loads(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """The rows of the given loads, each with the other columns of its load."""
+    if LOAD_DATE in rows.columns:
+        loads = pin(loads)
+        (days,) = loads.agg(F.collect_set(load_date())).first()
+        rows = rows.where(F.col(LOAD_DATE).isin(days)).drop(LOAD_DATE)
+    return join_lookup(rows, loads, LOAD)
+
+
 def latest_load(rows: DataFrame, day: date) -> DataFrame:
     """All rows of each tenant's last load on ``day``. Earlier days are no fallback.
 
     The load times are aggregated and joined back, since a window would put each tenant in one task.
     """
-    of_the_day = rows.where(on_day("load_date_time", day))
-    chosen = daily_latest_loads(of_the_day).select(*LOAD)
-    return join_lookup(of_the_day, chosen, LOAD, "left_semi").select(*rows.columns)
+    of_the_day = loaded_between(rows, day, day)
+    return rows_of_loads(of_the_day, daily_latest_loads(of_the_day).select(*LOAD))

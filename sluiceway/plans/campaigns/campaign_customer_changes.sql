@@ -13,7 +13,8 @@ old_rows AS (
 ), value_sets AS (
     SELECT fi_id, customer_key, name,
            list_sort(list(DISTINCT coalesce('=' || value, 'null')) FILTER (is_new)) AS new_values,
-           list_sort(list(DISTINCT coalesce('=' || value, 'null')) FILTER (NOT is_new)) AS old_values
+           list_sort(list(DISTINCT coalesce('=' || value, 'null')) FILTER (NOT is_new))
+               AS old_values
     FROM cells GROUP BY ALL
 )
 SELECT fi_id, customer_key,

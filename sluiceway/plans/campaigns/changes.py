@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.clock import DEFAULT_RUN, RunTime
 from sluiceway.functions.dates import before_day, on_day
 from sluiceway.functions.text import has_text
 from sluiceway.operators.joins import join_lookup
-from sluiceway.operators.loads import loaded_rows
+from sluiceway.operators.loads import loaded_rows, rows_of_loads
 from sluiceway.schemas import CUSTOMER_KEY
 from sluiceway.sources.tables import read_table
 from sluiceway.workspace import pin
@@ -18,16 +18,18 @@ from sluiceway.workspace import pin
 def compare_snapshots(customers: DataFrame, run: RunTime) -> DataFrame:
     """The keys that were added, removed or changed, with the names of the changed columns.
 
-    A column has changed if its set of values for the key has. Nearly every key has one version per
-    snapshot, and one aggregation settles it. Only the others are compared value by value.
+    A column has changed if its set of values for the key has. Most customers are the same in both
+    snapshots, which a fingerprint shows without shuffling their columns. Only the rest are
+    compared value by value.
     """
-    attributes = sorted(set(customers.columns) - {*CUSTOMER_KEY, "load_date_time"})
     rows = _old_and_new_rows(customers, run)
-    candidates = pin(_compare_versions(rows, attributes))
-    unsettled = candidates.where("has_several_versions").select(*CUSTOMER_KEY)
-    by_value = _compare_values(join_lookup(rows, unsettled, CUSTOMER_KEY, "left_semi"), attributes)
-    settled = candidates.where(~F.col("has_several_versions")).drop("has_several_versions")
-    return settled.unionByName(by_value)
+    attributes = sorted(set(rows.columns) - {*CUSTOMER_KEY, "is_new"})
+    differing = pin(_compare_fingerprints(rows, attributes))
+
+    in_both = F.col("change_type").isNull()
+    suspects = join_lookup(rows, differing.where(in_both), CUSTOMER_KEY, "left_semi")
+    changed = _compare_values(suspects, attributes).withColumn("change_type", F.lit("changed"))
+    return differing.where(~in_both).unionByName(changed, allowMissingColumns=True)
 
 
 def _old_and_new_rows(customers: DataFrame, run: RunTime) -> DataFrame:
@@ -41,60 +43,46 @@ def _old_and_new_rows(customers: DataFrame, run: RunTime) -> DataFrame:
             F.max(F.when(on_day("load_date_time", run.day), time)).alias("new_load"),
         )
         .where(F.col("new_load").isNotNull())
+        .select("fi_id", F.explode(F.array("old_load", "new_load")).alias("load_date_time"))
     )
     return (
-        join_lookup(customers.where(has_text("customer_key")), loads, ["fi_id"])
-        .withColumn("is_new", time == F.col("new_load"))
-        .where(F.col("is_new") | (time == F.col("old_load")))
+        rows_of_loads(customers.where(has_text("customer_key")), loads)
+        .withColumn("is_new", on_day("load_date_time", run.day))
+        .drop("load_date_time")
     )
 
 
-def _compare_versions(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """The keys that may differ, judged by their least and greatest row in each snapshot."""
-    old_row = F.when(~F.col("is_new"), F.struct(*attributes))
-    new_row = F.when(F.col("is_new"), F.struct(*attributes))
-    extremes = rows.groupBy(*CUSTOMER_KEY).agg(
-        F.min(old_row).alias("old"),
-        F.max(old_row).alias("greatest_old"),
-        F.min(new_row).alias("new"),
-        F.max(new_row).alias("greatest_new"),
-    )
-    old, new = F.col("old"), F.col("new")
-    in_both = old.isNotNull() & new.isNotNull()
-    several = in_both & ((old != F.col("greatest_old")) | (new != F.col("greatest_new")))
-    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    differing = _names_where({name: ~old[name].eqNullSafe(new[name]) for name in attributes})
-    return extremes.where(several | ~old.eqNullSafe(new)).select(
-        *CUSTOMER_KEY,
-        change.alias("change_type"),
-        F.when(in_both, differing).alias("changed_columns"),
-        several.alias("has_several_versions"),
+def _compare_fingerprints(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """The keys that are ``added`` or ``removed``, and with a null type those with unequal rows."""
+    # The hash passes over nulls, so it is told separately where they are.
+    fingerprint = F.xxhash64(*attributes, *map(F.isnull, attributes))
+    change = F.when(F.every("is_new"), "added").when(~F.some("is_new"), "removed")
+    return (
+        rows.withColumn("fingerprint", fingerprint)
+        .groupBy(*CUSTOMER_KEY)
+        .agg(
+            change.alias("change_type"),
+            (F.min("fingerprint") != F.max("fingerprint")).alias("has_unequal_rows"),
+        )
+        .where(F.col("change_type").isNotNull() | F.col("has_unequal_rows"))
+        .drop("has_unequal_rows")
     )
 
 
 def _compare_values(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """The keys with a value that only one of the snapshots holds in some column."""
-    values = F.array(*[F.col(name).cast("string") for name in attributes])
-    differing = _names_where(
-        {name: F.array_contains("positions", index) for index, name in enumerate(attributes)}
-    )
+    """Per key, the ``changed_columns`` with a value that only one of the snapshots holds."""
+    values = F.array(*attributes).cast("array<string>")
+    names = F.collect_set(F.lit(list(attributes))[F.col("position")])
     return (
         rows.select(*CUSTOMER_KEY, "is_new", F.posexplode(values).alias("position", "value"))
         .groupBy(*CUSTOMER_KEY, "position", "value")
         .agg((F.min("is_new") == F.max("is_new")).alias("on_one_side"))
         .where("on_one_side")
         .groupBy(*CUSTOMER_KEY)
-        .agg(F.collect_set("position").alias("positions"))
-        .select(
-            *CUSTOMER_KEY, F.lit("changed").alias("change_type"), differing.alias("changed_columns")
-        )
+        .agg(F.array_join(F.sort_array(names), ",").alias("changed_columns"))
     )
 
 
-def _names_where(conditions: dict[str, Column]) -> Column:
-    return F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])
-
-
 def campaign_customer_changes(
     spark: SparkSession, data_dir: str, run: RunTime = DEFAULT_RUN
 ) -> DataFrame:

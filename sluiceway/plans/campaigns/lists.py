@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from sluiceway.clock import DEFAULT_RUN, RunTime
 from sluiceway.functions.text import has_text
 from sluiceway.operators.grouping import greatest_row
-from sluiceway.operators.joins import join_lookup
-from sluiceway.operators.loads import LOAD, daily_latest_loads, latest_load
+from sluiceway.operators.loads import daily_latest_loads, latest_load, rows_of_loads
 from sluiceway.plans.exports.snapshots import mailing_list_snapshot
 from sluiceway.schemas import CUSTOMER_KEY
 from sluiceway.sources.tables import read_table, read_tables
@@ -49,7 +48,7 @@ def measure_turnover(mailing_list: DataFrame) -> DataFrame:
     entries = F.posexplode(F.array("load_date", "next_date")).alias("age", "snapshot_date")
     is_member, was_member = F.col("is_member"), F.col("was_member")
     return (
-        join_lookup(_memberships(mailing_list), snapshots, LOAD)
+        rows_of_loads(_memberships(mailing_list), snapshots)
         .select("fi_id", "list_id", "customer_key", entries)
         .where(F.col("snapshot_date").isNotNull())
         .groupBy("fi_id", "snapshot_date", "list_id", "customer_key")

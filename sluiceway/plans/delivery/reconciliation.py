@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sluiceway.clock import DEFAULT_RUN, RunTime
 from sluiceway.functions.dates import time_text
 from sluiceway.operators.grouping import greatest_row
+from sluiceway.operators.loads import load_date
 from sluiceway.plans.campaigns.history import count_loads
 from sluiceway.plans.delivery import outcomes
 from sluiceway.plans.delivery.publishing import MAILING_LISTS, tenant_of
@@ -76,7 +77,7 @@ def find_unannounced_loads(tables: Mapping[str, DataFrame], routed: DataFrame) -
     ``last_request_at`` is the day's last request for the table, if there was one before the load.
     """
     day = ("source_table", "fi_id", "load_date")
-    loads = count_loads(tables).withColumn("load_date", F.col("load_date_time").cast("date"))
+    loads = count_loads(tables).withColumn("load_date", load_date())
     table_of = F.create_map(*[F.lit(name) for pair in SNAPSHOT_EXPORTS.items() for name in pair])
     last_requests = (
         routed.where(F.col("status") == outcomes.ROUTED)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluiceway.functions.evaluation import computed_once
 from sluiceway.operators.tenants import TENANT_ID_PATTERN
 from sluiceway.plans.delivery import outcomes
 from sluiceway.sources.tables import read_table
@@ -26,6 +27,10 @@ class Deployment:
     region: str = "west"
 
 
+def _parsed(text: Column, schema: str) -> Column:
+    return computed_once(F.from_json(text, schema, _STRICT_JSON))
+
+
 def decode_requests(events: DataFrame) -> DataFrame:
     """One row per request, however often its event was delivered.
 
@@ -35,8 +40,8 @@ def decode_requests(events: DataFrame) -> DataFrame:
     """
     event, message = F.col("event"), F.col("message")
     first_record = F.get(F.from_json(event["Records"], _RECORDS), 0)
-    parsed = events.withColumn("event", F.from_json("payload", _ENVELOPE, _STRICT_JSON)).withColumn(
-        "message", F.from_json(first_record["Sns"]["Message"], _MESSAGE, _STRICT_JSON)
+    parsed = events.withColumn("event", _parsed(F.col("payload"), _ENVELOPE)).withColumn(
+        "message", _parsed(first_record["Sns"]["Message"], _MESSAGE)
     )
     event_type = (
         F.when(event.isNull() | event["invalid"].isNotNull(), "malformed")

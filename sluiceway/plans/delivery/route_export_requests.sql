@@ -1,8 +1,8 @@
 WITH judged AS (
     SELECT *,
            contains(prefix_template, '{fi_id}') AS per_tenant,
-           if(per_tenant AND regexp_full_match(requested_fi_id, '[0-9]{1,18}'), requested_fi_id, NULL)
-               ::BIGINT AS fi_id,
+           if(per_tenant AND regexp_full_match(requested_fi_id, '[0-9]{1,18}'),
+              requested_fi_id, NULL)::BIGINT AS fi_id,
            CASE WHEN event_type IN ('unknown', 'malformed')
                     THEN ['error', event_type || ' event: ' || coalesce(payload, 'None')]
                 WHEN step IS NULL

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.clock import RunTime
-from sluiceway.functions.dates import on_day, on_days
+from sluiceway.functions.dates import on_day
 from sluiceway.operators.joins import join_lookup
-from sluiceway.operators.loads import LOAD, daily_latest_loads
+from sluiceway.operators.loads import daily_latest_loads, loaded_between, rows_of_loads
 from sluiceway.plans.exports import extracts, monthly, snapshots
 from sluiceway.plans.subscriptions.rules import BILLING_TABLES
 from sluiceway.sources.sql import run_query
@@ -50,9 +50,9 @@ class TenantSnapshot:
     def rows(self, read: Read, files: DataFrame) -> DataFrame:
         files = files.withColumn("load_date", F.col("run_at").cast("date"))
         first, last = files.agg(F.min("load_date"), F.max("load_date")).first()
-        recent = read(self.table).where(on_days("load_date_time", first, last))
+        recent = loaded_between(read(self.table), first, last)
         loads = daily_latest_loads(recent).join(files, ["fi_id", "load_date"])
-        return join_lookup(recent, loads, LOAD).select("path", *self.layout(F.col("run_at")))
+        return rows_of_loads(recent, loads).select("path", *self.layout(F.col("run_at")))
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ def _ties(rows: DataFrame, *columns: str) -> DataFrame:
 def cluster_identifiers(
     prospects: DataFrame, customers: DataFrame, mapping: DataFrame
 ) -> DataFrame:
-    """``cluster_id`` is the cluster's smallest ``id_type:id_value``, so it is stable across runs."""
+    """``cluster_id`` is the cluster's smallest ``id_type:id_value``, the same in every run."""
     edges = (
         _ties(prospects, "prospect_key", "master_person_id")
         .unionByName(_ties(customers, "customer_key", "master_person_id"))

@@ -87,18 +87,20 @@ def _with_comparable_fields(records: DataFrame) -> DataFrame:
 
     So the longer form of the given name is taken, and the family name is kept from both.
     """
-    texts = records.withColumns(
-        {
-            "full": people.spoken_order(F.col("full_name")),
-            "first": F.col("first_name"),
-            "last": F.col("last_name"),
-            "street": people.street_line(F.col("address_1")),
-            "town": F.col("city"),
-        }
+    texts = {
+        "full": people.spoken_order(F.col("full_name")),
+        "first": "first_name",
+        "last": "last_name",
+        "suffix": "suffix",
+        "street": people.street_line(F.col("address_1")),
+        "town": "city",
+    }
+    # Six copies of the clean-up would make a generated method too large for the JVM to compile.
+    words = (
+        records.withColumn("words", F.transform(F.array(*texts.values()), people.plain_words))
+        .withColumns({name: F.col("words")[index] for index, name in enumerate(texts)})
+        .withColumn("name", people.without_generation(F.col("full")))
     )
-    words = texts.withColumns(
-        {c: people.plain_words(c) for c in ("full", "first", "last", "suffix", "street", "town")}
-    ).withColumn("name", people.without_generation(F.col("full")))
 
     in_name, in_part = people.first_word("name"), people.first_word("first")
     name = F.col("name")

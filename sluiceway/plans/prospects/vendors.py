@@ -34,7 +34,7 @@ def unify_prospects(prospects: DataFrame, sparse_prospects: DataFrame) -> DataFr
 
 def load_prospect_table(unified: DataFrame, path: str) -> DataFrame:
     """Store unified rows, replacing only the tenants and vendors that occur among them."""
-    return replace_partitions(unified, path, ["vendor_name", "fi_id"])
+    return replace_partitions(unified, path, ["fi_id", "vendor_name"])
 
 
 def measure_email_overlap(prospects: DataFrame, sparse_prospects: DataFrame) -> DataFrame:

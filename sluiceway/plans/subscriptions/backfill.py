@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from sluiceway.clock import DEFAULT_RUN, RunTime
 from sluiceway.functions.dates import month_end, month_number
 from sluiceway.functions.text import has_text
-from sluiceway.plans.subscriptions.rules import BILLING_TABLES, as_reported, booked_payments
+from sluiceway.operators.intervals import count_covering
+from sluiceway.plans.subscriptions.rules import (
+    BILLING_TABLES,
+    as_reported,
+    booked_payments,
+    of_known_providers,
+)
 from sluiceway.sinks.partitioned import replace_partitions
 from sluiceway.sources.tables import read_tables
 from sluiceway.workspace import new_folder
@@ -16,19 +22,20 @@ from sluiceway.workspace import new_folder
 _GROUP = ("fi_id", "provider_id")
 
 
-def _active_spans(subscriptions: DataFrame) -> DataFrame:
-    """The ``first_month`` and ``last_month`` in which a subscription counts without being paid.
+def _active_months(subscriptions: DataFrame) -> DataFrame:
+    """The month numbers ``[start, end)`` in which a subscription counts without being paid.
 
-    It counts in the month it starts in, and then while it outlasts the month. Both are null if it
-    has no subscriber or no start.
+    It counts in the month it starts in, and then while it outlasts the month. The range is empty if
+    it has no subscriber or no start.
     """
+    counts = has_text("subscriber_id") & F.col("effective_date").isNotNull()
     start = month_number("effective_date")
-    last = F.greatest(start, month_number("end_date") - 1)
+    end = F.greatest(start + 1, month_number("end_date"))
     return as_reported(subscriptions).select(
         "subscription_id",
         *_GROUP,
-        F.when(has_text("subscriber_id"), start).alias("first_month"),
-        F.when(has_text("subscriber_id"), last).alias("last_month"),
+        F.when(counts, start).otherwise(0).alias("start"),
+        F.when(counts, end).otherwise(0).alias("end"),
     )
 
 
@@ -41,41 +48,29 @@ def count_by_month(
 ) -> DataFrame:
     """Active or paid subscriptions per tenant and provider, from ``since``'s month to the run's.
 
-    Unlike in a live run, a subscription is not active before it starts. Subscriptions with the
-    same span are counted before the span is expanded into months, and a paid month is added only
-    where it lies outside the span, so no month ever needs a distinct count.
+    Unlike in a live run, a subscription is not active before it starts. A paid month is added only
+    where it lies outside the active months, so a subscription's intervals never overlap and no
+    month needs a distinct count.
     """
-    spans = _active_spans(subscriptions)
+    month, start, end = F.col("month"), F.col("start"), F.col("end")
     payments = booked_payments(payments).where(F.col("payment_date") <= run.month_end)
-    first = F.col("first_month")
+    rebuilt = {"end": F.least(end, month_number(F.lit(run.day)) + 1)}
     if since:
         payments = payments.where(F.col("payment_date") >= since.replace(day=1))
-        first = F.greatest(first, month_number(F.lit(since)))
-    last = F.least("last_month", month_number(F.lit(run.day)))
+        rebuilt["start"] = F.greatest(start, month_number(F.lit(since)))
 
-    active = (
-        spans.where(F.col("first_month").isNotNull())
-        .groupBy(*_GROUP, first.alias("first"), last.alias("last"))
-        .agg(F.count("*").alias("quantity"))
-        .withColumn("months", F.when(F.col("first") <= F.col("last"), F.sequence("first", "last")))
-        .select(*_GROUP, F.explode("months").alias("month"), "quantity")
-    )
-
-    in_span = F.col("month").between(F.col("first_month"), F.col("last_month"))
+    active = _active_months(subscriptions)
     only_paid = (
         payments.select("subscription_id", month_number("payment_date").alias("month"))
         .distinct()
-        .join(spans, "subscription_id")
-        .where(F.col("first_month").isNull() | ~in_span)
-        .select(*_GROUP, "month", F.lit(1).alias("quantity"))
+        .join(active, "subscription_id")
+        .where((month < start) | (month >= end))
+        .select("subscription_id", *_GROUP, month.alias("start"), (month + 1).alias("end"))
     )
-
-    counts = (
-        active.unionByName(only_paid)
-        .groupBy(month_end(F.col("month")).alias("period_date"), *_GROUP)
-        .agg(F.sum("quantity").alias("quantity"))
+    counts = count_covering(active.unionByName(only_paid).withColumns(rebuilt), _GROUP).select(
+        month_end(F.col("point")).alias("period_date"), *_GROUP, F.col("count").alias("quantity")
     )
-    return counts.join(providers, "provider_id").select(*counts.columns)
+    return of_known_providers(counts, providers)
 
 
 def monthly_report_backfill(

@@ -2,7 +2,9 @@ WITH terms AS (
     SELECT * FROM ({{subscription_terms}}) SEMI JOIN providers USING (provider_id)
 ), periods AS (
     SELECT last_day(unnest(generate_series(
-        date_trunc('month', min(effective_date))::TIMESTAMP, TIMESTAMP '2024-02-01', INTERVAL 1 MONTH
+        date_trunc('month', min(effective_date))::TIMESTAMP,
+        TIMESTAMP '2024-02-01',
+        INTERVAL 1 MONTH
     ))) AS period_date
     FROM terms
 ), counted AS (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.clock import RunTime
 from sluiceway.functions.dates import in_month
+from sluiceway.functions.evaluation import computed_once
 from sluiceway.functions.terms import end_date, is_active, term_months
 from sluiceway.functions.text import has_text
 
@@ -13,11 +14,17 @@ BILLING_TABLES = ("subscriptions", "providers", "payments")
 NO_TENANT = 0
 
 
+def with_tenant(subscriptions: DataFrame) -> DataFrame:
+    return subscriptions.withColumn("fi_id", F.coalesce("fi_id", F.lit(NO_TENANT)))
+
+
 def as_reported(subscriptions: DataFrame) -> DataFrame:
     """Subscriptions with a tenant that is never null, their ``term_months`` and ``end_date``."""
-    return subscriptions.withColumns(
-        {"fi_id": F.coalesce("fi_id", F.lit(NO_TENANT)), "term_months": term_months("term")}
-    ).withColumn("end_date", end_date("effective_date", F.col("term_months")))
+    return (
+        with_tenant(subscriptions)
+        .withColumn("term_months", computed_once(term_months("term")))
+        .withColumn("end_date", end_date("effective_date", F.col("term_months")))
+    )
 
 
 def active_at(run: RunTime) -> Column:
@@ -30,6 +37,11 @@ def subscription_level() -> Column:
     return F.concat("provider_name", F.lit(" "), "product_type")
 
 
+def of_known_providers(counts: DataFrame, providers: DataFrame) -> DataFrame:
+    """An inner join, since a semi-join would be moved ahead of the counting and its hot keys."""
+    return counts.join(providers, "provider_id").select(counts.columns)
+
+
 def booked_payments(payments: DataFrame) -> DataFrame:
     """The payments that count: those with an id, a subscription and a date."""
     return payments.where(

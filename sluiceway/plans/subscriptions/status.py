@@ -12,6 +12,7 @@ from sluiceway.plans.subscriptions.rules import (
     as_reported,
     payments_of_month,
     subscription_level,
+    with_tenant,
 )
 from sluiceway.sources.tables import read_table, read_tables
 
@@ -56,7 +57,7 @@ def list_paid(
         )
     )
     return (
-        as_reported(subscriptions)
+        with_tenant(subscriptions)
         .join(paid, "subscription_id")
         .join(providers, "provider_id")
         .select(

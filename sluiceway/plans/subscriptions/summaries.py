@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from sluiceway.clock import DEFAULT_RUN, RunTime
 from sluiceway.operators.grouping import group_ignoring_case
-from sluiceway.plans.subscriptions.rules import BILLING_TABLES, qualifying_counts, with_standing
+from sluiceway.plans.subscriptions.rules import (
+    BILLING_TABLES,
+    of_known_providers,
+    qualifying_counts,
+    with_standing,
+)
 from sluiceway.sources.tables import read_tables
 
 
@@ -60,7 +65,7 @@ def reconcile_standing(
             F.count_if(~current & ~paid).alias("neither"),
         )
     )
-    return counts.join(providers, "provider_id").select(*counts.columns)
+    return of_known_providers(counts, providers)
 
 
 def subscriber_summary_counts(

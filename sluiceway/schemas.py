@@ -51,6 +51,8 @@ def schema_of(*names: str) -> StructType:
 # Keys mean something only within a tenant.
 PROSPECT_KEY = ("fi_id", "prospect_key")
 CUSTOMER_KEY = ("fi_id", "customer_key")
+# The day of load_date_time, by which a landed snapshot table may be partitioned.
+LOAD_DATE = "load_date"
 
 NAME = ("full_name", "first_name", "middle_name", "last_name")
 ADDRESS = (

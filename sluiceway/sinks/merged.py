@@ -1,9 +1,8 @@
 """Parquet tables that take batches of changes, each exactly once and all or nothing."""
 
-from __future__ import annotations
-
+import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,39 +11,29 @@ from pyspark.sql.types import StructType
 
 from sluiceway import storage
 
-# Changes are folded into a new base once they are this large next to the old one, or this many.
-_COMPACT_AT_SHARE = 0.25
-_COMPACT_AT_COUNT = 64
+# A folder is rewritten together with all newer ones once those are this large next to it. Sizes
+# then fall geometrically, so a table has few folders and a row is rewritten few times.
+_COMPACT_AT_SHARE = 0.5
 
 
 class _Commit(NamedTuple):
-    """A finished Parquet folder. Its fields make up the name of an empty marker file."""
+    """The table after a batch: the name and size of each of its folders, oldest first."""
 
     batch: int
-    is_base: bool
-    folder: str
-
-    @classmethod
-    def parse(cls, marker: str) -> _Commit:
-        batch, kind, folder = marker.split("-")
-        return cls(int(batch), kind == "base", folder)
-
-    @property
-    def marker(self) -> str:
-        return f"{self.batch:012d}-{'base' if self.is_base else 'changes'}-{self.folder}"
+    folders: dict[str, int]
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A base folder plus the batches that came after it, merged by ``combine`` when read.
+    """A few Parquet folders, whose rows are merged by ``combine`` when they are read.
 
     ``combine`` must reduce rows of ``schema`` to one per key, in any order and any number of
     steps. Without it, batches are simply appended. ``sort_by`` orders the rows within files, so
     that a read which filters on those columns can skip most of them.
 
     A batch costs its own size and not the table's: it goes to a new folder, which counts only once
-    its marker exists. Nothing is overwritten or removed, so a failed merge leaves the table as it
-    was and running readers are not disturbed. A table has one writer at a time.
+    a commit file names it. Nothing is overwritten or removed, so a failed merge leaves the table as
+    it was and running readers are not disturbed. A table has one writer at a time.
     """
 
     spark: SparkSession
@@ -54,45 +43,47 @@ class MergedTable:
     sort_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
-        folders = self._live_folders()
+        return self._read(self._last_commit().folders)
+
+    def merge(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add a batch. One with a number that the table has reached is a replay, and is skipped."""
+        last = self._last_commit()
+        batch = last.batch + 1 if batch is None else batch
+        if batch <= last.batch:
+            return
+        added = self._write(self.combine(rows) if self.combine else rows)
+        commit = _Commit(batch, self._compacted(last.folders | added))
+        file = f"{self.path}/commits/{batch:012d}.json"
+        storage.write_text(self.spark, file, json.dumps(commit._asdict()))
+
+    def folders_in_use(self) -> list[str]:
+        """What a retention job must keep, besides the newest file in ``commits``."""
+        return [f"{self.path}/data/{name}" for name in self._last_commit().folders]
+
+    def _last_commit(self) -> _Commit:
+        file = storage.last_match(self.spark, f"{self.path}/commits/*.json")
+        if file is None:
+            return _Commit(batch=-1, folders={})
+        return _Commit(**json.loads(storage.read_text(self.spark, file)))
+
+    def _read(self, names: Iterable[str]) -> DataFrame:
+        folders = [f"{self.path}/data/{name}" for name in names]
         if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
         rows = self.spark.read.schema(self.schema).parquet(*folders)
         return self.combine(rows) if self.combine and len(folders) > 1 else rows
 
-    def merge(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add a batch. One whose number the table has already reached is a replay and is skipped."""
-        commits = self._live_commits()
-        upcoming = commits[-1].batch + 1 if commits else 0
-        batch = upcoming if batch is None else batch
-        if batch < upcoming:
-            return
-        self._commit(self.combine(rows) if self.combine else rows, batch, is_base=not commits)
-        if commits and self._is_due_for_compaction():
-            self._commit(self.read(), batch, is_base=True)
-
-    def _commit(self, rows: DataFrame, batch: int, is_base: bool) -> None:
-        commit = _Commit(batch, is_base, uuid.uuid4().hex)
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        name = uuid.uuid4().hex
+        folder = f"{self.path}/data/{name}"
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.sort_by)
-        rows.select(*self.schema.names).write.parquet(f"{self.path}/{commit.folder}")
-        storage.create_marker(self.spark, f"{self.path}/_commits/{commit.marker}")
-
-    def _live_commits(self) -> list[_Commit]:
-        """The newest base and the changes after it, in order."""
-        markers = storage.names_in(self.spark, f"{self.path}/_commits")
-        commits = sorted(map(_Commit.parse, markers))
-        bases = [index for index, commit in enumerate(commits) if commit.is_base]
-        return commits[bases[-1] :] if bases else []
-
-    def _live_folders(self) -> list[str]:
-        return [f"{self.path}/{commit.folder}" for commit in self._live_commits()]
-
-    def _is_due_for_compaction(self) -> bool:
-        folders = self._live_folders()
-        if len(folders) > _COMPACT_AT_COUNT:
-            return True
-        if self.combine is None:
-            return False
-        base, *changes = (storage.size_of(self.spark, folder) for folder in folders)
-        return sum(changes) >= _COMPACT_AT_SHARE * base
+        rows.select(self.schema.names).write.parquet(folder)
+        return {name: storage.size_of(self.spark, folder)}
+
+    def _compacted(self, folders: dict[str, int]) -> dict[str, int]:
+        names, sizes = list(folders), list(folders.values())
+        for index, size in enumerate(sizes[:-1]):
+            if sum(sizes[index + 1 :]) >= _COMPACT_AT_SHARE * size:
+                return dict(zip(names[:index], sizes)) | self._write(self._read(names[index:]))
+        return folders

@@ -8,6 +8,7 @@ from pyspark.sql.types import BooleanType, ByteType, StringType, StructField, St
 
 from sluiceway import storage
 from sluiceway.functions.delimited import QUOTE, RECORD_END, SEPARATOR
+from sluiceway.functions.evaluation import computed_once
 from sluiceway.sources.record_blocks import BLOCK_BYTES, read_records
 
 _UNREADABLE = "unreadable"
@@ -37,7 +38,7 @@ class DeliveredFiles:
     @property
     def rows(self) -> DataFrame:
         """The readable records in the columns of the layout. Empty fields are null."""
-        return self.records.select(F.inline(F.array_compact(F.array("fields"))))
+        return self.records.where(F.col("fields").isNotNull()).select("fields.*")
 
     @property
     def rejected(self) -> DataFrame:
@@ -49,12 +50,13 @@ def read_delivered(
     spark: SparkSession, path: str, layout: StructType, block_bytes: int = BLOCK_BYTES
 ) -> DeliveredFiles:
     """Read a file, a folder of pieces or a glob pattern; one that matches nothing gives no rows."""
-    if storage.has_match(spark, path):
+    if storage.last_match(spark, path):
         records = read_records(spark, path, block_bytes)
     else:
         records = spark.createDataFrame([], "file string, record string")
 
-    parsed = records.withColumn("parsed", F.from_csv("record", _stored_as(layout), _CSV_OPTIONS))
+    values = F.from_csv("record", _stored_as(layout), _CSV_OPTIONS)
+    parsed = records.withColumn("parsed", computed_once(values))
     readable = F.col(f"parsed.{_UNREADABLE}").isNull() & _is_well_formed(F.col("record"))
     fields = [
         F.col(f"parsed.field_{position}").cast(field.dataType).alias(field.name)

@@ -1,17 +1,22 @@
-"""Source tables landed as Parquet, each a file or folder named ``<table>.parquet``."""
+"""Source tables landed as Parquet, each a file or folder named ``<table>.parquet``.
+
+A folder may be partitioned by ``fi_id``, and that of a snapshot table also by ``load_date``.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluiceway import storage
+from sluiceway.operators.loads import load_date
 from sluiceway.operators.tenants import Tenants, for_tenants
-from sluiceway.schemas import SOURCE_TABLES
+from sluiceway.schemas import LOAD_DATE, SOURCE_TABLES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, tenants: Tenants = None) -> DataFrame:
     """One source table with its declared schema, for all tenants unless some are named."""
-    schema = SOURCE_TABLES[name]
-    rows = spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
-    # In a table partitioned by tenant, Spark would otherwise put that column last.
-    return for_tenants(rows.to(schema), tenants)
+    rows = spark.read.schema(SOURCE_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return for_tenants(_in_declared_order(rows, name), tenants)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -25,5 +30,23 @@ def stream_table(
     reader = spark.readStream.schema(SOURCE_TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream accepts a single file only when it is named by a glob pattern.
-    return reader.parquet(f"{data_dir}/{name}[.]parquet")
+    path = f"{data_dir}/{name}.parquet"
+    if storage.is_file(spark, path):
+        # A stream accepts a single file only when it is named by a glob pattern.
+        path = f"{data_dir}/{name}[.]parquet"
+    return _in_declared_order(reader.parquet(path), name)
+
+
+def land_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store rows as a new table, so that later jobs agree on them and spare their source."""
+    if LOAD_DATE in partition_by:
+        rows = rows.withColumn(LOAD_DATE, load_date())
+    gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+    gathered.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+def _in_declared_order(rows: DataFrame, name: str) -> DataFrame:
+    """Undo Spark's moving of partition columns to the end, keeping ``load_date`` for pruning."""
+    names = SOURCE_TABLES[name].names + [LOAD_DATE] * (LOAD_DATE in rows.columns)
+    return rows if rows.columns == names else rows.select(names)

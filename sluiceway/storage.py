@@ -1,6 +1,8 @@
 """File system access: through Hadoop from the application, and through Arrow inside tasks."""
 
 import re
+import uuid
+from contextlib import closing
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -35,10 +37,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isFile()
 
 
 def matches(spark: SparkSession, pattern: str) -> list[str]:
@@ -47,12 +48,11 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries; none if there is no such folder."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last of :func:`matches` in sorted order, without fetching the others."""
+    file_system, location = _locate(spark, pattern)
+    found = file_system.globStatus(location)
+    return found[len(found) - 1].getPath().toString() if found else None
 
 
 def size_of(spark: SparkSession, path: str) -> int:
@@ -61,7 +61,17 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it is already there."""
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears only when it is complete."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    pending = location.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(pending)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(pending, location):
+        raise OSError(f"Cannot create {path}")

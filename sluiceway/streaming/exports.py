@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StructField, StructType
 
 from sluiceway.operators.joins import join_lookup
 from sluiceway.plans.delivery import outcomes
@@ -16,7 +17,9 @@ from sluiceway.workspace import new_folder
 
 
 def outcomes_table(spark: SparkSession, path: str) -> MergedTable:
-    return MergedTable(spark, f"{path}/outcomes", outcomes.OUTCOMES, sort_by=["received_at"])
+    """The log of outcomes, with the day on which each request was received to skip files by."""
+    schema = StructType([*outcomes.OUTCOMES, StructField("received_on", DateType())])
+    return MergedTable(spark, f"{path}/outcomes", schema, sort_by=["received_on"])
 
 
 def serve_events(
@@ -33,13 +36,14 @@ def serve_events(
     delivered again is recognised in the log and ignored.
     """
     log = outcomes_table(events.sparkSession, path)
+    received_on = F.col("received_at").cast("date")
 
     def serve(arrived: DataFrame, batch: int) -> None:
-        (earliest,) = arrived.agg(F.min("received_at").cast("string")).first()
-        since = log.read().where(F.col("received_at") >= F.lit(earliest).cast("timestamp_ntz"))
+        (first_day,) = arrived.agg(F.min(received_on)).first()
+        since = log.read().where(F.col("received_on") >= first_day)
         new = decode_requests(arrived).join(since, "request_id", "left_anti")
         routed = _never_backdated(route_requests(new, catalog, deployment), since)
-        log.merge(exporter.serve(routed), batch)
+        log.merge(exporter.serve(routed).withColumn("received_on", received_on), batch)
 
     return start_batches(events, path, serve, every)
 
@@ -71,4 +75,4 @@ def stream_exports(
     catalog = read_table(spark, data_dir, "export_catalog")
     exporter = Exporter(FolderOrigin(data_dir), archive)
     serve_events(events, catalog, exporter, path, deployment).awaitTermination()
-    return outcomes_table(spark, path).read()
+    return outcomes_table(spark, path).read().drop("received_on")

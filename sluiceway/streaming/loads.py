@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sluiceway.operators.loads import loaded_rows
+from sluiceway.operators.loads import load_date, loaded_rows
 from sluiceway.sinks.merged import MergedTable
 from sluiceway.sources.tables import stream_table
 from sluiceway.streaming.batches import start_batches
@@ -39,7 +39,7 @@ def track_latest_loads(rows: DataFrame, path: str, every: str | None = None) ->
     """A late row adds to its own load, but never lets an older load displace a newer one."""
     counts = loaded_rows(rows).select(
         "fi_id",
-        F.col("load_date_time").cast("date").alias("load_date"),
+        load_date(),
         "load_date_time",
         F.lit(1).alias("row_count"),
         F.lit(0).alias("superseded_rows"),

@@ -1,27 +1,22 @@
 """Exact monthly counts of paid subscriptions, kept up to date as payments arrive.
 
-One table remembers which subscription was paid in which month. After each batch, the months that
-it touched are counted again from there. Counts only grow, so both tables merge by maximum, and a
-stop between the two writes does no harm.
+Beside the counts, a second table remembers which subscription was paid in which month. A batch
+looks itself up there, in its own months only, and adds to the counts just what is new.
 """
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sluiceway.plans.subscriptions.rules import as_reported, booked_payments
+from sluiceway.plans.subscriptions.rules import booked_payments, of_known_providers, with_tenant
+from sluiceway.schemas import schema_of
 from sluiceway.sinks.merged import MergedTable
 from sluiceway.sources.tables import read_tables, stream_table
 from sluiceway.streaming.batches import start_batches
-from sluiceway.workspace import new_folder
+from sluiceway.workspace import cached, new_folder
 
-_PAID_MONTH = ("period_date", "subscription_id")
-_PAID_MONTHS = "period_date date, subscription_id bigint, last_payment_date date"
-_GROUP = ("period_date", "fi_id", "provider_id")
+_PAID_MONTH = ["period_date", "subscription_id"]
 _COUNTS = (
     "period_date date, fi_id bigint, provider_id bigint, "
     "paid_subscriptions bigint, last_payment_date date"
@@ -29,30 +24,27 @@ _COUNTS = (
 
 
 def paid_counts_table(spark: SparkSession, path: str) -> MergedTable:
-    combine = partial(_keep_maxima, _GROUP)
-    return MergedTable(spark, f"{path}/paid_counts", StructType.fromDDL(_COUNTS), combine)
+    return MergedTable(spark, f"{path}/paid_counts", StructType.fromDDL(_COUNTS), _add_up)
 
 
 def _paid_months_table(spark: SparkSession, path: str) -> MergedTable:
-    schema, combine = StructType.fromDDL(_PAID_MONTHS), partial(_keep_maxima, _PAID_MONTH)
-    return MergedTable(spark, f"{path}/paid_months", schema, combine, sort_by=["period_date"])
+    return MergedTable(spark, f"{path}/paid_months", schema_of(*_PAID_MONTH), sort_by=_PAID_MONTH)
 
 
-def _keep_maxima(keys: Sequence[str], rows: DataFrame) -> DataFrame:
-    values = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*[F.max(name).alias(name) for name in values])
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("period_date", "fi_id", "provider_id").agg(
+        F.sum("paid_subscriptions").alias("paid_subscriptions"),
+        F.max("last_payment_date").alias("last_payment_date"),
+    )
 
 
-def _count_paid(paid: DataFrame, subscriptions: DataFrame, providers: DataFrame) -> DataFrame:
-    counts = (
-        paid.join(as_reported(subscriptions), "subscription_id")
-        .groupBy(*_GROUP)
-        .agg(
-            F.count("*").alias("paid_subscriptions"),
-            F.max("last_payment_date").alias("last_payment_date"),
-        )
-    )
-    return counts.join(providers, "provider_id").select(*counts.columns)
+def _paid_months_in(payments: DataFrame, remembered: DataFrame) -> DataFrame:
+    """A row per subscription and month of a batch, which ``is_new`` unless it is remembered."""
+    paid = payments.groupBy(*_PAID_MONTH).agg(F.max("payment_date").alias("last_payment_date"))
+    (months,) = payments.agg(F.collect_set("period_date")).first()
+    # Narrowing the remembered rows first lets a small batch be broadcast to them.
+    known = remembered.where(F.col("period_date").isin(months)).join(paid, _PAID_MONTH, "left_semi")
+    return paid.join(known.withColumn("is_new", F.lit(False)), _PAID_MONTH, "left").fillna(True)
 
 
 def track_paid_subscriptions(
@@ -66,18 +58,19 @@ def track_paid_subscriptions(
     paid_months = _paid_months_table(payments.sparkSession, path)
     counts = paid_counts_table(payments.sparkSession, path)
 
-    def apply(paid: DataFrame, batch: int) -> None:
-        paid_months.merge(paid, batch)
-        (months,) = paid.agg(F.collect_set("period_date")).first()
-        touched = paid_months.read().where(F.col("period_date").isin(months))
-        counts.merge(_count_paid(touched, subscriptions, providers), batch)
-
-    paid = booked_payments(payments).select(
-        F.last_day("payment_date").alias("period_date"),
-        "subscription_id",
-        F.col("payment_date").alias("last_payment_date"),
+    def apply(arrived: DataFrame, batch: int) -> None:
+        with cached(_paid_months_in(arrived, paid_months.read())) as paid:
+            added = paid.join(with_tenant(subscriptions), "subscription_id").withColumn(
+                "paid_subscriptions", F.col("is_new").cast("int")
+            )
+            # The counts go first: once a batch is remembered, nothing in it would look new again.
+            counts.merge(of_known_providers(_add_up(added), providers), batch)
+            paid_months.merge(paid.where("is_new"), batch)
+
+    booked = booked_payments(payments).select(
+        F.last_day("payment_date").alias("period_date"), "subscription_id", "payment_date"
     )
-    return start_batches(paid, path, apply, every)
+    return start_batches(booked, path, apply, every)
 
 
 def stream_paid_subscriptions(

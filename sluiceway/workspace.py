@@ -1,8 +1,9 @@
-"""Intermediate results, kept where they outlive any executor."""
+"""Intermediate results, kept in ways that survive the loss of any executor."""
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a block. What an executor loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, into a reliable checkpoint."""
     spark = rows.sparkSession

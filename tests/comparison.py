@@ -16,7 +16,8 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     for table in SOURCE_TABLES:
         path = Path(data_dir, f"{table}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(table)
     return connection
 
 

@@ -24,7 +24,8 @@ def publish(spark, root, *rows):
 
 
 def one_large_file_among_small(spark):
-    path = F.when(F.col("id") % 100 > 0, "large.txt").otherwise(F.format_string("%d/small.txt", "id"))
+    small = F.format_string("%d/small.txt", "id")
+    path = F.when(F.col("id") % 100 > 0, "large.txt").otherwise(small)
     return spark.range(0, 20_000, numPartitions=6).select(path.alias("path"), "id")
 
 
@@ -107,7 +108,8 @@ def test_reconciliation_finds_missing_stale_and_damaged_files(spark, tmp_path):
     root = tmp_path / "archive"
     morning = load(1, 10, "a") + load(2, 10, "a", "a", "b", "") + load(3, 10, "a")
     data_dir = write_tables(tmp_path / "data", mailing_list=morning)
-    paths = dict(values(publish_single_files(spark, data_dir, output_dir=str(root)), "fi_id", "path"))
+    published = publish_single_files(spark, data_dir, output_dir=str(root))
+    paths = dict(values(published, "fi_id", "path"))
     add_file(data_dir, "mailing_list", load(2, 15, "a", "c", None) + load(4, 15, "a"))
     # A deliberately corrupted record, made up for the test.
     (root / paths[3]).write_bytes((root / paths[3]).read_bytes() + b"cut off\r\n")

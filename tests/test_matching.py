@@ -67,7 +67,8 @@ def test_variants_are_one_person_and_lookalikes_are_not(spark):
         frozenset([*SAME_PERSON, "customer"]),
         *[frozenset([key]) for key in OTHER_PEOPLE],
     }
-    assert set(values(result, "record_count", "source_count")) == {(len(SAME_PERSON) + 1, 2), (1, 1)}
+    sizes = set(values(result, "record_count", "source_count"))
+    assert sizes == {(len(SAME_PERSON) + 1, 2), (1, 1)}
 
 
 def test_generations_at_one_address_stay_apart(spark):

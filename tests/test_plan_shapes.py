@@ -57,7 +57,9 @@ def test_a_large_snapshot_is_filtered_without_a_shuffle(plan_of, no_automatic_br
 
 
 def test_tenant_and_day_reach_the_scan(plan_of):
-    for pushed in re.findall(r"PushedFilters: \[(.*?)\]", plan_of("export_mailing_list", tenants=7)):
+    scans = re.findall(r"PushedFilters: \[(.*?)\]", plan_of("export_mailing_list", tenants=7))
+    assert len(scans) == 2
+    for pushed in scans:
         assert "EqualTo(fi_id,7)" in pushed
         assert "GreaterThanOrEqual(load_date_time,2024-02-15T00:00)" in pushed
         assert "LessThan(load_date_time,2024-02-16T00:00)" in pushed

@@ -148,15 +148,17 @@ def test_bad_requests_write_nothing_and_alert_once_each(spark, exporter, tmp_pat
 
 
 def test_own_sql_exports_are_served_and_fail_alone(spark, data_dir, tmp_path):
+    counts = "SELECT :date AS day, fi_id, count(*) FROM {mailing_list} GROUP BY fi_id"
     exports = {
         **EXPORTS,
-        "counts": sql_report(spark, "SELECT :date AS day, fi_id, count(*) FROM {mailing_list} GROUP BY 2"),
+        "counts": sql_report(spark, counts),
         "broken": sql_report(spark, "SELECT fi_id, 1 / 0 AS n FROM {mailing_list}"),
     }
     catalog = [catalog_step(name, 1, name, name) for name in ("counts", "broken", "undefined")]
     exporter = Exporter(FolderOrigin(data_dir), str(tmp_path), exports)
     events = [scheduled(1, step["export_key"]) for step in catalog]
-    outcomes = values(serve(spark, exporter, *events, catalog=catalog), "request_id", "status", "message")
+    served = serve(spark, exporter, *events, catalog=catalog)
+    outcomes = values(served, "request_id", "status", "message")
     assert [status for _, status, _ in outcomes] == ["success", "error", "error"]
     assert "DIVIDE_BY_ZERO" in outcomes[1][2]
     assert files_in(tmp_path) == {daily("counts", 1): record("2024-02-15", 1, 2)}
@@ -182,7 +184,9 @@ def test_serving_straight_from_the_tenants_databases(spark, tmp_path):
 
 
 def test_running_one_key_for_one_tenant_directly(spark, data_dir, tmp_path):
-    outcomes = export_group(spark, data_dir, export_key="lists", tenants=1, output_dir=str(tmp_path))
+    outcomes = export_group(
+        spark, data_dir, export_key="lists", tenants=1, output_dir=str(tmp_path)
+    )
     assert values(outcomes, "status", "row_count") == [("success", 1)]
     assert len(files_in(tmp_path)) == 1
     with pytest.raises(KeyError, match="no_such_key"):

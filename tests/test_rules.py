@@ -121,9 +121,7 @@ def test_names_are_put_in_spoken_order(spark):
         "瀬霧": "瀬霧",
         None: "",
     }
-    rows = spark.createDataFrame([(text,) for text in cases], "text string")
-    ordered = rows.withColumn("name", people.spoken_order(F.col("text")))
-    assert dict(ordered.select("text", people.plain_words("name")).collect()) == cases
+    assert applied(spark, people.plain_words(people.spoken_order(F.col("text"))), cases) == cases
 
 
 @pytest.mark.parametrize(

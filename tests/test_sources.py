@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluiceway.clock import DEFAULT_RUN
+from sluiceway.definitions import sql_definition
+from sluiceway.jobs import JOBS
 from sluiceway.operators.tenants import MissingTenantError
 from sluiceway.schemas import SOURCE_TABLES, schema_of
-from sluiceway.sources.database import Connection, land_table, read_database_table
+from sluiceway.sources.database import Connection, read_database_table
 from sluiceway.sources.sql import run_query
-from sluiceway.sources.tables import read_table
+from sluiceway.sources.tables import land_table, read_table
 from sluiceway.sources.tenant_copies import read_copies
+from tests.comparison import assert_matches_sql
 from tests.database import new_database, store
 from tests.tables import frame, values
 
@@ -103,11 +106,49 @@ def test_no_copies_give_no_rows(spark, tmp_path):
 
 
 def test_a_table_partitioned_by_tenant_keeps_its_column_order(spark, prospects, tmp_path):
-    prospects.write.parquet(str(tmp_path / "prospects.parquet"), partitionBy="fi_id")
+    land_table(prospects, str(tmp_path / "prospects.parquet"), ["fi_id"])
     rows = read_table(spark, str(tmp_path), "prospects", tenants=2)
     assert values(rows) == values(prospects.where(F.col("fi_id") == 2))
 
 
+def land_snapshots_by_day(spark, source_dir, folder) -> str:
+    for table in ("mailing_list", "campaign_customers"):
+        rows = read_table(spark, source_dir, table)
+        land_table(rows, f"{folder}/{table}.parquet", ["load_date", "fi_id"])
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def partitioned_dir(spark, awkward_dir, tmp_path_factory):
+    return land_snapshots_by_day(spark, awkward_dir, tmp_path_factory.mktemp("partitioned"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "export_campaign_customers",
+        "mailing_list_recipients",
+        "mailing_list_turnover",
+        "campaign_customer_changes",
+        "load_history",
+        "stream_latest_loads",
+        "stream_customer_upserts",
+    ],
+)
+def test_partitioned_snapshots_give_the_same_results(spark, awkward_dir, partitioned_dir, name):
+    assert_matches_sql(JOBS[name](spark, partitioned_dir), sql_definition(name), awkward_dir)
+
+
+def test_a_daily_export_does_not_open_other_days(spark, awkward_dir, tmp_path):
+    data_dir = land_snapshots_by_day(spark, awkward_dir, tmp_path)
+    # Deliberately corrupted files, made up for the test.
+    for file in tmp_path.rglob("part-*"):
+        if "load_date=2024-02-15" not in file.parts:
+            file.write_bytes(b"not Parquet")
+    name = "export_mailing_list"
+    assert_matches_sql(JOBS[name](spark, data_dir), sql_definition(name), awkward_dir)
+
+
 def test_sql_parameters_are_bound_not_pasted(spark, awkward_dir):
     sql = """
         SELECT count(*), :date, :current_month_last_date, :creation_date_time

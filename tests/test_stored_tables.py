@@ -13,7 +13,6 @@ from sluiceway.definitions import sql_definition
 from sluiceway.plans.customers.current import VENDOR_CUSTOMERS
 from sluiceway.plans.prospects.vendors import unified_prospects
 from sluiceway.plans.subscriptions.backfill import monthly_report_backfill
-from sluiceway.sinks import merged
 from sluiceway.sinks.merged import MergedTable
 from sluiceway.sources.tables import read_table
 from tests.comparison import assert_matches_sql
@@ -31,7 +30,7 @@ def totals(spark, tmp_path):
 
 
 def ones(spark, keys: int):
-    return spark.range(keys).select(F.col("id").alias("key"), F.lit(1).cast("bigint").alias("total"))
+    return spark.range(keys).selectExpr("id AS key", "1L AS total")
 
 
 def folders_read(table: MergedTable) -> int:
@@ -56,17 +55,18 @@ def test_a_failed_merge_leaves_the_table_readable(spark, totals):
 
 def test_small_batches_do_not_rewrite_the_table(spark, totals, tmp_path):
     totals.merge(ones(spark, 50_000))
-    base = files_in(tmp_path)
-    totals.merge(ones(spark, 2))
+    base, (base_folder,) = files_in(tmp_path), totals.folders_in_use()
+    for _ in range(3):
+        totals.merge(ones(spark, 2))
     assert folders_read(totals) == 2
+    assert base_folder in totals.folders_in_use()
     totals.merge(ones(spark, 50_000))
     assert folders_read(totals) == 1
-    assert values(totals.read().groupBy("total").count()) == [(2, 49_998), (3, 2)]
+    assert values(totals.read().groupBy("total").count()) == [(2, 49_998), (5, 2)]
     assert base.items() <= files_in(tmp_path).items()
 
 
-def test_a_log_keeps_every_row_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(merged, "_COMPACT_AT_COUNT", 2)
+def test_a_log_keeps_every_row_through_compaction(spark, tmp_path):
     log = MergedTable(spark, str(tmp_path), StructType.fromDDL(TOTALS))
     for _ in range(7):
         log.merge(ones(spark, 1))
@@ -95,7 +95,9 @@ def test_reloading_a_tenant_and_vendor_replaces_only_their_rows(spark, tmp_path)
 
     table = str(tmp_path / "table")
     first = write_tables(
-        tmp_path / "first", prospects=prospects("old", 1, 1, 2), sparse_prospects=prospects("old", 1)
+        tmp_path / "first",
+        prospects=prospects("old", 1, 1, 2),
+        sparse_prospects=prospects("old", 1),
     )
     second = write_tables(tmp_path / "second", prospects=prospects("new", 1, 2))
     unified_prospects(spark, first, table)
@@ -109,9 +111,10 @@ def test_reloading_a_tenant_and_vendor_replaces_only_their_rows(spark, tmp_path)
 
 def test_rebuilding_a_month_replaces_only_that_month(spark, tmp_path):
     def with_subscriptions(count):
-        terms = {"subscriber_id": "s", "provider_id": 1, "effective_date": "2023-12-05", "term": "9"}
-        rows = [{**terms, "subscription_id": number} for number in range(count)]
-        return write_tables(tmp_path / str(count), subscriptions=rows, providers=[{"provider_id": 1}])
+        provider = {"provider_id": 1}
+        terms = {"subscriber_id": "s", "effective_date": "2023-12-05", "term": "9"}
+        rows = [{**provider, **terms, "subscription_id": number} for number in range(count)]
+        return write_tables(tmp_path / str(count), subscriptions=rows, providers=[provider])
 
     table = str(tmp_path / "table")
     monthly_report_backfill(spark, with_subscriptions(1), output_dir=table)
