@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.operators.joins import join_lookup, join_salted
+from sluiceway.operators.joins import join_measured, join_salted
 from sluiceway.workspace import pin, spool
 
 EDGES_PER_TASK = 500_000
@@ -43,8 +43,8 @@ def _split_by_size(edges: DataFrame, edges_per_task: int) -> tuple[DataFrame, Da
     if large.isEmpty():
         return edges, None
     return (
-        join_lookup(edges, large, ["fi_id"], "left_anti"),
-        join_lookup(edges, large, ["fi_id"], "left_semi"),
+        join_measured(edges, large, ["fi_id"], "left_anti"),
+        join_measured(edges, large, ["fi_id"], "left_semi"),
     )
 
 

@@ -6,7 +6,6 @@ unless Spark can already tell from file sizes that the lookup is small, these jo
 and run a job when they are called.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +16,8 @@ from sluiceway.workspace import pin
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 ROWS_PER_PIECE = 20_000
-# The most keys that are split, and the most pieces of one key. Whatever stays together holds at
-# most one row in this many.
+# The most keys that are split, and the most pieces of one key. Any other key holds at most one row
+# in this many, and is joined as usual.
 SPLIT_LIMIT = 2_000
 
 _JOINS_THAT_KEEP_THE_LEFT = ("inner", "left", "left_semi", "left_anti")
@@ -26,20 +25,26 @@ _WORD_BYTES = 8
 
 
 def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a lookup that is usually small, such as one row per tenant, computing it once."""
+    if _is_known_to_be_small(lookup):
+        return rows.join(lookup, list(on), how)
+    return join_measured(rows, pin(lookup), on, how)
+
+
+def join_measured(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """Join to a lookup that is usually small, such as one row per tenant.
+    """Join to a lookup that is already stored, and so cheap to measure.
 
-    The lookup is computed once and measured. Within the limit it is broadcast, and ``rows`` is not
-    shuffled at all. Beyond it, the join is salted.
+    Within the limit it is broadcast, and ``rows`` is not shuffled at all. Beyond it, the join is
+    salted.
     """
-    if _is_known_to_be_small(lookup):
-        return rows.join(lookup, list(on), how)
-    lookup = pin(lookup)
     if size_in_bytes(lookup) <= broadcast_limit:
         return rows.join(F.broadcast(lookup), list(on), how)
     return join_salted(rows, lookup, on, how)
@@ -62,16 +67,19 @@ def join_salted(
         raise ValueError(f"A {how} join would repeat lookup rows")
     if _is_known_to_be_small(lookup):
         return rows.join(lookup, list(on), how)
-    hot = _pieces_of_hot_keys(rows if keys_from is None else keys_from, on, rows_per_piece)
-    if not hot:
+    hot = _hot_keys(rows if keys_from is None else keys_from, on, rows_per_piece)
+    if hot.isEmpty():
         return rows.join(lookup, list(on), how)
 
-    key = F.xxhash64(*on)
-    by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    pieces = F.when(key.isin(list(hot)), by_key[key]).otherwise(1)
-    # A salt made from the row itself is the same when a lost task is run again.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), pieces))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key", F.xxhash64(*on)).join(F.broadcast(hot), "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_pieces")
+
+    # The input partition also separates exact copies, which a hash of the row would not. Unlike a
+    # random number, it is the same when a lost task is run again.
+    pieces = F.coalesce("_pieces", F.lit(1))
+    salted = with_salt(rows, F.spark_partition_id() % pieces)
+    repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
@@ -93,13 +101,14 @@ def _is_known_to_be_small(lookup: DataFrame) -> bool:
     return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
 
 
-def _pieces_of_hot_keys(rows: DataFrame, on: Sequence[str], rows_per_piece: int) -> dict[int, int]:
-    """How many pieces each of the most frequent keys needs, by the hash of the key."""
-    hottest = (
-        rows.groupBy(F.xxhash64(*on).alias("key"))
+def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_piece: int) -> DataFrame:
+    """The hashes of at most ``SPLIT_LIMIT`` keys, and the number of pieces that each needs."""
+    pieces = F.least(F.ceil(F.col("count") / rows_per_piece), F.lit(SPLIT_LIMIT)).cast("int")
+    return pin(
+        rows.groupBy(F.xxhash64(*on).alias("_key"))
         .count()
         .where(F.col("count") > rows_per_piece)
-        .orderBy(F.desc("count"), "key")
-        .take(SPLIT_LIMIT)
+        .orderBy(F.desc("count"))
+        .limit(SPLIT_LIMIT)
+        .select("_key", pieces.alias("_pieces"))
     )
-    return {key: min(math.ceil(count / rows_per_piece), SPLIT_LIMIT) for key, count in hottest}

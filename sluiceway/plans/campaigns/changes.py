@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sluiceway.clock import DEFAULT_RUN, RunTime
 from sluiceway.functions.dates import before_day, on_day
 from sluiceway.functions.text import has_text
-from sluiceway.operators.joins import join_lookup
+from sluiceway.operators.joins import join_measured
 from sluiceway.operators.loads import loaded_rows, rows_of_loads
 from sluiceway.schemas import CUSTOMER_KEY
 from sluiceway.sources.tables import read_table
@@ -27,7 +27,7 @@ def compare_snapshots(customers: DataFrame, run: RunTime) -> DataFrame:
     differing = pin(_compare_fingerprints(rows, attributes))
 
     in_both = F.col("change_type").isNull()
-    suspects = join_lookup(rows, differing.where(in_both), CUSTOMER_KEY, "left_semi")
+    suspects = join_measured(rows, differing.where(in_both), CUSTOMER_KEY, "left_semi")
     changed = _compare_values(suspects, attributes).withColumn("change_type", F.lit("changed"))
     return differing.where(~in_both).unionByName(changed, allowMissingColumns=True)
 

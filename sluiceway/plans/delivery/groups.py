@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.clock import DEFAULT_RUN, RunTime
@@ -30,11 +30,15 @@ def tenants_in(tables: Sequence[DataFrame]) -> DataFrame:
     return ids.dropna().distinct()
 
 
-def scheduled_requests(catalog: DataFrame, tenants: DataFrame, run: RunTime) -> DataFrame:
-    """A request for each key of the catalog: per tenant, or just one if the key has no tenants."""
+def scheduled_requests(
+    catalog: DataFrame, tenants: DataFrame, run: RunTime, export_key: str | None = None
+) -> DataFrame:
+    """Requests for one key, or for all: one per tenant, or just one if the key has no tenants."""
     keys = dict(catalog.groupBy("export_key").agg(F.bool_or(is_per_tenant())).collect())
+    if export_key is not None:
+        keys = {export_key: keys.get(export_key, False)}
 
-    def each_key(per_tenant: bool):
+    def each_key(per_tenant: bool) -> Column:
         chosen = sorted(key for key in keys if keys[key] == per_tenant)
         return F.explode(F.lit(chosen).cast("array<string>")).alias("export_key")
 
@@ -66,16 +70,13 @@ def export_group(
 ) -> DataFrame:
     """Run one export key, or all, for some tenants, or all, and say how each step went."""
     catalog = read_table(spark, data_dir, "export_catalog")
-    if export_key is not None:
-        catalog = catalog.where(F.col("export_key") == export_key)
-        if catalog.isEmpty():
-            raise KeyError(f"The catalog has no export key {export_key!r}")
     ids = tenant_ids(tenants)
     if ids is None:
         chosen = tenants_in(read_tables(spark, data_dir, *TENANT_TABLES))
     else:
         chosen = spark.createDataFrame([(tenant,) for tenant in ids], "fi_id bigint")
 
-    routed = route_requests(scheduled_requests(catalog, chosen, run), catalog, deployment)
+    requests = scheduled_requests(catalog, chosen, run, export_key)
+    routed = route_requests(requests, catalog, deployment)
     exporter = Exporter(FolderOrigin(data_dir), output_dir or new_folder(spark, "archive"))
     return exporter.serve(routed).drop("request_id", "received_at")

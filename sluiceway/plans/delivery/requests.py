@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.evaluation import computed_once
+from sluiceway.operators.joins import join_lookup
 from sluiceway.operators.tenants import TENANT_ID_PATTERN
 from sluiceway.plans.delivery import outcomes
 from sluiceway.sources.tables import read_table
@@ -83,7 +84,7 @@ def route_requests(requests: DataFrame, catalog: DataFrame, deployment: Deployme
     """
     requested = F.col("requested_fi_id")
     valid_tenant = F.when(is_per_tenant() & requested.rlike(rf"^{TENANT_ID_PATTERN}\z"), requested)
-    steps = requests.join(catalog, "export_key", "left").withColumn(
+    steps = join_lookup(requests, catalog, ["export_key"], "left").withColumn(
         "fi_id", valid_tenant.cast("bigint")
     )
     verdict = (

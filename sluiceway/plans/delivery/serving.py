@@ -12,7 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.operators.joins import join_lookup
+from sluiceway.operators.joins import join_measured
 from sluiceway.operators.tenants import MissingTenantError
 from sluiceway.plans.delivery import outcomes
 from sluiceway.plans.delivery.requests import Deployment, route_export_requests
@@ -81,7 +81,7 @@ class Exporter:
 
         has_file = F.col("row_count").isNotNull()
         verdict = F.when(has_file, outcomes.success()).otherwise(outcomes.empty())
-        counted = join_lookup(asked, written, ["target"], "left").withColumn(
+        counted = join_measured(asked, written, ["target"], "left").withColumn(
             "row_count", F.when(is_due, F.col("row_count"))
         )
         return _decide(counted, is_due, verdict)

@@ -17,7 +17,7 @@ from sluiceway.plans.subscriptions.rules import (
     BILLING_TABLES,
     active_at,
     as_reported,
-    subscription_level,
+    with_provider,
 )
 from sluiceway.plans.subscriptions.summaries import count_by_level, count_by_provider_and_level
 from sluiceway.sources.tables import read_tables
@@ -52,13 +52,12 @@ def subscriber_detail_status(
     """Payments play no part here, and ``first_acquired_date`` is the subscription's own start."""
     chosen = providers.where(folded("provider_name") == folded(F.lit(provider)))
     return conform(
-        as_reported(subscriptions.where(has_text("subscriber_id")).join(chosen, "provider_id")),
+        as_reported(with_provider(subscriptions.where(has_text("subscriber_id")), chosen)),
         schemas.SUBSCRIBER_DETAIL_FILE,
         period_date=F.lit(run.month_end),
         subscriber_reference=F.col("subscriber_id"),
         first_acquired_date=F.col("effective_date"),
         current_status=status_label(active_at(run)),
-        subscription_level=subscription_level(),
         file_creation_date_time=run.stamp,
     )
 

@@ -68,6 +68,7 @@ class Report:
         shared_path = F.when(F.col("fi_id").isNull(), F.col("path"))
         runs = files.groupBy(F.col("run_at").cast("date"), shared_path).agg(F.max("run_at"))
         parts = []
+        # There is one run per day, however many tenants and requests there are.
         for day, path, run_at in runs.collect():
             rows = self.build(read, RunTime(run_at))
             if path is None:

@@ -11,6 +11,7 @@ from sluiceway.plans.prospects.conversion import converted_prospects
 from sluiceway.plans.prospects.vendors import PROSPECT_TABLES, both_vendors
 from sluiceway.schemas import PROSPECT_KEY
 from sluiceway.sources.tables import read_tables
+from sluiceway.workspace import pin
 
 # A greater distance to the branch is taken for a geocoding error and treated as unknown.
 PLAUSIBLE_DISTANCE = 200
@@ -49,7 +50,7 @@ def predict_conversion(prospects: DataFrame, mapping: DataFrame, run: RunTime) -
         "has_email": F.count_if(F.col("email").contains("@")) > 0,
     }
     converted = converted_prospects(mapping).withColumn("converted", F.lit(True))
-    labelled = (
+    labelled = pin(
         prospects.where(has_text("prospect_key"))
         .groupBy(*PROSPECT_KEY)
         .agg(

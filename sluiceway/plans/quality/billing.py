@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.text import has_text
-from sluiceway.operators.joins import join_salted
+from sluiceway.operators.joins import join_lookup
 from sluiceway.sources.tables import read_tables
 
 _PAYMENT = ("payment_id", "subscription_id", "payment_date")
@@ -17,10 +17,10 @@ def _with_issues(rows: DataFrame, **checks: Column) -> DataFrame:
 
 
 def find_subscription_issues(subscriptions: DataFrame, providers: DataFrame) -> DataFrame:
-    joined = subscriptions.join(providers.withColumn("found", F.lit(True)), "provider_id", "left")
+    lookup = providers.select("provider_id", "provider_name", F.lit(True).alias("found"))
     known, term = F.col("found").isNotNull(), F.col("term")
     return _with_issues(
-        joined,
+        join_lookup(subscriptions, lookup, ["provider_id"], "left"),
         blank_subscriber=~has_text("subscriber_id"),
         unknown_provider=~known,
         null_tenant=F.col("fi_id").isNull(),
@@ -31,20 +31,29 @@ def find_subscription_issues(subscriptions: DataFrame, providers: DataFrame) ->
 
 
 def find_payment_issues(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Both joins are salted: a group subscription or a dummy id can hold much of the table."""
-    known = subscriptions.select("subscription_id", F.lit(True).alias("is_known"))
+    """The offending ids are found by aggregation and then looked up.
+
+    A window or a plain join would give one task all rows of a group subscription or a dummy id.
+    """
+    unknown = (
+        payments.select("subscription_id", F.lit(True).alias("is_unknown"))
+        .unionByName(subscriptions.select("subscription_id", F.lit(False).alias("is_unknown")))
+        .groupBy("subscription_id")
+        .agg(F.every("is_unknown").alias("is_unknown"))
+        .where("is_unknown")
+    )
     repeated = (
         payments.where(has_text("payment_id"))
         .groupBy("payment_id")
         .agg((F.count("*") > 1).alias("is_repeated"))
         .where("is_repeated")
     )
-    checked = join_salted(payments, known, ["subscription_id"], "left")
-    checked = join_salted(checked, repeated, ["payment_id"], "left", keys_from=payments)
+    checked = join_lookup(payments, unknown, ["subscription_id"], "left")
+    checked = join_lookup(checked, repeated, ["payment_id"], "left")
     issues = _with_issues(
         checked,
         blank_payment_id=~has_text("payment_id"),
-        unknown_subscription=F.col("is_known").isNull(),
+        unknown_subscription=F.col("subscription_id").isNull() | F.col("is_unknown"),
         null_payment_date=F.col("payment_date").isNull(),
         repeated_payment_id=F.col("is_repeated"),
     )

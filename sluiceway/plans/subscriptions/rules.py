@@ -8,6 +8,7 @@ from sluiceway.functions.dates import in_month
 from sluiceway.functions.evaluation import computed_once
 from sluiceway.functions.terms import end_date, is_active, term_months
 from sluiceway.functions.text import has_text
+from sluiceway.operators.joins import join_lookup
 
 BILLING_TABLES = ("subscriptions", "providers", "payments")
 # The tenant under which subscriptions without one are reported.
@@ -32,14 +33,18 @@ def active_at(run: RunTime) -> Column:
     return is_active("effective_date", F.col("end_date"), run)
 
 
-def subscription_level() -> Column:
-    """The provider's name, a space and the product; null if either is."""
-    return F.concat("provider_name", F.lit(" "), "product_type")
+def with_provider(rows: DataFrame, providers: DataFrame) -> DataFrame:
+    """The rows of known providers, with the provider's columns and a ``subscription_level``.
+
+    The level is the provider's name, a space and the product; null if either is.
+    """
+    level = F.concat("provider_name", F.lit(" "), "product_type")
+    return join_lookup(rows, providers, ["provider_id"]).withColumn("subscription_level", level)
 
 
-def of_known_providers(counts: DataFrame, providers: DataFrame) -> DataFrame:
-    """An inner join, since a semi-join would be moved ahead of the counting and its hot keys."""
-    return counts.join(providers, "provider_id").select(counts.columns)
+def of_known_providers(rows: DataFrame, providers: DataFrame) -> DataFrame:
+    # Not a semi-join, which the optimizer would move ahead of an aggregation that shrank the rows.
+    return join_lookup(rows, providers.select("provider_id"), ["provider_id"]).select(rows.columns)
 
 
 def booked_payments(payments: DataFrame) -> DataFrame:
@@ -76,11 +81,10 @@ def qualifying_counts(
 
     Providers are joined after counting, when the largest provider is no longer a hot key.
     """
-    return (
+    counts = (
         with_standing(subscriptions, payments, run)
         .where(F.col("is_current") | F.col("is_paid"))
         .groupBy("fi_id", "provider_id", "product_type")
         .agg(F.count("*").alias("quantity"))
-        .join(providers, "provider_id")
-        .withColumn("subscription_level", subscription_level())
     )
+    return with_provider(counts, providers)

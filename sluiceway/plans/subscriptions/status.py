@@ -11,7 +11,7 @@ from sluiceway.plans.subscriptions.rules import (
     active_at,
     as_reported,
     payments_of_month,
-    subscription_level,
+    with_provider,
     with_tenant,
 )
 from sluiceway.sources.tables import read_table, read_tables
@@ -56,20 +56,16 @@ def list_paid(
             F.max("payment_date").alias("last_payment_date"),
         )
     )
-    return (
-        with_tenant(subscriptions)
-        .join(paid, "subscription_id")
-        .join(providers, "provider_id")
-        .select(
-            "subscription_id",
-            "fi_id",
-            "provider_id",
-            subscription_level().alias("subscription_level"),
-            "referral_rate",
-            "payment_count",
-            "first_payment_date",
-            "last_payment_date",
-        )
+    with_payments = with_tenant(subscriptions).join(paid, "subscription_id")
+    return with_provider(with_payments, providers).select(
+        "subscription_id",
+        "fi_id",
+        "provider_id",
+        "subscription_level",
+        "referral_rate",
+        "payment_count",
+        "first_payment_date",
+        "last_payment_date",
     )
 
 

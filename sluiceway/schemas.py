@@ -53,6 +53,8 @@ PROSPECT_KEY = ("fi_id", "prospect_key")
 CUSTOMER_KEY = ("fi_id", "customer_key")
 # The day of load_date_time, by which a landed snapshot table may be partitioned.
 LOAD_DATE = "load_date"
+# Dates that are held as text, because their day, month or whole value may be zero.
+DATES_AS_TEXT = ("move_date",)
 
 NAME = ("full_name", "first_name", "middle_name", "last_name")
 ADDRESS = (
@@ -66,7 +68,6 @@ ADDRESS = (
     "carrier_route_code",
     "line_of_travel",
 )
-# move_date is text because its day, month or whole value may be zero.
 MOVE = ("move_flag", "move_date", "drop_flag")
 HOUSEHOLD = (
     "advantage_target_narrow_band_income",

@@ -4,37 +4,25 @@ Spark's writers produce folders of pieces with names of their own, while the arc
 expect one file per dataset and tenant. Publishing takes three steps, all on executors:
 
 1. Records are spread over tasks by size, so a large file is written as many pieces.
-2. The pieces of a file are joined. On a mounted file system each is copied to its offset in
-   parallel. Stores that cannot write at an offset take one plain byte copy per file.
+2. The pieces of a file are joined. On a mounted file system they are copied to their offsets in
+   parallel and then checked. Stores that cannot write at an offset take one byte copy per file.
 3. The finished file is moved to its path, which replaces the file of an earlier run.
 
 Pieces have unique names and count only once their task has succeeded, and steps 2 and 3 can be
 repeated, so tasks may be lost or run twice. A path without records is never touched.
 """
 
-import posixpath
-import shutil
-import uuid
-from collections.abc import Iterator
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway import storage
 from sluiceway.functions.delimited import RECORD_END, encode_record
 from sluiceway.operators.tasks import spread_over_tasks
+from sluiceway.sinks.staging import Staging
 from sluiceway.workspace import pin
 
 MANIFEST = "path string, row_count bigint, byte_count bigint"
-_PIECES = f"{MANIFEST}, piece string"
-_COPY_BYTES = 8 * 1024 * 1024
+_PIECES = f"{MANIFEST}, checksum bigint, piece string"
 
 
 def publish_files(rows: DataFrame, root: str) -> DataFrame:
@@ -46,40 +34,22 @@ def publish_files(rows: DataFrame, root: str) -> DataFrame:
     record = F.concat(encode_record(rows.drop("path").schema), F.lit(RECORD_END))
     records = rows.select("path", record.cast("binary").alias("record"))
 
-    root = storage.qualified(rows.sparkSession, root)
-    # Staging lies below the root because a move is atomic only within one file system.
-    staging = f"{root}/_staging-{uuid.uuid4().hex}"
-    store, staging_path = storage.open_store(staging)
-    store.create_dir(staging_path)
-    try:
+    with Staging(storage.qualified(rows.sparkSession, root)) as staging:
         pieces = pin(
             records.hint("rebalance", "path")
             .sortWithinPartitions("path")
-            .mapInArrow(partial(_write_pieces, staging), _PIECES)
+            .mapInArrow(staging.write_pieces, _PIECES)
         )
-        files = _join_pieces(pieces, staging, _can_write_at_offset(store))
-        return pin(files.mapInArrow(partial(_move_into_place, staging, root), MANIFEST))
-    finally:
-        store.delete_dir(staging_path)
-
+        return pin(_join_pieces(pieces, staging).mapInArrow(staging.move_into_place, MANIFEST))
 
-def _can_write_at_offset(store: fs.FileSystem) -> bool:
-    return isinstance(store, fs.LocalFileSystem)
 
-
-def _join_pieces(pieces: DataFrame, staging: str, in_parallel: bool) -> DataFrame:
+def _join_pieces(pieces: DataFrame, staging: Staging) -> DataFrame:
     """One row per file, with the ``pieces`` that hold its bytes: just one if joined in parallel."""
     piece_count, file_count = pieces.agg(F.count("*"), F.count_distinct("path")).first()
-    copies = piece_count - file_count
-    if in_parallel and copies:
-        in_file = Window.partitionBy("path").orderBy("piece")
-        later_pieces = pieces.select(
-            "piece",
-            F.first("piece").over(in_file).alias("first_piece"),
-            (F.sum("byte_count").over(in_file) - F.col("byte_count")).alias("offset"),
-        ).where(F.col("offset") > 0)
-        spread_over_tasks(later_pieces, copies, copies).foreach(partial(_copy_to_offset, staging))
-    remaining = F.array(F.min("piece")) if in_parallel else F.collect_list("piece")
+    remaining = F.collect_list("piece")
+    if piece_count > file_count and staging.can_write_at_offset():
+        _copy_into_first_pieces(pieces, staging, tasks=piece_count - file_count)
+        remaining = F.array(F.min("piece"))
     files = pieces.groupBy("path").agg(
         F.sum("row_count").alias("row_count"),
         F.sum("byte_count").alias("byte_count"),
@@ -88,69 +58,16 @@ def _join_pieces(pieces: DataFrame, staging: str, in_parallel: bool) -> DataFram
     return spread_over_tasks(files, file_count)
 
 
-def _write_pieces(staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, folder = storage.open_store(staging)
-    for path, runs in groupby(_runs_of_one_path(batches), key=itemgetter(0)):
-        if path is None or {"", ".", ".."} & set(path.split("/")):
-            raise ValueError(f"Not a path inside the archive: {path!r}")
-        piece = {"path": path, "row_count": 0, "byte_count": 0, "piece": uuid.uuid4().hex}
-        with store.open_output_stream(f"{folder}/{piece['piece']}") as out:
-            for _, records in runs:
-                piece["row_count"] += len(records)
-                piece["byte_count"] += out.write(_back_to_back(records))
-        yield pa.RecordBatch.from_pylist([piece])
-
-
-def _runs_of_one_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
-    for batch in batches:
-        runs = pc.run_end_encode(batch["path"])
-        ends = runs.run_ends.to_pylist()
-        for path, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-            yield path, batch["record"][start:end]
-
-
-def _back_to_back(records: pa.Array) -> pa.Buffer:
-    """The bytes of all values in order, which is how Arrow already stores them."""
-    records = records.cast(pa.large_binary())
-    _, offsets, data = records.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[records.offset :]
-    return data[int(bounds[0]) : int(bounds[len(records)])]
-
-
-def _copy_to_offset(staging: str, piece) -> None:
-    _, folder = storage.open_store(staging)
-    with (
-        open(f"{folder}/{piece.piece}", "rb") as source,
-        open(f"{folder}/{piece.first_piece}", "r+b") as target,
-    ):
-        target.seek(piece.offset)
-        shutil.copyfileobj(source, target, _COPY_BYTES)
-
-
-def _concatenate(store: fs.FileSystem, pieces: list[str]) -> str:
-    joined = f"{pieces[0]}-{uuid.uuid4().hex}"
-    with store.open_output_stream(joined) as target:
-        for piece in pieces:
-            with store.open_input_stream(piece) as source:
-                shutil.copyfileobj(source, target, _COPY_BYTES)
-    return joined
-
-
-def _move_into_place(
-    staging: str, root: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    store, folder = storage.open_store(staging)
-    _, archive = storage.open_store(root)
-    for batch in batches:
-        for file in batch.to_pylist():
-            pieces = [f"{folder}/{piece}" for piece in file["pieces"]]
-            finished = pieces[0] if len(pieces) == 1 else _concatenate(store, pieces)
-            target = f"{archive}/{file['path']}"
-            # An earlier attempt at this task may have moved the file already.
-            moved = not store.get_file_info(finished).is_file
-            if store.get_file_info(target if moved else finished).size != file["byte_count"]:
-                raise OSError(f"The staged copy of {file['path']} is incomplete")
-            if not moved:
-                store.create_dir(posixpath.dirname(target))
-                store.move(finished, target)
-        yield batch.drop_columns(["pieces"])
+def _copy_into_first_pieces(pieces: DataFrame, staging: Staging, tasks: int) -> None:
+    file = Window.partitionBy("path")
+    placed = pieces.withColumns(
+        {
+            "first_piece": F.min("piece").over(file),
+            "has_others": F.count("*").over(file) > 1,
+            "offset": F.sum("byte_count").over(file.orderBy("piece")) - F.col("byte_count"),
+        }
+    )
+    work = spread_over_tasks(placed.where("has_others"), tasks, at_least=tasks)
+    work.foreach(staging.copy_to_offset)
+    # Some mounts accept writes to one file from many machines and then lose them.
+    work.foreach(staging.verify_at_offset)

@@ -1,15 +1,18 @@
 """Loading headerless delivered files back into typed rows, by column position."""
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, ByteType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, ByteType, StringType, StructType
 
 from sluiceway import storage
 from sluiceway.functions.delimited import QUOTE, RECORD_END, SEPARATOR
 from sluiceway.functions.evaluation import computed_once
 from sluiceway.sources.record_blocks import BLOCK_BYTES, read_records
+from sluiceway.sources.tables import land_table
 
 _UNREADABLE = "unreadable"
 # With these options Spark's parser leaves line breaks, backslashes and NUL in fields alone.
@@ -29,21 +32,25 @@ _CSV_OPTIONS = {
 class DeliveredFiles:
     """The contents of some delivered files.
 
-    ``records`` has every ``record`` with its ``file`` and its typed ``fields``, which are null if
-    the record has the wrong number of fields, an unreadable value or unbalanced quotes.
+    ``records`` has a row for every record, with its ``file`` and either its typed ``fields`` or its
+    text as ``bad_record``. A record is bad if it has the wrong number of fields, an unreadable
+    value or unbalanced quotes.
     """
 
     records: DataFrame
 
     @property
     def rows(self) -> DataFrame:
-        """The readable records in the columns of the layout. Empty fields are null."""
-        return self.records.where(F.col("fields").isNotNull()).select("fields.*")
+        """The good records in the columns of the layout. Empty fields are null."""
+        return self.records.where(F.col("bad_record").isNull()).select("fields.*")
 
     @property
     def rejected(self) -> DataFrame:
-        """The ``file`` and whole text of each ``record`` that was set aside."""
-        return self.records.where(F.col("fields").isNull()).select("file", "record")
+        return self.records.where(F.col("bad_record").isNotNull()).drop("fields")
+
+    def land(self, path: str) -> DeliveredFiles:
+        """Store good and bad records as a new table, in one pass over the files."""
+        return DeliveredFiles(land_table(self.records, path))
 
 
 def read_delivered(
@@ -55,23 +62,30 @@ def read_delivered(
     else:
         records = spark.createDataFrame([], "file string, record string")
 
-    values = F.from_csv("record", _stored_as(layout), _CSV_OPTIONS)
-    parsed = records.withColumn("parsed", computed_once(values))
-    readable = F.col(f"parsed.{_UNREADABLE}").isNull() & _is_well_formed(F.col("record"))
+    parsed = records.withColumn("parsed", computed_once(_parse(F.col("record"), layout)))
+    is_good = F.col(f"parsed.{_UNREADABLE}").isNull() & _is_well_formed(F.col("record"))
     fields = [
         F.col(f"parsed.field_{position}").cast(field.dataType).alias(field.name)
         for position, field in enumerate(layout)
     ]
     return DeliveredFiles(
-        parsed.select("file", "record", F.when(readable, F.struct(*fields)).alias("fields"))
+        parsed.withColumn("is_good", is_good).select(
+            "file",
+            F.when(F.col("is_good"), F.struct(*fields)).alias("fields"),
+            F.when(~F.col("is_good"), F.col("record")).alias("bad_record"),
+        )
     )
 
 
-def _stored_as(layout: StructType) -> str:
-    """The layout as the parser sees it: by position, with flags as the digits 0 and 1."""
-    kinds = [ByteType() if field.dataType == BooleanType() else field.dataType for field in layout]
-    stored = StructType([StructField(f"field_{i}", kind) for i, kind in enumerate(kinds)])
-    return stored.add(_UNREADABLE, StringType()).simpleString()
+def _parse(record: Column, layout: StructType) -> Column:
+    """The fields by position, with flags as the digits that they are stored as."""
+    # The parser drops a byte order mark at the very start, so the record gets an empty field first.
+    stored = StructType().add("lead", StringType())
+    for position, field in enumerate(layout):
+        is_flag = field.dataType == BooleanType()
+        stored.add(f"field_{position}", ByteType() if is_flag else field.dataType)
+    stored.add(_UNREADABLE, StringType())
+    return F.from_csv(F.concat(F.lit(SEPARATOR), record), stored.simpleString(), _CSV_OPTIONS)
 
 
 def _is_well_formed(record: Column) -> Column:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
@@ -11,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.operators.tenants import MissingTenantError
-from sluiceway.schemas import SOURCE_TABLES
+from sluiceway.schemas import DATES_AS_TEXT, SOURCE_TABLES
 from sluiceway.sources.database import Connection, read_database_table
 from sluiceway.sources.tables import read_table
-from sluiceway.workspace import spool_together
+from sluiceway.sources.tenant_copies import DATABASE_PREFIX, read_copies
 
 logger = logging.getLogger(__name__)
 
@@ -40,11 +41,26 @@ class FolderOrigin:
         return read_table(wanted.sparkSession, self.data_dir, table, _few_tenants(wanted))
 
 
+@dataclass(frozen=True)
+class TenantCopyOrigin:
+    """Landed copies of the tenants' own databases, and another origin for the shared ones."""
+
+    root: str
+    shared: Origin
+
+    def read(self, table: str, wanted: DataFrame) -> DataFrame:
+        own = wanted.where(F.col("source_database").startswith(DATABASE_PREFIX))
+        tenants = [row.fi_id for row in own.select("fi_id").distinct().collect()]
+        if not tenants:
+            return self.shared.read(table, wanted)
+        return read_copies(wanted.sparkSession, self.root, table, tenants).drop("source_database")
+
+
 @dataclass(frozen=True)
 class DatabaseOrigin:
     """The live databases that the catalog names, with one connection per ``source_cluster``.
 
-    Rows are landed once, so that all passes of an export see the same data.
+    The databases do the filtering by tenant and day, and send only the columns that are used.
     """
 
     connections: Mapping[str, Connection]
@@ -52,16 +68,17 @@ class DatabaseOrigin:
     def read(self, table: str, wanted: DataFrame) -> DataFrame:
         spark, schema = wanted.sparkSession, SOURCE_TABLES[table]
         tenants = _few_tenants(wanted)
+        # A database that serves a single one of the wanted tenants fails for that tenant alone.
         only_tenant = F.when(F.min("fi_id") == F.max("fi_id"), F.min("fi_id"))
         databases = wanted.groupBy("source_cluster", "source_database").agg(only_tenant)
 
         parts, missing = [], []
-        for cluster, database, tenant in databases.toLocalIterator():
+        for cluster, database, tenant in databases.collect():
             connection, chosen = self.connections[cluster], tenants if tenant is None else tenant
             try:
                 parts.append(
                     read_database_table(
-                        spark, connection, database, table, schema, chosen, ["move_date"]
+                        spark, connection, database, table, schema, chosen, DATES_AS_TEXT
                     )
                 )
             except (Py4JJavaError, PySparkException):
@@ -71,7 +88,7 @@ class DatabaseOrigin:
                 missing.append(tenant)
         if missing:
             raise MissingTenantError(table, missing)
-        return spool_together(parts, table)
+        return reduce(DataFrame.union, parts)
 
 
 def _few_tenants(wanted: DataFrame) -> list[int] | None:

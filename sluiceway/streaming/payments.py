@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from sluiceway.operators.joins import join_measured
 from sluiceway.plans.subscriptions.rules import booked_payments, of_known_providers, with_tenant
 from sluiceway.schemas import schema_of
 from sluiceway.sinks.merged import MergedTable
 from sluiceway.sources.tables import read_tables, stream_table
 from sluiceway.streaming.batches import start_batches
-from sluiceway.workspace import cached, new_folder
+from sluiceway.workspace import new_folder, pin
 
 _PAID_MONTH = ["period_date", "subscription_id"]
 _COUNTS = (
@@ -57,15 +58,14 @@ def track_paid_subscriptions(
     """``payments`` is a stream; ``subscriptions`` and ``providers`` are static."""
     paid_months = _paid_months_table(payments.sparkSession, path)
     counts = paid_counts_table(payments.sparkSession, path)
+    counted = of_known_providers(with_tenant(subscriptions), providers)
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        with cached(_paid_months_in(arrived, paid_months.read())) as paid:
-            added = paid.join(with_tenant(subscriptions), "subscription_id").withColumn(
-                "paid_subscriptions", F.col("is_new").cast("int")
-            )
-            # The counts go first: once a batch is remembered, nothing in it would look new again.
-            counts.merge(of_known_providers(_add_up(added), providers), batch)
-            paid_months.merge(paid.where("is_new"), batch)
+        paid = pin(_paid_months_in(arrived, paid_months.read()))
+        added = join_measured(counted, paid, ["subscription_id"])
+        # The counts go first: once a batch is remembered, nothing in it would look new again.
+        counts.merge(added.withColumn("paid_subscriptions", F.col("is_new").cast("int")), batch)
+        paid_months.merge(paid.where("is_new"), batch)
 
     booked = booked_payments(payments).select(
         F.last_day("payment_date").alias("period_date"), "subscription_id", "payment_date"

@@ -1,15 +1,11 @@
-"""Intermediate results, kept in ways that survive the loss of any executor."""
+"""Intermediate results, kept where they outlive any executor."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_PARTS_PER_WRITE = 64
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,15 +28,6 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for a block. What an executor loses is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, into a reliable checkpoint."""
     spark = rows.sparkSession
@@ -55,14 +42,6 @@ def spool(rows: DataFrame, label: str) -> DataFrame:
     Unlike a checkpoint, the table can be read column by column and has a true size, where a
     checkpoint inherits an estimate that compounds from pass to pass of a loop.
     """
-    return spool_together([rows], label)
-
-
-def spool_together(parts: Sequence[DataFrame], label: str) -> DataFrame:
-    """:func:`spool` the union of one or more frames, without ever planning all of them at once."""
-    spark = parts[0].sparkSession
-    path = new_folder(spark, label)
-    for first in range(0, len(parts), _PARTS_PER_WRITE):
-        some = reduce(DataFrame.unionByName, parts[first : first + _PARTS_PER_WRITE])
-        some.write.parquet(path, mode="append")
-    return spark.read.schema(parts[0].schema).parquet(path)
+    path = new_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

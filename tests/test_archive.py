@@ -1,6 +1,7 @@
 """Publishing single files, and checking them against the sources afterwards."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from sluiceway.plans.delivery.publishing import MAILING_LISTS, publish_single_fi
 from sluiceway.plans.delivery.reconciliation import reconcile_mailing_lists
 from sluiceway.sinks import archive
 from sluiceway.sinks.archive import publish_files
+from sluiceway.sinks.staging import Staging
 from tests.tables import add_file, files_in, values, write_tables
 
 TINY_PIECES = {
@@ -41,7 +43,7 @@ def assert_every_id_is_stored_once(manifest, root):
 @pytest.mark.parametrize("at_offsets", [True, False])
 def test_a_large_file_is_joined_from_pieces(spark, settings, tmp_path, monkeypatch, at_offsets):
     joined, join = [], archive._join_pieces
-    monkeypatch.setattr(archive, "_can_write_at_offset", lambda store: at_offsets)
+    monkeypatch.setattr(Staging, "can_write_at_offset", lambda staging: at_offsets)
     monkeypatch.setattr(
         archive, "_join_pieces", lambda pieces, *rest: joined.append(pieces) or join(pieces, *rest)
     )
@@ -51,11 +53,11 @@ def test_a_large_file_is_joined_from_pieces(spark, settings, tmp_path, monkeypat
     assert_every_id_is_stored_once(manifest, tmp_path)
 
 
-@pytest.mark.parametrize("step", ["_write_pieces", "_move_into_place"])
+@pytest.mark.parametrize("step", ["write_pieces", "move_into_place"])
 def test_tasks_that_are_lost_after_their_work_can_run_again(
     spark, settings, tmp_path, monkeypatch, step
 ):
-    work = getattr(archive, step)
+    work = getattr(Staging, step)
 
     def lost_on_first_attempt(*arguments):
         results = list(work(*arguments))
@@ -63,12 +65,19 @@ def test_tasks_that_are_lost_after_their_work_can_run_again(
             raise ConnectionError("executor lost")
         yield from results
 
-    monkeypatch.setattr(archive, step, lost_on_first_attempt)
+    monkeypatch.setattr(Staging, step, lost_on_first_attempt)
     with settings(TINY_PIECES):
         manifest = publish_files(one_large_file_among_small(spark), str(tmp_path))
     assert_every_id_is_stored_once(manifest, tmp_path)
 
 
+def test_a_file_with_lost_writes_is_not_published(spark, settings, tmp_path, monkeypatch):
+    monkeypatch.setattr(Staging, "copy_to_offset", lambda staging, placed: None)
+    with settings(TINY_PIECES), pytest.raises(Py4JJavaError, match="large.txt is damaged"):
+        publish_files(one_large_file_among_small(spark), str(tmp_path))
+    assert files_in(tmp_path) == {}
+
+
 def test_a_rerun_replaces_only_its_own_files(spark, tmp_path):
     publish(spark, tmp_path, ("a/x.txt", "a long first version"), ("a/y.txt", "kept"))
     publish(spark, tmp_path, ("a/x.txt", "new"))

@@ -16,7 +16,7 @@ from sluiceway.sources import record_blocks
 from sluiceway.sources.delivered import read_delivered
 from tests.tables import values
 
-SNIPPETS = ["a", '"', "\x1f", "\r", "\n", "\r\n", " ", "\t", "\\", "#", ",", "\0", "NULL", "é", "😀"]
+SNIPPETS = [*'a"\x1f\r\n \t\\#,\0\ufeffé😀', "\r\n", "NULL"]
 TEXT_ROW = "first string, number int, last string"
 
 
@@ -122,7 +122,7 @@ def test_bad_records_are_set_aside_without_harming_their_neighbours(spark, tmp_p
     files = read(spark, tmp_path / "file.txt", block_bytes=block_bytes)
     assert by_number(files.rows) == good
     assert files.rows.count() == len(good)
-    set_aside = [record for (record,) in values(files.rejected, "record")]
+    set_aside = [record for (record,) in values(files.rejected, "bad_record")]
     assert set_aside == sorted([*damaged, "bad�\x1f1\x1fbyte"])
 
 

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from sluiceway.operators.components import connected_components
 from sluiceway.operators.intervals import merge_intervals
-from sluiceway.operators.joins import join_lookup, join_salted, size_in_bytes
+from sluiceway.operators.joins import join_measured, join_salted, size_in_bytes
 from sluiceway.workspace import shared_folder
 from tests.tables import values
 
 
 @pytest.fixture
 def skewed(spark):
-    """A third of the rows have key 1, and a fifth of the others none."""
+    """A third of the rows are copies of one row, and a fifth of the others have no key."""
     key = F.when(F.col("id") % 3 == 0, 1).when(F.col("id") % 5 > 0, F.col("id"))
-    return spark.range(3000).select(key.alias("key"), "id")
+    return spark.range(0, 3000, numPartitions=60).select(key.alias("key"), (-key).alias("value"))
 
 
 @pytest.fixture
@@ -50,7 +50,7 @@ def test_a_lookup_is_broadcast_only_within_the_limit(
     skewed, lookup, no_automatic_broadcast, capsys, spare_bytes, is_broadcast
 ):
     limit = size_in_bytes(lookup) + spare_bytes
-    joined = join_lookup(skewed, lookup, ["key"], broadcast_limit=limit)
+    joined = join_measured(skewed, lookup, ["key"], broadcast_limit=limit)
     joined.explain()
     assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
     assert values(joined) == values(skewed.join(lookup, "key"))

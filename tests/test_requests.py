@@ -10,7 +10,7 @@ from sluiceway.plans.delivery.requests import Deployment, decode_requests, route
 from sluiceway.plans.delivery.serving import Exporter
 from sluiceway.plans.exports.registry import EXPORTS, sql_report
 from sluiceway.sources.database import Connection
-from sluiceway.sources.origins import DatabaseOrigin, FolderOrigin
+from sluiceway.sources.origins import DatabaseOrigin, FolderOrigin, TenantCopyOrigin
 from tests.awkward import notification, scheduled
 from tests.database import new_database, store
 from tests.tables import CATALOG, catalog_step, files_in, frame, values, write_tables
@@ -183,11 +183,22 @@ def test_serving_straight_from_the_tenants_databases(spark, tmp_path):
     assert (len(fields), fields[0], fields[1], fields[21]) == (46, "p2", "2", "201805")
 
 
+def test_serving_from_landed_tenant_copies(spark, data_dir, tmp_path):
+    frame(spark, "prospects", [{"fi_id": 1}]).write.parquet(f"{tmp_path}/copies/fi_1/prospects")
+    origin = TenantCopyOrigin(f"{tmp_path}/copies", FolderOrigin(data_dir))
+    events = [scheduled(1, "prospects"), scheduled(2, "prospects"), scheduled(1, "lists")]
+    outcomes = serve(spark, Exporter(origin, f"{tmp_path}/archive"), *events)
+    assert values(outcomes.where("status <> 'success'"), "message") == [
+        ("no readable source for FIID: 2 and Export Name: prospects",)
+    ]
+    assert set(files_in(tmp_path / "archive")) == {daily("prospects", 1), daily("lists", 1)}
+
+
 def test_running_one_key_for_one_tenant_directly(spark, data_dir, tmp_path):
     outcomes = export_group(
         spark, data_dir, export_key="lists", tenants=1, output_dir=str(tmp_path)
     )
     assert values(outcomes, "status", "row_count") == [("success", 1)]
     assert len(files_in(tmp_path)) == 1
-    with pytest.raises(KeyError, match="no_such_key"):
-        export_group(spark, data_dir, export_key="no_such_key")
+    unknown = export_group(spark, data_dir, export_key="nothing")
+    assert values(unknown, "message") == [("export_file_key nothing not found!",)]
