@@ -15,6 +15,7 @@ from sluiceway.sinks.delimited import write_delimited
 
 
 def deployment(text: str) -> Deployment:
+    """Read ``ENV/REGION``."""
     env, region = text.split("/")
     return Deployment(env, region)
 
@@ -52,6 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the named job, and save its result or show its first rows."""
     arguments = vars(build_parser().parse_args(argv))
     job, save, file_format = (arguments.pop(name) for name in ("job", "save", "format"))
     result = JOBS[job](spark or build_session(), **arguments)

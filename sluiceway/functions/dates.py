@@ -17,6 +17,7 @@ def before_day(name: str, day: date) -> Column:
 
 
 def on_days(name: str, first: date, last: date) -> Column:
+    """Whether a time falls on ``first``, on ``last`` or between them."""
     return ~before_day(name, first) & before_day(name, last + timedelta(days=1))
 
 

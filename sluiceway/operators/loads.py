@@ -27,6 +27,7 @@ def loaded_rows(rows: DataFrame) -> DataFrame:
 
 
 def loaded_between(rows: DataFrame, first: date, last: date) -> DataFrame:
+    """The rows loaded on the days from ``first`` to ``last``, without the partition column."""
     if LOAD_DATE in rows.columns:
         rows = rows.where(F.col(LOAD_DATE).between(first, last)).drop(LOAD_DATE)
     return rows.where(on_days("load_date_time", first, last))

@@ -14,7 +14,12 @@ SWITCHED_ON = ("1", "Y")
 
 
 def count_audiences(customers: DataFrame, run: RunTime) -> DataFrame:
-    """The switches travel as one bit each and become rows only after the counting."""
+    """A row per campaign for each tenant with a load today, counting distinct customers.
+
+    A customer is in the audience if any of their rows has the switch on, and can be emailed if that
+    same row has an address. The switches travel as one bit each and become rows only after the
+    counting.
+    """
     switches = sum(
         F.when(F.col(campaign).isin(*SWITCHED_ON), 1 << bit).otherwise(0)
         for bit, campaign in enumerate(CAMPAIGNS)

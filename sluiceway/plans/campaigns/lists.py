@@ -22,7 +22,11 @@ def _memberships(mailing_list: DataFrame) -> DataFrame:
 
 
 def attach_contacts(mailing_list: DataFrame, customers: DataFrame, run: RunTime) -> DataFrame:
-    """Both sides are reduced before the join, which leaves a key one row per list name."""
+    """Each distinct member of today's lists, ``matched`` to today's customer snapshot only.
+
+    A customer who is there twice gives the greater row. Both sides are reduced before the join,
+    which leaves a key one row per list name.
+    """
     members = (
         mailing_list_snapshot(mailing_list, run)
         .where(has_text("customer_key"))

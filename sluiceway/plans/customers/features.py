@@ -9,7 +9,10 @@ from sluiceway.sources.tables import read_table
 
 
 def features_in_force(signups: DataFrame, run: RunTime) -> DataFrame:
-    """Overlapping enrolments merge. ``active_until`` is null if any of them is open-ended."""
+    """The enrolments that cover the run date and are not deleted, merged per feature.
+
+    ``active_until`` is null if any of them is open-ended.
+    """
     start, end = F.col("active_start_date"), F.col("active_end_date")
     return (
         signups.where(F.col("fi_id").isNotNull() & has_text("feature_name"))

@@ -34,6 +34,7 @@ def _origin(vendor: str, created_at: Column) -> dict[str, Column]:
 
 
 def prospect_layout(created_at: Column) -> list[Column | str]:
+    """The source's columns, with the move date cut to its month and the load time to its day."""
     return layout_columns(
         schemas.PROSPECT_FILE,
         move_date=year_month_or_null(F.col("move_date")),
@@ -42,6 +43,7 @@ def prospect_layout(created_at: Column) -> list[Column | str]:
 
 
 def sparse_prospect_layout(created_at: Column) -> list[Column | str]:
+    """The same positions, so that consumers load both vendors alike. Only null ids are filled."""
     return layout_columns(
         schemas.SPARSE_PROSPECT_FILE,
         prospect_key=fallback_key("prospect_key", F.col("fi_id"), "vendor_person_id"),
@@ -52,6 +54,7 @@ def sparse_prospect_layout(created_at: Column) -> list[Column | str]:
 
 
 def vendor_customer_layout(created_at: Column) -> list[Column | str]:
+    """Name, address and move details, with the same date rules as for prospects."""
     return layout_columns(
         schemas.VENDOR_CUSTOMER_FILE,
         move_date=year_month_or_null(F.col("move_date")),
@@ -60,6 +63,7 @@ def vendor_customer_layout(created_at: Column) -> list[Column | str]:
 
 
 def mapping_layout(created_at: Column) -> list[Column | str]:
+    """Both keys and the tenant as they are stored; links are not checked here."""
     return layout_columns(schemas.MAPPING_FILE, **_origin(MAIN_VENDOR, created_at))
 
 

@@ -27,6 +27,7 @@ from sluiceway.vendors import DETAIL_PROVIDER
 def subscriber_summary(
     subscriptions: DataFrame, providers: DataFrame, payments: DataFrame, run: RunTime
 ) -> DataFrame:
+    """One line per tenant, provider, level and rate that occurs in the run month."""
     return conform(
         count_by_provider_and_level(subscriptions, providers, payments, run),
         schemas.SUBSCRIBER_SUMMARY_FILE,
@@ -38,6 +39,7 @@ def subscriber_summary(
 def referral_fee_summary(
     subscriptions: DataFrame, providers: DataFrame, payments: DataFrame, run: RunTime
 ) -> DataFrame:
+    """One line per tenant and level that occurs in the run month. It holds no amounts."""
     return conform(
         count_by_level(subscriptions, providers, payments, run),
         schemas.REFERRAL_SUMMARY_FILE,
@@ -49,7 +51,10 @@ def referral_fee_summary(
 def subscriber_detail_status(
     subscriptions: DataFrame, providers: DataFrame, run: RunTime, provider: str = DETAIL_PROVIDER
 ) -> DataFrame:
-    """Payments play no part here, and ``first_acquired_date`` is the subscription's own start."""
+    """One line per subscription of ``provider``, whose name is matched ignoring case.
+
+    Payments play no part here, and ``first_acquired_date`` is the subscription's own start.
+    """
     chosen = providers.where(folded("provider_name") == folded(F.lit(provider)))
     return conform(
         as_reported(with_provider(subscriptions.where(has_text("subscriber_id")), chosen)),

@@ -25,6 +25,8 @@ Layout = Callable[[Column], list[Column | str]]
 
 
 class Export(Protocol):
+    """Something that gives the rows of the files that are due, from the tables that it reads."""
+
     def rows(self, read: Read, files: DataFrame) -> DataFrame: ...
 
 

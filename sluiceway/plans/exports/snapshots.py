@@ -30,10 +30,12 @@ def campaign_customer_layout(created_at: Column) -> list[Column | str]:
 
 
 def mailing_list_snapshot(mailing_list: DataFrame, run: RunTime) -> DataFrame:
+    """The records of the run day's mailing list files, repeated rows included."""
     return latest_load(mailing_list, run.day).select(mailing_list_layout())
 
 
 def campaign_customer_snapshot(customers: DataFrame, run: RunTime) -> DataFrame:
+    """The records of the run day's customer files, repeated rows included."""
     return latest_load(customers, run.day).select(campaign_customer_layout(run.stamp))
 
 

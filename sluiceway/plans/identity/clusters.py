@@ -20,7 +20,10 @@ def _ties(rows: DataFrame, *columns: str) -> DataFrame:
 def cluster_identifiers(
     prospects: DataFrame, customers: DataFrame, mapping: DataFrame
 ) -> DataFrame:
-    """``cluster_id`` is the cluster's smallest ``id_type:id_value``, the same in every run."""
+    """Each non-blank identifier with all that it is tied to within its tenant, through any chain.
+
+    ``cluster_id`` is the cluster's smallest ``id_type:id_value``, the same in every run.
+    """
     edges = (
         _ties(prospects, "prospect_key", "master_person_id")
         .unionByName(_ties(customers, "customer_key", "master_person_id"))

@@ -27,7 +27,10 @@ def converted_prospects(mapping: DataFrame) -> DataFrame:
 def conversion_by_decile(
     prospects: DataFrame, mapping: DataFrame, customers: DataFrame
 ) -> DataFrame:
-    """A prospect takes the decile of its latest row. A link is confirmed if its customer exists."""
+    """Distinct prospects, and how many of them are linked to a customer.
+
+    A prospect takes the decile of its latest row. A link is confirmed if its customer exists.
+    """
     known = customers.select(*CUSTOMER_KEY).distinct().withColumn("is_known", F.lit(True))
     linked = (
         join_salted(complete_links(mapping), known, CUSTOMER_KEY, "left")
@@ -49,7 +52,7 @@ def conversion_by_decile(
 
 
 def mailable_prospects(prospects: DataFrame, mapping: DataFrame, run: RunTime) -> DataFrame:
-    """Only a prospect's latest row is judged; an older one never stands in for it."""
+    """Each prospect's latest row, if it may be mailed. An older row never stands in for it."""
     latest = greatest_row(
         prospects.where(has_text("prospect_key")),
         PROSPECT_KEY,

@@ -38,6 +38,10 @@ def load_prospect_table(unified: DataFrame, path: str) -> DataFrame:
 
 
 def measure_email_overlap(prospects: DataFrame, sparse_prospects: DataFrame) -> DataFrame:
+    """Distinct addresses by who supplies them, ignoring case and outer spaces.
+
+    ``overlap_share`` is the part of them that a tenant is buying twice; null if it has none.
+    """
     # Rows without an address form one group that counts nowhere but keeps its tenant listed.
     main, sparse = (F.col("address").isNotNull() & F.col(side) for side in ("main", "sparse"))
     addresses = F.col("main_only") + F.col("sparse_only") + F.col("in_both")
@@ -56,6 +60,11 @@ def measure_email_overlap(prospects: DataFrame, sparse_prospects: DataFrame) ->
 
 
 def find_key_collisions(prospects: DataFrame, sparse_prospects: DataFrame) -> DataFrame:
+    """Keys as they are exported, where more than one row has them.
+
+    More than one of ``vendor_ids`` suggests different people under one key, rather than the same
+    person delivered again.
+    """
     is_sparse, key = F.col("is_sparse"), F.col("prospect_key")
     filled_in = fallback_key(key, F.col("fi_id"), "vendor_person_id")
     return (

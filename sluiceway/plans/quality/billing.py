@@ -17,6 +17,10 @@ def _with_issues(rows: DataFrame, **checks: Column) -> DataFrame:
 
 
 def find_subscription_issues(subscriptions: DataFrame, providers: DataFrame) -> DataFrame:
+    """A row per subscription and issue; sound subscriptions give none.
+
+    A term is irregular unless it is one to four digits and nothing else.
+    """
     lookup = providers.select("provider_id", "provider_name", F.lit(True).alias("found"))
     known, term = F.col("found").isNotNull(), F.col("term")
     return _with_issues(
@@ -31,9 +35,10 @@ def find_subscription_issues(subscriptions: DataFrame, providers: DataFrame) ->
 
 
 def find_payment_issues(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """The offending ids are found by aggregation and then looked up.
+    """A row per distinct payment row and issue, with the number of its exact ``copies``.
 
-    A window or a plain join would give one task all rows of a group subscription or a dummy id.
+    The offending ids are found by aggregation and then looked up. A window or a plain join would
+    give one task all rows of a group subscription or a dummy id.
     """
     unknown = (
         payments.select("subscription_id", F.lit(True).alias("is_unknown"))

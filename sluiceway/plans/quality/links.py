@@ -26,7 +26,10 @@ def _link_ends(links: DataFrame, records: DataFrame, key: str, other_key: str) -
 
 
 def check_links(mapping: DataFrame, prospects: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each end is summarised by key and joined back salted, because of catch-all customers."""
+    """A row per distinct link. A blank key is never found and has no partners.
+
+    Each end is summarised by key and joined back salted, because of catch-all customers.
+    """
     links = mapping.groupBy("fi_id", "prospect_key", "customer_key").agg(
         F.count("*").alias("copies")
     )

@@ -16,11 +16,12 @@ NO_TENANT = 0
 
 
 def with_tenant(subscriptions: DataFrame) -> DataFrame:
+    """Subscriptions with a tenant that is never null."""
     return subscriptions.withColumn("fi_id", F.coalesce("fi_id", F.lit(NO_TENANT)))
 
 
 def as_reported(subscriptions: DataFrame) -> DataFrame:
-    """Subscriptions with a tenant that is never null, their ``term_months`` and ``end_date``."""
+    """Subscriptions as :func:`with_tenant` gives them, plus ``term_months`` and ``end_date``."""
     return (
         with_tenant(subscriptions)
         .withColumn("term_months", computed_once(term_months("term")))
@@ -43,6 +44,7 @@ def with_provider(rows: DataFrame, providers: DataFrame) -> DataFrame:
 
 
 def of_known_providers(rows: DataFrame, providers: DataFrame) -> DataFrame:
+    """The rows whose ``provider_id`` exists, with their own columns only."""
     # Not a semi-join, which the optimizer would move ahead of an aggregation that shrank the rows.
     return join_lookup(rows, providers.select("provider_id"), ["provider_id"]).select(rows.columns)
 
@@ -57,6 +59,7 @@ def booked_payments(payments: DataFrame) -> DataFrame:
 
 
 def payments_of_month(payments: DataFrame, run: RunTime) -> DataFrame:
+    """The payments that count and are dated in the run month, those booked ahead included."""
     return booked_payments(payments).where(in_month("payment_date", run))
 
 

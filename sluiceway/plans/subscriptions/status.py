@@ -18,6 +18,7 @@ from sluiceway.sources.tables import read_table, read_tables
 
 
 def list_statuses(subscriptions: DataFrame, run: RunTime) -> DataFrame:
+    """One row per subscription, whatever its provider or subscriber."""
     return as_reported(subscriptions).select(
         "subscription_id",
         "fi_id",
@@ -28,6 +29,7 @@ def list_statuses(subscriptions: DataFrame, run: RunTime) -> DataFrame:
 
 
 def list_status_changes(subscriptions: DataFrame, previous: RunTime, run: RunTime) -> DataFrame:
+    """The subscriptions with a subscriber that are active at exactly one of the two runs."""
     return (
         as_reported(subscriptions)
         .where(has_text("subscriber_id") & (active_at(previous) != active_at(run)))
@@ -46,7 +48,10 @@ def list_status_changes(subscriptions: DataFrame, previous: RunTime, run: RunTim
 def list_paid(
     subscriptions: DataFrame, providers: DataFrame, payments: DataFrame, run: RunTime
 ) -> DataFrame:
-    """Retries and repeated rows share a payment id, and so count once."""
+    """Subscriptions of known providers with a payment in the run month, active or not.
+
+    Retries and repeated rows share a payment id, and so count once.
+    """
     paid = (
         payments_of_month(payments, run)
         .groupBy("subscription_id")

@@ -22,6 +22,7 @@ def _with_subscriber(subscriptions: DataFrame) -> DataFrame:
 
 
 def roll_up_subscribers(subscriptions: DataFrame, run: RunTime) -> DataFrame:
+    """One row per subscriber, who is active if any of their subscriptions is."""
     return (
         _with_subscriber(subscriptions)
         .groupBy(*SUBSCRIBER)
@@ -36,7 +37,10 @@ def roll_up_subscribers(subscriptions: DataFrame, run: RunTime) -> DataFrame:
 
 
 def find_coverage_spells(subscriptions: DataFrame) -> DataFrame:
-    """``spell_end`` is the first uncovered day, and ``gap_days`` the lapse before the spell."""
+    """Each subscriber's terms, of any provider, merged where they overlap or touch.
+
+    ``spell_end`` is the first uncovered day, and ``gap_days`` the lapse before the spell.
+    """
     covered = (
         _with_subscriber(subscriptions)
         .withColumnsRenamed({"effective_date": "start", "end_date": "end"})

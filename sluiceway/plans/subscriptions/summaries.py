@@ -21,6 +21,7 @@ def _for_period(totals: DataFrame, run: RunTime) -> DataFrame:
 def count_by_provider_and_level(
     subscriptions: DataFrame, providers: DataFrame, payments: DataFrame, run: RunTime
 ) -> DataFrame:
+    """Current or paid subscriptions. Providers with the same reference, name and rate are one."""
     keys = ("fi_id", "provider_reference", "provider_name", "subscription_level", "referral_rate")
     counts = qualifying_counts(subscriptions, providers, payments, run)
     return _for_period(group_ignoring_case(counts, keys, quantity=F.sum("quantity")), run)
@@ -29,6 +30,7 @@ def count_by_provider_and_level(
 def count_by_level(
     subscriptions: DataFrame, providers: DataFrame, payments: DataFrame, run: RunTime
 ) -> DataFrame:
+    """Current or paid subscriptions, with levels compared ignoring case and trailing spaces."""
     keys = ("fi_id", "subscription_level")
     counts = qualifying_counts(subscriptions, providers, payments, run)
     return _for_period(group_ignoring_case(counts, keys, quantity=F.sum("quantity")), run)
@@ -54,6 +56,7 @@ def total_referral_fees(
 def reconcile_standing(
     subscriptions: DataFrame, providers: DataFrame, payments: DataFrame, run: RunTime
 ) -> DataFrame:
+    """Every subscription of a known provider, counted in exactly one of four columns."""
     current, paid = F.col("is_current"), F.col("is_paid")
     counts = (
         with_standing(subscriptions, payments, run)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import fcntl
+import logging
 import posixpath
 import shutil
 import uuid
@@ -20,6 +21,8 @@ from pyspark.sql import Row
 
 from sluiceway import storage
 
+logger = logging.getLogger(__name__)
+
 Batches = Iterator[pa.RecordBatch]
 _COPY_BYTES = 8 * 1024 * 1024
 
@@ -41,7 +44,11 @@ class Staging:
 
     def __exit__(self, *error) -> None:
         store, folder = self._open()
-        store.delete_dir(folder)
+        try:
+            store.delete_dir(folder)
+        except OSError:
+            # A task that was given up may still be writing, which must not change the outcome.
+            logger.warning("Could not remove %s", folder, exc_info=True)
 
     def can_write_at_offset(self) -> bool:
         store, _ = self._open()

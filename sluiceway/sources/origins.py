@@ -24,6 +24,8 @@ _TENANTS_PER_FILTER = 1_000
 
 
 class Origin(Protocol):
+    """A place that holds source tables."""
+
     def read(self, table: str, wanted: DataFrame) -> DataFrame:
         """At least the rows of ``table`` that ``wanted`` asks for.
 

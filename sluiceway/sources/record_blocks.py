@@ -42,31 +42,34 @@ def read_records(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES)
     )
 
 
+def records_of_block(file: pa.NativeFile, position: int, block_bytes: int) -> pa.Array:
+    """The records, without their CRLF, that belong to the block at ``position``.
+
+    Neighbouring blocks work out the same cut between them, so no byte is lost or read twice.
+    """
+    start = _next_cut(file, position, block_bytes)
+    end = _next_cut(file, position + block_bytes, block_bytes)
+    data = file.read_at(end - start, start)
+    if data and not data.endswith(_LINE_END):
+        data += _LINE_END
+    offsets = np.insert(_record_ends(data), 0, 0)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    records = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+    return pc.binary_slice(records, 0, -len(_LINE_END))
+
+
 def _read_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records leave in lists, so that their file's name is not repeated for each."""
     for block in (block for batch in batches for block in batch.to_pylist()):
         store, path = storage.open_store(block["path"])
         with store.open_input_file(path) as file:
-            # Neighbouring blocks work out the same cut, so no byte is lost or read twice.
-            start = _next_cut(file, block["start"], block_bytes)
-            end = _next_cut(file, block["start"] + block_bytes, block_bytes)
-            if start >= end:
-                continue
-            records = _split(file.read_at(end - start, start))
+            records = records_of_block(file, block["start"], block_bytes)
         for first in range(0, len(records), _RECORDS_PER_BATCH):
-            some = pc.binary_slice(records.slice(first, _RECORDS_PER_BATCH), 0, -len(_LINE_END))
+            some = records.slice(first, _RECORDS_PER_BATCH)
             as_list = pa.ListArray.from_arrays([0, len(some)], some)
             yield pa.record_batch({"file": [block["path"]], "records": as_list})
 
 
-def _split(data: bytes) -> pa.Array:
-    """Whole records as an array over the same bytes, each ending in CRLF."""
-    if not data.endswith(_LINE_END):
-        data += _LINE_END
-    offsets = np.insert(_record_ends(data), 0, 0)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-
-
 def _record_ends(data: bytes) -> np.ndarray:
     """The position after each CRLF outside quoted fields, in data that starts with a record."""
     codes = np.frombuffer(data, np.uint8)
@@ -77,23 +80,28 @@ def _record_ends(data: bytes) -> np.ndarray:
 
 
 def _next_cut(file: pa.NativeFile, position: int, block_bytes: int) -> int:
-    """The first record start after a block's edge, or the next block's where that is unclear."""
+    """A record start within the block at ``position``, or else the next block's cut."""
     if position == 0:
         return 0
     for edge in range(position, file.size(), block_bytes):
-        skipped, found, ahead = file.read_at(LOOK_AHEAD_BYTES, edge).partition(_LINE_END)
-        line_start = edge + len(skipped) + len(found)
-        quoted = _starts_in_quotes(ahead, line_start + len(ahead) == file.size())
-        if not found or quoted is None:
-            continue
-        if not quoted:
-            return line_start
-        ends = _record_ends(b'"' + ahead)
-        if len(ends):
-            return line_start + int(ends[0]) - 1
+        cut = _record_start_after(file, edge)
+        if cut is not None and cut <= edge + block_bytes:
+            return cut
     return file.size()
 
 
+def _record_start_after(file: pa.NativeFile, edge: int) -> int | None:
+    skipped, found, ahead = file.read_at(LOOK_AHEAD_BYTES, edge).partition(_LINE_END)
+    line_start = edge + len(skipped) + len(found)
+    quoted = _starts_in_quotes(ahead, line_start + len(ahead) == file.size())
+    if not found or quoted is None:
+        return None
+    if not quoted:
+        return line_start
+    ends = _record_ends(b'"' + ahead)
+    return line_start + int(ends[0]) - 1 if len(ends) else None
+
+
 def _starts_in_quotes(ahead: bytes, reaches_end_of_file: bool) -> bool | None:
     """Whether a line goes on with a quoted field of the line before; ``None`` if that is unclear.
 

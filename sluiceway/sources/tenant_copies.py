@@ -1,6 +1,4 @@
-"""Tables of which every tenant has its own copy, landed as ``<root>/fi_<tenant>/<table>``."""
-
-import re
+"""Tables of which every tenant has its own copy, in the folder ``<root>/fi_<tenant>/<table>``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +8,7 @@ from sluiceway.operators.tenants import MissingTenantError, Tenants, tenant_ids
 from sluiceway.schemas import SOURCE_TABLES
 
 DATABASE_PREFIX = "fi_"
-_DATABASE = re.compile(rf"{DATABASE_PREFIX}-?[0-9]+")
+_DATABASE = rf"^{DATABASE_PREFIX}-?[0-9]+$"
 
 
 def read_copies(spark: SparkSession, root: str, table: str, tenants: Tenants = None) -> DataFrame:
@@ -21,15 +19,16 @@ def read_copies(spark: SparkSession, root: str, table: str, tenants: Tenants = N
     """
     ids = tenant_ids(tenants)
     if ids is None:
-        found = storage.matches(spark, f"{root}/{DATABASE_PREFIX}*/{table}")
-        folders = [path for path in found if _DATABASE.fullmatch(path.split("/")[-2])]
+        pattern = f"{root}/{DATABASE_PREFIX}*/{table}"
+        folders = [pattern] if storage.last_match(spark, pattern) else []
     else:
         folders = [f"{root}/{DATABASE_PREFIX}{tenant}/{table}" for tenant in ids]
         missing = [tenant for tenant, path in zip(ids, folders) if not storage.exists(spark, path)]
         if missing:
             raise MissingTenantError(table, missing)
 
-    database = F.regexp_extract("_metadata.file_path", rf".*/({_DATABASE.pattern})/{table}\b", 1)
+    database = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-3))
     schema = SOURCE_TABLES[table]
-    copies = spark.read.schema(schema).parquet(*folders)
+    # A test on the path keeps lookalikes such as fi_1_backup from being opened.
+    copies = spark.read.schema(schema).parquet(*folders).where(database.rlike(_DATABASE))
     return copies.select(database.alias("source_database"), *schema.names)

@@ -42,14 +42,8 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
-def matches(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
-
-
 def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last of :func:`matches` in sorted order, without fetching the others."""
+    """The last path, in sorted order, that matches a glob pattern; ``None`` if none does."""
     file_system, location = _locate(spark, pattern)
     found = file_system.globStatus(location)
     return found[len(found) - 1].getPath().toString() if found else None

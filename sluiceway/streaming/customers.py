@@ -10,7 +10,10 @@ from sluiceway.workspace import new_folder
 
 
 def track_contacts(customers: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Rows without a tenant, key or load time are set aside in a table of their own."""
+    """Start keeping the table of contacts from a stream of campaign customer rows.
+
+    Rows without a tenant, key or load time are set aside in a table of their own.
+    """
 
     def upsert(delivery: DataFrame, batch: int) -> None:
         CAMPAIGN_CONTACTS.upsert(delivery, path, batch)

@@ -18,6 +18,7 @@ _SCHEMA = (
 
 
 def latest_loads_table(spark: SparkSession, path: str) -> MergedTable:
+    """Per tenant and day: the last load's time and rows, and the rows that it superseded."""
     return MergedTable(spark, f"{path}/latest_loads", StructType.fromDDL(_SCHEMA), _keep_latest)
 
 
@@ -36,7 +37,10 @@ def _keep_latest(counts: DataFrame) -> DataFrame:
 
 
 def track_latest_loads(rows: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """A late row adds to its own load, but never lets an older load displace a newer one."""
+    """Start keeping :func:`latest_loads_table` from a stream of snapshot rows.
+
+    A late row adds to its own load, but never lets an older load displace a newer one.
+    """
     counts = loaded_rows(rows).select(
         "fi_id",
         load_date(),

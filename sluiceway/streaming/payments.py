@@ -25,6 +25,7 @@ _COUNTS = (
 
 
 def paid_counts_table(spark: SparkSession, path: str) -> MergedTable:
+    """Per month, tenant and provider: the subscriptions paid, and the last payment date."""
     return MergedTable(spark, f"{path}/paid_counts", StructType.fromDDL(_COUNTS), _add_up)
 
 
@@ -55,7 +56,7 @@ def track_paid_subscriptions(
     path: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """``payments`` is a stream; ``subscriptions`` and ``providers`` are static."""
+    """Start keeping :func:`paid_counts_table`. Only ``payments`` is a stream."""
     paid_months = _paid_months_table(payments.sparkSession, path)
     counts = paid_counts_table(payments.sparkSession, path)
     counted = of_known_providers(with_tenant(subscriptions), providers)

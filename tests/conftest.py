@@ -10,6 +10,7 @@ from tests.tables import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session that, like a cluster, gives a failed task a second attempt."""
     session = build_session(
         "local[*, 2]",
         {
@@ -17,6 +18,10 @@ def spark():
             # Far from UTC and with daylight saving, since no result may depend on the zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of tiny jobs are faster without the optimizing compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
         },
     )
     session.sparkContext.setLogLevel("OFF")

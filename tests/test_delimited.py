@@ -6,6 +6,7 @@ import random
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql.types import StructType
 
@@ -96,12 +97,26 @@ def test_reading_does_not_depend_on_where_blocks_begin(spark, tmp_path, block_by
     assert files.rejected.isEmpty()
 
 
-@pytest.mark.parametrize("snippets", [SNIPPETS, ["\x1f", "\r\n"], ["plain"]])
-def test_blocks_far_from_the_end_of_a_file(spark, tmp_path, monkeypatch, snippets):
+def records_in_blocks(content: bytes, block_bytes: int) -> list[bytes]:
+    file, starts = pa.BufferReader(content), range(0, len(content), block_bytes)
+    blocks = [record_blocks.records_of_block(file, start, block_bytes) for start in starts]
+    return [record + b"\r\n" for block in blocks for record in block.to_pylist()]
+
+
+@pytest.mark.parametrize("snippets", [SNIPPETS, ["\x1f", "\r\n"], ['"', "\r\n"], ["plain"]])
+def test_blocks_far_from_the_end_of_a_file(monkeypatch, snippets):
     monkeypatch.setattr(record_blocks, "LOOK_AHEAD_BYTES", 128)
     rows = random_rows(400, snippets)
-    (tmp_path / "file.txt").write_bytes(as_csv(rows))
-    assert by_number(read(spark, tmp_path / "file.txt", block_bytes=53).rows) == rows
+    for block_bytes in range(5, 200, 13):
+        assert records_in_blocks(as_csv(rows), block_bytes) == [as_csv([row]) for row in rows]
+
+
+def test_no_byte_of_a_damaged_file_is_lost_or_read_twice(monkeypatch):
+    monkeypatch.setattr(record_blocks, "LOOK_AHEAD_BYTES", 32)
+    # Deliberately corrupted text, made up for the test.
+    noise = random.Random(1).choices([b"abc", b'"', b"\x1f", b"\r", b"\n", b"\r\n"], k=200_000)
+    content = b"".join(noise) + b"\r\n"
+    assert b"".join(records_in_blocks(content, 7)) == content
 
 
 @pytest.mark.parametrize("block_bytes", [11, 10**6])

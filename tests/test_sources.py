@@ -78,6 +78,8 @@ def copies(spark, tmp_path):
     for folder, tenant in [("fi_1", 1), ("fi_12", 12), ("fi_1_backup", 1)]:
         rows = [{"fi_id": tenant, "prospect_key": key} for key in (None, "", "")]
         frame(spark, MAPPING, rows).write.parquet(str(tmp_path / folder / MAPPING))
+    # A deliberately corrupted file, made up for the test.
+    (tmp_path / "fi_1_backup" / MAPPING / "part-9.parquet").write_bytes(b"not Parquet")
     (tmp_path / "fi_3").mkdir()
     return str(tmp_path)
 

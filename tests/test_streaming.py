@@ -80,6 +80,7 @@ def test_a_running_stream_updates_its_table_file_by_file(spark, awkward_dir, tmp
     try:
         for part in shuffled_thirds(awkward_dir, "mailing_list"):
             add_file(data_dir, "mailing_list", part)
+            # The first wait can be ended by a poll that began before the file arrived.
             query.processAllAvailable()
             query.processAllAvailable()
             table = latest_loads_table(spark, path).read()
