@@ -1,6 +1,6 @@
 """Date rules. None of them depends on the session's time zone."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,14 +11,20 @@ from sluiceway.clock import RunTime
 ZERO_DATE = "0000-00-00"
 
 
+def day_literal(day: date) -> Column:
+    """A date that came out of the data. ``F.lit`` fails on placeholders such as 0001-01-01."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def before_day(name: str, day: date) -> Column:
     """Whether a time lies before ``day``. The column stays bare, so the test reaches the scan."""
-    return F.col(name) < F.lit(day).cast("timestamp_ntz")
+    return F.col(name) < day_literal(day).cast("timestamp_ntz")
 
 
 def on_days(name: str, first: date, last: date) -> Column:
     """Whether a time falls on ``first``, on ``last`` or between them."""
-    return ~before_day(name, first) & before_day(name, last + timedelta(days=1))
+    end = F.date_add(day_literal(last), 1).cast("timestamp_ntz")
+    return ~before_day(name, first) & (F.col(name) < end)
 
 
 def on_day(name: str, day: date) -> Column:

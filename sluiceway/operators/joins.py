@@ -71,8 +71,11 @@ def join_salted(
     if hot.isEmpty():
         return rows.join(lookup, list(on), how)
 
+    # Equal numbers of different types hash differently, so both sides use the types of the rows.
+    key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
+
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", F.xxhash64(*on)).join(F.broadcast(hot), "_key", "left")
+        marked = side.withColumn("_key", key).join(F.broadcast(hot), "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_pieces")
 
     # The input partition also separates exact copies, which a hash of the row would not. Unlike a

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.functions.dates import on_days
+from sluiceway.functions.dates import day_literal, on_days
 from sluiceway.operators.joins import join_lookup
 from sluiceway.schemas import LOAD_DATE
 from sluiceway.workspace import pin
@@ -29,7 +29,8 @@ def loaded_rows(rows: DataFrame) -> DataFrame:
 def loaded_between(rows: DataFrame, first: date, last: date) -> DataFrame:
     """The rows loaded on the days from ``first`` to ``last``, without the partition column."""
     if LOAD_DATE in rows.columns:
-        rows = rows.where(F.col(LOAD_DATE).between(first, last)).drop(LOAD_DATE)
+        in_range = F.col(LOAD_DATE).between(day_literal(first), day_literal(last))
+        rows = rows.where(in_range).drop(LOAD_DATE)
     return rows.where(on_days("load_date_time", first, last))
 
 
@@ -47,7 +48,7 @@ def rows_of_loads(rows: DataFrame, loads: DataFrame) -> DataFrame:
     if LOAD_DATE in rows.columns:
         loads = pin(loads)
         (days,) = loads.agg(F.collect_set(load_date())).first()
-        rows = rows.where(F.col(LOAD_DATE).isin(days)).drop(LOAD_DATE)
+        rows = rows.where(F.col(LOAD_DATE).isin(*map(day_literal, days))).drop(LOAD_DATE)
     return join_lookup(rows, loads, LOAD)
 
 

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+_BYTES_PER_TASK = 128 * 1024 * 1024
 
-def spread_over_tasks(work: DataFrame, items: int, at_least: int = 1) -> DataFrame:
-    """Deal ``items`` rows out evenly, over all cores and ``at_least`` so many tasks.
+
+def spread_over_tasks(work: DataFrame, items: int, total_bytes: int) -> DataFrame:
+    """Deal out ``items`` rows, which stand for ``total_bytes`` of files, over at least all cores.
 
     A row that names a file or a block of one is tiny, so adaptive execution, which goes by size,
     would give all of them to one task.
     """
     cores = work.sparkSession.sparkContext.defaultParallelism
-    return work.repartition(max(min(items, cores), at_least, 1))
+    wanted = max(cores, total_bytes // _BYTES_PER_TASK)
+    return work.repartition(max(min(items, wanted), 1))

@@ -19,8 +19,9 @@ def compare_snapshots(customers: DataFrame, run: RunTime) -> DataFrame:
     """The keys that were added, removed or changed, with the names of the changed columns.
 
     A column has changed if its set of values for the key has. Most customers are the same in both
-    snapshots, which a fingerprint shows without shuffling their columns. Only the rest are
-    compared value by value.
+    snapshots, which a 64-bit fingerprint shows without shuffling their columns. Only the rest are
+    compared value by value. Fingerprints meet only within a key, so the chance of missing a change
+    is 2^-64 whatever the size of the table.
     """
     rows = _old_and_new_rows(customers, run)
     attributes = sorted(set(rows.columns) - {*CUSTOMER_KEY, "is_new"})

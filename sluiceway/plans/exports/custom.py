@@ -29,4 +29,4 @@ def export_expiring_prospects(
 ) -> DataFrame:
     """Per branch and vendor, the prospect rows whose licence has run out or will this month."""
     vendors = {"main_vendor": MAIN_VENDOR, "sparse_vendor": SPARSE_VENDOR}
-    return run_query(spark, EXPIRING_PROSPECTS, partial(read_table, spark, data_dir), run, vendors)
+    return run_query(EXPIRING_PROSPECTS, partial(read_table, spark, data_dir), run, vendors)

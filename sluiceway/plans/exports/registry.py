@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.clock import RunTime
@@ -86,11 +86,9 @@ def report_of(function: Callable[..., DataFrame], *tables: str) -> Report:
     return Report(lambda read, run: function(*map(read, tables), run))
 
 
-def sql_report(
-    spark: SparkSession, sql: str, parameters: Mapping[str, object] | None = None
-) -> Report:
+def sql_report(sql: str, parameters: Mapping[str, object] | None = None) -> Report:
     """An export from a SELECT; see :func:`sluiceway.sources.sql.run_query`."""
-    return Report(lambda read, run: run_query(spark, sql, read, run, parameters))
+    return Report(lambda read, run: run_query(sql, read, run, parameters))
 
 
 EXPORTS: Mapping[str, Export] = {

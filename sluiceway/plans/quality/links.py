@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.text import has_text
 from sluiceway.operators.joins import join_salted
+from sluiceway.schemas import CUSTOMER_KEY, PROSPECT_KEY
 from sluiceway.sources.tables import read_tables
+from sluiceway.workspace import pin
 
 
 def _link_ends(links: DataFrame, records: DataFrame, key: str, other_key: str) -> DataFrame:
@@ -30,17 +32,16 @@ def check_links(mapping: DataFrame, prospects: DataFrame, customers: DataFrame)
 
     Each end is summarised by key and joined back salted, because of catch-all customers.
     """
-    links = mapping.groupBy("fi_id", "prospect_key", "customer_key").agg(
-        F.count("*").alias("copies")
-    )
+    by_link = mapping.groupBy("fi_id", "prospect_key", "customer_key")
+    links = pin(by_link.agg(F.count("*").alias("copies")))
     prospect_ends = _link_ends(links, prospects, "prospect_key", "customer_key").withColumnsRenamed(
         {"found": "prospect_found", "partners": "customers_of_prospect"}
     )
     customer_ends = _link_ends(links, customers, "customer_key", "prospect_key").withColumnsRenamed(
         {"found": "customer_found", "partners": "prospects_of_customer"}
     )
-    checked = join_salted(links, prospect_ends, ["fi_id", "prospect_key"], "left", mapping)
-    checked = join_salted(checked, customer_ends, ["fi_id", "customer_key"], "left", mapping)
+    checked = join_salted(links, prospect_ends, PROSPECT_KEY, "left")
+    checked = join_salted(checked, customer_ends, CUSTOMER_KEY, "left")
     for_blank_keys = {
         "prospect_found": False,
         "customer_found": False,

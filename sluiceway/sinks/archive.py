@@ -45,29 +45,30 @@ def publish_files(rows: DataFrame, root: str) -> DataFrame:
 
 def _join_pieces(pieces: DataFrame, staging: Staging) -> DataFrame:
     """One row per file, with the ``pieces`` that hold its bytes: just one if joined in parallel."""
-    piece_count, file_count = pieces.agg(F.count("*"), F.count_distinct("path")).first()
+    totals = pieces.agg(F.count("*"), F.count_distinct("path"), F.sum("byte_count"))
+    piece_count, file_count, size = totals.fillna(0).first()
     remaining = F.collect_list("piece")
     if piece_count > file_count and staging.can_write_at_offset():
-        _copy_into_first_pieces(pieces, staging, tasks=piece_count - file_count)
+        placed = spread_over_tasks(_with_offsets(pieces), piece_count, size)
+        placed.foreach(staging.copy_to_offset)
+        # Some mounts accept writes to one file from many machines and then lose them.
+        placed.foreach(staging.verify_at_offset)
         remaining = F.array(F.min("piece"))
     files = pieces.groupBy("path").agg(
         F.sum("row_count").alias("row_count"),
         F.sum("byte_count").alias("byte_count"),
         remaining.alias("pieces"),
     )
-    return spread_over_tasks(files, file_count)
+    return spread_over_tasks(files, file_count, size)
 
 
-def _copy_into_first_pieces(pieces: DataFrame, staging: Staging, tasks: int) -> None:
+def _with_offsets(pieces: DataFrame) -> DataFrame:
+    """The pieces of files that have several, each with its place in the file's first piece."""
     file = Window.partitionBy("path")
-    placed = pieces.withColumns(
+    return pieces.withColumns(
         {
             "first_piece": F.min("piece").over(file),
             "has_others": F.count("*").over(file) > 1,
             "offset": F.sum("byte_count").over(file.orderBy("piece")) - F.col("byte_count"),
         }
-    )
-    work = spread_over_tasks(placed.where("has_others"), tasks, at_least=tasks)
-    work.foreach(staging.copy_to_offset)
-    # Some mounts accept writes to one file from many machines and then lose them.
-    work.foreach(staging.verify_at_offset)
+    ).where("has_others")

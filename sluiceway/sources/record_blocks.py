@@ -35,7 +35,7 @@ def read_records(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES)
     blocks = files.select("path", F.explode(starts).alias("start"))
     block_count, size = files.agg(F.sum(F.size(starts)), F.sum("length")).fillna(0).first()
     return (
-        spread_over_tasks(blocks, block_count, at_least=size // BLOCK_BYTES)
+        spread_over_tasks(blocks, block_count, size)
         .mapInArrow(partial(_read_blocks, block_bytes), "file string, records array<binary>")
         .select("file", F.explode("records").alias("record"))
         .withColumn("record", F.col("record").cast("string"))

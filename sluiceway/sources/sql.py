@@ -3,13 +3,12 @@
 from collections.abc import Callable, Mapping
 from string import Formatter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from sluiceway.clock import RunTime
 
 
 def run_query(
-    spark: SparkSession,
     sql: str,
     read: Callable[[str], DataFrame],
     run: RunTime,
@@ -26,5 +25,9 @@ def run_query(
         "creation_date_time": run.at.isoformat(" "),
     }
     names = {name for _, name, _, _ in Formatter().parse(sql) if name}
+    if not names:
+        raise ValueError("The query names no {table}")
     tables = {name: read(name) for name in sorted(names)}
+    # Tables are visible only in their own session, and each stream runs in a session of its own.
+    spark = tables[min(names)].sparkSession
     return spark.sql(sql, args={**of_the_run, **(parameters or {})}, **tables)

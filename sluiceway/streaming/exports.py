@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
+from sluiceway.functions.dates import day_literal
 from sluiceway.operators.joins import join_lookup
 from sluiceway.plans.delivery import outcomes
 from sluiceway.plans.delivery.requests import Deployment, decode_requests, route_requests
@@ -40,7 +41,9 @@ def serve_events(
 
     def serve(arrived: DataFrame, batch: int) -> None:
         (first_day,) = arrived.agg(F.min(received_on)).first()
-        since = log.read().where(F.col("received_on") >= first_day)
+        if first_day is None:
+            return
+        since = log.read().where(F.col("received_on") >= day_literal(first_day))
         new = decode_requests(arrived).join(since, "request_id", "left_anti")
         routed = _never_backdated(route_requests(new, catalog, deployment), since)
         log.merge(exporter.serve(routed).withColumn("received_on", received_on), batch)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from sluiceway.functions.dates import day_literal
 from sluiceway.operators.joins import join_measured
 from sluiceway.plans.subscriptions.rules import booked_payments, of_known_providers, with_tenant
 from sluiceway.schemas import schema_of
@@ -44,8 +45,9 @@ def _paid_months_in(payments: DataFrame, remembered: DataFrame) -> DataFrame:
     """A row per subscription and month of a batch, which ``is_new`` unless it is remembered."""
     paid = payments.groupBy(*_PAID_MONTH).agg(F.max("payment_date").alias("last_payment_date"))
     (months,) = payments.agg(F.collect_set("period_date")).first()
+    of_those_months = remembered.where(F.col("period_date").isin(*map(day_literal, months)))
     # Narrowing the remembered rows first lets a small batch be broadcast to them.
-    known = remembered.where(F.col("period_date").isin(months)).join(paid, _PAID_MONTH, "left_semi")
+    known = of_those_months.join(paid, _PAID_MONTH, "left_semi")
     return paid.join(known.withColumn("is_new", F.lit(False)), _PAID_MONTH, "left").fillna(True)
 
 

@@ -66,6 +66,7 @@ BY_COLUMN = {
     "individual_age_ccyymm": [*BLANKS, "000000", "198000", "190301", "190201", "202301", "1980"],
     "product_type": [*BLANKS, "Basic", "BASIC", "Basic ", "Sécurité", "SÉCURITÉ", "Securite"],
     "term": TERMS,
+    "payment_date": [*DATES, "0001-01-01"],
     **{campaign: [*BLANKS, "0", "1", "Y", "y", "1 "] for campaign in CAMPAIGNS},
 }
 BY_TYPE = {

@@ -1,14 +1,14 @@
 """The general operators against plain or brute-force versions of them."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from sluiceway.operators.components import connected_components
-from sluiceway.operators.intervals import merge_intervals
+from sluiceway.operators.intervals import count_covering, merge_intervals
 from sluiceway.operators.joins import join_measured, join_salted, size_in_bytes
 from sluiceway.workspace import shared_folder
 from tests.tables import values
@@ -23,8 +23,9 @@ def skewed(spark):
 
 @pytest.fixture
 def lookup(spark):
+    """Its key has a narrower type than that of the rows."""
     rows = [(1, "hot"), (1, "twice"), (2, "cold"), (None, "never"), (-1, "unused")]
-    return spark.createDataFrame(rows, "key bigint, label string")
+    return spark.createDataFrame(rows, "key int, label string")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -98,6 +99,14 @@ def test_intervals_merge_into_runs_of_covered_points(spark):
     assert values(merge_intervals(rows, ["key"])) == expected
 
 
+def test_covering_intervals_are_counted_at_every_point(spark):
+    chance = random.Random(6)
+    intervals = [(chance.randrange(40), *chance.choices(range(30), k=2)) for _ in range(200)]
+    covering = Counter((key, point) for key, start, end in intervals for point in range(start, end))
+    rows = spark.createDataFrame([*intervals, (0, None, 5)], "key int, start int, end int")
+    assert values(count_covering(rows, ["key"])) == sorted((*at, n) for at, n in covering.items())
+
+
 def cluster_session(settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)

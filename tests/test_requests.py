@@ -1,9 +1,13 @@
 """From events to files and outcomes. All events are made up for the tests."""
 
+import csv
 import json
+from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 
+from sluiceway.definitions import sql_definition
 from sluiceway.plans.delivery.groups import export_group
 from sluiceway.plans.delivery.outcomes import alerts_for
 from sluiceway.plans.delivery.requests import Deployment, decode_requests, route_requests
@@ -12,8 +16,9 @@ from sluiceway.plans.exports.registry import EXPORTS, sql_report
 from sluiceway.sources.database import Connection
 from sluiceway.sources.origins import DatabaseOrigin, FolderOrigin, TenantCopyOrigin
 from tests.awkward import notification, scheduled
+from tests.comparison import duckdb_over
 from tests.database import new_database, store
-from tests.tables import CATALOG, catalog_step, files_in, frame, values, write_tables
+from tests.tables import CATALOG, DAILY, catalog_step, files_in, frame, values, write_tables
 
 BUCKET = "archive-test-east"
 NOON = "2024-02-15 12:00:00"
@@ -151,8 +156,8 @@ def test_own_sql_exports_are_served_and_fail_alone(spark, data_dir, tmp_path):
     counts = "SELECT :date AS day, fi_id, count(*) FROM {mailing_list} GROUP BY fi_id"
     exports = {
         **EXPORTS,
-        "counts": sql_report(spark, counts),
-        "broken": sql_report(spark, "SELECT fi_id, 1 / 0 AS n FROM {mailing_list}"),
+        "counts": sql_report(counts),
+        "broken": sql_report("SELECT fi_id, 1 / 0 AS n FROM {mailing_list}"),
     }
     catalog = [catalog_step(name, 1, name, name) for name in ("counts", "broken", "undefined")]
     exporter = Exporter(FolderOrigin(data_dir), str(tmp_path), exports)
@@ -202,3 +207,24 @@ def test_running_one_key_for_one_tenant_directly(spark, data_dir, tmp_path):
     assert len(files_in(tmp_path)) == 1
     unknown = export_group(spark, data_dir, export_key="nothing")
     assert values(unknown, "message") == [("export_file_key nothing not found!",)]
+
+
+def test_the_archive_holds_exactly_the_rows_of_all_ten_exports(spark, awkward_dir, tmp_path):
+    def as_field(value) -> str:
+        whole = value.replace(microsecond=0) if isinstance(value, datetime) else value
+        return "" if whole is None else str(whole)
+
+    outcomes = export_group(spark, awkward_dir, output_dir=str(tmp_path))
+    delivered = defaultdict(list)
+    for file in outcomes.where("status = 'success'").collect():
+        with open(tmp_path / file.bucket / file.path, newline="", encoding="utf-8") as text:
+            records = list(csv.reader(text, delimiter="\x1f"))
+        assert len(records) == file.row_count
+        delivered[file.export_key, file.step] += [(file.requested_fi_id, *r) for r in records]
+
+    connection = duckdb_over(awkward_dir)
+    for step in CATALOG:
+        owner = "fi_id::VARCHAR" if step["prefix_template"] == DAILY else "NULL"
+        rows = connection.execute(f"SELECT {owner}, * FROM ({sql_definition(step['query_name'])})")
+        expected = [(tenant, *map(as_field, row)) for tenant, *row in rows.fetchall()]
+        assert Counter(delivered[step["export_key"], step["step"]]) == Counter(expected)

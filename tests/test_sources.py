@@ -156,7 +156,7 @@ def test_sql_parameters_are_bound_not_pasted(spark, awkward_dir):
         SELECT count(*), :date, :current_month_last_date, :creation_date_time
         FROM {providers} WHERE provider_name = :name
     """
-    query = partial(run_query, spark, sql, partial(read_table, spark, awkward_dir), DEFAULT_RUN)
+    query = partial(run_query, sql, partial(read_table, spark, awkward_dir), DEFAULT_RUN)
     clock = (date(2024, 2, 15), date(2024, 2, 29), "2024-02-15 18:00:00")
     assert values(query({"name": "Other"})) == [(1, *clock)]
     assert values(query({"name": "' OR '' = '"})) == [(0, *clock)]

@@ -1,4 +1,7 @@
-"""Streams must end up where a batch job would, whatever the order, batching and interruptions."""
+"""Streams must end up where a batch job would, whatever the order, batching and interruptions.
+
+The events and addresses here are made up for the tests.
+"""
 
 import random
 
@@ -9,14 +12,17 @@ from pyspark.errors import StreamingQueryException
 from sluiceway.definitions import sql_definition
 from sluiceway.jobs import JOBS
 from sluiceway.plans.customers.current import CAMPAIGN_CONTACTS
+from sluiceway.plans.delivery.serving import Exporter
+from sluiceway.plans.exports.registry import sql_report
 from sluiceway.schemas import SOURCE_TABLES
 from sluiceway.sinks.merged import MergedTable
+from sluiceway.sources.origins import FolderOrigin
 from sluiceway.sources.tables import stream_table
-from sluiceway.streaming.exports import stream_exports
+from sluiceway.streaming.exports import serve_events, stream_exports
 from sluiceway.streaming.loads import latest_loads_table, track_latest_loads
 from tests.awkward import scheduled
 from tests.comparison import assert_matches_sql
-from tests.tables import CATALOG, add_file, files_in, values, write_tables
+from tests.tables import CATALOG, add_file, catalog_step, files_in, frame, values, write_tables
 
 STREAMED_TABLES = {
     "stream_latest_loads": "mailing_list",
@@ -117,3 +123,16 @@ def test_repeated_late_and_replayed_requests(spark, tmp_path, monkeypatch):
 
     files = sorted(files_in(archive / "archive-prod-west").items())
     assert [data.split()[-1] for _, data in files] == [b"15:00:00", b"11:00:00"]
+
+
+def test_an_export_written_in_sql_can_be_streamed(spark, tmp_path):
+    event = {"request_id": 1, "received_at": "2024-02-15 10:00", "payload": scheduled(1, "emails")}
+    data_dir = write_tables(
+        tmp_path / "data", prospects=[{"fi_id": 1, "email": "a@x.test"}], export_requests=[event]
+    )
+    catalog = frame(spark, "export_catalog", [catalog_step("emails", 1, "emails", "emails")])
+    exports = {"emails": sql_report("SELECT fi_id, email, :date FROM {prospects}")}
+    exporter = Exporter(FolderOrigin(data_dir), f"{tmp_path}/archive", exports)
+    events = stream_table(spark, data_dir, "export_requests")
+    serve_events(events, catalog, exporter, f"{tmp_path}/state").awaitTermination()
+    assert [*files_in(tmp_path / "archive").values()] == [b"1\x1fa@x.test\x1f2024-02-15\r\n"]
