@@ -45,10 +45,14 @@ def read_records(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES)
 def records_of_block(file: pa.NativeFile, position: int, block_bytes: int) -> pa.Array:
     """The records, without their CRLF, that belong to the block at ``position``.
 
-    Neighbouring blocks work out the same cut between them, so no byte is lost or read twice.
+    A block reads from its own cut to the next, so no byte is lost or read twice. One in which no
+    cut can be found leaves its records to the block before.
     """
-    start = _next_cut(file, position, block_bytes)
-    end = _next_cut(file, position + block_bytes, block_bytes)
+    cuts = (_cut_in(file, edge, block_bytes) for edge in range(position, file.size(), block_bytes))
+    start = next(cuts, None)
+    if start is None:
+        return pa.array([], pa.large_binary())
+    end = next((cut for cut in cuts if cut is not None), file.size())
     data = file.read_at(end - start, start)
     if data and not data.endswith(_LINE_END):
         data += _LINE_END
@@ -79,15 +83,10 @@ def _record_ends(data: bytes) -> np.ndarray:
     return breaks[np.searchsorted(edges, breaks, side="right") % 2 == 0] + len(_LINE_END)
 
 
-def _next_cut(file: pa.NativeFile, position: int, block_bytes: int) -> int:
-    """A record start within the block at ``position``, or else the next block's cut."""
-    if position == 0:
-        return 0
-    for edge in range(position, file.size(), block_bytes):
-        cut = _record_start_after(file, edge)
-        if cut is not None and cut <= edge + block_bytes:
-            return cut
-    return file.size()
+def _cut_in(file: pa.NativeFile, edge: int, block_bytes: int) -> int | None:
+    """The start of a record within the block at ``edge``, if one can be made out."""
+    cut = _record_start_after(file, edge) if edge else 0
+    return cut if cut is not None and cut <= edge + block_bytes else None
 
 
 def _record_start_after(file: pa.NativeFile, edge: int) -> int | None:
