@@ -75,6 +75,7 @@ def join_salted(
     key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        # ``hot`` has at most SPLIT_LIMIT rows of two numbers each.
         marked = side.withColumn("_key", key).join(F.broadcast(hot), "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_pieces")
 

@@ -34,6 +34,7 @@ def scheduled_requests(
     catalog: DataFrame, tenants: DataFrame, run: RunTime, export_key: str | None = None
 ) -> DataFrame:
     """Requests for one key, or for all: one per tenant, or just one if the key has no tenants."""
+    # The catalog is settings: it has a row per export, however large the data is.
     keys = dict(catalog.groupBy("export_key").agg(F.bool_or(is_per_tenant())).collect())
     if export_key is not None:
         keys = {export_key: keys.get(export_key, False)}

@@ -52,10 +52,12 @@ def compare_with_archive(
     )
 
     surplus = F.col("archived") - F.col("expected")
+    # A file is current if both sides together show one load, to the second that files record.
     one_load = time_text(F.min("first_load")) == time_text(F.max("last_load"))
+    file_shows_a_load = F.sum("without_load") < F.sum("archived")
     status = (
         F.when(F.sum("archived") == 0, "missing")
-        .when(one_load & (F.sum("without_load") < F.sum("archived")), "current")
+        .when(one_load & file_shows_a_load, "current")
         .otherwise("stale")
     )
     return (

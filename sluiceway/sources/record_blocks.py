@@ -25,6 +25,7 @@ _RECORDS_PER_BATCH = 10_000
 _LINE_END = b"\r\n"
 # Only a whole field matches, so a stray or unclosed quote cannot swallow the records after it.
 _QUOTED_FIELD = re.compile(rb'"(?<![^\x1f\n]")(?:[^"]++|"")*+"(?![^\x1f\r])')
+# A run of quotes. Beginning with a literal lets the search skip quickly over text without any.
 _QUOTES = re.compile(rb'""*')
 
 
@@ -97,6 +98,7 @@ def _record_start_after(file: pa.NativeFile, edge: int) -> int | None:
         return None
     if not quoted:
         return line_start
+    # With its opening quote put back, the rest of the field reads like the start of a record.
     ends = _record_ends(b'"' + ahead)
     return line_start + int(ends[0]) - 1 if len(ends) else None
 
