@@ -1,5 +1,7 @@
 """Control over how often an expression is evaluated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def computed_once(value: Column) -> Column:
     multiplies the cost of parsing. It cannot move one below a generator.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, even where ``body`` uses it inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

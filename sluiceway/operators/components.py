@@ -94,17 +94,23 @@ def _solve_in_tasks(edges: DataFrame) -> DataFrame:
     return edges.groupBy("fi_id").applyInArrow(_solve_tenant, schema)
 
 
-def _solve_tenant(edges: pa.Table) -> pa.Table:
-    """Union-find over nodes numbered in sorted order, so that each root is the smallest node."""
-    nodes = pc.unique(pa.chunked_array(edges["a"].chunks + edges["b"].chunks)).sort()
-    a, b = (pc.index_in(edges[end], nodes).to_numpy() for end in ("a", "b"))
-    root = np.arange(len(nodes))
+def smallest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of ``nodes`` numbers, the smallest that the edges ``(a, b)`` tie it to."""
+    root = np.arange(nodes)
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(root, root[root]):
             root = root[root]
         apart = root[a] != root[b]
         a, b = root[a[apart]], root[b[apart]]
+    return root
+
+
+def _solve_tenant(edges: pa.Table) -> pa.Table:
+    """Union-find over nodes numbered in sorted order, so that each root is the smallest node."""
+    nodes = pc.unique(pa.chunked_array(edges["a"].chunks + edges["b"].chunks)).sort()
+    a, b = (pc.index_in(edges[end], nodes).to_numpy() for end in ("a", "b"))
+    root = smallest_reachable(a, b, len(nodes))
     return pa.table(
         {
             "fi_id": pa.repeat(edges["fi_id"][0], len(nodes)),

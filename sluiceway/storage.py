@@ -2,9 +2,10 @@
 
 import re
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 _QUALIFIED_PATH = re.compile(r"(?P<scheme>\w+):(?://(?P<authority>[^/]*))?(?P<path>/.*)", re.DOTALL)
@@ -21,6 +22,21 @@ def open_store(qualified_path: str) -> tuple[fs.FileSystem, str]:
     return store, top.rstrip("/") + path
 
 
+@contextmanager
+def create_file(qualified_path: str) -> Iterator[NativeFile]:
+    """Write a file from within a task. It appears, replacing any other, only when complete.
+
+    Each attempt writes under a hidden name of its own, so a task may run twice, even at once.
+    """
+    store, path = open_store(qualified_path)
+    folder, _, name = path.rpartition("/")
+    pending = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    store.create_dir(folder)
+    with store.open_output_stream(pending, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    store.move(pending, path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -37,6 +53,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.getFileStatus(location).isFile()

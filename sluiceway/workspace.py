@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,3 +48,14 @@ def spool(rows: DataFrame, label: str) -> DataFrame:
     path = new_folder(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, not at some later collection."""
+    before = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
+    spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES_SETTING, before)
