@@ -6,18 +6,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from sluiceway.schemas import SOURCE_TABLES
-
 _DUCKDB_TYPES = {"string": "varchar", "int": "integer", "timestamp_ntz": "timestamp"}
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in SOURCE_TABLES:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).to_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).to_view(path.stem)
     return connection
 
 
