@@ -53,15 +53,19 @@ class MergedTable:
             return
         added = self._write(self.combine(rows) if self.combine else rows)
         commit = _Commit(batch, self._compacted(last.folders | added))
-        file = f"{self.path}/commits/{batch:012d}.json"
+        # Folders of a thousand, so that finding the last commit never lists them all.
+        file = f"{self.path}/commits/{format(batch, '015,d').replace(',', '/')}.json"
         storage.write_text(self.spark, file, json.dumps(commit._asdict()))
 
+    def next_batch(self) -> int:
+        return self._last_commit().batch + 1
+
     def folders_in_use(self) -> list[str]:
         """What a retention job must keep, besides the newest file in ``commits``."""
         return [f"{self.path}/data/{name}" for name in self._last_commit().folders]
 
     def _last_commit(self) -> _Commit:
-        file = storage.last_match(self.spark, f"{self.path}/commits/*.json")
+        file = storage.last_match(self.spark, f"{self.path}/commits/*/*/*/*.json")
         if file is None:
             return _Commit(batch=-1, folders={})
         return _Commit(**json.loads(storage.read_text(self.spark, file)))

@@ -2,13 +2,15 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 _QUALIFIED_PATH = re.compile(r"(?P<scheme>\w+):(?://(?P<authority>[^/]*))?(?P<path>/.*)", re.DOTALL)
+_FIRST_WILDCARD = re.compile(r"([^*?\[]*[^/]*)(.*)", re.DOTALL)
+_GLOB_SIGN = re.compile(r"[*?\[\]{}\\]")
 # Schemes that Arrow spells differently from Hadoop.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -63,11 +65,29 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def append_files(spark: SparkSession, target: str, others: Sequence[str]) -> None:
+    """Have the store itself append files to another, which only some stores can."""
+    file_system, location = _locate(spark, target)
+    path_class = spark._jvm.org.apache.hadoop.fs.Path
+    sources = spark.sparkContext._gateway.new_array(path_class, len(others))
+    for index, other in enumerate(others):
+        sources[index] = path_class(other)
+    file_system.concat(location, sources)
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last path, in sorted order, that matches a glob pattern; ``None`` if none does."""
-    file_system, location = _locate(spark, pattern)
-    found = file_system.globStatus(location)
-    return found[len(found) - 1].getPath().toString() if found else None
+    """The last path, in sorted order, that matches a glob pattern; ``None`` if none does.
+
+    Wildcards are expanded one at a time, from the end, so the other matches are never listed.
+    """
+    head, rest = _FIRST_WILDCARD.fullmatch(pattern).groups()
+    file_system, location = _locate(spark, head)
+    found = file_system.globStatus(location) or ()
+    for index in reversed(range(len(found))):
+        path = found[index].getPath().toString()
+        if match := last_match(spark, _GLOB_SIGN.sub(r"\\\g<0>", path) + rest) if rest else path:
+            return match
+    return None
 
 
 def size_of(spark: SparkSession, path: str) -> int:

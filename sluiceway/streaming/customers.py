@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluiceway.plans.customers.current import CAMPAIGN_CONTACTS
 from sluiceway.sources.tables import stream_table
 from sluiceway.streaming.batches import start_batches
-from sluiceway.workspace import new_folder
+from sluiceway.workspace import new_output
 
 
 def track_contacts(customers: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -25,6 +25,6 @@ def stream_customer_upserts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Take in the campaign customer rows that are new, and return the table of contacts."""
-    path = output_dir or new_folder(spark, "contacts")
+    path = output_dir or new_output(spark, "contacts")
     track_contacts(stream_table(spark, data_dir, "campaign_customers"), path).awaitTermination()
     return CAMPAIGN_CONTACTS.table(spark, path).read()

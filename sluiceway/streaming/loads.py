@@ -9,7 +9,7 @@ from sluiceway.operators.loads import load_date, loaded_rows
 from sluiceway.sinks.merged import MergedTable
 from sluiceway.sources.tables import stream_table
 from sluiceway.streaming.batches import start_batches
-from sluiceway.workspace import new_folder
+from sluiceway.workspace import new_output
 
 _SCHEMA = (
     "fi_id bigint, load_date date, load_date_time timestamp_ntz, "
@@ -55,6 +55,6 @@ def stream_latest_loads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Take in the mailing list rows that are new, and return the table of each day's last load."""
-    path = output_dir or new_folder(spark, "latest-loads")
+    path = output_dir or new_output(spark, "latest-loads")
     track_latest_loads(stream_table(spark, data_dir, "mailing_list"), path).awaitTermination()
     return latest_loads_table(spark, path).read()

@@ -16,7 +16,7 @@ from sluiceway.schemas import schema_of
 from sluiceway.sinks.merged import MergedTable
 from sluiceway.sources.tables import read_tables, stream_table
 from sluiceway.streaming.batches import start_batches
-from sluiceway.workspace import new_folder, pin
+from sluiceway.workspace import new_output, pin
 
 _PAID_MONTH = ["period_date", "subscription_id"]
 _COUNTS = (
@@ -80,7 +80,7 @@ def stream_paid_subscriptions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Take in the payments that are new, and return the counts per month, tenant and provider."""
-    path = output_dir or new_folder(spark, "paid-subscriptions")
+    path = output_dir or new_output(spark, "paid-subscriptions")
     static = read_tables(spark, data_dir, "subscriptions", "providers")
     payments = stream_table(spark, data_dir, "payments")
     track_paid_subscriptions(payments, *static, path).awaitTermination()

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,8 +28,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path under ``scratch`` in the shared folder, which may be expired after a run."""
+    return f"{shared_folder(spark)}/scratch/{label}-{uuid.uuid4().hex}"
+
+
+def new_output(spark: SparkSession, label: str) -> str:
+    """An unused path under ``outputs``, for what a job must keep if it is not told where."""
+    return f"{shared_folder(spark)}/outputs/{label}-{uuid.uuid4().hex}"
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -50,6 +56,20 @@ def spool(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def union_in_groups(parts: Iterable[DataFrame], group_size: int = 32) -> DataFrame:
+    """The rows of one or more frames. Full groups are stored, so no plan has more branches."""
+    group, folder = [], None
+    for part in parts:
+        if len(group) == group_size:
+            folder = folder or new_folder(part.sparkSession, "parts")
+            reduce(DataFrame.union, group).write.parquet(folder, mode="append")
+            group = []
+        group.append(part)
+    if folder:
+        group.append(group[0].sparkSession.read.parquet(folder))
+    return reduce(DataFrame.union, group)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each query's shuffle files when it ends, not at some later collection."""
