@@ -18,6 +18,10 @@ SEPARATOR = "\x1f"
 QUOTE = '"'
 RECORD_END = "\r\n"
 
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^"\x1f\r\n]*+)'
+_NEXT_FIELD = rf"\x1f({_FIELD})"
+_WELL_FORMED = rf"\A{_FIELD}(?:\x1f{_FIELD})*+\z"
+
 
 def needs_quotes(text: Column) -> Column:
     """Whether text holds the separator, a double quote, CR or LF."""
@@ -29,7 +33,7 @@ def encode_record(layout: T.StructType) -> Column:
 
     Null and empty text both give an empty field.
     """
-    fields = [F.coalesce(_as_text(field), F.lit("")) for field in layout]
+    fields = [F.coalesce(as_text(_named(field), field.dataType), F.lit("")) for field in layout]
     record = F.concat_ws(SEPARATOR, *fields)
 
     # Few rows need any quoting, so a row is tested as a whole before its fields are.
@@ -58,9 +62,9 @@ def _named(field: T.StructField) -> Column:
     return F.col("`" + field.name.replace("`", "``") + "`")
 
 
-def _as_text(field: T.StructField) -> Column:
-    value = _named(field)
-    match field.dataType:
+def as_text(value: Column, kind: T.DataType) -> Column:
+    """A value in the one form that it has in a file."""
+    match kind:
         case T.StringType():
             return value
         case T.TimestampNTZType():
@@ -73,10 +77,28 @@ def _as_text(field: T.StructField) -> Column:
             return value.cast("int").cast("string")
         case T.DecimalType(scale=scale) if scale > 6:
             # A plain cast may write such small numbers with an exponent.
-            digits = "9" * max(field.dataType.precision - scale - 1, 0) + "0." + "0" * scale
+            digits = "9" * max(kind.precision - scale - 1, 0) + "0." + "0" * scale
             return F.concat(
                 F.when(value < 0, "-").otherwise(""), F.ltrim(F.to_char(value, F.lit(digits)))
             )
         case T.NumericType() | T.DateType() | T.NullType():
             return value.cast("string")
-    raise TypeError(f"{field.name} of type {field.dataType.simpleString()} cannot be delivered")
+    raise TypeError(f"{value} of type {kind.simpleString()} cannot be delivered")
+
+
+def from_text(text: Column, kind: T.DataType) -> Column:
+    """A lenient reading of a field. It is the true value only if :func:`as_text` gives it back."""
+    return (F.concat(text, F.lit("Z")) if kind == T.TimestampType() else text).try_cast(kind)
+
+
+def split_record(record: Column) -> Column:
+    """The texts of a record's fields; null if its quotes or line breaks are out of place."""
+    quoted_fields = F.regexp_extract_all(F.concat(F.lit(SEPARATOR), record), F.lit(_NEXT_FIELD))
+    unquoted = F.when(record.rlike(_WELL_FORMED), F.transform(quoted_fields, _unquote))
+    return F.when(needs_quotes(record), unquoted).otherwise(F.split(record, SEPARATOR))
+
+
+def _unquote(field: Column) -> Column:
+    inside = F.substr(field, F.lit(2), F.length(field) - 2)
+    plain = F.replace(inside, F.lit(QUOTE * 2), F.lit(QUOTE))
+    return F.when(field.startswith(QUOTE), plain).otherwise(field)

@@ -4,37 +4,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, ByteType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
-from sluiceway import storage
-from sluiceway.functions.delimited import QUOTE, RECORD_END, SEPARATOR
+from sluiceway.functions.delimited import as_text, from_text, split_record
 from sluiceway.functions.evaluation import computed_once
-from sluiceway.sources.record_blocks import BLOCK_BYTES, read_records
+from sluiceway.sources.record_blocks import BLOCK_BYTES, MAX_RECORD_BYTES, list_files, read_records
 from sluiceway.sources.tables import land_table
 
-_UNREADABLE = "unreadable"
-# With these options Spark's parser leaves line breaks, backslashes and NUL in fields alone.
-_CSV_OPTIONS = {
-    "sep": SEPARATOR,
-    "quote": QUOTE,
-    "escape": QUOTE,
-    "charToEscapeQuoteEscaping": QUOTE,
-    "lineSep": RECORD_END,
-    "multiLine": "true",
-    "timeZone": "UTC",
-    "columnNameOfCorruptRecord": _UNREADABLE,
-}
-
 
 @dataclass(frozen=True)
 class DeliveredFiles:
     """The contents of some delivered files.
 
     ``records`` has a row for every record, with its ``file`` and either its typed ``fields`` or its
-    text as ``bad_record``. A record is bad if it has the wrong number of fields, an unreadable
-    value or unbalanced quotes.
+    text as ``bad_record``. A record is bad if it has the wrong number of fields, quotes or line
+    breaks out of place, or a value that is not exactly in the form in which it would be delivered.
     """
 
     records: DataFrame
@@ -54,40 +40,36 @@ class DeliveredFiles:
 
 
 def read_delivered(
-    spark: SparkSession, path: str, layout: StructType, block_bytes: int = BLOCK_BYTES
+    spark: SparkSession,
+    path: str,
+    layout: StructType,
+    block_bytes: int = BLOCK_BYTES,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DeliveredFiles:
     """Read a file, a folder of pieces or a glob pattern; one that matches nothing gives no rows."""
-    if storage.last_match(spark, path):
-        records = read_records(spark, path, block_bytes)
-    else:
-        records = spark.createDataFrame([], "file string, record string")
+    records = read_records(list_files(spark, path), block_bytes, max_record_bytes)
+    return DeliveredFiles(parse_records(records, layout).drop("record"))
+
 
-    parsed = records.withColumn("parsed", computed_once(_parse(F.col("record"), layout)))
-    is_good = F.col(f"parsed.{_UNREADABLE}").isNull() & _is_well_formed(F.col("record"))
-    fields = [
-        F.col(f"parsed.field_{position}").cast(field.dataType).alias(field.name)
-        for position, field in enumerate(layout)
-    ]
-    return DeliveredFiles(
-        parsed.withColumn("is_good", is_good).select(
+def parse_records(records: DataFrame, layout: StructType) -> DataFrame:
+    """Each ``file`` and ``record``, with its typed ``fields`` or else as ``bad_record``."""
+    record, texts = F.col("record"), F.col("texts")
+    is_good = ~F.col("is_fragment") & (record != "") & F.is_valid_utf8(record)
+    is_good &= F.size(texts) == len(layout)
+    fields = []
+    for position, field in enumerate(layout):
+        text = F.nullif(F.get(texts, position), F.lit(""))
+        value = from_text(text, field.dataType)
+        fields.append(value.alias(field.name))
+        if field.dataType != StringType():
+            is_good &= as_text(value, field.dataType).eqNullSafe(text)
+    return (
+        records.withColumn("texts", computed_once(split_record(record)))
+        .withColumn("is_good", computed_once(is_good.eqNullSafe(True)))
+        .select(
             "file",
+            "record",
             F.when(F.col("is_good"), F.struct(*fields)).alias("fields"),
-            F.when(~F.col("is_good"), F.col("record")).alias("bad_record"),
+            F.when(~F.col("is_good"), record).alias("bad_record"),
         )
     )
-
-
-def _parse(record: Column, layout: StructType) -> Column:
-    """The fields by position, with flags as the digits that they are stored as."""
-    # The parser drops a byte order mark at the very start, so the record gets an empty field first.
-    stored = StructType().add("lead", StringType())
-    for position, field in enumerate(layout):
-        is_flag = field.dataType == BooleanType()
-        stored.add(f"field_{position}", ByteType() if is_flag else field.dataType)
-    stored.add(_UNREADABLE, StringType())
-    return F.from_csv(F.concat(F.lit(SEPARATOR), record), stored.simpleString(), _CSV_OPTIONS)
-
-
-def _is_well_formed(record: Column) -> Column:
-    quotes = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(QUOTE)))
-    return (record != "") & (quotes % 2 == 0) & F.is_valid_utf8(record)

@@ -1,121 +1,223 @@
 """Cutting delivered files into records, one block of bytes per task.
 
-Spark reads a file whose fields may hold line breaks in a single task, and a tenant's file can be
-a large share of all data. Here every block finds its own first record from the quotes that follow.
+Spark reads a file whose fields may hold line breaks in a single task, and a tenant's file can be a
+large share of all data. Whether a line break ends a record depends on quotes that may lie any
+distance away, but on only two facts about them: whether a quote is open where the block begins, and
+whether the next quote after the block can close one. So a large file is read in three steps:
+
+1. Each block reports what it would hold in all four cases.
+2. A file's reports, which are a few bytes each, are chained to find the true case of each block.
+3. Each block reads the records that begin in it.
+
+The records are the same for any block size. A quote opens a field only at the field's start, and
+only if the next unpaired quote ends a field, so a stray one does not swallow later records.
 """
 
-import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sluiceway import storage
 from sluiceway.operators.tasks import spread_over_tasks
 
 BLOCK_BYTES = 32 * 1024 * 1024
-# A line break with no quote in this many following bytes is taken to lie between records.
-LOOK_AHEAD_BYTES = 8 * 1024 * 1024
+# A row has to fit in memory several times over. A longer record is handed out in fragments.
+MAX_RECORD_BYTES = 256 * 1024 * 1024
 
+_FRAGMENT_BYTES = 1024 * 1024
 _RECORDS_PER_BATCH = 10_000
-_LINE_END = b"\r\n"
-# Only a whole field matches, so a stray or unclosed quote cannot swallow the records after it.
-_QUOTED_FIELD = re.compile(rb'"(?<![^\x1f\n]")(?:[^"]++|"")*+"(?![^\x1f\r])')
-# A run of quotes. Beginning with a literal lets the search skip quickly over text without any.
-_QUOTES = re.compile(rb'""*')
+_QUOTE, _SEPARATOR, _CR, _LF = b'"\x1f\r\n'
 
-
-def read_records(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Every ``record`` of a file, folder or glob pattern, without its CRLF, and its ``file``."""
-    files = spark.read.format("binaryFile").load(path).where(F.col("length") > 0)
-    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(block_bytes))
-    blocks = files.select("path", F.explode(starts).alias("start"))
-    block_count, size = files.agg(F.sum(F.size(starts)), F.sum("length")).fillna(0).first()
-    return (
-        spread_over_tasks(blocks, block_count, size)
-        .mapInArrow(partial(_read_blocks, block_bytes), "file string, records array<binary>")
-        .select("file", F.explode("records").alias("record"))
-        .withColumn("record", F.col("record").cast("string"))
-    )
+_BLOCK = {"path": "string", "length": "int64", "start": "int64"}
+_CASE = pa.struct({"stays_open": "bool", "first_end": "int64", "last_end": "int64"})
+_REPORT = pa.schema(_BLOCK | {"first_closes": "bool", "cases": pa.list_(_CASE)})
+_PLACED = pa.schema(
+    _BLOCK | {"is_open": "bool", "next_closes": "bool", "end_before": "int64", "end_after": "int64"}
+)
+_RECORDS = "file string, records array<struct<record: binary, is_fragment: boolean>>"
 
 
-def records_of_block(file: pa.NativeFile, position: int, block_bytes: int) -> pa.Array:
-    """The records, without their CRLF, that belong to the block at ``position``.
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path``, ``length`` and ``modified`` of a file, a folder's files or a pattern's matches."""
+    if not storage.last_match(spark, path):
+        return spark.createDataFrame([], "path string, length bigint, modified bigint")
+    modified = F.unix_millis("modificationTime").alias("modified")
+    return spark.read.format("binaryFile").load(path).select("path", "length", modified)
 
-    A block reads from its own cut to the next, so no byte is lost or read twice. One in which no
-    cut can be found leaves its records to the block before.
-    """
-    cuts = (_cut_in(file, edge, block_bytes) for edge in range(position, file.size(), block_bytes))
-    start = next(cuts, None)
-    if start is None:
-        return pa.array([], pa.large_binary())
-    end = next((cut for cut in cuts if cut is not None), file.size())
-    data = file.read_at(end - start, start)
-    if data and not data.endswith(_LINE_END):
-        data += _LINE_END
-    offsets = np.insert(_record_ends(data), 0, 0)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    records = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-    return pc.binary_slice(records, 0, -len(_LINE_END))
-
-
-def _read_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Records leave in lists, so that their file's name is not repeated for each."""
-    for block in (block for batch in batches for block in batch.to_pylist()):
-        store, path = storage.open_store(block["path"])
-        with store.open_input_file(path) as file:
-            records = records_of_block(file, block["start"], block_bytes)
-        for first in range(0, len(records), _RECORDS_PER_BATCH):
-            some = records.slice(first, _RECORDS_PER_BATCH)
-            as_list = pa.ListArray.from_arrays([0, len(some)], some)
-            yield pa.record_batch({"file": [block["path"]], "records": as_list})
 
+def read_records(
+    files: DataFrame, block_bytes: int = BLOCK_BYTES, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
+    """Every ``record`` of the listed files, without its CRLF, with its ``file``.
 
-def _record_ends(data: bytes) -> np.ndarray:
-    """The position after each CRLF outside quoted fields, in data that starts with a record."""
-    codes = np.frombuffer(data, np.uint8)
-    returns = np.flatnonzero(codes[:-1] == _LINE_END[0])
-    breaks = returns[codes[returns + 1] == _LINE_END[1]]
-    edges = [edge for field in _QUOTED_FIELD.finditer(data) for edge in field.span()]
-    return breaks[np.searchsorted(edges, breaks, side="right") % 2 == 0] + len(_LINE_END)
+    ``is_fragment`` marks the pieces of a stretch that cannot be a record: the lines of one with
+    unquoted line feeds, as in a file with other line endings, or parts of one that is too long.
+    """
+    files = files.where(F.col("length") > 0)
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(block_bytes))
+    blocks = files.select("path", "length", F.explode(starts).alias("start"))
+    totals = files.agg(F.sum(F.size(starts)), F.sum("length"), F.max("length"))
+    count, size, largest = totals.fillna(0).first()
 
+    is_whole_file = F.col("length") <= block_bytes
+    placed = blocks.where(is_whole_file).selectExpr(
+        "*", "false AS is_open", "false AS next_closes", "0L AS end_before", "length AS end_after"
+    )
+    if largest > block_bytes:
+        placed = placed.unionByName(
+            spread_over_tasks(blocks.where(~is_whole_file), count, size)
+            .mapInArrow(partial(_report_blocks, block_bytes), from_arrow_schema(_REPORT))
+            .groupBy("path")
+            .applyInArrow(_chain_file, from_arrow_schema(_PLACED))
+        )
+    return (
+        spread_over_tasks(placed, count, size)
+        .mapInArrow(partial(_read_blocks, block_bytes, max_record_bytes), _RECORDS)
+        .select("file", F.inline("records"))
+        .withColumn("record", F.col("record").cast("string"))
+    )
 
-def _cut_in(file: pa.NativeFile, edge: int, block_bytes: int) -> int | None:
-    """The start of a record within the block at ``edge``, if one can be made out."""
-    cut = _record_start_after(file, edge) if edge else 0
-    return cut if cut is not None and cut <= edge + block_bytes else None
 
+class Block:
+    """The line feeds and the unpaired quotes in some bytes of a file."""
+
+    def __init__(self, file: pa.NativeFile, start: int, block_bytes: int) -> None:
+        self._file, self._start = file, start
+        self._data = file.read_at(block_bytes, start)
+        self._stop = start + len(self._data)
+        # The bytes with one neighbour on either side, so that index i is file position start+i-1.
+        before = file.read_at(1, start - 1) if start else b"\n"
+        quotes_after, after = self._skip_quotes() if self._data.endswith(b'"') else (0, b" ")
+        codes = np.frombuffer(before + self._data + after, np.uint8)
+
+        # A run of quotes belongs to the block in which it begins. An even one changes nothing.
+        quotes = np.flatnonzero(codes[1:] == _QUOTE) + 1
+        firsts = quotes[codes[quotes - 1] != _QUOTE]
+        lasts = quotes[codes[quotes + 1] != _QUOTE]
+        lasts = lasts[len(lasts) - len(firsts) :]
+        is_odd = (lasts - firsts + quotes_after * (lasts == len(self._data))) % 2 == 0
+        self._may_open = np.isin(codes[firsts[is_odd] - 1], (_SEPARATOR, _LF))
+        self._may_close = np.isin(codes[lasts[is_odd] + 1], (_SEPARATOR, _CR))
+
+        feeds = np.flatnonzero(codes[1:-1] == _LF) + 1
+        self._line_ends = feeds + start
+        self._quotes_before_line = np.searchsorted(firsts[is_odd], feeds)
+
+    def report(self) -> dict:
+        """Whether the first unpaired quote can close a field, and the outcome in each case."""
+        cases = []
+        for is_open, next_closes in product((False, True), repeat=2):
+            ends, stays_open = self._record_ends(is_open, next_closes)
+            first, last = ends[[0, -1]].tolist() if len(ends) else (0, 0)
+            cases.append({"stays_open": stays_open, "first_end": first, "last_end": last})
+        return {"first_closes": next(map(bool, self._may_close), None), "cases": cases}
+
+    def records(self, place: dict, max_record_bytes: int = MAX_RECORD_BYTES) -> pa.StructArray:
+        """The records that begin in the block, given the ``place`` that :func:`chain` found."""
+        ends, _ = self._record_ends(place["is_open"], place["next_closes"])
+        bounds = np.unique(np.concatenate([[place["end_before"]], ends, [place["end_after"]]]))
+        too_long = np.diff(bounds) > max_record_bytes
+        step = min(_FRAGMENT_BYTES, max_record_bytes)
+        cuts = [bounds]
+        for first, end in zip(bounds[:-1][too_long], bounds[1:][too_long]):
+            skipped = max(self._start - first, 0) // step * step
+            cuts.append(np.arange(first + skipped, min(end, self._stop + step), step))
+        cuts = np.unique(np.concatenate(cuts))
+        cuts = cuts[np.searchsorted(cuts, self._start) : np.searchsorted(cuts, self._stop) + 1]
+
+        first, last = cuts[[0, -1]].tolist() if len(cuts) > 1 else (self._start, self._start)
+        lead = self._file.read_at(min(first, 2), max(first - 2, 0)).rjust(2) if first else b"\r\n"
+        beyond = self._file.read_at(max(last - self._stop, 0), self._stop)
+        data = b"".join([lead, memoryview(self._data)[first - self._start :], beyond])
+        codes, offsets = np.frombuffer(data, np.uint8), cuts - cuts[0] + len(lead)
+        after_crlf = (codes[offsets - 2] == _CR) & (codes[offsets - 1] == _LF)
+        after_bare_feed = (codes[offsets - 1] == _LF) & ~after_crlf
+        is_fragment = after_bare_feed[:-1] | after_bare_feed[1:]
+        is_fragment |= too_long[np.searchsorted(bounds, cuts[:-1], "right") - 1]
+
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+        texts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        records = pc.if_else(after_crlf[1:] & ~is_fragment, pc.binary_slice(texts, 0, -2), texts)
+        return pa.StructArray.from_arrays([records, is_fragment], ["record", "is_fragment"])
+
+    def _record_ends(self, is_open: bool, next_closes: bool) -> tuple[np.ndarray, bool]:
+        """The positions after unquoted line feeds, and whether a quote is open after the block.
+
+        A quote that could open or close a field flips the state, and any other one sets it.
+        """
+        sets_state = np.append(True, ~(self._may_open & self._may_close))
+        numbers = np.arange(len(sets_state))
+        last_set = np.maximum.accumulate(numbers * sets_state)
+        open_after = np.append(is_open, self._may_open)[last_set] ^ ((numbers - last_set) % 2 == 1)
+        is_quoted = open_after & np.append(self._may_close, next_closes)
+        return self._line_ends[~is_quoted[self._quotes_before_line]], bool(open_after[-1])
+
+    def _skip_quotes(self) -> tuple[int, bytes]:
+        """How many quotes follow the block, and the byte after them."""
+        position = self._stop
+        while ahead := self._file.read_at(1 << 16, position):
+            rest = ahead.lstrip(b'"')
+            position += len(ahead) - len(rest)
+            if rest:
+                return position - self._stop, rest[:1]
+        return position - self._stop, b"\r"
+
+
+def chain(reports: Sequence[dict]) -> list[dict]:
+    """Each block's true case, and the nearest record ends before and after it, in one file."""
+    reports = sorted(reports, key=lambda report: report["start"])
+    places = [{name: report[name] for name in ("path", "length", "start")} for report in reports]
+
+    next_closes = False
+    for report, place in zip(reports[::-1], places[::-1]):
+        place["next_closes"] = next_closes
+        next_closes = next_closes if report["first_closes"] is None else report["first_closes"]
+
+    cases, is_open, end = [], False, 0
+    for report, place in zip(reports, places):
+        place.update(is_open=is_open, end_before=end)
+        cases.append(report["cases"][2 * is_open + place["next_closes"]])
+        is_open, end = cases[-1]["stays_open"], cases[-1]["last_end"] or end
+
+    end = places[-1]["length"]
+    for case, place in zip(cases[::-1], places[::-1]):
+        place["end_after"] = end
+        end = case["first_end"] or end
+    return places
+
+
+def _chain_file(reports: pa.Table) -> pa.Table:
+    return pa.Table.from_pylist(chain(reports.to_pylist()), _PLACED)
+
+
+def _open_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[dict, Block]]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        store, path = storage.open_store(row["path"])
+        with store.open_input_file(path) as file:
+            if file.size() != row["length"]:
+                raise OSError(f"{row['path']} was replaced while it was being read")
+            yield row, Block(file, row["start"], size)
 
-def _record_start_after(file: pa.NativeFile, edge: int) -> int | None:
-    skipped, found, ahead = file.read_at(LOOK_AHEAD_BYTES, edge).partition(_LINE_END)
-    line_start = edge + len(skipped) + len(found)
-    quoted = _starts_in_quotes(ahead, line_start + len(ahead) == file.size())
-    if not found or quoted is None:
-        return None
-    if not quoted:
-        return line_start
-    # With its opening quote put back, the rest of the field reads like the start of a record.
-    ends = _record_ends(b'"' + ahead)
-    return line_start + int(ends[0]) - 1 if len(ends) else None
 
+def _report_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row, block in _open_blocks(batches, block_bytes):
+        yield pa.RecordBatch.from_pylist([row | block.report()], _REPORT)
 
-def _starts_in_quotes(ahead: bytes, reaches_end_of_file: bool) -> bool | None:
-    """Whether a line goes on with a quoted field of the line before; ``None`` if that is unclear.
 
-    An opening quote follows the edge of a field and a closing quote precedes one. The first
-    unpaired quote that can only be one of the two settles the question.
-    """
-    undecided = 0
-    for quotes in _QUOTES.finditer(ahead):
-        start, end = quotes.span()
-        if (end - start) % 2:
-            may_open = start == 0 or ahead[start - 1] in b"\x1f\n"
-            may_close = end == len(ahead) or ahead[end] in b"\x1f\r"
-            if may_open != may_close and (end < len(ahead) or reaches_end_of_file):
-                return may_close == (undecided % 2 == 0)
-            undecided += may_close
-    return undecided % 2 == 1 if reaches_end_of_file or not undecided else None
+def _read_blocks(
+    block_bytes: int, max_record_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Records leave in lists, so that their file's name is not repeated for each."""
+    for place, block in _open_blocks(batches, block_bytes):
+        records = block.records(place, max_record_bytes)
+        for first in range(0, len(records), _RECORDS_PER_BATCH):
+            some = records.slice(first, _RECORDS_PER_BATCH)
+            as_list = pa.ListArray.from_arrays([0, len(some)], some)
+            yield pa.record_batch({"file": [place["path"]], "records": as_list})

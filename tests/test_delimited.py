@@ -97,26 +97,62 @@ def test_reading_does_not_depend_on_where_blocks_begin(spark, tmp_path, block_by
     assert files.rejected.isEmpty()
 
 
-def records_in_blocks(content: bytes, block_bytes: int) -> list[bytes]:
-    file, starts = pa.BufferReader(content), range(0, len(content), block_bytes)
-    blocks = [record_blocks.records_of_block(file, start, block_bytes) for start in starts]
-    return [record + b"\r\n" for block in blocks for record in block.to_pylist()]
+def records_in_blocks(content: bytes, block_bytes: int, **limits) -> list[tuple[bytes, bool]]:
+    """Each record as it is stored, and whether it is a fragment."""
+    file = pa.BufferReader(content)
+    starts = range(0, len(content), block_bytes)
+    blocks = [record_blocks.Block(file, start, block_bytes) for start in starts]
+    about = {"path": "file", "length": len(content)}
+    reports = [about | block.report() | {"start": start} for start, block in zip(starts, blocks)]
+    places = record_blocks.chain(reports)
+    found = [r for b, place in zip(blocks, places) for r in b.records(place, **limits).to_pylist()]
+    return [(r["record"] + b"\r\n" * (not r["is_fragment"]), r["is_fragment"]) for r in found]
 
 
 @pytest.mark.parametrize("snippets", [SNIPPETS, ["\x1f", "\r\n"], ['"', "\r\n"], ["plain"]])
-def test_blocks_far_from_the_end_of_a_file(monkeypatch, snippets):
-    monkeypatch.setattr(record_blocks, "LOOK_AHEAD_BYTES", 128)
+def test_blocks_of_any_size_give_the_records_that_were_written(snippets):
     rows = random_rows(400, snippets)
     for block_bytes in range(5, 200, 13):
-        assert records_in_blocks(as_csv(rows), block_bytes) == [as_csv([row]) for row in rows]
+        assert records_in_blocks(as_csv(rows), block_bytes) == [(as_csv([r]), False) for r in rows]
 
 
-def test_no_byte_of_a_damaged_file_is_lost_or_read_twice(monkeypatch):
-    monkeypatch.setattr(record_blocks, "LOOK_AHEAD_BYTES", 32)
+def test_a_damaged_file_is_cut_alike_by_all_blocks_without_losing_a_byte():
     # Deliberately corrupted text, made up for the test.
     noise = random.Random(1).choices([b"abc", b'"', b"\x1f", b"\r", b"\n", b"\r\n"], k=200_000)
-    content = b"".join(noise) + b"\r\n"
-    assert b"".join(records_in_blocks(content, 7)) == content
+    for size, block_sizes in ((1000, (1, 2, 3, 7)), (len(noise), (101, 4096))):
+        content = b"".join(noise[:size]) + b"\r\n"
+        whole = records_in_blocks(content, len(content), max_record_bytes=20)
+        assert b"".join(record for record, _ in whole) == content
+        for block_bytes in block_sizes:
+            assert records_in_blocks(content, block_bytes, max_record_bytes=20) == whole
+
+
+def test_a_long_quoted_field_that_looks_like_records_stays_one_field(spark, tmp_path):
+    rows = [("a", 0, "b"), (f"inner\x1f7\x1f{'x' * 1000}\r\n" * 11_000, 1, None), ("c", 2, "d")]
+    (tmp_path / "file.txt").write_bytes(as_csv(rows))
+    assert by_number(read(spark, tmp_path / "file.txt", block_bytes=10**6).rows) == rows
+
+
+@pytest.mark.parametrize("ending", [b"\n", b"\r"])
+def test_a_file_with_other_line_endings_is_set_aside_in_small_pieces(spark, tmp_path, ending):
+    content = as_csv(random_rows(300, ["plain"])).replace(b"\r\n", ending)
+    (tmp_path / "file.txt").write_bytes(content + b"rest\x1f1\x1fof it\r\n" + b"a\x1f2\x1fb\r\n")
+    files = read(spark, tmp_path / "file.txt", block_bytes=500, max_record_bytes=100)
+    assert values(files.rows) == [("a", 2, "b")]
+    sizes = [len(record) for (record,) in values(files.rejected, "bad_record")]
+    assert sum(sizes) == len(content) + len("rest.1.of it..") and max(sizes) <= 100
+
+
+def test_values_that_are_not_in_the_delivery_form_are_set_aside(spark, tmp_path):
+    good = ["1.50", "2024-02-15", "7", "2024-02-15 10:00:00"]
+    # Deliberately corrupted values, made up for the test.
+    wrong = [(0, "1,50"), (0, "1.999"), (1, "2024"), (1, "2024-02-15 junk"), (1, "2024-02-30")]
+    wrong += [(2, " 7"), (2, "7.0"), (2, "99999999999"), (3, "2024-02-15"), (3, "2024-02-1")]
+    rows = [good, *[[*good[:at], text, *good[at + 1 :]] for at, text in wrong]]
+    (tmp_path / "file.txt").write_bytes(as_csv(rows).removesuffix(b"\r\n"))
+    files = read(spark, tmp_path / "file.txt", "a decimal(10,2), b date, c int, d timestamp_ntz")
+    assert values(files.rows) == [(Decimal("1.5"), date(2024, 2, 15), 7, datetime(2024, 2, 15, 10))]
+    assert files.rejected.count() == len(wrong)
 
 
 @pytest.mark.parametrize("block_bytes", [11, 10**6])
