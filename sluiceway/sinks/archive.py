@@ -1,74 +1,75 @@
 """Publishing records as single plain files at exact paths.
 
 Spark's writers produce folders of pieces with names of their own, while the archive's consumers
-expect one file per dataset and tenant. Publishing takes three steps, all on executors:
+expect one file per dataset and tenant. Publishing takes three steps:
 
 1. Records are spread over tasks by size, so a large file is written as many pieces.
-2. The pieces of a file are joined. On a mounted file system they are copied to their offsets in
-   parallel and then checked. Stores that cannot write at an offset take one byte copy per file.
-3. The finished file is moved to its path, which replaces the file of an earlier run.
+2. The pieces of a large file are joined in parallel, as :mod:`sluiceway.sinks.joining` describes.
+3. The finished file is put at its path, which replaces the file of an earlier run.
 
 Pieces have unique names and count only once their task has succeeded, and steps 2 and 3 can be
-repeated, so tasks may be lost or run twice. A path without records is never touched.
+repeated, so tasks may be lost or run twice. A path without records is never touched, and a file
+that cannot be published holds up no other.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway import storage
 from sluiceway.functions.delimited import RECORD_END, encode_record
-from sluiceway.operators.tasks import spread_over_tasks
-from sluiceway.sinks.staging import Staging
-from sluiceway.workspace import pin
+from sluiceway.sinks.joining import PART_BYTES, Joiner, joiner_for
+from sluiceway.sinks.staging import MANIFEST, PIECES, Staging
+from sluiceway.workspace import pin, spool
 
-MANIFEST = "path string, row_count bigint, byte_count bigint"
-_PIECES = f"{MANIFEST}, checksum bigint, piece string"
 
+class PublishError(OSError):
+    """Some files could not be published. All others were."""
 
-def publish_files(rows: DataFrame, root: str) -> DataFrame:
+
+def publish_files(rows: DataFrame, root: str, joiner: Joiner | None = None) -> DataFrame:
     """Deliver each row to the file that its ``path`` column names below ``root``.
 
     The other columns, in order, are the fields of the record. Returns one row per file written,
-    with ``path``, ``row_count`` and ``byte_count``.
+    with ``path``, ``row_count`` and ``byte_count``, or raises :class:`PublishError`.
     """
-    record = F.concat(encode_record(rows.drop("path").schema), F.lit(RECORD_END))
-    records = rows.select("path", record.cast("binary").alias("record"))
+    return require_published(try_publish_records(encode_rows(rows), root, joiner))
+
+
+def encode_rows(rows: DataFrame) -> DataFrame:
+    """Each row's ``path``, and its other columns as one ``record``."""
+    return rows.select("path", encode_record(rows.drop("path").schema).alias("record"))
+
 
-    with Staging(storage.qualified(rows.sparkSession, root)) as staging:
-        pieces = pin(
-            records.hint("rebalance", "path")
+def try_publish_records(records: DataFrame, root: str, joiner: Joiner | None = None) -> DataFrame:
+    """Publish encoded records, and list the files. One that was not published has an ``error``."""
+    spark = records.sparkSession
+    stored = F.concat("record", F.lit(RECORD_END)).cast("binary")
+    piece = F.struct("piece", "byte_count", "checksum")
+
+    with Staging(storage.qualified(spark, root)) as staging:
+        files = pin(
+            records.select("path", stored.alias("record"))
+            .hint("rebalance", "path")
             .sortWithinPartitions("path")
-            .mapInArrow(staging.write_pieces, _PIECES)
+            .mapInArrow(staging.write_pieces, PIECES)
+            .repartition(spark.sparkContext.defaultParallelism, "path")
+            .groupBy("path")
+            .agg(
+                F.sum("row_count").alias("row_count"),
+                F.sum("byte_count").alias("byte_count"),
+                F.collect_list(piece).alias("pieces"),
+            )
         )
-        return pin(_join_pieces(pieces, staging).mapInArrow(staging.move_into_place, MANIFEST))
-
-
-def _join_pieces(pieces: DataFrame, staging: Staging) -> DataFrame:
-    """One row per file, with the ``pieces`` that hold its bytes: just one if joined in parallel."""
-    totals = pieces.agg(F.count("*"), F.count_distinct("path"), F.sum("byte_count"))
-    piece_count, file_count, size = totals.fillna(0).first()
-    remaining = F.collect_list("piece")
-    if piece_count > file_count and staging.can_write_at_offset():
-        placed = spread_over_tasks(_with_offsets(pieces), piece_count, size)
-        placed.foreach(staging.copy_to_offset)
-        # Some mounts accept writes to one file from many machines and then lose them.
-        placed.foreach(staging.verify_at_offset)
-        remaining = F.array(F.min("piece"))
-    files = pieces.groupBy("path").agg(
-        F.sum("row_count").alias("row_count"),
-        F.sum("byte_count").alias("byte_count"),
-        remaining.alias("pieces"),
-    )
-    return spread_over_tasks(files, file_count, size)
-
-
-def _with_offsets(pieces: DataFrame) -> DataFrame:
-    """The pieces of files that have several, each with its place in the file's first piece."""
-    file = Window.partitionBy("path")
-    return pieces.withColumns(
-        {
-            "first_piece": F.min("piece").over(file),
-            "has_others": F.count("*").over(file) > 1,
-            "offset": F.sum("byte_count").over(file.orderBy("piece")) - F.col("byte_count"),
-        }
-    ).where("has_others")
+        is_large = (F.size("pieces") > 1) | (F.col("byte_count") > PART_BYTES)
+        manifest = files.where(~is_large).mapInArrow(staging.move_into_place, MANIFEST)
+        if not files.where(is_large).coalesce(1).isEmpty():
+            joiner = joiner or joiner_for(staging.root)
+            manifest = manifest.union(joiner(files.where(is_large), staging))
+        return spool(manifest, "manifest")
+
+
+def require_published(manifest: DataFrame) -> DataFrame:
+    """The manifest without its ``error`` column, which must be empty."""
+    for file in manifest.where(F.col("error").isNotNull()).coalesce(1).take(1):
+        raise PublishError(f"Could not publish {file.path}: {file.error}")
+    return manifest.drop("error")

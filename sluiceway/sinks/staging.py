@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import fcntl
 import logging
 import posixpath
-import shutil
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -17,14 +16,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import Row
 
 from sluiceway import storage
 
 logger = logging.getLogger(__name__)
 
 Batches = Iterator[pa.RecordBatch]
-_COPY_BYTES = 8 * 1024 * 1024
+_FILE = "path string, row_count bigint, byte_count bigint"
+PIECES = f"{_FILE}, checksum bigint, piece string"
+MANIFEST = f"{_FILE}, error string"
 
 
 @dataclass(frozen=True)
@@ -38,25 +38,34 @@ class Staging:
     name: str = field(init=False, default_factory=lambda: f"_staging-{uuid.uuid4().hex}")
 
     def __enter__(self) -> Staging:
-        store, folder = self._open()
+        store, folder = self.open()
         store.create_dir(folder)
         return self
 
     def __exit__(self, *error) -> None:
-        store, folder = self._open()
+        store, folder = self.open()
         try:
             store.delete_dir(folder)
         except OSError:
             # A task that was given up may still be writing, which must not change the outcome.
             logger.warning("Could not remove %s", folder, exc_info=True)
 
-    def can_write_at_offset(self) -> bool:
-        store, _ = self._open()
-        return isinstance(store, fs.LocalFileSystem)
+    @property
+    def location(self) -> str:
+        return f"{self.root.rstrip('/')}/{self.name}"
+
+    def open(self) -> tuple[fs.FileSystem, str]:
+        return storage.open_store(self.location)
+
+    def target(self, file: dict) -> str:
+        """Where in the store a file is published."""
+        return f"{posixpath.dirname(self.open()[1])}/{file['path']}"
 
     def write_pieces(self, records_by_path: Batches) -> Batches:
         """Write one piece per ``path`` in a sorted partition, and describe each."""
-        store, folder = self._open()
+        store, folder = self.open()
+        if store.get_file_info(folder).type != fs.FileType.Directory:
+            raise OSError(f"This executor does not share {self.root} with the application")
         for path, runs in groupby(_runs_of_one_path(records_by_path), key=itemgetter(0)):
             if path is None or {"", ".", ".."} & set(path.split("/")):
                 raise ValueError(f"Not a path inside the archive: {path!r}")
@@ -70,49 +79,42 @@ class Staging:
                     piece["checksum"] = zlib.crc32(data, piece["checksum"])
             yield pa.RecordBatch.from_pylist([piece])
 
-    def copy_to_offset(self, placed: Row) -> None:
-        """Copy a ``piece`` to its ``offset`` in its file's ``first_piece``."""
-        if placed.piece == placed.first_piece:
-            return
-        _, folder = self._open()
-        with (
-            open(f"{folder}/{placed.piece}", "rb") as source,
-            open(f"{folder}/{placed.first_piece}", "r+b") as target,
-        ):
-            # Without a lock on the range, NFS may write back whole pages over a neighbour's bytes.
-            fcntl.lockf(target, fcntl.LOCK_EX, placed.byte_count, placed.offset)
-            target.seek(placed.offset)
-            shutil.copyfileobj(source, target, _COPY_BYTES)
-
-    def verify_at_offset(self, placed: Row) -> None:
-        store, folder = self._open()
-        checksum = 0
-        with store.open_input_file(f"{folder}/{placed.first_piece}") as file:
-            stored = file.get_stream(placed.offset, placed.byte_count)
-            while data := stored.read(_COPY_BYTES):
-                checksum = zlib.crc32(data, checksum)
-        if checksum != placed.checksum:
-            raise OSError(f"The staged copy of {placed.path} is damaged")
-
     def move_into_place(self, files: Batches) -> Batches:
-        """Move each file from its ``pieces`` to its ``path``, and pass on the other columns."""
-        store, folder = self._open()
-        for batch in files:
-            for file in batch.to_pylist():
-                pieces = [f"{folder}/{piece}" for piece in file["pieces"]]
-                finished = pieces[0] if len(pieces) == 1 else _concatenate(store, pieces)
-                target = f"{posixpath.dirname(folder)}/{file['path']}"
-                # An earlier attempt at this task may have moved the file already.
-                moved = not store.get_file_info(finished).is_file
-                if store.get_file_info(target if moved else finished).size != file["byte_count"]:
-                    raise OSError(f"The staged copy of {file['path']} is incomplete")
-                if not moved:
-                    store.create_dir(posixpath.dirname(target))
-                    store.move(finished, target)
-            yield batch.drop_columns(["pieces"])
-
-    def _open(self) -> tuple[fs.FileSystem, str]:
-        return storage.open_store(f"{self.root.rstrip('/')}/{self.name}")
+        """Publish files whose bytes are all in the first of their ``pieces``."""
+        return publish_each(lambda file: self.move(file, file["pieces"][0]["piece"]), files)
+
+    def move(self, file: dict, piece: str) -> None:
+        store, folder = self.open()
+        finished, target = f"{folder}/{piece}", self.target(file)
+        # An earlier attempt at this task may have moved the file already.
+        moved = not store.get_file_info(finished).is_file
+        if store.get_file_info(target if moved else finished).size != file["byte_count"]:
+            raise OSError(f"The staged copy of {file['path']} is incomplete")
+        if not moved:
+            store.create_dir(posixpath.dirname(target))
+            store.move(finished, target)
+
+
+def publish_each(publish: Callable[[dict], None], files: Batches) -> Batches:
+    """Publish each file that has no ``error`` yet, and give its row of the manifest."""
+    for batch in files:
+        errors = [f.get("error") or attempt(partial(publish, f))[1] for f in batch.to_pylist()]
+        described = batch.select(["path", "row_count", "byte_count"])
+        yield described.append_column("error", pa.array(errors, pa.string()))
+
+
+def attempt(action: Callable[[], str | None]) -> tuple[str | None, str | None]:
+    """The result of ``action``, or else its error as text. Each store raises types of its own."""
+    try:
+        return action(), None
+    except Exception as error:
+        return None, describe(error)
+
+
+def describe(error: Exception) -> str:
+    """Only the first line of the error, since a stack trace would be repeated for every request."""
+    summary = str(error).strip().partition("\n")[0]
+    return f"{type(error).__name__} {(summary,)}"
 
 
 def _runs_of_one_path(batches: Batches) -> Iterator[tuple[str, pa.Array]]:
@@ -129,12 +131,3 @@ def _back_to_back(records: pa.Array) -> pa.Buffer:
     _, offsets, data = records.buffers()
     bounds = np.frombuffer(offsets, np.int64)[records.offset :]
     return data[int(bounds[0]) : int(bounds[len(records)])]
-
-
-def _concatenate(store: fs.FileSystem, pieces: list[str]) -> str:
-    joined = f"{pieces[0]}-{uuid.uuid4().hex}"
-    with store.open_output_stream(joined) as target:
-        for piece in pieces:
-            with store.open_input_stream(piece) as source:
-                shutil.copyfileobj(source, target, _COPY_BYTES)
-    return joined

@@ -1,17 +1,18 @@
 """Publishing single files, and checking them against the sources afterwards."""
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from sluiceway import storage
 from sluiceway.clock import DEFAULT_RUN
 from sluiceway.plans.delivery.publishing import MAILING_LISTS, publish_single_files
 from sluiceway.plans.delivery.reconciliation import reconcile_mailing_lists
-from sluiceway.sinks import archive
-from sluiceway.sinks.archive import publish_files
+from sluiceway.sinks import joining
+from sluiceway.sinks.archive import PublishError, publish_files
 from sluiceway.sinks.staging import Staging
+from tests.stores import PART_BYTES, ObjectStore, append_local_files
 from tests.tables import add_file, files_in, values, write_tables
 
 TINY_PIECES = {
@@ -40,17 +41,33 @@ def assert_every_id_is_stored_once(manifest, root):
     )
 
 
-@pytest.mark.parametrize("at_offsets", [True, False])
-def test_a_large_file_is_joined_from_pieces(spark, settings, tmp_path, monkeypatch, at_offsets):
-    joined, join = [], archive._join_pieces
-    monkeypatch.setattr(Staging, "can_write_at_offset", lambda staging: at_offsets)
-    monkeypatch.setattr(
-        archive, "_join_pieces", lambda pieces, *rest: joined.append(pieces) or join(pieces, *rest)
-    )
+@pytest.mark.parametrize("store", ["mounted", "multipart", "appending", "plain"])
+def test_a_large_file_is_joined_from_pieces(spark, settings, tmp_path, monkeypatch, store):
+    monkeypatch.setattr(storage, "append_files", append_local_files)
+    joined = []
+    join = {
+        "mounted": joining.join_at_offsets,
+        "multipart": joining.MultipartUpload(lambda: ObjectStore(tmp_path / "uploads"), PART_BYTES),
+        "appending": joining.join_in_the_store,
+        "plain": joining.join_by_copying,
+    }[store]
     with settings(TINY_PIECES):
-        manifest = publish_files(one_large_file_among_small(spark), str(tmp_path))
-    assert joined[0].where(F.col("path") == "large.txt").count() > 1
-    assert_every_id_is_stored_once(manifest, tmp_path)
+        manifest = publish_files(
+            one_large_file_among_small(spark),
+            str(tmp_path / "archive"),
+            lambda files, staging: joined.append(files) or join(files, staging),
+        )
+    assert len(joined[0].where(F.col("path") == "large.txt").first().pieces) > 1
+    assert_every_id_is_stored_once(manifest, tmp_path / "archive")
+
+
+def test_an_upload_with_a_failed_part_leaves_the_old_file(spark, settings, tmp_path):
+    root = tmp_path / "archive"
+    publish(spark, root, ("large.txt", "old"))
+    failing = joining.MultipartUpload(lambda: ObjectStore(tmp_path / "uploads", 3), PART_BYTES)
+    with settings(TINY_PIECES), pytest.raises(PublishError, match="large.txt.*part 3 was lost"):
+        publish_files(one_large_file_among_small(spark), str(root), failing)
+    assert files_in(root)["large.txt"] == b"old\r\n" and len(files_in(root)) == 201
 
 
 @pytest.mark.parametrize("step", ["write_pieces", "move_into_place"])
@@ -72,10 +89,10 @@ def test_tasks_that_are_lost_after_their_work_can_run_again(
 
 
 def test_a_file_with_lost_writes_is_not_published(spark, settings, tmp_path, monkeypatch):
-    monkeypatch.setattr(Staging, "copy_to_offset", lambda staging, placed: None)
-    with settings(TINY_PIECES), pytest.raises(Py4JJavaError, match="large.txt is damaged"):
+    monkeypatch.setattr(joining, "copy_to_offset", lambda staging, placed: None)
+    with settings(TINY_PIECES), pytest.raises(PublishError, match="large.txt is damaged"):
         publish_files(one_large_file_among_small(spark), str(tmp_path))
-    assert files_in(tmp_path) == {}
+    assert set(files_in(tmp_path)) == {f"{id}/small.txt" for id in range(0, 20_000, 100)}
 
 
 def test_a_rerun_replaces_only_its_own_files(spark, tmp_path):
