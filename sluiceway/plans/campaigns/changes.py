@@ -1,6 +1,7 @@
 """A change feed between a tenant's customer snapshot of the run day and the one before."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from sluiceway.clock import DEFAULT_RUN, RunTime
 from sluiceway.functions.dates import before_day, on_day
 from sluiceway.functions.text import has_text
 from sluiceway.operators.joins import join_measured
-from sluiceway.operators.loads import loaded_rows, rows_of_loads
+from sluiceway.operators.loads import loaded_between, loaded_rows, rows_of_loads
 from sluiceway.schemas import CUSTOMER_KEY
 from sluiceway.sources.tables import read_table
 from sluiceway.workspace import pin
@@ -37,7 +38,7 @@ def _old_and_new_rows(customers: DataFrame, run: RunTime) -> DataFrame:
     """The keyed rows of both snapshots of each tenant with a load today, marked ``is_new``."""
     time = F.col("load_date_time")
     loads = (
-        loaded_rows(customers)
+        loaded_rows(loaded_between(customers, date.min, run.day))
         .groupBy("fi_id")
         .agg(
             F.max(F.when(before_day("load_date_time", run.day), time)).alias("old_load"),

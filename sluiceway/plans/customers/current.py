@@ -11,7 +11,7 @@ from sluiceway.operators.grouping import greatest_row
 from sluiceway.schemas import CUSTOMER_KEY, SOURCE_TABLES, schema_of
 from sluiceway.sinks.merged import MergedTable
 from sluiceway.sources.tables import read_table
-from sluiceway.workspace import new_folder
+from sluiceway.workspace import new_output
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,11 @@ class CurrentCustomers:
             usable &= F.col(self.loaded_at).isNotNull()
         changes = delivery.where(usable).withColumn(self.first_loaded_at, F.col(self.loaded_at))
         self.table(delivery.sparkSession, path).merge(changes, batch)
-        self.set_aside(delivery.sparkSession, path).merge(delivery.where(~usable), batch)
+        set_aside, unusable = self.set_aside(delivery.sparkSession, path), delivery.where(~usable)
+        if batch is None:
+            # Without a number, a delivery that comes again can be known only by its rows.
+            unusable = unusable.select(set_aside.schema.names).exceptAll(set_aside.read())
+        set_aside.merge(unusable, batch)
 
     def _keep_winners(self, rows: DataFrame) -> DataFrame:
         first = {self.first_loaded_at: F.min(self.first_loaded_at)}
@@ -73,6 +77,6 @@ def merge_vendor_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the vendor's delivery into the stored table of current customers, and return it."""
-    path = output_dir or new_folder(spark, "vendor-customers")
+    path = output_dir or new_output(spark, "vendor-customers")
     VENDOR_CUSTOMERS.upsert(read_table(spark, data_dir, "vendor_customers"), path)
     return VENDOR_CUSTOMERS.table(spark, path).read()

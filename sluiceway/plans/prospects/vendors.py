@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from sluiceway.functions.identifiers import fallback_key
 from sluiceway.functions.text import email_address, has_text, text_or_null
 from sluiceway.operators.layout import conform
-from sluiceway.operators.tenants import Tenants
+from sluiceway.operators.tenants import Tenants, for_tenants
 from sluiceway.plans.exports.extracts import prospect_layout, sparse_prospect_layout
 from sluiceway.schemas import PROSPECT_KEY, UNIFIED_PROSPECTS
 from sluiceway.sinks.partitioned import replace_partitions
 from sluiceway.sources.tables import read_table, read_tables
-from sluiceway.workspace import new_folder
+from sluiceway.workspace import new_output
 
 PROSPECT_TABLES = ("prospects", "sparse_prospects")
 
@@ -32,9 +32,15 @@ def unify_prospects(prospects: DataFrame, sparse_prospects: DataFrame) -> DataFr
     return conform(exports, UNIFIED_PROSPECTS)
 
 
-def load_prospect_table(unified: DataFrame, path: str) -> DataFrame:
-    """Store unified rows, replacing only the tenants and vendors that occur among them."""
-    return replace_partitions(unified, path, ["fi_id", "vendor_name"])
+def load_prospect_table(
+    unified: DataFrame, path: str, tenants: Tenants = None, vendor: str | None = None
+) -> DataFrame:
+    """Replace the stored rows of some tenants and one vendor, or of all, even if none remain."""
+
+    def reloaded(rows: DataFrame) -> DataFrame:
+        return for_tenants(rows.where(F.col("vendor_name") == vendor) if vendor else rows, tenants)
+
+    return replace_partitions(reloaded(unified), path, ["fi_id", "vendor_name"], reloaded)
 
 
 def measure_email_overlap(prospects: DataFrame, sparse_prospects: DataFrame) -> DataFrame:
@@ -89,12 +95,16 @@ def find_key_collisions(prospects: DataFrame, sparse_prospects: DataFrame) -> Da
 
 
 def unified_prospects(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tenants: Tenants = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tenants: Tenants = None,
+    vendor: str | None = None,
 ) -> DataFrame:
     """Load both vendors' prospect exports into one warehouse table and return that table."""
     tables = (read_table(spark, data_dir, name, tenants) for name in PROSPECT_TABLES)
-    path = output_dir or new_folder(spark, "prospects")
-    return load_prospect_table(unify_prospects(*tables), path)
+    path = output_dir or new_output(spark, "prospects")
+    return load_prospect_table(unify_prospects(*tables), path, tenants, vendor)
 
 
 def vendor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.clock import DEFAULT_RUN, RunTime
-from sluiceway.functions.dates import month_end, month_number
+from sluiceway.functions.dates import day_literal, month_end, month_number
 from sluiceway.functions.text import has_text
 from sluiceway.operators.intervals import count_covering
 from sluiceway.plans.subscriptions.rules import (
@@ -17,7 +17,7 @@ from sluiceway.plans.subscriptions.rules import (
 )
 from sluiceway.sinks.partitioned import replace_partitions
 from sluiceway.sources.tables import read_tables
-from sluiceway.workspace import new_folder
+from sluiceway.workspace import new_output
 
 _GROUP = ("fi_id", "provider_id")
 
@@ -82,5 +82,6 @@ def monthly_report_backfill(
 ) -> DataFrame:
     """Rebuild the table of monthly counts, replacing only the months that were rebuilt."""
     counts = count_by_month(*read_tables(spark, data_dir, *BILLING_TABLES), run, since)
-    path = output_dir or new_folder(spark, "monthly-counts")
-    return replace_partitions(counts, path, ["period_date"])
+    path = output_dir or new_output(spark, "monthly-counts")
+    rebuilt = F.col("period_date").between(day_literal(since or date.min), run.month_end)
+    return replace_partitions(counts, path, ["period_date"], lambda table: table.where(rebuilt))

@@ -1,19 +1,45 @@
-"""Warehouse tables in which a reload replaces only the partitions that it brings."""
+"""Warehouse tables in which a reload replaces only the partitions that it covers."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from sluiceway import storage
+from sluiceway.workspace import spool
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+Scope = Callable[[DataFrame], DataFrame]
+
+
+def replace_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], scope: Scope | None = None
+) -> DataFrame:
     """Write ``rows`` to a partitioned Parquet table and return the whole table.
 
-    Partitions without new rows stay as they are. Rebalancing gives a small partition one file and
-    splits a large one over many tasks.
+    ``scope`` narrows a table to the partitions that are being rebuilt. Those of them without new
+    rows become empty, and all other partitions without new rows stay as they are. Rebalancing gives
+    a small partition one file and splits a large one over many tasks.
     """
+    spark = rows.sparkSession
+
+    def table() -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(path)
+
+    def files_in_scope() -> DataFrame:
+        return scope(table().select(*partition_by, "_metadata.file_path").distinct())
+
+    old_files = spool(files_in_scope(), "files") if scope and storage.exists(spark, path) else None
     (
         rows.hint("rebalance", *partition_by)
         .write.option("partitionOverwriteMode", "dynamic")
         .parquet(path, mode="overwrite", partitionBy=list(partition_by))
     )
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    if old_files is not None:
+        # Spark replaces only partitions that get rows, so those that still have old files got none.
+        stale = files_in_scope().join(old_files, "file_path", "left_semi")
+        folders = stale.select(F.regexp_replace("file_path", "/[^/]*$", "")).distinct()
+        nothing = spark.createDataFrame([], rows.drop(*partition_by).schema).coalesce(1)
+        for (folder,) in spool(folders.toDF("folder"), "emptied").toLocalIterator():
+            nothing.write.parquet(unquote(folder), mode="overwrite")
+    return table().select(*rows.columns)

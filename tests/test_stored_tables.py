@@ -82,9 +82,10 @@ def test_deliveries_merge_in_any_order_and_any_number_of_times(spark, awkward_di
     assert_matches_sql(stored, sql_definition("merge_vendor_customers"), awkward_dir)
 
 
-def test_rows_without_a_key_are_set_aside(spark, tmp_path):
+def test_rows_without_a_key_are_set_aside_once(spark, tmp_path):
     rows = [{"fi_id": 1, "customer_key": key} for key in ("k", " ", None)]
-    VENDOR_CUSTOMERS.upsert(frame(spark, "vendor_customers", rows), str(tmp_path))
+    for _ in range(2):
+        VENDOR_CUSTOMERS.upsert(frame(spark, "vendor_customers", rows), str(tmp_path))
     set_aside = VENDOR_CUSTOMERS.set_aside(spark, str(tmp_path)).read()
     assert values(set_aside, "customer_key") == [(None,), (" ",)]
 
@@ -101,12 +102,29 @@ def test_reloading_a_tenant_and_vendor_replaces_only_their_rows(spark, tmp_path)
     )
     second = write_tables(tmp_path / "second", prospects=prospects("new", 1, 2))
     unified_prospects(spark, first, table)
-    reloaded = unified_prospects(spark, second, table, tenants=1)
+    reloaded = unified_prospects(spark, second, table, tenants=1, vendor="FICO")
     assert values(reloaded, "fi_id", "vendor_name", "prospect_key") == [
         (1, "Acxiom", "old"),
         (1, "FICO", "new"),
         (2, "FICO", "old"),
     ]
+    withdrawn = unified_prospects(spark, second, table, tenants=1)
+    assert values(withdrawn, "fi_id", "prospect_key") == [(1, "new"), (2, "old")]
+    assert unified_prospects(spark, first, table).count() == 4
+
+
+def test_a_rebuilt_month_with_nothing_to_count_becomes_empty(spark, tmp_path):
+    def paid_on(*days):
+        subscription = {"subscription_id": 1, "provider_id": 1}
+        payments = [{"subscription_id": 1, "payment_id": "p", "payment_date": day} for day in days]
+        tables = {"subscriptions": [subscription], "providers": [{"provider_id": 1}]}
+        return write_tables(tmp_path / days[-1], payments=payments, **tables)
+
+    table = str(tmp_path / "a table")
+    monthly_report_backfill(spark, paid_on("2023-12-10", "2024-01-10"), output_dir=table)
+    moved = paid_on("2024-02-10")
+    rebuilt = monthly_report_backfill(spark, moved, output_dir=table, since=date(2024, 1, 31))
+    assert values(rebuilt, "period_date") == [(date(2023, 12, 31),), (date(2024, 2, 29),)]
 
 
 def test_rebuilding_a_month_replaces_only_that_month(spark, tmp_path):
