@@ -24,6 +24,14 @@ STREET_KINDS = {
     "terrace": "ter",
 }
 
+# What people type before the @ when they have no address to give.
+NO_EMAIL = """
+    none no na n/a null nobody noemail no-email nomail noreply no-reply donotreply unknown declined
+    refused test dummy x xxx
+""".split()
+
+_MISSPELLABLE_LENGTHS = (5, 16)
+
 _ACCENTED = "".join(
     letter
     for letter in map(chr, range(0xE0, 0x180))
@@ -89,6 +97,30 @@ def house_number(words: Column) -> Column:
     return F.regexp_extract(words, r"^\d+", 0)
 
 
+def street_sound(words: Column) -> Column:
+    """How the name of a street sounds, without its house number and kind."""
+    kinds = "|".join(STREET_KINDS.values())
+    return F.soundex(F.regexp_replace(words, rf"^\d+[a-z]? | (?:{kinds})\b.*| ", ""))
+
+
+def spellings(name: Column) -> Column:
+    """A name, and that name without each of its inner letters in turn.
+
+    Two names share a spelling if one slip inside the name leads from one to the other. Short names,
+    first letters and the last two are left alone: they tell Jon from Joan and Mario from Maria.
+    """
+    shortened = F.transform(
+        F.sequence(F.lit(2), F.length(name) - 2), lambda at: F.overlay(name, F.lit(""), at, 1)
+    )
+    may_slip = F.length(name).between(*_MISSPELLABLE_LENGTHS)
+    return F.when(may_slip, F.array_append(shortened, name)).otherwise(F.array(name))
+
+
+def personal_email(address: Column) -> Column:
+    """An address, unless it is a placeholder."""
+    return F.when(~F.substring_index(address, "@", 1).isin("", *NO_EMAIL), address).otherwise("")
+
+
 def postal_digits(code: Column, length: int) -> Column:
     """A postal code of so many digits. Any other value, and all zeros, count as missing."""
     digits = F.regexp_extract(code, rf"^ *(?!0{{{length}}})(\d{{{length}}})(?!\d)", 1)

@@ -28,14 +28,20 @@ RECORD_KEYS = {
 # named for the difference that it forgives. All rules need the given name, since the members of a
 # household can share everything else.
 RULES = {
+    "misspelt given name": ("given_spelling", "family", "street", "zip5"),
     "misspelt family name": ("given", "family_sound", "street", "zip5"),
-    "misspelt street": ("given", "family", "house_number", "zip5"),
+    "misspelt street": ("given", "family", "house_number", "street_sound", "zip5"),
     "missing street": ("given", "family", "zip5", "zip4"),
     "wrong zip code": ("given", "family", "street", "town"),
     "new address": ("given", "family", "email_address"),
     "new family name": ("given", "street", "email_address"),
 }
 
+# A record with only an initial joins a person if no one else fits these fields.
+INITIAL_RULE = ("initial", "family", "street", "zip5")
+# A household may share an email address. One with more given names than this identifies nobody.
+NAMES_PER_EMAIL = 4
+
 _SHOWN = (
     "master_person_id",
     "vendor_person_id",
@@ -48,6 +54,21 @@ _SHOWN = (
     "email",
 )
 _RECORD = ("fi_id", "source_table", "record_key", *_SHOWN)
+_COMPARED = (
+    "given",
+    "family_in_part",
+    "family_in_name",
+    "generation",
+    "street",
+    "house_number",
+    "street_sound",
+    "town",
+    "zip5",
+    "zip4",
+    "email_address",
+)
+_PERSON = ("fi_id", "person_id")
+_PROFILE = ("generation", "keys", "initial_key", "has_initial_only")
 
 
 def match_people(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -56,11 +77,10 @@ def match_people(tables: Mapping[str, DataFrame]) -> DataFrame:
     ``record_count`` and ``source_count`` say how many rows and tables the person has. Stored ids
     play no part in the matching, so they can be used to check it.
     """
-    records = spool(_with_keys(_with_comparable_fields(_records(tables))), "people")
+    comparable = _with_comparable_fields(_records(tables)).select(*_RECORD, *_COMPARED)
+    records = spool(_with_keys(_without_shared_emails(spool(comparable, "people"))), "people")
     row_counts = [F.count_if(F.col("source_table") == name).alias(name) for name in tables]
-    profiles = spool(
-        records.groupBy("fi_id", "profile", "generation", "keys").agg(*row_counts), "profiles"
-    )
+    profiles = spool(records.groupBy("fi_id", "profile", *_PROFILE).agg(*row_counts), "profiles")
     persons = _persons(profiles, list(tables))
     return join_salted(records.select(*_RECORD, "profile"), persons, ["fi_id", "profile"]).select(
         *_RECORD, "person_id", "record_count", "source_count"
@@ -112,75 +132,121 @@ def _with_comparable_fields(records: DataFrame) -> DataFrame:
             "generation": F.coalesce(*[people.generation_of(F.col(c)) for c in ("suffix", "full")]),
             "street": people.abbreviated_street(F.col("street")),
             "house_number": people.house_number(F.col("street")),
+            "street_sound": people.street_sound(people.abbreviated_street(F.col("street"))),
             "zip5": people.postal_digits(F.col("zipcode"), 5),
             "zip4": people.postal_digits(F.col("zipcode_extended"), 4),
-            "email_address": F.coalesce(email_address("email"), F.lit("")),
+            "email_address": people.personal_email(email_address("email")),
         }
     )
 
 
+def _without_shared_emails(records: DataFrame) -> DataFrame:
+    """Blank the addresses under which many different people go, such as a branch's own."""
+    shared = (
+        records.where(F.col("email_address") != "")
+        .groupBy("email_address")
+        .agg((F.count_distinct("given") > NAMES_PER_EMAIL).alias("is_shared"))
+        .where("is_shared")
+    )
+    own = F.when(F.col("is_shared"), "").otherwise(F.col("email_address"))
+    return join_lookup(records, shared, ["email_address"], "left").withColumn("email_address", own)
+
+
 def _with_keys(records: DataFrame) -> DataFrame:
     """Records with their ``keys``, and a ``profile`` id that records with the same keys share.
 
     A record that no rule applies to gets a profile of its own, even if others are just as empty.
     """
     families = F.array_distinct(F.array("family_in_part", "family_in_name"))
-    keys = F.array_distinct(F.array_compact(F.flatten(F.transform(families, _keys_for))))
-    profile = F.when(F.size("keys") > 0, F.xxhash64("fi_id", "generation", "keys"))
-    return records.select(*_RECORD, "generation", keys.alias("keys")).withColumn(
-        "profile", profile.otherwise(F.xxhash64(*_RECORD))
+    family = F.coalesce(F.nullif("family_in_part", F.lit("")), "family_in_name")
+    keyed = records.withColumns(
+        {
+            "keys": F.array_distinct(F.array_compact(F.flatten(F.transform(families, _keys_for)))),
+            "initial_key": _key(INITIAL_RULE, family=family, initial=F.left("given", F.lit(1))),
+            "has_initial_only": F.length("given") == 1,
+        }
     )
+    profile = F.when(F.size("keys") > 0, F.xxhash64("fi_id", *_PROFILE))
+    profile = profile.otherwise(F.xxhash64(*_RECORD))
+    return keyed.select(*_RECORD, *_PROFILE, profile.alias("profile"))
 
 
 def _keys_for(family: Column) -> Column:
-    """A hash of each rule's fields; null where one of them is missing."""
+    """A key per rule, or one per spelling where the rule forgives that."""
     forms = {"family": family, "family_sound": F.soundex(family)}
-    keys = []
-    for number, fields in enumerate(RULES.values()):
-        values = [forms[name] if name in forms else F.col(name) for name in fields]
-        keys.append(F.when(F.least(*values) != "", F.xxhash64(F.lit(number), *values)))
-    return F.array(*keys)
 
+    def keys_of(fields: Sequence[str]) -> Column:
+        if "given_spelling" not in fields:
+            return F.array(_key(fields, **forms))
+        spellings = people.spellings(F.col("given"))
+        return F.transform(spellings, lambda given: _key(fields, **forms, given_spelling=given))
 
-def _ties(profiles: DataFrame) -> DataFrame:
-    """An edge from each profile to the least profile that shares a key with it.
+    return F.concat(*map(keys_of, RULES.values()))
 
-    Where a key is shared by, say, a senior and a junior, each generation gets a hub of its own.
-    """
-    keys = profiles.select("fi_id", "profile", "generation", F.explode("keys").alias("key"))
-    spans_generations = F.min("generation") != F.max("generation")
+
+def _key(fields: Sequence[str], **forms: Column) -> Column:
+    """A hash of a rule's fields; null where one of them is missing."""
+    values = [forms[name] if name in forms else F.col(name) for name in fields]
+    return F.when(F.least(*values) != "", F.xxhash64(F.lit(" ".join(fields)), *values))
+
+
+def _ties(profiles: DataFrame) -> DataFrame:
+    """An edge from each profile to the least profile that shares a key with it."""
+    keys = profiles.select("fi_id", F.col("profile").alias("a"), F.explode("keys").alias("key"))
     shared = (
         keys.groupBy("fi_id", "key")
-        .agg(
-            (F.count("*") > 1).alias("is_shared"),
-            F.when(spans_generations, None).otherwise(F.min("profile")).alias("least"),
-        )
-        .where("is_shared")
-        .drop("is_shared")
-    )
-    hub = F.coalesce("least", F.xxhash64("key", "generation"))
-    return (
-        join_lookup(keys, shared, ["fi_id", "key"])
-        .select("fi_id", F.col("profile").alias("a"), hub.alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
+        .agg(F.count("*").alias("profiles"), F.min("a").alias("b"))
+        .where(F.col("profiles") > 1)
+        .drop("profiles")
     )
+    edges = join_lookup(keys, shared, ["fi_id", "key"]).select("fi_id", "a", "b")
+    return edges.where(F.col("a") != F.col("b")).distinct()
 
 
 def _persons(profiles: DataFrame, sources: Sequence[str]) -> DataFrame:
     """Each profile with its person, and that person's numbers of records and of sources."""
     components = connected_components(spool(_ties(profiles), "ties"))
-    labelled = spool(
+    tied = spool(
         profiles.join(components.withColumnRenamed("node", "profile"), ["fi_id", "profile"], "left")
         .withColumn("person_id", F.coalesce("component", "profile"))
-        .select("fi_id", "profile", "person_id", *sources),
+        .drop("keys", "component", "size"),
         "persons",
     )
+    labelled = spool(_part_generations(spool(_adopt_initials(tied), "persons")), "persons")
     totals = labelled.groupBy("fi_id", "person_id").agg(
         sum(F.sum(source) for source in sources).alias("record_count"),
         sum((F.sum(source) > 0).cast("int") for source in sources).alias("source_count"),
     )
-    return join_salted(labelled.drop(*sources), totals, ["fi_id", "person_id"])
+    return join_salted(labelled.select("fi_id", "profile", "person_id"), totals, _PERSON)
+
+
+def _adopt_initials(tied: DataFrame) -> DataFrame:
+    """Give a person known only by an initial the id of the one full name that fits, if one does.
+
+    This comes after the components, so that an initial never ties two full names together.
+    """
+
+    def the_only(name: str) -> Column:
+        return F.when(F.min(name) == F.max(name), F.min(name)).alias("fitting")
+
+    full_names = tied.where(~F.col("has_initial_only")).dropna(subset="initial_key")
+    fitting = full_names.groupBy("fi_id", "initial_key").agg(the_only("person_id"))
+    initials = tied.where("has_initial_only").select(*_PERSON, "initial_key").distinct()
+    adopted = initials.join(fitting, ["fi_id", "initial_key"]).groupBy(*_PERSON)
+    adopted = join_lookup(tied, adopted.agg(the_only("fitting")), _PERSON, "left")
+    return adopted.withColumn("person_id", F.coalesce("fitting", "person_id")).drop("fitting")
+
+
+def _part_generations(tied: DataFrame) -> DataFrame:
+    """Split a person who is, say, both a senior and a junior, however the two came to be tied.
+
+    The records that name no generation could be either, and become a person of their own.
+    """
+    spans = (F.min("generation") != F.max("generation")).alias("spans_generations")
+    mixed = tied.groupBy(*_PERSON).agg(spans).where("spans_generations")
+    parted = F.when(F.col("spans_generations"), F.xxhash64("person_id", "generation"))
+    marked = join_lookup(tied, mixed, _PERSON, "left")
+    return marked.withColumn("person_id", F.coalesce(parted, "person_id"))
 
 
 def match_people_across_vendors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,43 @@ def test_generations_at_one_address_stay_apart(spark):
     assert groups_of(result) == {frozenset(["junior", "junior too"]), frozenset(["senior"])}
 
 
+def named(given: str, family: str = "Wu", **other) -> dict:
+    return {"full_name": f"{given} {family}", "first_name": given, "last_name": family, **other}
+
+
+def test_common_names_are_not_merged_by_weak_evidence(spark):
+    def smith(number: int, **other) -> dict:
+        home = {"address_1": f"{number} Far Ln", "city": f"Ely{number}", "zipcode": f"5000{number}"}
+        return named("John", "Smith", **home | other)
+
+    strangers = {
+        **{f"placeholder {n}": smith(n, email="none@post.test") for n in (1, 2)},
+        **{f"branch mail {n}": smith(n, email="desk@bank.test") for n in (3, 4)},
+        **{n: named(n, email="desk@bank.test") for n in ("Ann", "Bo", "Cy", "Di")},
+        "oak": smith(5, address_1="12 Oak St", zipcode_extended=None),
+        "harbor": smith(5, address_1="12 Harbor Blvd", zipcode_extended=None),
+        **{n: named(n) for n in ("Mario", "Maria", "Daniel", "Danielle", "Jon", "Joan")},
+    }
+    assert groups_of(matched(spark, strangers, {})) == {frozenset([key]) for key in strangers}
+
+
+def test_generations_are_not_merged_through_a_third_record(spark):
+    records = {
+        "junior": {"suffix": "Jr"},
+        "either": {"email": EMAIL},
+        "senior": {**ELSEWHERE, "suffix": "Sr", "email": EMAIL},
+    }
+    assert groups_of(matched(spark, records, {})) == {frozenset([key]) for key in records}
+
+
+def test_a_slip_in_the_given_name_and_an_unambiguous_initial_match(spark):
+    names = ("Katherine", "Kathrine", "Katharine", "K", "Liam", "Lucy", "L")
+    assert groups_of(matched(spark, {name: named(name) for name in names}, {})) == {
+        frozenset(names[:4]),
+        *[frozenset([name]) for name in names[4:]],
+    }
+
+
 def test_every_row_is_labelled(spark, awkward_dir, no_automatic_broadcast):
     result = match_people_across_vendors(spark, awkward_dir).where("person_id IS NOT NULL")
     expected = """
