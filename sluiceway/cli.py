@@ -12,6 +12,7 @@ from sluiceway.jobs import JOBS
 from sluiceway.plans.delivery.requests import Deployment
 from sluiceway.session import build_session
 from sluiceway.sinks.delimited import write_delimited
+from sluiceway.sources.origins import DatabaseOrigin
 
 
 def deployment(text: str) -> Deployment:
@@ -26,7 +27,14 @@ _OPTIONS = {
     "export_key": {"metavar": "KEY", "help": "only this key of the catalog (default: all)"},
     "deployment": {"type": deployment, "metavar": "ENV/REGION", "help": "for the path templates"},
     "since": {"type": date.fromisoformat, "metavar": "DATE", "help": "first month to rebuild"},
-    "archive": {"metavar": "PATH", "help": "the archive to check"},
+    "vendor": {"metavar": "NAME", "help": "only this vendor (default: both)"},
+    "origin": {
+        "type": DatabaseOrigin.from_file,
+        "metavar": "FILE",
+        "help": "read from the databases that this JSON file describes (default: data_dir)",
+    },
+    "statements": {"metavar": "DIR", "help": "the folder with the .sql files of the catalog"},
+    "archive": {"metavar": "PATH", "help": "the archive to work on"},
     "output_dir": {"metavar": "PATH", "help": "where the job keeps its files or tables"},
 }
 _REQUIRED = ("archive", "output_dir")

@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame
 
 from sluiceway.plans.campaigns import audiences, changes, history, lists
 from sluiceway.plans.customers import current, features
-from sluiceway.plans.delivery import groups, publishing, reconciliation, requests, serving
+from sluiceway.plans.delivery import (
+    events,
+    expiry,
+    groups,
+    increments,
+    log,
+    publishing,
+    reconciliation,
+    requests,
+)
 from sluiceway.plans.exports import custom, extracts, monthly, snapshots
 from sluiceway.plans.identity import clusters, matching
 from sluiceway.plans.models import lapses, prospects
@@ -32,8 +41,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         requests.decode_export_requests,
         requests.route_export_requests,
         groups.export_group,
-        serving.export_outcomes,
-        serving.export_alerts,
+        groups.retry_deliveries,
+        events.export_outcomes,
+        events.export_alerts,
+        log.stored_alerts,
+        increments.load_archived_lists,
+        expiry.purge_prospect_files,
         publishing.encode_delimited_records,
         publishing.publish_single_files,
         reconciliation.reconcile_mailing_lists,
@@ -76,5 +89,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         customers.stream_customer_upserts,
         payments.stream_paid_subscriptions,
         exports.stream_exports,
+        exports.stream_failure_alerts,
     )
 }

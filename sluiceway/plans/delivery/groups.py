@@ -1,63 +1,78 @@
-"""Running export keys directly, without waiting for events."""
-
-from collections.abc import Sequence
-from functools import reduce
+"""Running export keys directly, without waiting for events. Such runs see the whole tables."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.clock import DEFAULT_RUN, RunTime
 from sluiceway.operators.tenants import Tenants, tenant_ids
+from sluiceway.plans.delivery import outcomes
+from sluiceway.plans.delivery.log import BATCH_FOLDER, OutcomeLog
 from sluiceway.plans.delivery.requests import Deployment, is_per_tenant, route_requests
 from sluiceway.plans.delivery.serving import Exporter
-from sluiceway.sources.origins import FolderOrigin
-from sluiceway.sources.tables import read_table, read_tables
-from sluiceway.workspace import new_folder, pin
+from sluiceway.plans.exports.registry import tables_read_by
+from sluiceway.sources.origins import FolderOrigin, Origin
+from sluiceway.sources.tables import read_table
+from sluiceway.workspace import new_output
 
-TENANT_TABLES = (
-    "prospects",
-    "sparse_prospects",
-    "vendor_customers",
-    "prospect_customer_mapping",
-    "mailing_list",
-    "campaign_customers",
-)
 
+def run_keys(
+    catalog: DataFrame,
+    exporter: Exporter,
+    run: RunTime,
+    export_key: str | None = None,
+    tenants: Tenants = None,
+    deployment: Deployment = Deployment(),
+) -> DataFrame:
+    """Serve one key, or all, for some tenants, or all that the origin has, and log the outcomes."""
+    spark = catalog.sparkSession
+    chosen = catalog if export_key is None else catalog.where(F.col("export_key") == export_key)
+    # The catalog is settings: it has a row per export, however large the data is.
+    steps = chosen.select("export_key", "query_name", is_per_tenant().alias("per_tenant")).collect()
+    tenant_keys = {step.export_key for step in steps if step.per_tenant}
+    other_keys = {export_key, *(step.export_key for step in steps)} - tenant_keys - {None}
 
-def tenants_in(tables: Sequence[DataFrame]) -> DataFrame:
-    """The ``fi_id`` of every tenant that has a row in one of the tables."""
-    ids = reduce(DataFrame.union, [table.select("fi_id") for table in tables])
-    return ids.dropna().distinct()
+    def each_key(keys: set[str]) -> Column:
+        return F.explode(F.lit(sorted(keys)).cast("array<string>")).alias("export_key")
+
+    if tenants is None and tenant_keys:
+        names = [step.query_name for step in steps if step.per_tenant]
+        tables = tables_read_by(names, exporter.exports, exporter.statements)
+        ids = exporter.origin.tenants(spark, tables)
+    else:
+        ids = spark.createDataFrame([(one,) for one in tenant_ids(tenants) or ()], "fi_id bigint")
+    wanted = (
+        ids.select(F.col("fi_id").cast("string").alias("requested_fi_id"), each_key(tenant_keys))
+        .unionByName(spark.range(1).select(each_key(other_keys)), allowMissingColumns=True)
+        .withColumn("request_id", F.xxhash64(run.stamp, "export_key", "requested_fi_id"))
+    )
+    return _serve_at(run, wanted, catalog, exporter, deployment)
 
 
-def scheduled_requests(
-    catalog: DataFrame, tenants: DataFrame, run: RunTime, export_key: str | None = None
+def retry_errors(
+    catalog: DataFrame, exporter: Exporter, run: RunTime, deployment: Deployment = Deployment()
 ) -> DataFrame:
-    """Requests for one key, or for all: one per tenant, or just one if the key has no tenants."""
-    # The catalog is settings: it has a row per export, however large the data is.
-    keys = dict(catalog.groupBy("export_key").agg(F.bool_or(is_per_tenant())).collect())
-    if export_key is not None:
-        keys = {export_key: keys.get(export_key, False)}
+    """Serve again, from their first step, just the requests whose source or write last failed."""
+    failed = run_log(catalog.sparkSession, exporter.archive).failures()
+    wanted = failed.where(F.col("reason").isin(*outcomes.OUTAGES))
+    wanted = wanted.select("request_id", "requested_fi_id", "export_key")
+    return _serve_at(run, wanted, catalog, exporter, deployment)
 
-    def each_key(per_tenant: bool) -> Column:
-        chosen = sorted(key for key in keys if keys[key] == per_tenant)
-        return F.explode(F.lit(chosen).cast("array<string>")).alias("export_key")
 
-    for_tenants = tenants.select(
-        F.col("fi_id").cast("string").alias("requested_fi_id"), each_key(per_tenant=True)
-    )
-    shared = catalog.sparkSession.range(1).select(each_key(per_tenant=False))
-    # Generated ids depend on the order of the rows, so they are fixed before anything uses them.
-    return pin(
-        for_tenants.unionByName(shared, allowMissingColumns=True).withColumns(
-            {
-                "request_id": F.monotonically_increasing_id(),
-                "received_at": run.stamp,
-                "event_type": F.lit("scheduled"),
-                "payload": F.lit(None).cast("string"),
-            }
-        )
-    )
+def run_log(spark: SparkSession, archive: str) -> OutcomeLog:
+    return OutcomeLog(spark, f"{archive}/{BATCH_FOLDER}")
+
+
+def _serve_at(
+    run: RunTime, wanted: DataFrame, catalog: DataFrame, exporter: Exporter, deployment: Deployment
+) -> DataFrame:
+    scheduled = {
+        "received_at": run.stamp,
+        "event_type": F.lit("scheduled"),
+        "payload": F.lit(None).cast("string"),
+    }
+    routed = route_requests(wanted.withColumns(scheduled), catalog, deployment)
+    logged = run_log(catalog.sparkSession, exporter.archive).append(exporter.serve(routed))
+    return logged.select(outcomes.OUTCOMES.names).drop("request_id", "received_at")
 
 
 def export_group(
@@ -68,16 +83,25 @@ def export_group(
     tenants: Tenants = None,
     output_dir: str | None = None,
     deployment: Deployment = Deployment(),
+    origin: Origin | None = None,
+    statements: str | None = None,
 ) -> DataFrame:
     """Run one export key, or all, for some tenants, or all, and say how each step went."""
+    archive = output_dir or new_output(spark, "archive")
+    exporter = Exporter(origin or FolderOrigin(data_dir), archive, statements=statements)
     catalog = read_table(spark, data_dir, "export_catalog")
-    ids = tenant_ids(tenants)
-    if ids is None:
-        chosen = tenants_in(read_tables(spark, data_dir, *TENANT_TABLES))
-    else:
-        chosen = spark.createDataFrame([(tenant,) for tenant in ids], "fi_id bigint")
+    return run_keys(catalog, exporter, run, export_key, tenants, deployment)
+
 
-    requests = scheduled_requests(catalog, chosen, run, export_key)
-    routed = route_requests(requests, catalog, deployment)
-    exporter = Exporter(FolderOrigin(data_dir), output_dir or new_folder(spark, "archive"))
-    return exporter.serve(routed).drop("request_id", "received_at")
+def retry_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    archive: str,
+    run: RunTime = DEFAULT_RUN,
+    deployment: Deployment = Deployment(),
+    origin: Origin | None = None,
+    statements: str | None = None,
+) -> DataFrame:
+    """After an outage, serve again only the tenants and keys that the log shows as failed."""
+    exporter = Exporter(origin or FolderOrigin(data_dir), archive, statements=statements)
+    return retry_errors(read_table(spark, data_dir, "export_catalog"), exporter, run, deployment)

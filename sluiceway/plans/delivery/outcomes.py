@@ -1,6 +1,7 @@
 """What can become of a requested export, and how that is reported.
 
-The verdict functions give a struct of ``status`` and ``message`` for a row of routed requests.
+The verdict functions give a struct of ``status``, ``message`` and ``reason`` for a row of routed
+requests. Only a failure has a reason.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,12 @@ UNKNOWN_KEY = "unknown_key"
 ERROR = "error"
 SKIPPED = "skipped"
 
+VERDICT = ("status", "message", "reason")
+# Reasons that lie in the event itself, those for which no step is begun, and those that may pass.
+HOPELESS = ("bad_event", "invalid_tenant")
+REFUSALS = (*HOPELESS, "unknown_key")
+OUTAGES = ("unreadable_source", "failed")
+
 # The status lines that operators and their log filters know.
 _SUCCESS_LINE = "successful export for FIID: %s and Export Name: %s"
 _EMPTY_LINE = "ValueError ('No results to export! FIID: %s Export Name: %s',)"
@@ -39,8 +46,9 @@ OUTCOMES = schema_of(
 )
 
 
-def _verdict(status: str, message: Column) -> Column:
-    return F.struct(F.lit(status).alias("status"), message.alias("message"))
+def _verdict(status: str, message: Column | None = None, reason: str | None = None) -> Column:
+    values = zip(VERDICT, (status, message, reason))
+    return F.struct(*[F.lit(value).cast("string").alias(name) for name, value in values])
 
 
 def _line(template: str, *columns: str) -> Column:
@@ -48,27 +56,28 @@ def _line(template: str, *columns: str) -> Column:
 
 
 def routed() -> Column:
-    return _verdict(ROUTED, F.lit(None).cast("string"))
+    return _verdict(ROUTED)
 
 
 def skipped() -> Column:
-    return _verdict(SKIPPED, F.lit(None).cast("string"))
+    return _verdict(SKIPPED)
 
 
 def bad_event() -> Column:
-    return _verdict(ERROR, _line(_BAD_EVENT_LINE, "event_type", "payload"))
+    return _verdict(ERROR, _line(_BAD_EVENT_LINE, "event_type", "payload"), "bad_event")
 
 
 def unknown_key() -> Column:
-    return _verdict(UNKNOWN_KEY, _line(_UNKNOWN_KEY_LINE, "export_key"))
+    return _verdict(UNKNOWN_KEY, _line(_UNKNOWN_KEY_LINE, "export_key"), "unknown_key")
 
 
 def invalid_tenant() -> Column:
-    return _verdict(ERROR, _line(_INVALID_TENANT_LINE, "requested_fi_id"))
+    return _verdict(ERROR, _line(_INVALID_TENANT_LINE, "requested_fi_id"), "invalid_tenant")
 
 
 def missing_tenant() -> Column:
-    return _verdict(ERROR, _line(_MISSING_TENANT_LINE, "requested_fi_id", "export_name"))
+    message = _line(_MISSING_TENANT_LINE, "requested_fi_id", "export_name")
+    return _verdict(ERROR, message, "unreadable_source")
 
 
 def success() -> Column:
@@ -76,17 +85,15 @@ def success() -> Column:
 
 
 def empty() -> Column:
-    return _verdict(EMPTY, _line(_EMPTY_LINE, "requested_fi_id", "export_name"))
+    return _verdict(EMPTY, _line(_EMPTY_LINE, "requested_fi_id", "export_name"), "no_rows")
 
 
-def failure(error: Exception) -> Column:
-    """Only the first line of the error, since a stack trace would be repeated for every request."""
-    summary = str(error).strip().partition("\n")[0]
-    return _verdict(ERROR, F.lit(f"{type(error).__name__} {(summary,)}"))
+def failure(message: Column) -> Column:
+    return _verdict(ERROR, message, "failed")
 
 
-def alerts_for(outcomes: DataFrame, name: str = "sluiceway", product: str = "exports") -> DataFrame:
-    """One JSON ``alert`` per failed request, ready to hand to a notification service."""
+def alert(name: str = "sluiceway", product: str = "exports") -> Column:
+    """A failed step as JSON, ready to hand to a notification service."""
     fields = {
         "Error": F.col("message"),
         "FIID": F.col("requested_fi_id"),
@@ -96,10 +103,12 @@ def alerts_for(outcomes: DataFrame, name: str = "sluiceway", product: str = "exp
         "Name": F.lit(name),
         "Product": F.lit(product),
     }
-    alert = F.struct(*[value.alias(key) for key, value in fields.items()])
+    named = F.struct(*[value.alias(key) for key, value in fields.items()])
+    return F.to_json(named, {"ignoreNullFields": "false"})
+
+
+def alerts_for(outcomes: DataFrame, name: str, product: str) -> DataFrame:
+    """One :func:`alert` per failed request, under a name and product of the caller's."""
     return outcomes.where(F.col("status").isin(EMPTY, UNKNOWN_KEY, ERROR)).select(
-        "request_id",
-        "received_at",
-        "status",
-        F.to_json(alert, {"ignoreNullFields": "false"}).alias("alert"),
+        "request_id", "received_at", "status", alert(name, product).alias("alert")
     )

@@ -14,9 +14,10 @@ from sluiceway.plans.exports.snapshots import export_mailing_list
 from sluiceway.sinks.archive import publish_files
 from sluiceway.sinks.delimited import write_records
 from sluiceway.sources.delivered import DeliveredFiles, read_delivered
+from sluiceway.sources.record_blocks import list_files
 from sluiceway.sources.tables import read_table
-from sluiceway.vendors import CAMPAIGN_VENDOR
-from sluiceway.workspace import new_folder
+from sluiceway.vendors import CAMPAIGN_VENDOR, MAIN_VENDOR
+from sluiceway.workspace import new_output
 
 # Where consumers look for a tenant's file of the day.
 DAILY_PATH = "reservoir/{export_name}/{fi_id}/vendor_{vendor}/{date}/{export_name}.txt"
@@ -32,22 +33,42 @@ class DailyFiles:
 
     def publish(self, rows: DataFrame, archive: str, run: RunTime) -> DataFrame:
         """Write or replace the run day's file of each tenant in ``rows``, and list those files."""
-        path = F.replace(F.lit(self._path("*", run)), F.lit("*"), F.col("fi_id").cast("string"))
+        return self.publish_by_day(rows, archive, F.lit(run.day))
+
+    def publish_by_day(self, rows: DataFrame, archive: str, day: Column) -> DataFrame:
+        """The same for rows that each have a ``day`` of their own."""
+        path = F.lit(self._path("{fi_id}", "{date}"))
+        for name, value in (("{fi_id}", F.col("fi_id")), ("{date}", day)):
+            path = F.replace(path, F.lit(name), value.cast("string"))
         manifest = publish_files(rows.select(path.alias("path"), *self.layout.names), archive)
         return manifest.select(tenant_of(F.col("path")).alias("fi_id"), "*")
 
     def read(self, spark: SparkSession, archive: str, run: RunTime) -> DeliveredFiles:
         """All tenants' files of the run day."""
-        return read_delivered(spark, f"{archive}/{self._path('*', run)}", self.layout)
-
-    def _path(self, fi_id: str, run: RunTime) -> str:
+        return read_delivered(spark, f"{archive}/{self._path('*', run.day)}", self.layout)
+
+    def list(self, spark: SparkSession, archive: str) -> DataFrame:
+        """The files of all tenants and days, with their places. No file is opened."""
+        files = list_files(spark, f"{archive}/{self._path('*', '????-??-??')}")
+        return files.withColumns(self.place_of("path")).dropna()
+
+    def place_of(self, file: str) -> dict[str, Column]:
+        """The tenant, vendor and day that a column of file paths stands for."""
+        return {
+            "fi_id": tenant_of(F.col(file)),
+            "vendor": F.regexp_extract(file, "/vendor_([^/]*)/[^/]*/[^/]*$", 1),
+            "file_date": F.split_part(file, F.lit("/"), F.lit(-2)).try_cast("date"),
+        }
+
+    def _path(self, fi_id: str, day: object) -> str:
         return DAILY_PATH.format(
-            export_name=self.export_name, fi_id=fi_id, vendor=self.vendor, date=run.day
+            export_name=self.export_name, fi_id=fi_id, vendor=self.vendor, date=day
         )
 
 
 MAILING_LISTS = DailyFiles("mailing_list", CAMPAIGN_VENDOR, schemas.MAILING_LIST_FILE)
 CAMPAIGN_CUSTOMERS = DailyFiles("customers", CAMPAIGN_VENDOR, schemas.CAMPAIGN_CUSTOMER_FILE)
+PROSPECTS = DailyFiles("prospects_data", MAIN_VENDOR.lower(), schemas.PROSPECT_FILE)
 
 
 def path_in_archive(file: Column) -> Column:
@@ -71,7 +92,7 @@ def publish_single_files(
 ) -> DataFrame:
     """Deliver each tenant's mailing list of the day as exactly one plain file."""
     rows = export_mailing_list(spark, data_dir, run, tenants)
-    return MAILING_LISTS.publish(rows, output_dir or new_folder(spark, "archive"), run)
+    return MAILING_LISTS.publish(rows, output_dir or new_output(spark, "archive"), run)
 
 
 def encode_delimited_records(
@@ -80,5 +101,5 @@ def encode_delimited_records(
     """Write the raw prospects in the delivery format, and return the records and their sizes."""
     rows = read_table(spark, data_dir, "prospects")
     records = rows.select("fi_id", encode_record(rows.schema).alias("record"))
-    write_records(records, output_dir or new_folder(spark, "records"))
+    write_records(records, output_dir or new_output(spark, "records"))
     return records.withColumn("byte_count", stored_bytes("record"))

@@ -110,6 +110,6 @@ def reconcile_mailing_lists(
 
 
 def unannounced_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot loads that never reached the archive because no event asked for them."""
+    """The snapshot loads that no event followed, and that serving events therefore leaves out."""
     tables = {table: read_table(spark, data_dir, table) for table in SNAPSHOT_EXPORTS.values()}
     return find_unannounced_loads(tables, route_export_requests(spark, data_dir))

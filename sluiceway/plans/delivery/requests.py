@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluiceway.functions.dates import time_text
 from sluiceway.functions.evaluation import computed_once
 from sluiceway.operators.joins import join_lookup
 from sluiceway.operators.tenants import TENANT_ID_PATTERN
@@ -15,9 +16,13 @@ from sluiceway.sources.tables import read_table
 SCHEDULER = "aws.events"
 
 _ENVELOPE = "source string, FIID string, Table string, Records string, invalid string"
-_RECORDS = "array<struct<Sns: struct<Message: string>>>"
+_FIRST_MESSAGE = "$.Records[0].Sns.Message"
 _MESSAGE = "FIID string, Table string, invalid string"
-_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "invalid"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "invalid",
+}
 
 
 @dataclass(frozen=True)
@@ -29,7 +34,9 @@ class Deployment:
 
 
 def _parsed(text: Column, schema: str) -> Column:
-    return computed_once(F.from_json(text, schema, _STRICT_JSON))
+    """``from_json`` alone would overlook whatever follows the first value."""
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return computed_once(F.when(is_one_value, F.from_json(text, schema, _STRICT_JSON)))
 
 
 def decode_requests(events: DataFrame) -> DataFrame:
@@ -40,9 +47,8 @@ def decode_requests(events: DataFrame) -> DataFrame:
     reported rather than stopping the job. ``requested_fi_id`` is the tenant as it was written.
     """
     event, message = F.col("event"), F.col("message")
-    first_record = F.get(F.from_json(event["Records"], _RECORDS), 0)
     parsed = events.withColumn("event", _parsed(F.col("payload"), _ENVELOPE)).withColumn(
-        "message", _parsed(first_record["Sns"]["Message"], _MESSAGE)
+        "message", _parsed(F.get_json_object("payload", _FIRST_MESSAGE), _MESSAGE)
     )
     event_type = (
         F.when(event.isNull() | event["invalid"].isNotNull(), "malformed")
@@ -98,10 +104,13 @@ def route_requests(requests: DataFrame, catalog: DataFrame, deployment: Deployme
     values = {
         "fi_id": F.coalesce(F.col("fi_id").cast("string"), F.lit("")),
         "export_name": F.col("export_name"),
+        "query_name": F.col("query_name"),
+        "export_file_key": F.col("export_key"),
         "vendor": F.col("vendor"),
         "env": F.lit(deployment.env),
         "region": F.lit(deployment.region),
         "date": day.cast("string"),
+        "creation_date_time": time_text(F.col("received_at")),
         "current_month_last_date": F.last_day(day).cast("string"),
     }
 
@@ -126,6 +135,8 @@ def route_requests(requests: DataFrame, catalog: DataFrame, deployment: Deployme
         filled(F.concat("prefix_template", F.lit("/{export_name}.txt"))).alias("path"),
         "verdict.status",
         "verdict.message",
+        "verdict.reason",
+        *[values[name].alias(name) for name in ("vendor", "env", "region")],
     )
 
 
@@ -139,4 +150,5 @@ def route_export_requests(
 ) -> DataFrame:
     """The files that each export event asks for, in order, with their sources and paths."""
     catalog = read_table(spark, data_dir, "export_catalog")
-    return route_requests(decode_export_requests(spark, data_dir), catalog, deployment)
+    routed = route_requests(decode_export_requests(spark, data_dir), catalog, deployment)
+    return routed.drop("reason", "vendor", "env", "region")

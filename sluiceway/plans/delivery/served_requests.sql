@@ -15,7 +15,10 @@ FROM (
                 WHEN status <> 'routed' THEN status
                 WHEN row_count IS NULL THEN 'empty'
                 ELSE 'success' END AS outcome
-    FROM routed LEFT JOIN ({{export_row_counts}}) USING (bucket, path)
+    FROM (
+        SELECT * REPLACE (if(sees_until < available_at, NULL, row_count) AS row_count)
+        FROM routed LEFT JOIN ({{export_row_counts}}) USING (bucket, path)
+    )
     WINDOW earlier_steps AS (
         PARTITION BY request_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     )

@@ -4,133 +4,170 @@ import logging
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import cache, partial, reduce
+from functools import cache, reduce
 from itertools import groupby
 from operator import attrgetter
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from sluiceway.operators.joins import join_measured
-from sluiceway.operators.tenants import MissingTenantError
+from sluiceway.operators.joins import join_lookup
 from sluiceway.plans.delivery import outcomes
-from sluiceway.plans.delivery.requests import Deployment, route_export_requests
-from sluiceway.plans.exports.registry import EXPORTS, Export
-from sluiceway.sinks.archive import publish_files
-from sluiceway.sources.origins import FolderOrigin, Origin
-from sluiceway.workspace import new_folder, pin
+from sluiceway.plans.exports.registry import EXPORTS, Due, Export, find_export
+from sluiceway.sinks.archive import encode_rows, try_publish_records
+from sluiceway.sinks.staging import describe
+from sluiceway.sources.origins import Origin
+from sluiceway.workspace import spool
 
 logger = logging.getLogger(__name__)
 
 _KEYS_AT_ONCE = 8
+# Up to this many tenants are named in a filter. For more, a scan of the whole table is no worse.
+_TENANTS_PER_FILTER = 1_000
+
+_SETTINGS = ("export_name", "query_name", "vendor", "env", "region")
+_FILE = ("export_key", "step", "target")
+_WRITTEN = {
+    "target": "string",
+    "row_count": "bigint",
+    "error": "string",
+    "is_unreadable": "boolean",
+    "available_at": "timestamp_ntz",
+}
 
 
 @dataclass(frozen=True)
 class Exporter:
-    """Writes requested files to ``<archive>/<bucket>/<path>``."""
+    """Writes requested files to ``<archive>/<bucket>/<path>``.
+
+    A step's ``query_name`` is one of ``exports``, or a ``.sql`` file in the folder ``statements``.
+    """
 
     origin: Origin
     archive: str
     exports: Mapping[str, Export] = field(default_factory=lambda: EXPORTS)
+    statements: str | None = None
 
-    def serve(self, routed: DataFrame) -> DataFrame:
+    def serve(self, routed: DataFrame, as_of_request: bool = False) -> DataFrame:
         """Write the files, and return one outcome per request and step.
 
-        A file that many requests ask for is written once, at the latest ``run_at`` among them. A
-        request stops at its first step that fails or has no rows: earlier files stay and later
-        steps are ``skipped``. Failures are reported, not raised, and export keys run side by side.
-        """
-        routed = pin(routed.withColumn("target", F.concat("bucket", F.lit("/"), "path")))
-        steps = routed.select("export_key", "step", "query_name").dropna().distinct()
-        # These are rows of the catalog, however many requests there are.
-        catalog_steps = sorted(steps.collect())
+        A file that many requests ask for is written once, at the latest ``run_at`` among them. With
+        ``as_of_request``, a request sees no row that was loaded after it was received.
 
+        A request stops at its first step that fails or has no rows: earlier files stay and later
+        steps are ``skipped``. Failures are reported, not raised. One that concerns a tenant's
+        database or file affects no other tenant, and export keys run side by side.
+        """
+        target = F.concat("bucket", F.lit("/"), "path")
+        routed = spool(routed.withColumn("target", target), "routed")
+        asked = routed.where(F.col("status") == outcomes.ROUTED)
         with ThreadPoolExecutor(_KEYS_AT_ONCE) as pool:
             running = []
-            for _, steps_of_key in groupby(catalog_steps, attrgetter("export_key")):
+            for _, steps in groupby(_steps_of(asked), attrgetter("export_key")):
                 serve_key = inheritable_thread_target(routed.sparkSession)(self._serve_key)
-                running.append(pool.submit(serve_key, routed, list(steps_of_key)))
-        served = [step for key in running for step in key.result()]
-        without_steps = _nothing_written(routed.where(F.col("step").isNull()))
-        return reduce(DataFrame.unionByName, served, without_steps).select(outcomes.OUTCOMES.names)
-
-    def _serve_key(self, routed: DataFrame, steps: Sequence[Row]) -> list[DataFrame]:
-        served = []
-        for key, step, query_name in steps:
-            asked = routed.where((F.col("export_key") == key) & (F.col("step") == step))
-            if served:
-                asked = _skip_stopped(asked, served[-1])
-            served.append(pin(self._serve_step(asked, query_name)))
-        return served
-
-    def _serve_step(self, asked: DataFrame, query_name: str) -> DataFrame:
-        is_due = F.col("status") == outcomes.ROUTED
-        wanted = asked.where(is_due)
-        if wanted.isEmpty():
-            return _nothing_written(asked)
+                running.append(pool.submit(serve_key, asked, list(steps), as_of_request))
+        written = [step for key in running for step in key.result()]
+        nothing = _as_written(routed.select(*_FILE).limit(0))
+        return _outcomes(routed, reduce(DataFrame.union, written, nothing))
+
+    def _serve_key(self, asked: DataFrame, steps: Sequence[Row], as_of: bool) -> list[DataFrame]:
+        written, before = [], None
+        for step in steps:
+            named = {"export_key": F.lit(step.export_key), "step": F.lit(step.step)}
+            going = asked.where((asked.export_key == step.export_key) & (asked.step == step.step))
+            if before is not None:
+                succeeded = _decide(before, written[-1]).where(F.col("status") == outcomes.SUCCESS)
+                going = going.join(succeeded.select("request_id"), "request_id", "left_semi")
+                going = spool(going, "routed")
+                if going.isEmpty():
+                    break
+            published = self._publish(step.query_name, _due(going, step, as_of))
+            written.append(_as_written(published.withColumns(named)))
+            before = going
+        return written
+
+    def _publish(self, query_name: str, due: Due) -> DataFrame:
+        """What became of each file that has rows or has failed."""
+        unreadable: set[int] = set()
+
+        @cache
+        def read(table: str) -> DataFrame:
+            rows, failed = self.origin.read(table, due.files, due.tenants)
+            unreadable.update(failed)
+            return rows
+
         try:
-            written = self._publish(wanted, query_name)
-        except MissingTenantError as missing:
-            is_missing = is_due & F.col("fi_id").isin(missing.tenants)
-            others = _decide(asked, is_missing, outcomes.missing_tenant())
-            return self._serve_step(others, query_name)
+            export = find_export(query_name, self.exports, self.statements)
+            records = encode_rows(export.rows(read, due))
+            lost = due.files.where(F.col("fi_id").isin(*unreadable)).select("path")
+            if unreadable:
+                records = join_lookup(records, lost, ["path"], "left_anti")
+            written = try_publish_records(records, self.archive)
         except Exception as error:
             logger.exception("Export %s failed", query_name)
-            return _decide(_nothing_written(asked), is_due, outcomes.failure(error))
-
-        has_file = F.col("row_count").isNotNull()
-        verdict = F.when(has_file, outcomes.success()).otherwise(outcomes.empty())
-        counted = join_measured(asked, written, ["target"], "left").withColumn(
-            "row_count", F.when(is_due, F.col("row_count"))
-        )
-        return _decide(counted, is_due, verdict)
-
-    def _publish(self, wanted: DataFrame, query_name: str) -> DataFrame:
-        files = wanted.groupBy(F.col("target").alias("path"), "fi_id").agg(
-            F.max("run_at").alias("run_at")
-        )
-        read = cache(partial(self.origin.read, wanted=wanted))
-        manifest = publish_files(self.exports[query_name].rows(read, files), self.archive)
-        return manifest.select(F.col("path").alias("target"), "row_count")
-
-
-def _decide(asked: DataFrame, applies: Column, verdict: Column) -> DataFrame:
-    return asked.withColumns(
-        {
-            name: F.when(applies, verdict[name]).otherwise(F.col(name))
-            for name in ("status", "message")
-        }
+            return due.files.withColumn("error", F.lit(describe(error)))
+        if due.as_of_run and (times := export.available_at(read, due)) is not None:
+            written = spool(written.join(times, "path", "left"), "written")
+        lost = lost.withColumn("is_unreadable", F.lit(True))
+        return written.unionByName(lost, allowMissingColumns=True)
+
+
+def _steps_of(asked: DataFrame) -> list[Row]:
+    """These are rows of the catalog, however many requests there are."""
+    day = F.col("run_at").cast("date")
+    steps = asked.groupBy("export_key", "step", *_SETTINGS).agg(
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+        F.slice(F.collect_set("fi_id"), 1, _TENANTS_PER_FILTER + 1).alias("tenants"),
+    )
+    return sorted(steps.collect())
+
+
+def _due(going: DataFrame, step: Row, as_of_run: bool) -> Due:
+    file = (F.col("target").alias("path"), "fi_id", "source_cluster", "source_database")
+    return Due(
+        files=going.groupBy(*file).agg(F.max("run_at").alias("run_at")),
+        days=(step.first_day, step.last_day),
+        per_tenant=bool(step.tenants),
+        tenants=step.tenants if 0 < len(step.tenants) <= _TENANTS_PER_FILTER else None,
+        settings={"export_file_key": step.export_key, **{name: step[name] for name in _SETTINGS}},
+        as_of_run=as_of_run,
     )
 
 
-def _skip_stopped(asked: DataFrame, previous_step: DataFrame) -> DataFrame:
-    before = previous_step.select("request_id", F.col("status").alias("previous_status"))
-    stopped = F.col("previous_status") != outcomes.SUCCESS
-    skipped = _decide(asked.join(before, "request_id"), stopped, outcomes.skipped())
-    return pin(skipped.drop("previous_status"))
-
-
-def _nothing_written(asked: DataFrame) -> DataFrame:
-    return asked.withColumn("row_count", F.lit(None).cast("bigint"))
+def _as_written(files: DataFrame) -> DataFrame:
+    files = files.withColumnRenamed("path", "target")
+    absent = {n: F.lit(None).cast(kind) for n, kind in _WRITTEN.items() if n not in files.columns}
+    return files.withColumns(absent).select("export_key", "step", *_WRITTEN)
 
 
-def export_outcomes(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    deployment: Deployment = Deployment(),
-) -> DataFrame:
-    """Serve all stored export events into the archive at ``output_dir`` and say how each went."""
-    exporter = Exporter(FolderOrigin(data_dir), output_dir or new_folder(spark, "archive"))
-    return exporter.serve(route_export_requests(spark, data_dir, deployment))
+def _decide(routed: DataFrame, written: DataFrame) -> DataFrame:
+    """Each step's own verdict, from what became of its file."""
+    verdict = (
+        F.when(F.col("is_unreadable"), outcomes.missing_tenant())
+        .when(F.col("received_at") < F.col("available_at"), outcomes.empty())
+        .when(F.col("error").isNotNull(), outcomes.failure(F.col("error")))
+        .when(F.col("row_count").isNull(), outcomes.empty())
+        .otherwise(outcomes.success())
+    )
+    joined = join_lookup(routed, written, _FILE, "left")
+    return _with_verdict(joined, F.col("status") == outcomes.ROUTED, verdict)
+
+
+def _outcomes(routed: DataFrame, written: DataFrame) -> DataFrame:
+    steps = Window.partitionBy("request_id").orderBy("step")
+    succeeded = F.col("status") == outcomes.SUCCESS
+    stopped = ~F.every(succeeded).over(steps.rowsBetween(Window.unboundedPreceding, -1))
+    decided = _decide(routed, written).withColumn("stopped", stopped)
+    return (
+        _with_verdict(decided, F.col("stopped"), outcomes.skipped())
+        .withColumn("row_count", F.when(succeeded, F.col("row_count")))
+        .select(*outcomes.OUTCOMES.names, "reason")
+    )
 
 
-def export_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    deployment: Deployment = Deployment(),
-) -> DataFrame:
-    """Serve all stored export events and return an alert for each that failed."""
-    return outcomes.alerts_for(export_outcomes(spark, data_dir, output_dir, deployment))
+def _with_verdict(steps: DataFrame, applies: Column, verdict: Column) -> DataFrame:
+    return steps.withColumns(
+        {name: F.when(applies, verdict[name]).otherwise(F.col(name)) for name in outcomes.VERDICT}
+    )

@@ -1,94 +1,218 @@
 """The exports that a catalog step can name in ``query_name``.
 
-An export is given the files that are due, as ``path``, ``run_at`` and ``fi_id`` (null for a file
-that covers all tenants). It returns their rows, each with its ``path``.
+An export is given the files that are due. It returns their rows, each with its ``path``.
 """
 
-from collections.abc import Callable, Mapping
+import logging
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from datetime import date, datetime
+from pathlib import Path
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sluiceway.clock import RunTime
 from sluiceway.functions.dates import on_day
 from sluiceway.operators.joins import join_lookup
-from sluiceway.operators.loads import daily_latest_loads, loaded_between, rows_of_loads
+from sluiceway.operators.loads import LOAD, load_date, loaded_between, rows_of_loads
 from sluiceway.plans.exports import extracts, monthly, snapshots
 from sluiceway.plans.subscriptions.rules import BILLING_TABLES
-from sluiceway.sources.sql import run_query
+from sluiceway.schemas import SOURCE_TABLES, TENANT_OWN_TABLES
+from sluiceway.sources.sql import Read, run_for_each_tenant, run_query, tables_named_in
+from sluiceway.workspace import union_in_groups
+
+logger = logging.getLogger(__name__)
 
-Read = Callable[[str], DataFrame]
 Layout = Callable[[Column], list[Column | str]]
 
+# The statements that come with the library.
+STATEMENTS = Path(__file__).with_name("statements")
+
+
+@dataclass(frozen=True)
+class Due:
+    """The files that one catalog step is to write, and what is known about all of them."""
+
+    # ``path``, ``run_at`` and ``fi_id``, which is null unless the step is ``per_tenant``.
+    files: DataFrame
+    # The first and the last run day.
+    days: tuple[date, date]
+    per_tenant: bool
+    # The tenants, if they are few.
+    tenants: Sequence[int] | None
+    # The run parameters that do not vary from file to file.
+    settings: Mapping[str, str]
+    # Whether a file leaves out the rows that were loaded after its ``run_at``.
+    as_of_run: bool
+
+    def visible(self, rows: DataFrame, loaded_at: str) -> DataFrame:
+        is_later = (F.col(loaded_at) > F.col("run_at")).eqNullSafe(True)
+        return rows.where(~is_later) if self.as_of_run else rows
+
 
 class Export(Protocol):
-    """Something that gives the rows of the files that are due, from the tables that it reads."""
+    """Something that gives the rows of the files that are due, from the ``tables`` it reads."""
+
+    tables: Sequence[str]
 
-    def rows(self, read: Read, files: DataFrame) -> DataFrame: ...
+    def rows(self, read: Read, due: Due) -> DataFrame: ...
+
+    def available_at(self, read: Read, due: Due) -> DataFrame | None:
+        """Each ``path`` with the time before which it had no rows, if rows have load times."""
+        return None
 
 
 @dataclass(frozen=True)
-class TenantExtract:
+class TenantExtract(Export):
     """All rows of a tenant. One scan serves any number of tenants and days."""
 
     table: str
     layout: Layout
 
-    def rows(self, read: Read, files: DataFrame) -> DataFrame:
-        due = join_lookup(read(self.table), files, ["fi_id"])
-        return due.select("path", *self.layout(F.col("run_at")))
+    @property
+    def tables(self) -> Sequence[str]:
+        return [self.table]
+
+    def rows(self, read: Read, due: Due) -> DataFrame:
+        rows = join_lookup(read(self.table), due.files.select("fi_id", "path", "run_at"), ["fi_id"])
+        return due.visible(rows, "data_load_date").select("path", *self.layout(F.col("run_at")))
+
+    def available_at(self, read: Read, due: Due) -> DataFrame:
+        first = F.when(F.every(F.isnotnull("data_load_date")), F.min("data_load_date"))
+        firsts = read(self.table).groupBy("fi_id").agg(first.alias("available_at"))
+        return firsts.join(due.files, "fi_id").select("path", "available_at")
 
 
 @dataclass(frozen=True)
-class TenantSnapshot:
+class TenantSnapshot(TenantExtract):
     """A tenant's latest load of the run day. One scan serves any number of tenants and days."""
 
-    table: str
-    layout: Layout
+    def rows(self, read: Read, due: Due) -> DataFrame:
+        latest = (
+            due.visible(self._loads(read, due), "load_date_time")
+            .groupBy("fi_id", "path", "run_at")
+            .agg(F.max("load_date_time").alias("load_date_time"))
+        )
+        rows = rows_of_loads(loaded_between(read(self.table), *due.days), latest)
+        return rows.select("path", *self.layout(F.col("run_at")))
+
+    def available_at(self, read: Read, due: Due) -> DataFrame:
+        first = F.min("load_date_time").alias("available_at")
+        return self._loads(read, due).groupBy("path").agg(first)
 
-    def rows(self, read: Read, files: DataFrame) -> DataFrame:
-        files = files.withColumn("load_date", F.col("run_at").cast("date"))
-        first, last = files.agg(F.min("load_date"), F.max("load_date")).first()
-        recent = loaded_between(read(self.table), first, last)
-        loads = daily_latest_loads(recent).join(files, ["fi_id", "load_date"])
-        return rows_of_loads(recent, loads).select("path", *self.layout(F.col("run_at")))
+    def _loads(self, read: Read, due: Due) -> DataFrame:
+        """Each file with each load of its tenant and day."""
+        loads = loaded_between(read(self.table), *due.days).select(*LOAD, load_date()).distinct()
+        files = due.files.withColumn("load_date", F.col("run_at").cast("date"))
+        return loads.join(files, ["fi_id", "load_date"])
 
 
 @dataclass(frozen=True)
-class Report:
-    """Any function of the source tables and a run time, evaluated once per day with a file due.
+class Report(Export):
+    """Any function of the source tables and a run, evaluated once per day with a file due.
 
     If the catalog gives each tenant a file, the rows are divided by their ``fi_id``.
     """
 
-    build: Callable[[Read, RunTime], DataFrame]
+    tables: Sequence[str]
+    build: Callable[[Read, RunTime, Mapping[str, str]], DataFrame]
+
+    def rows(self, read: Read, due: Due) -> DataFrame:
+        def of_run(day: date, path: str | None, run_at) -> DataFrame:
+            rows = self.build(read, RunTime(run_at), due.settings)
+            if path is not None:
+                return rows.select(F.lit(path).alias("path"), "*")
+            of_the_day = due.files.where(on_day("run_at", day)).select("fi_id", "path")
+            return join_lookup(rows, of_the_day, ["fi_id"]).select("path", *rows.columns)
 
-    def rows(self, read: Read, files: DataFrame) -> DataFrame:
         shared_path = F.when(F.col("fi_id").isNull(), F.col("path"))
-        runs = files.groupBy(F.col("run_at").cast("date"), shared_path).agg(F.max("run_at"))
-        parts = []
         # There is one run per day, however many tenants and requests there are.
-        for day, path, run_at in runs.collect():
-            rows = self.build(read, RunTime(run_at))
-            if path is None:
-                of_the_day = files.where(on_day("run_at", day)).select("fi_id", "path")
-                parts.append(join_lookup(rows, of_the_day, ["fi_id"]).select("path", *rows.columns))
-            else:
-                parts.append(rows.select(F.lit(path).alias("path"), "*"))
-        return reduce(DataFrame.union, parts)
+        runs = due.files.groupBy(F.col("run_at").cast("date"), shared_path).agg(F.max("run_at"))
+        return union_in_groups(of_run(*run) for run in runs.collect())
+
+
+@dataclass(frozen=True)
+class Statement(Export):
+    """A SELECT that is written for one file, with all ten run parameters at hand.
+
+    In a per-tenant step, a table with a ``fi_id`` shows the statement only that tenant's rows. All
+    tenants with the same run time are served by one plan, if the statement allows it.
+    """
+
+    sql: str
+
+    @property
+    def tables(self) -> Sequence[str]:
+        return tables_named_in(self.sql)
+
+    def rows(self, read: Read, due: Due) -> DataFrame:
+        sql = self.sql.rstrip().rstrip(";")
+        for table in filter(_has_tenants, self.tables if due.per_tenant else ()):
+            sql = sql.replace(f"{{{table}}}", f"(SELECT * FROM {{{table}}} WHERE fi_id = :fi_id)")
+
+        def of_file(path: str, fi_id: int | None, run: RunTime) -> DataFrame:
+            rows = run_query(sql, read, run, {**due.settings, "fi_id": fi_id})
+            return rows.select(F.lit(path), "*")
+
+        def of_run(run_at: datetime, count: int, one: Row) -> Iterable[DataFrame]:
+            run = RunTime(run_at)
+            if count == 1:
+                return [of_file(*one, run)]
+            files = due.files.where(F.col("run_at") == F.lit(str(run_at)).cast("timestamp_ntz"))
+            together = run_for_each_tenant(sql, read, files, run, due.settings)
+            if together is not None:
+                return [together]
+            logger.warning("%s is run file by file", due.settings["query_name"])
+            return (of_file(file.path, file.fi_id, run) for file in files.toLocalIterator())
+
+        runs = due.files.groupBy("run_at").agg(F.count("*"), F.min(F.struct("path", "fi_id")))
+        return union_in_groups(
+            rows.toDF("path", *[f"field_{at}" for at in range(1, len(rows.columns))])
+            for run in runs.toLocalIterator()
+            for rows in of_run(*run)
+        )
 
 
 def report_of(function: Callable[..., DataFrame], *tables: str) -> Report:
     """An export from a function that takes the named tables and then the run time."""
-    return Report(lambda read, run: function(*map(read, tables), run))
+    return Report(tables, lambda read, run, _: function(*map(read, tables), run))
 
 
 def sql_report(sql: str, parameters: Mapping[str, object] | None = None) -> Report:
-    """An export from a SELECT; see :func:`sluiceway.sources.sql.run_query`."""
-    return Report(lambda read, run: run_query(sql, read, run, parameters))
+    """An export from a SELECT over all tenants; see :func:`sluiceway.sources.sql.run_query`."""
+    return Report(
+        tables_named_in(sql),
+        lambda read, run, settings: run_query(sql, read, run, {**settings, **(parameters or {})}),
+    )
+
+
+def find_export(name: str, exports: Mapping[str, Export], statements: str | None) -> Export:
+    """The export of that name, or else the ``.sql`` file of that name in ``statements``."""
+    if name in exports:
+        return exports[name]
+    file = Path(statements or STATEMENTS, name)
+    if file.name != name or file.suffix != ".sql" or not file.is_file():
+        raise LookupError(f"No export or statement is called {name}")
+    return Statement(file.read_text(encoding="utf-8"))
+
+
+def tables_read_by(
+    names: Iterable[str], exports: Mapping[str, Export], statements: str | None
+) -> list[str]:
+    """The tables in which to look for the tenants of some exports."""
+    tables = set()
+    for name in names:
+        try:
+            tables.update(filter(_has_tenants, find_export(name, exports, statements).tables))
+        except (LookupError, ValueError):
+            logger.warning("%s will fail for every tenant", name, exc_info=True)
+    return sorted(tables or TENANT_OWN_TABLES)
+
+
+def _has_tenants(table: str) -> bool:
+    return "fi_id" in SOURCE_TABLES[table].names
 
 
 EXPORTS: Mapping[str, Export] = {
@@ -104,7 +228,7 @@ EXPORTS: Mapping[str, Export] = {
     "export_campaign_customers": TenantSnapshot(
         "campaign_customers", snapshots.campaign_customer_layout
     ),
-    "export_feature_signup": Report(lambda read, run: read("feature_signup")),
+    "export_feature_signup": report_of(lambda signups, run: signups, "feature_signup"),
     "export_subscriber_summary": report_of(monthly.subscriber_summary, *BILLING_TABLES),
     "export_referral_fee_summary": report_of(monthly.referral_fee_summary, *BILLING_TABLES),
     "export_subscriber_detail_status": report_of(

@@ -168,6 +168,26 @@ SOURCE_TABLES = {
     ),
 }
 
+# The tables of which every tenant has a copy in a database of its own.
+TENANT_OWN_TABLES = (
+    "prospects",
+    "sparse_prospects",
+    "vendor_customers",
+    "prospect_customer_mapping",
+)
+
+# For each large table, the key by whose ranges a read from a database is split.
+SPLIT_KEYS = {
+    "prospects": "prospect_key",
+    "sparse_prospects": "vendor_person_id",
+    "vendor_customers": "customer_key",
+    "prospect_customer_mapping": "prospect_key",
+    "campaign_customers": "customer_key",
+    "mailing_list": "customer_key",
+    "subscriptions": "subscription_id",
+    "payments": "payment_id",
+}
+
 # Both vendors' prospect files have the same 46 positions. They differ only in what position 35
 # means: birth year and month for the main vendor, age in years for the other.
 PROSPECT_FILE = schema_of(

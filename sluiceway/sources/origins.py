@@ -1,37 +1,54 @@
 """Where requested exports get their source tables from."""
 
+import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
-from typing import Protocol
+from functools import partial, reduce
+from itertools import islice
+from pathlib import Path
+from typing import NamedTuple, Protocol
+from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.operators.tenants import MissingTenantError
-from sluiceway.schemas import DATES_AS_TEXT, SOURCE_TABLES
+from sluiceway import storage
+from sluiceway.operators.tenants import TENANT_ID_PATTERN, MissingTenantError, Tenants
+from sluiceway.schemas import DATES_AS_TEXT, SOURCE_TABLES, TENANT_OWN_TABLES
 from sluiceway.sources.database import Connection, read_database_table
-from sluiceway.sources.tables import read_table
-from sluiceway.sources.tenant_copies import DATABASE_PREFIX, read_copies
+from sluiceway.sources.tables import read_table, read_tables
+from sluiceway.sources.tenant_copies import DATABASE_PREFIX, read_copies, tenants_with_copies
+from sluiceway.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
-# Up to this many tenants are named in a filter. For more, a scan of the whole table is no worse.
-_TENANTS_PER_FILTER = 1_000
+_DATABASES_PER_GROUP = 256
+
+
+class Fetched(NamedTuple):
+    """The rows of a table, and the tenants whose copy of it could not be read."""
+
+    rows: DataFrame
+    unreadable: Sequence[int] = ()
 
 
 class Origin(Protocol):
     """A place that holds source tables."""
 
-    def read(self, table: str, wanted: DataFrame) -> DataFrame:
+    def read(self, table: str, wanted: DataFrame, tenants: Tenants) -> Fetched:
         """At least the rows of ``table`` that ``wanted`` asks for.
 
         ``wanted`` has ``source_cluster``, ``source_database`` and ``fi_id``, null for all tenants.
+        ``tenants`` lists those ids if they are few.
         """
 
+    def tenants(self, spark: SparkSession, tables: Sequence[str]) -> DataFrame:
+        """The ``fi_id`` of every tenant that may have rows in one of the tables."""
+
 
 @dataclass(frozen=True)
 class FolderOrigin:
@@ -39,8 +56,12 @@ class FolderOrigin:
 
     data_dir: str
 
-    def read(self, table: str, wanted: DataFrame) -> DataFrame:
-        return read_table(wanted.sparkSession, self.data_dir, table, _few_tenants(wanted))
+    def read(self, table: str, wanted: DataFrame, tenants: Tenants) -> Fetched:
+        return Fetched(read_table(wanted.sparkSession, self.data_dir, table, tenants))
+
+    def tenants(self, spark: SparkSession, tables: Sequence[str]) -> DataFrame:
+        ids = [rows.select("fi_id") for rows in read_tables(spark, self.data_dir, *tables)]
+        return reduce(DataFrame.union, ids).dropna().distinct()
 
 
 @dataclass(frozen=True)
@@ -50,49 +71,89 @@ class TenantCopyOrigin:
     root: str
     shared: Origin
 
-    def read(self, table: str, wanted: DataFrame) -> DataFrame:
-        own = wanted.where(F.col("source_database").startswith(DATABASE_PREFIX))
-        tenants = [row.fi_id for row in own.select("fi_id").distinct().collect()]
-        if not tenants:
-            return self.shared.read(table, wanted)
-        return read_copies(wanted.sparkSession, self.root, table, tenants).drop("source_database")
+    def read(self, table: str, wanted: DataFrame, tenants: Tenants) -> Fetched:
+        spark = wanted.sparkSession
+        if table not in TENANT_OWN_TABLES:
+            return self.shared.read(table, wanted, tenants)
+        try:
+            rows, missing = read_copies(spark, self.root, table, tenants), []
+        except MissingTenantError as error:
+            missing = error.tenants
+            rows = read_copies(spark, self.root, table, set(tenants) - set(missing))
+        if tenants is None:
+            without = wanted.select("fi_id").subtract(tenants_with_copies(spark, self.root, table))
+            missing = [row.fi_id for row in without.dropna().collect()]
+        return Fetched(rows.drop("source_database"), missing)
+
+    def tenants(self, spark: SparkSession, tables: Sequence[str]) -> DataFrame:
+        ids = [
+            tenants_with_copies(spark, self.root, table)
+            if table in TENANT_OWN_TABLES
+            else self.shared.tenants(spark, [table])
+            for table in tables
+        ]
+        return reduce(DataFrame.union, ids).distinct()
 
 
 @dataclass(frozen=True)
 class DatabaseOrigin:
     """The live databases that the catalog names, with one connection per ``source_cluster``.
 
-    The databases do the filtering by tenant and day, and send only the columns that are used.
+    A shared database does the filtering by tenant and day, and sends only the columns that are
+    used. The tenants' own databases are landed in the shared folder, ``databases_at_once`` at a
+    time, and read from there as one scan. So no plan grows with the number of tenants, the number
+    of connections is bounded, and a database that fails at any point fails alone.
     """
 
     connections: Mapping[str, Connection]
+    databases_at_once: int = 8
+
+    @classmethod
+    def from_file(cls, path: str) -> "DatabaseOrigin":
+        """Read a JSON object that maps each cluster to the fields of its :class:`Connection`."""
+        clusters = json.loads(Path(path).read_text(encoding="utf-8"))
+        return cls({name: Connection(**fields) for name, fields in clusters.items()})
 
-    def read(self, table: str, wanted: DataFrame) -> DataFrame:
-        spark, schema = wanted.sparkSession, SOURCE_TABLES[table]
-        tenants = _few_tenants(wanted)
+    def read(self, table: str, wanted: DataFrame, tenants: Tenants) -> Fetched:
+        spark = wanted.sparkSession
         # A database that serves a single one of the wanted tenants fails for that tenant alone.
-        only_tenant = F.when(F.min("fi_id") == F.max("fi_id"), F.min("fi_id"))
+        only_tenant = F.when(F.min("fi_id") == F.max("fi_id"), F.min("fi_id")).alias("fi_id")
         databases = wanted.groupBy("source_cluster", "source_database").agg(only_tenant)
-
-        parts, missing = [], []
-        for cluster, database, tenant in databases.collect():
-            connection, chosen = self.connections[cluster], tenants if tenant is None else tenant
-            try:
-                parts.append(
-                    read_database_table(
-                        spark, connection, database, table, schema, chosen, DATES_AS_TEXT
-                    )
-                )
-            except (Py4JJavaError, PySparkException):
-                if tenant is None:
-                    raise
-                logger.exception("Cannot read %s.%s", database, table)
-                missing.append(tenant)
-        if missing:
-            raise MissingTenantError(table, missing)
-        return reduce(DataFrame.union, parts)
-
-
-def _few_tenants(wanted: DataFrame) -> list[int] | None:
-    ids = [row.fi_id for row in wanted.select("fi_id").distinct().take(_TENANTS_PER_FILTER + 1)]
-    return None if None in ids or len(ids) > _TENANTS_PER_FILTER else ids
+        waiting = databases.toLocalIterator()
+        group = list(islice(waiting, _DATABASES_PER_GROUP))
+        if len(group) == 1 and table not in TENANT_OWN_TABLES:
+            return Fetched(self._fetch(spark, table, tenants, group[0]))
+
+        folder, unreadable = new_folder(spark, table), []
+        storage.make_folder(spark, folder)
+        with ThreadPoolExecutor(self.databases_at_once) as pool:
+            while group:
+                landed = pool.map(partial(self._land, spark, table, tenants, folder), group)
+                unreadable += [database.fi_id for database, done in zip(group, landed) if not done]
+                group = list(islice(waiting, _DATABASES_PER_GROUP))
+        reader = spark.read.schema(SOURCE_TABLES[table])
+        return Fetched(reader.parquet(folder, recursiveFileLookup=True), unreadable)
+
+    def tenants(self, spark: SparkSession, tables: Sequence[str]) -> DataFrame:
+        """Those that have a database of their own."""
+        names = reduce(DataFrame.union, [c.databases(spark) for c in self.connections.values()])
+        digits = F.regexp_extract("name", rf"(?i)^{DATABASE_PREFIX}({TENANT_ID_PATTERN})\z", 1)
+        return names.select(digits.try_cast("bigint").alias("fi_id")).dropna().distinct()
+
+    def _fetch(self, spark: SparkSession, table: str, tenants: Tenants, database: Row) -> DataFrame:
+        cluster, name, only_tenant = database
+        chosen = tenants if only_tenant is None else only_tenant
+        connection, schema = self.connections[cluster], SOURCE_TABLES[table]
+        return read_database_table(spark, connection, name, table, schema, chosen, DATES_AS_TEXT)
+
+    def _land(
+        self, spark: SparkSession, table: str, tenants: Tenants, folder: str, database: Row
+    ) -> bool:
+        try:
+            self._fetch(spark, table, tenants, database).write.parquet(f"{folder}/{uuid4().hex}")
+        except (Py4JJavaError, PySparkException):
+            if database.fi_id is None:
+                raise
+            logger.exception("Cannot read %s.%s", database.source_database, table)
+            return False
+        return True

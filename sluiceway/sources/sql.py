@@ -1,33 +1,68 @@
-"""Running a user's own SELECT over the source tables."""
+"""Running a user's own SELECT over the source tables.
 
+In such a statement, ``{name}`` is a source table and ``:name`` a parameter. Values are bound or
+joined in, and never pasted into the text, so none can change the statement.
+"""
+
+import re
 from collections.abc import Callable, Mapping
 from string import Formatter
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from sluiceway.clock import RunTime
 
+Read = Callable[[str], DataFrame]
+
+_DUE = "due_files"
+# A parameter, unless it lies in one of the things listed before it: comments, quotes or a cast.
+_PARAMETER = re.compile(
+    r"""--[^\n]*|/\*.*?\*/|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|::|(?<!\w):(\w+)""",
+    re.DOTALL,
+)
+
+
+def tables_named_in(sql: str) -> list[str]:
+    names = {name for _, name, _, _ in Formatter().parse(sql) if name}
+    if not names:
+        raise ValueError("The query names no {table}")
+    return sorted(names)
+
 
 def run_query(
-    sql: str,
-    read: Callable[[str], DataFrame],
-    run: RunTime,
-    parameters: Mapping[str, object] | None = None,
+    sql: str, read: Read, run: RunTime, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Run Spark SQL in which ``{name}`` is a table to ``read`` and ``:name`` a parameter.
+    """Run a statement once.
 
     ``:date``, ``:current_month_last_date`` and ``:creation_date_time`` (as text) come from the run.
-    Values are bound rather than pasted in, so none can change the statement.
     """
     of_the_run = {
         "date": run.day,
         "current_month_last_date": run.month_end,
         "creation_date_time": run.at.isoformat(" "),
     }
-    names = {name for _, name, _, _ in Formatter().parse(sql) if name}
-    if not names:
-        raise ValueError("The query names no {table}")
-    tables = {name: read(name) for name in sorted(names)}
+    tables = {name: read(name) for name in tables_named_in(sql)}
     # Tables are visible only in their own session, and each stream runs in a session of its own.
-    spark = tables[min(names)].sparkSession
+    spark = next(iter(tables.values())).sparkSession
     return spark.sql(sql, args={**of_the_run, **(parameters or {})}, **tables)
+
+
+def run_for_each_tenant(
+    sql: str, read: Read, files: DataFrame, run: RunTime, parameters: Mapping[str, object]
+) -> DataFrame | None:
+    """Each file's ``path`` with the rows of a statement whose ``:fi_id`` is that file's tenant.
+
+    The statement becomes a lateral subquery, which Spark turns into joins on the tenant, so one set
+    of scans serves all tenants. The result is ``None`` if Spark cannot do that for this statement.
+    """
+    due = files.selectExpr("path AS due_path", "fi_id AS due_fi_id")
+    body = _PARAMETER.sub(lambda found: "due_fi_id" if found[1] == "fi_id" else found[0], sql)
+    lateral = f"SELECT due_path, result.* FROM {{{_DUE}}}, LATERAL ({body}\n) AS result"
+    try:
+        rows = run_query(lateral, lambda name: due if name == _DUE else read(name), run, parameters)
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+    except (Py4JJavaError, PySparkException):
+        return None
+    return None if re.search("NestedLoopJoin|CartesianProduct", plan) else rows

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sluiceway import storage
 from sluiceway.operators.tenants import MissingTenantError, Tenants, tenant_ids
 from sluiceway.schemas import SOURCE_TABLES
+from sluiceway.sources.record_blocks import list_files
 
 DATABASE_PREFIX = "fi_"
 _DATABASE = rf"^{DATABASE_PREFIX}-?[0-9]+$"
@@ -32,3 +33,11 @@ def read_copies(spark: SparkSession, root: str, table: str, tenants: Tenants = N
     # A test on the path keeps lookalikes such as fi_1_backup from being opened.
     copies = spark.read.schema(schema).parquet(*folders).where(database.rlike(_DATABASE))
     return copies.select(database.alias("source_database"), *schema.names)
+
+
+def tenants_with_copies(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The ``fi_id`` of every tenant that has a copy, from a listing alone."""
+    files = list_files(spark, f"{root}/{DATABASE_PREFIX}*/{table}")
+    database = F.split_part("path", F.lit("/"), F.lit(-3))
+    tenant = F.substr(database, F.lit(len(DATABASE_PREFIX) + 1)).try_cast("bigint")
+    return files.where(database.rlike(_DATABASE)).select(tenant.alias("fi_id")).distinct()

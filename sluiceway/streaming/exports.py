@@ -1,26 +1,17 @@
 """Serving export events as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType
 
-from sluiceway.functions.dates import day_literal
-from sluiceway.operators.joins import join_lookup
 from sluiceway.plans.delivery import outcomes
-from sluiceway.plans.delivery.requests import Deployment, decode_requests, route_requests
+from sluiceway.plans.delivery.events import serve_and_log
+from sluiceway.plans.delivery.log import STREAM_FOLDER, OutcomeLog
+from sluiceway.plans.delivery.requests import Deployment
 from sluiceway.plans.delivery.serving import Exporter
-from sluiceway.sinks.merged import MergedTable
-from sluiceway.sources.origins import FolderOrigin
+from sluiceway.sources.origins import FolderOrigin, Origin
 from sluiceway.sources.tables import read_table, stream_table
 from sluiceway.streaming.batches import start_batches
-from sluiceway.workspace import new_folder
-
-
-def outcomes_table(spark: SparkSession, path: str) -> MergedTable:
-    """The log of outcomes, with the day on which each request was received to skip files by."""
-    schema = StructType([*outcomes.OUTCOMES, StructField("received_on", DateType())])
-    return MergedTable(spark, f"{path}/outcomes", schema, sort_by=["received_on"])
+from sluiceway.workspace import new_output
 
 
 def serve_events(
@@ -31,51 +22,46 @@ def serve_events(
     deployment: Deployment = Deployment(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Write the files that each batch of events asks for, and log the outcomes under ``path``.
+    """Write the files that each batch of events asks for; log outcomes and alerts under ``path``.
 
     Writing a file again gives the same file, so a replayed batch is harmless. An event that is
-    delivered again is recognised in the log and ignored.
+    delivered again is ignored if it has succeeded, and served again if it has failed.
     """
-    log = outcomes_table(events.sparkSession, path)
-    received_on = F.col("received_at").cast("date")
 
     def serve(arrived: DataFrame, batch: int) -> None:
-        (first_day,) = arrived.agg(F.min(received_on)).first()
-        if first_day is None:
-            return
-        since = log.read().where(F.col("received_on") >= day_literal(first_day))
-        new = decode_requests(arrived).join(since, "request_id", "left_anti")
-        routed = _never_backdated(route_requests(new, catalog, deployment), since)
-        log.merge(exporter.serve(routed).withColumn("received_on", received_on), batch)
+        log = OutcomeLog(arrived.sparkSession, path)
+        serve_and_log(arrived, catalog, exporter, log, deployment, batch)
 
     return start_batches(events, path, serve, every)
 
 
-def _never_backdated(routed: DataFrame, logged: DataFrame) -> DataFrame:
-    """Give a late request the run time of any later one that has already written its file."""
-    written = (
-        logged.where(F.col("status") == outcomes.SUCCESS)
-        .groupBy("bucket", "path")
-        .agg(F.max("received_at").alias("written_at"))
-    )
-    return (
-        join_lookup(routed, written, ["bucket", "path"], "left")
-        .withColumn("run_at", F.greatest("run_at", "written_at"))
-        .drop("written_at")
-    )
-
-
 def stream_exports(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     deployment: Deployment = Deployment(),
+    origin: Origin | None = None,
+    statements: str | None = None,
 ) -> DataFrame:
     """Serve the export events that are new into the archive, and return the log of outcomes."""
-    archive = output_dir or new_folder(spark, "archive")
-    path = f"{archive}/_requests"
+    archive = output_dir or new_output(spark, "archive")
+    path = f"{archive}/{STREAM_FOLDER}"
     events = stream_table(spark, data_dir, "export_requests")
     catalog = read_table(spark, data_dir, "export_catalog")
-    exporter = Exporter(FolderOrigin(data_dir), archive)
+    exporter = Exporter(origin or FolderOrigin(data_dir), archive, statements=statements)
     serve_events(events, catalog, exporter, path, deployment).awaitTermination()
-    return outcomes_table(spark, path).read().drop("received_on")
+    return OutcomeLog(spark, path).latest().select(outcomes.OUTCOMES.names)
+
+
+def stream_failure_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deployment: Deployment = Deployment(),
+    origin: Origin | None = None,
+    statements: str | None = None,
+) -> DataFrame:
+    """Serve the export events that are new, and return the stored alert of each failed request."""
+    archive = output_dir or new_output(spark, "archive")
+    stream_exports(spark, data_dir, archive, deployment, origin, statements)
+    return OutcomeLog(spark, f"{archive}/{STREAM_FOLDER}").alerts().drop("message")

@@ -1,6 +1,7 @@
 """A stand-in database: the Derby that ships with Spark, embedded in memory, with no server."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,3 +16,8 @@ def new_database(spark: SparkSession) -> str:
 def store(rows: DataFrame, url: str, table: str) -> None:
     """Derby finds unquoted column names only if they were created in upper case."""
     rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, table)
+
+
+def execute(spark: SparkSession, url: str, statement: str) -> None:
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+        connection.createStatement().execute(statement)

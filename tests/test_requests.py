@@ -9,6 +9,7 @@ import pytest
 
 from sluiceway.definitions import sql_definition
 from sluiceway.plans.delivery.groups import export_group
+from sluiceway.plans.delivery.log import BATCH_FOLDER
 from sluiceway.plans.delivery.outcomes import alerts_for
 from sluiceway.plans.delivery.requests import Deployment, decode_requests, route_requests
 from sluiceway.plans.delivery.serving import Exporter
@@ -55,6 +56,9 @@ def test_events_are_classed_and_read(spark):
         (notification({"FIID": 7, "Extra": [1]}), "notification", "7", None),
         (notification({"Name": "loader"}), "notification", None, None),
         (notification(message, {"FIID": "8"}), "notification", "7", "lists"),
+        (json.dumps({"Records": [*both["Records"], 5]}), "notification", "7", "lists"),
+        (json.dumps({"Records": [5, *both["Records"]]}), "malformed", None, None),
+        (f"{scheduled(7, 'lists')} and more", "malformed", None, None),
         (scheduled(None, "monthly"), "scheduled", None, "monthly"),
         (scheduled(7, "lists", source="AWS.Events"), "scheduled", "7", "lists"),
         (scheduled(7, "lists", source=""), "scheduled", "7", "lists"),
@@ -204,7 +208,7 @@ def test_running_one_key_for_one_tenant_directly(spark, data_dir, tmp_path):
         spark, data_dir, export_key="lists", tenants=1, output_dir=str(tmp_path)
     )
     assert values(outcomes, "status", "row_count") == [("success", 1)]
-    assert len(files_in(tmp_path)) == 1
+    assert len([path for path in files_in(tmp_path) if not path.startswith(BATCH_FOLDER)]) == 1
     unknown = export_group(spark, data_dir, export_key="nothing")
     assert values(unknown, "message") == [("export_file_key nothing not found!",)]
 

@@ -1,5 +1,6 @@
 """Reading from databases, tenant copies, partitioned folders and a user's SQL."""
 
+from collections import Counter
 from datetime import date
 from functools import partial
 
@@ -16,7 +17,7 @@ from sluiceway.sources.sql import run_query
 from sluiceway.sources.tables import land_table, read_table
 from sluiceway.sources.tenant_copies import read_copies
 from tests.comparison import assert_matches_sql
-from tests.database import new_database, store
+from tests.database import execute, new_database, store
 from tests.tables import frame, values
 
 PROSPECTS = SOURCE_TABLES["prospects"]
@@ -47,6 +48,17 @@ def test_every_value_arrives_however_the_read_is_split(
     assert values(landed) == values(prospects)
 
 
+def test_a_table_without_a_row_id_is_split_by_its_text_key(spark, url):
+    keys = [f"1-{number}" for number in range(80)] + ["", "x' OR 'é", "'"] * 10 + [None] * 5
+    quoted = ["NULL" if key is None else "'{}'".format(key.replace("'", "''")) for key in keys]
+    execute(spark, url, f"CREATE TABLE fi_1.{MAPPING} (prospect_key VARCHAR(20))")
+    execute(spark, url, f"INSERT INTO fi_1.{MAPPING} VALUES {', '.join(quoted)}")
+    connection = Connection(url, pieces=10, rows_per_piece=10)
+    rows = read_database_table(spark, connection, "fi_1", MAPPING, schema_of("prospect_key"))
+    assert Counter(key for (key,) in rows.collect()) == Counter(keys)
+    assert max(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()) < 40
+
+
 @pytest.mark.parametrize("tenants", [[2], [2, 3], [99], []])
 def test_the_database_does_the_tenant_filtering(spark, url, prospects, capsys, tenants):
     connection = Connection(url, split_column="id", pieces=2)
