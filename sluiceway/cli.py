@@ -13,6 +13,7 @@ from sluiceway.plans.delivery.requests import Deployment
 from sluiceway.session import build_session
 from sluiceway.sinks.delimited import write_delimited
 from sluiceway.sources.origins import DatabaseOrigin
+from sluiceway.workspace import own_scratch
 
 
 def deployment(text: str) -> Deployment:
@@ -64,10 +65,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run the named job, and save its result or show its first rows."""
     arguments = vars(build_parser().parse_args(argv))
     job, save, file_format = (arguments.pop(name) for name in ("job", "save", "format"))
-    result = JOBS[job](spark or build_session(), **arguments)
-    if save is None:
-        result.show(truncate=False)
-    elif file_format == "delimited":
-        write_delimited(result, save)
-    else:
-        result.write.parquet(save)
+    spark = spark or build_session()
+    with own_scratch(spark):
+        result = JOBS[job](spark, **arguments)
+        if save is None:
+            result.show(truncate=False)
+        elif file_format == "delimited":
+            write_delimited(result, save)
+        else:
+            result.write.parquet(save)

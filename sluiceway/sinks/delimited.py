@@ -5,14 +5,9 @@ from pyspark.sql import DataFrame
 from sluiceway.functions.delimited import RECORD_END, encode_record
 
 
-def write_records(records: DataFrame, path: str) -> None:
-    """Write the ``record`` column to a new folder, in parallel and without a shuffle.
+def write_delimited(rows: DataFrame, path: str) -> None:
+    """Write all columns of ``rows``, in order, to a new folder, in parallel and without a shuffle.
 
     The pieces have no header, so they are a valid file when joined in any order.
     """
-    records.select("record").write.text(path, lineSep=RECORD_END)
-
-
-def write_delimited(rows: DataFrame, path: str) -> None:
-    """Encode all columns of ``rows``, in order, and write them to a new folder."""
-    write_records(rows.select(encode_record(rows.schema).alias("record")), path)
+    rows.select(encode_record(rows.schema).alias("record")).write.text(path, lineSep=RECORD_END)

@@ -39,35 +39,36 @@ def create_file(qualified_path: str) -> Iterator[NativeFile]:
     store.move(pending, path)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and its own form of the path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and authority that Spark would assume for it."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getFileStatus(location).isFile()
 
 
 def append_files(spark: SparkSession, target: str, others: Sequence[str]) -> None:
     """Have the store itself append files to another, which only some stores can."""
-    file_system, location = _locate(spark, target)
+    file_system, location = locate(spark, target)
     path_class = spark._jvm.org.apache.hadoop.fs.Path
     sources = spark.sparkContext._gateway.new_array(path_class, len(others))
     for index, other in enumerate(others):
@@ -81,7 +82,7 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     Wildcards are expanded one at a time, from the end, so the other matches are never listed.
     """
     head, rest = _FIRST_WILDCARD.fullmatch(pattern).groups()
-    file_system, location = _locate(spark, head)
+    file_system, location = locate(spark, head)
     found = file_system.globStatus(location) or ()
     for index in reversed(range(len(found))):
         path = found[index].getPath().toString()
@@ -92,19 +93,19 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
 
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes stored at or below ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as stream:
         return stream.readAllBytes().decode()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file, which appears only when it is complete."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     pending = location.suffix(f".{uuid.uuid4().hex}")
     with closing(file_system.create(pending)) as stream:
         stream.write(text.encode())

@@ -10,6 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from sluiceway.workspace import own_scratch
+
 
 def start_batches(
     stream: DataFrame, path: str, apply: Callable[[DataFrame, int], None], every: str | None = None
@@ -19,9 +21,14 @@ def start_batches(
     Without an interval, the query takes what has arrived so far and then ends. Its checkpoint lies
     in ``path`` with its tables, since their batch numbers only make sense together.
     """
+
+    def apply_and_tidy_up(rows: DataFrame, batch: int) -> None:
+        with own_scratch(rows.sparkSession):
+            apply(rows, batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(apply)
+        stream.writeStream.foreachBatch(apply_and_tidy_up)
         .option("checkpointLocation", f"{path}/checkpoint")
         .trigger(**trigger)
         .start()

@@ -8,7 +8,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluiceway import storage
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_OWN_SCRATCH_SETTING = "spark.sluiceway.scratch"
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -29,7 +32,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path under ``scratch`` in the shared folder, which may be expired after a run."""
-    return f"{shared_folder(spark)}/scratch/{label}-{uuid.uuid4().hex}"
+    scratch = spark.conf.get(_OWN_SCRATCH_SETTING, "") or f"{shared_folder(spark)}/scratch"
+    return f"{scratch}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the session a new scratch folder for a ``with`` block, and remove it afterwards.
+
+    No DataFrame that was made inside the block may be used after it.
+    """
+    folder, outer = new_folder(spark, "run"), spark.conf.get(_OWN_SCRATCH_SETTING, "")
+    storage.make_folder(spark, folder)
+    spark.conf.set(_OWN_SCRATCH_SETTING, folder)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OWN_SCRATCH_SETTING, outer)
+        file_system, location = storage.locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def new_output(spark: SparkSession, label: str) -> str:

@@ -3,6 +3,7 @@
 import pytest
 
 from sluiceway import storage
+from sluiceway.workspace import new_output, own_scratch, spool
 
 
 @pytest.mark.parametrize(
@@ -30,3 +31,13 @@ def test_the_last_match_goes_by_name_and_not_by_age(spark, tmp_path):
     for number in (2, 10, 9):
         storage.write_text(spark, f"{tmp_path}/commits/{number:03d}.json", f"é{number}")
     assert storage.read_text(spark, storage.last_match(spark, pattern)) == "é10"
+
+
+def test_a_block_removes_its_own_scratch_tables_and_nothing_else(spark):
+    session = spark.newSession()
+    earlier = spool(session.range(1), "earlier")
+    with own_scratch(session):
+        (inner, *_) = spool(session.range(1), "inner").inputFiles()
+        session.range(1).write.parquet(output := new_output(session, "result"))
+    assert not storage.exists(spark, inner)
+    assert storage.exists(spark, output) and "/scratch/" not in output and earlier.count() == 1
