@@ -3,8 +3,9 @@
 import logging
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass, field
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from itertools import groupby
 from operator import attrgetter
 
@@ -66,7 +67,8 @@ class Exporter:
             running = []
             for _, steps in groupby(_steps_of(asked), attrgetter("export_key")):
                 serve_key = inheritable_thread_target(routed.sparkSession)(self._serve_key)
-                running.append(pool.submit(serve_key, asked, list(steps), as_of_request))
+                work = partial(serve_key, asked, list(steps), as_of_request)
+                running.append(pool.submit(copy_context().run, work))
         written = [step for key in running for step in key.result()]
         nothing = _as_written(routed.select(*_FILE).limit(0))
         return _outcomes(routed, reduce(DataFrame.union, written, nothing))

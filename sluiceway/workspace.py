@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from sluiceway import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_OWN_SCRATCH_SETTING = "spark.sluiceway.scratch"
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines of the cluster can reach.
@@ -32,23 +34,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path under ``scratch`` in the shared folder, which may be expired after a run."""
-    scratch = spark.conf.get(_OWN_SCRATCH_SETTING, "") or f"{shared_folder(spark)}/scratch"
+    scratch = _scratch.get() or f"{shared_folder(spark)}/scratch"
     return f"{scratch}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def own_scratch(spark: SparkSession) -> Iterator[None]:
-    """Give the session a new scratch folder for a ``with`` block, and remove it afterwards.
+    """Give a ``with`` block a new scratch folder, and remove it afterwards.
 
-    No DataFrame that was made inside the block may be used after it.
+    No DataFrame that was made inside the block may be used after it. Other threads are unaffected.
     """
-    folder, outer = new_folder(spark, "run"), spark.conf.get(_OWN_SCRATCH_SETTING, "")
+    folder = new_folder(spark, "run")
     storage.make_folder(spark, folder)
-    spark.conf.set(_OWN_SCRATCH_SETTING, folder)
+    outer = _scratch.set(folder)
     try:
         yield
     finally:
-        spark.conf.set(_OWN_SCRATCH_SETTING, outer)
+        _scratch.reset(outer)
         file_system, location = storage.locate(spark, folder)
         file_system.delete(location, True)
 

@@ -17,6 +17,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC and with daylight saving, since no result may depend on the zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.driver.memory": "3g",
             "spark.ui.showConsoleProgress": "false",
             # Thousands of tiny jobs are faster without the optimizing compiler.
             "spark.driver.extraJavaOptions": (
