@@ -121,6 +121,16 @@ def hash_rows(columns: Iterable[np.ndarray]) -> np.ndarray:
     return state
 
 
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """The order that sorts unsigned 64-bit keys by all but their lowest bits.
+
+    Those bits make room for each key's position, since a sort is far faster than an argsort.
+    """
+    bits = len(keys).bit_length()
+    packed = np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64))
+    return (packed & np.uint64((1 << bits) - 1)).view(np.int64)
+
+
 def run_starts(ordered: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     begins = np.ones(len(ordered), bool)

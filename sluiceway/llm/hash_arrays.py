@@ -3,7 +3,7 @@
 The table is split by hash into shards, each a file that one task writes. A file holds the shard's
 distinct rows of counts, and one sorted 64-bit entry per key: the high bits of the hash, with the
 number of its row in the low bits. Most keys share a few rows, so a key costs eight bytes. A lookup
-confuses two keys about once in 10**9 times.
+confuses two keys at most about once in 10**8 times.
 
 Workers map the files into memory. All tasks of a machine then share one copy, of which the
 operating system keeps only the pages in use.
@@ -18,10 +18,12 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from sluiceway.llm.batches import run_starts
+from sluiceway.llm.batches import rough_order, run_starts
 from sluiceway.storage import create_file, open_store
 
 _WORD = np.dtype("<u8")
+# A process may have only so many mappings.
+_MAX_MAPPED = 8192
 
 
 def by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -44,7 +46,9 @@ class HashArrays:
     def write_shard(self, shard: int, hashes: np.ndarray, rows: np.ndarray, row_of: np.ndarray):
         """Store that ``hashes[i]`` has the counts ``rows[row_of[i]]``."""
         bits = _row_bits(len(rows))
-        entries = np.sort(hashes >> bits << bits | row_of.astype(np.uint64))
+        entries = hashes >> bits << bits
+        np.bitwise_or(entries, row_of, out=entries, dtype=np.uint64, casting="unsafe")
+        entries.sort()
         with create_file(f"{self.folder}/{_file_name(shard)}") as stream:
             for part in (np.array([len(rows)]), rows, entries):
                 stream.write(np.ascontiguousarray(part, _WORD).ravel())
@@ -57,7 +61,7 @@ class HashArrays:
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The row of counts of each hash; zeros for one that is not in the table."""
         found = np.zeros((len(hashes), self.width), np.int64)
-        ascending = np.argsort(hashes)
+        ascending = rough_order(hashes)
         for shard, places in by_shard(hashes[ascending], self.shards):
             rows, entries = self._map(shard)
             if len(entries):
@@ -65,7 +69,7 @@ class HashArrays:
                 keys = hashes[wanted] >> bits << bits
                 row = entries[np.minimum(np.searchsorted(entries, keys), len(entries) - 1)] ^ keys
                 hit = row < len(rows)
-                found[wanted[hit]] = rows[row[hit]]
+                found[wanted[hit]] = rows.take(row[hit].view(np.int64), axis=0)
         return found
 
     def tally(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,6 +83,8 @@ class HashArrays:
 
     def _map(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         if shard not in self._mapped:
+            if len(self._mapped) == _MAX_MAPPED:
+                self._mapped.popitem()
             if self._is_mounted():
                 _, local = open_store(self.folder)
             else:

@@ -25,20 +25,25 @@ from sluiceway.llm.batches import hash_rows, struct_of, text_udf
 from sluiceway.llm.corpus import whole_text
 from sluiceway.llm.ngram_counts import (
     COUNT,
-    ONCE,
+    OFTEN,
+    REPEATED,
     START,
     TOTAL,
+    TWICE,
     NgramTables,
     Tokens,
     count_ngrams,
 )
-from sluiceway.workspace import new_folder
+from sluiceway.workspace import new_output
 
 ORDER = 3
 TEXT_BYTES_PER_SHARD = 5 * 1024 * 1024
 # For an order whose counts are too few, or too unlike those of natural text, to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# Every slice of text sends a block to every shard. So beyond this many shards, they first grow in
+# size, by up to this factor, before they grow in number.
+_ENOUGH_SHARDS, _SHARD_GROWTH = 256, 8
 _DESCRIPTION = "model.json"
 _SCORES = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
 _SUMMARY = ("total", "distinct", "n1", "n2", "n3", "n4")
@@ -79,14 +84,16 @@ class LanguageModel:
         """Each token's context is the n-gram that ended just before it: one lookup an order."""
         columns = tokens.grams(numbers, len(self.grams))
         total, distinct, once, twice, *_ = (self.grams[0][name] for name in _SUMMARY)
-        context = np.array([[0, total, once, twice, distinct - once - twice]])
+        context = np.array([[0, total, total - once, twice, distinct - once - twice]])
         probability = np.full(len(tokens.index), 1 / (self.words["distinct"] + 1))
         for order, (table, summary) in enumerate(zip(self.tables.grams, self.grams), 1):
             counts = table.look_up(hash_rows(columns[-order:]))
             discount = np.array([0, *discounts(summary)])
             own = counts[:, COUNT] - discount[np.minimum(counts[:, COUNT], 3)]
-            mixed = own + context[:, ONCE:] @ discount[1:] * probability
-            np.divide(mixed, context[:, TOTAL], out=probability, where=context[:, TOTAL] > 0)
+            total = context[:, TOTAL]
+            followers = (total - context[:, REPEATED], context[:, TWICE], context[:, OFTEN])
+            reserved = sum(taken * number for taken, number in zip(discount[1:], followers))
+            np.divide(own + reserved * probability, total, out=probability, where=total > 0)
             context = tokens.before(counts, table.look_up(hash_rows(np.full((order, 1), START))))
         return probability
 
@@ -106,12 +113,13 @@ def train_language_model(
     if order < 1:
         raise ValueError("order must be at least 1")
     spark = docs.sparkSession
-    folder = storage.qualified(spark, path or new_folder(spark, "language-model"))
+    folder = storage.qualified(spark, path or new_output(spark, "language-model"))
     if storage.exists(spark, f"{folder}/{_DESCRIPTION}"):
         raise FileExistsError(folder)
     texts = docs.select(whole_text().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    shards = size // text_bytes_per_shard + 1
+    small_shards = size // text_bytes_per_shard + 1
+    shards = max(min(small_shards, _ENOUGH_SHARDS), small_shards // _SHARD_GROWTH)
 
     name = count_ngrams(texts, folder, order, shards)
     tables = _distributed(spark, NgramTables.at(folder, name, order, shards))

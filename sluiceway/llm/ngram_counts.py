@@ -7,35 +7,34 @@ shard. The hash is that of the whole n-gram, so a frequent word or context crowd
 That task also passes on what the next lower order needs to know of each distinct n-gram: that its
 suffix has one more word before it, and that its context has one more word after it. So the corpus
 is shuffled once, and each lower order shuffles less.
-
-Counts travel as compressed blocks, one per slice and shard, which take a fifth of the space of a
-Spark row per n-gram.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from sluiceway.llm.batches import hash_rows, hash_strings, run_starts, split_words, text_slices
-from sluiceway.llm.hash_arrays import HashArrays, by_shard
-from sluiceway.workspace import releasing_shuffles
+from sluiceway.llm.batches import hash_rows, hash_strings, split_words, text_slices
+from sluiceway.llm.count_blocks import BLOCKS, BLOCKS_SQL, Columns, deal, totals
+from sluiceway.llm.hash_arrays import HashArrays
+from sluiceway.workspace import releasing_shuffles, spool
 
-# Numbers that no counted token has: for one never seen, and for the padding before a text.
-UNKNOWN, START = 0, 1
+# The number of the padding before a text. An unknown token has 0, and counted ones have more.
+START = 1
 # The counts of an n-gram. The first is how often it occurs or, below the highest order, how many
 # different words precede it. The others describe the n-grams that extend it by a word: the sum of
-# their counts, and how many have a count of one, of two, and of more.
-COUNT, TOTAL, ONCE, TWICE, OFTEN = range(5)
+# their counts, the sum of those counts that exceed one, and how many are two and how many more.
+COUNT, TOTAL, REPEATED, TWICE, OFTEN = range(5)
 WIDTH = 5
 
-_BLOCKS = pa.schema({"shard": pa.int32(), "size": pa.int64(), "block": pa.binary()})
-_BLOCKS_SQL = "shard int, size bigint, block binary"
+# Words are counted by their hashes, which need no hashing again.
+_OWN_HASH = itemgetter(0)
 _SLICE_BYTES = 4 * 1024 * 1024
 
 
@@ -97,7 +96,7 @@ def count_ngrams(texts: DataFrame, folder: str, order: int, shards: int) -> str:
             for some in text_slices((batch["text"] for batch in batches), _SLICE_BYTES):
                 yield from count(Tokens.of(some)).to_batches()
 
-        return texts.mapInArrow(run, _BLOCKS_SQL)
+        return texts.mapInArrow(run, BLOCKS_SQL)
 
     def per_shard(blocks: DataFrame, store: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
         every_shard = spark.range(shards, numPartitions=1).selectExpr("int(id) AS shard")
@@ -105,97 +104,75 @@ def count_ngrams(texts: DataFrame, folder: str, order: int, shards: int) -> str:
             blocks.unionByName(every_shard, allowMissingColumns=True)
             .repartitionById(shards, "shard")
             .groupBy("shard")
-            .applyInArrow(lambda rows: store(rows["shard"][0].as_py(), rows), _BLOCKS_SQL)
+            .applyInArrow(lambda rows: store(rows["shard"][0].as_py(), rows), BLOCKS_SQL)
         )
 
-    def run(blocks: DataFrame) -> None:
-        with releasing_shuffles(spark):
-            blocks.count()
-
-    run(per_shard(from_texts(partial(_count_words, shards)), partial(_store_words, tables)))
-    tables.vocabulary.distribute(spark)
-    blocks = from_texts(partial(_count_grams, tables))
-    for k in range(order, 0, -1):
-        blocks = per_shard(blocks, partial(_store_grams, tables, k))
-    run(blocks)
+    with releasing_shuffles(spark):
+        per_shard(from_texts(partial(_count_words, shards)), partial(_store_words, tables)).count()
+        tables.vocabulary.distribute(spark)
+        blocks = from_texts(partial(_count_grams, tables))
+        # Once the highest order is stored, its shuffle, which is the largest, is no longer needed.
+        blocks = spool(per_shard(blocks, partial(_store_grams, tables, order)), "lower-orders")
+        for lower in range(order - 1, 0, -1):
+            blocks = per_shard(blocks, partial(_store_grams, tables, lower))
+        blocks.count()
     return name
 
 
 def _count_words(shards: int, tokens: Tokens) -> pa.Table:
-    counts = np.bincount(tokens.index, minlength=len(tokens.hashes)).astype(np.uint64)
-    columns = np.array([tokens.hashes, counts])[:, counts > 0]
-    return _deal(columns, columns[0], shards)
+    counts = np.bincount(tokens.index, minlength=len(tokens.hashes))
+    return deal([tokens.hashes[counts > 0]], [counts[counts > 0]], shards, _OWN_HASH)
 
 
 def _store_words(tables: NgramTables, shard: int, blocks: pa.Table) -> pa.Table:
     """Number the words by their rank in the shard, so that frequent ones have short numbers."""
-    columns = _gather(blocks, 2)
-    hashes, (_, counts) = _add_up(columns, 1, columns[0])
-    ranks = np.argsort(np.argsort(~counts, kind="stable"))
-    numbers = START + 1 + shard + ranks * tables.vocabulary.shards
-    rows = np.column_stack([numbers, counts.astype(np.int64)])
+    parts = [(part.hashes, part.counts[0]) for part in totals(blocks, 1, 1, _OWN_HASH)]
+    hashes, counts = map(np.concatenate, zip(*parts))
+    ranks = np.argsort(np.argsort(-counts, kind="stable"))
+    rows = np.column_stack([START + 1 + shard + ranks * tables.vocabulary.shards, counts])
     tables.vocabulary.write_shard(shard, hashes, rows, np.arange(len(rows)))
-    return _BLOCKS.empty_table()
+    return BLOCKS.empty_table()
 
 
 def _count_grams(tables: NgramTables, tokens: Tokens) -> pa.Table:
     numbers = tables.vocabulary.look_up(tokens.hashes)[:, 0].astype(np.uint64)
     grams = tokens.grams(numbers, len(tables.grams))
-    return _deal_grams(grams, [np.ones_like(grams[0])], tables.vocabulary.shards)
+    return deal(grams, [np.ones(len(tokens.index), bool)], tables.vocabulary.shards)
 
 
 def _store_grams(tables: NgramTables, order: int, shard: int, blocks: pa.Table) -> pa.Table:
-    table = tables.grams[order - 1]
-    columns = _gather(blocks, order + table.width)
-    hashes, columns = _add_up(columns, order, hash_rows(columns[:order]))
-    grams, counts = columns[:order], columns[order:]
-    _, first, row_of = np.unique(hash_rows(counts), return_index=True, return_inverse=True)
-    table.write_shard(shard, hashes, counts[:, first].T, row_of)
-    if order == 1:
-        return _BLOCKS.empty_table()
-
-    count, none = counts[COUNT], np.zeros(len(hashes), np.uint8)
-    of_suffix = [count > 0, none, none, none, none]
-    of_context = [none, count, count == 1, count == 2, count > 2]
-    suffixes = _deal_grams(grams[1:], of_suffix, table.shards)
-    return pa.concat_tables([suffixes, _deal_grams(grams[:-1], of_context, table.shards)])
-
-
-def _deal_grams(grams: Iterable[np.ndarray], counts: list[np.ndarray], shards: int) -> pa.Table:
-    """Blocks of the summed counts. They are sorted by first word, which compresses better."""
-    columns = np.array([*grams, *counts], np.uint64)
-    order = len(columns) - len(counts)
-    hashes, columns = _add_up(columns, order, hash_rows(columns[:order]))
-    by_first_word = np.argsort(columns[0])
-    return _deal(columns[:, by_first_word], hashes[by_first_word], shards)
-
-
-def _add_up(columns: np.ndarray, keys: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One entry per distinct hash: its first ``keys`` columns, and the sums of the others."""
-    order = np.argsort(hashes)
-    starts = run_starts(hashes[order])
-    firsts = order[starts]
-    summed = np.empty((len(columns), len(starts)), np.uint64)
-    for at, column in enumerate(columns):
-        summed[at] = column[firsts] if at < keys else np.add.reduceat(column[order], starts)
-    return hashes[firsts], summed
-
-
-def _deal(columns: np.ndarray, hashes: np.ndarray, shards: int) -> pa.Table:
-    """One block per shard. Like bytes of a column lie together, and its zero bytes cost nothing."""
-    blocks = []
-    for shard, places in by_shard(hashes, shards):
-        planes = columns.take(places, axis=1).view(np.uint8).reshape(len(columns), -1, 8)
-        block = pa.compress(planes.swapaxes(1, 2).tobytes(), "zstd", asbytes=True)
-        blocks.append({"shard": shard, "size": len(places), "block": block})
-    return pa.Table.from_pylist(blocks, _BLOCKS)
-
-
-def _gather(blocks: pa.Table, width: int) -> np.ndarray:
-    blocks = blocks.drop_null()
-    sizes = blocks["size"].to_pylist()
-    columns = np.empty((width, sum(sizes), 8), np.uint8)
-    for end, size, block in zip(np.cumsum(sizes), sizes, blocks["block"]):
-        planes = np.frombuffer(pa.decompress(block.as_buffer(), width * 8 * size, "zstd"), np.uint8)
-        columns[:, end - size : end] = planes.reshape(width, 8, size).swapaxes(1, 2)
-    return columns.view(np.uint64)[..., 0]
+    """Write a shard of one order, and return the blocks for the next lower one."""
+    table, is_highest = tables.grams[order - 1], order == len(tables.grams)
+    parts, rows_before, lower = [], 0, [BLOCKS.empty_table()]
+    for hashes, grams, counts in totals(blocks, order, table.width):
+        rows, row_of = _distinct_rows(counts)
+        parts.append((hashes, rows, row_of + rows_before))
+        rows_before += len(rows)
+        if order > 1:
+            lower.append(_deal_lower_order(grams, counts[COUNT], is_highest, table.shards))
+    table.write_shard(shard, *map(np.concatenate, zip(*parts)))
+    return pa.concat_tables(lower)
+
+
+def _distinct_rows(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
+    kinds = pa.array(hash_rows(columns)).dictionary_encode()
+    row_of = kinds.indices.to_numpy()
+    example = np.empty(len(kinds.dictionary), np.int64)
+    example[row_of] = np.arange(len(row_of))
+    return np.column_stack([column[example] for column in columns]), row_of
+
+
+def _deal_lower_order(grams: Columns, count: np.ndarray, is_highest: bool, shards: int) -> pa.Table:
+    """What distinct n-grams add to the counts of their suffixes and of their contexts.
+
+    At the highest order, counts are occurrences, and any context but the start of a text occurs as
+    often as it does as a suffix. Its total then comes with the suffixes, and the many n-grams that
+    occur once need not be sent a second time.
+    """
+    none = np.zeros(len(count), bool)
+    total = count * (grams[-2] == START) if is_highest else count
+    of_suffix = [count > 0, count if is_highest else none, none, none, none]
+    of_context = [none, total, count * (count > 1), count == 2, count > 2]
+    sent = np.flatnonzero((total > 0) | (count > 1))
+    contexts = deal([g[sent] for g in grams[:-1]], [c[sent] for c in of_context], shards)
+    return pa.concat_tables([deal(grams[1:], of_suffix, shards), contexts])

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sluiceway.llm import hash_arrays, language_model, queries
+from sluiceway.llm import count_blocks, hash_arrays, language_model, queries
 from sluiceway.llm.corpus import read_corpus_table
 from tests.llm.samples import assert_extras_unchanged, lowered, prose, table, words_of
 
@@ -64,7 +64,8 @@ class PlainModel:
 @pytest.mark.parametrize(
     ("order", "shard_bytes"), [(1, 10**6), (2, 10**6), (3, 40_000), (5, 10**5)]
 )
-def test_scores_equal_the_textbook_formulas(spark, docs, rows, order, shard_bytes):
+def test_scores_equal_the_textbook_formulas(spark, docs, rows, monkeypatch, order, shard_bytes):
+    monkeypatch.setattr(count_blocks, "ENTRIES_AT_ONCE", 3000)
     model = language_model.train_language_model(docs, None, order, shard_bytes)
     plain = PlainModel([text for _, text in rows], order)
     unseen = [(200, prose(200)), (201, "never seen ba de words"), (202, "<s> </s> ba")]
