@@ -13,11 +13,20 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 * 1024 * 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to 16 MB, unless its owner has chosen a size.
+
+    This is for operators whose workers need the memory for tables of their own.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, "16m"))
+
+
 def row_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Runs of rows whose sizes add up to at most ``limit``; a larger row is a run of its own."""
     ends = np.cumsum(sizes, dtype=np.int64)

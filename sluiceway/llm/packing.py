@@ -6,6 +6,7 @@ sequences of one length form a bucket. A batch drawn from one bucket needs no pa
 sequence attends across documents.
 """
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluiceway.llm.batches import row_slices, share
+from sluiceway.llm.batches import row_slices, share, use_small_batches
 from sluiceway.llm.corpus import whole_text
 from sluiceway.llm.tokenizing import BatchTokenizer
 from sluiceway.operators.joins import join_measured
-from sluiceway.workspace import new_folder, spool
+from sluiceway.workspace import new_output, spool
 
 MAX_LENGTH = 1024
 
@@ -47,13 +48,16 @@ def pack_documents(
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")
     spark = docs.sparkSession
+    use_small_batches(spark)
     tokenizer = share(spark, BatchTokenizer(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, and each of the library's threads would keep a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for rows in row_slices(batches, 4 * 1024 * 1024):
             yield _cut(rows["doc_id"], tokenizer.value.encode(rows["text"]), end_id, max_length)
 
-    path = path or new_folder(spark, "sequences")
+    path = path or new_output(spark, "sequences")
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     pieces = texts.mapInArrow(cut, _PIECE_SCHEMA)
     pieces.write.partitionBy("length").parquet(path)

@@ -1,21 +1,26 @@
 """Tokenizing batches of texts with a tokenizer file of the ``tokenizers`` library.
 
-A byte-level BPE tokenizer never merges across the start of a run of white space. Texts are cut
-there, and each distinct chunk is tokenized once and remembered, which is many times faster than
-tokenizing every text. Any other kind of tokenizer is given the whole texts.
+A byte-level BPE tokenizer never merges across the start of a run of white space, nor from a letter
+to a comma or full stop. Texts are cut there, and each distinct chunk is tokenized once and
+remembered, which is many times faster than tokenizing every text. Any other kind of tokenizer is
+given the whole texts.
 """
 
 import json
+import re
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 CACHE_BYTES = 32 * 1024 * 1024
 
-_STRINGS_PER_CALL = 4096
+_STRINGS_PER_CALL = 512
+_SENTENCE = 64
+_MODEL_EXTRAS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
 # In UTF-8, the last byte but one of every white space character beyond ASCII is one of these.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
@@ -30,14 +35,16 @@ class BatchTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._can_cut = _stops_at_white_space(json.loads(self._tokenizer.to_str()))
+        settings = json.loads(self._tokenizer.to_str())
+        self._can_cut = _is_plain_byte_level(settings)
+        self._token_bytes = _token_bytes(settings) if self._can_cut else None
         self._cache = self._encode(pa.array([], pa.string()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         texts = texts.cast(pa.string())
         if not self._can_cut:
             return self._encode(texts)["ids"]
-        chunks, first_chunks = _cut_before_white_space(texts)
+        chunks, first_chunks = _cut_into_chunks(texts)
         chunks = chunks.dictionary_encode()
         ids = self._encode_cached(chunks.dictionary).take(chunks.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(first_chunks), ids.values)
@@ -46,12 +53,23 @@ class BatchTokenizer:
         """The chunks just used move to the front of the cache, and the longest unused drop out."""
         is_used = pc.is_in(self._cache["string"], chunks)
         hits = self._cache.filter(is_used)
-        misses = self._encode(chunks.filter(pc.invert(pc.is_in(chunks, hits["string"]))))
-        used = pa.concat_batches([hits, misses])
+        misses = chunks.filter(pc.invert(pc.is_in(chunks, hits["string"])))
+        is_word = pc.match_substring_regex(misses, r"^ \pL+$")
+        words, others = misses.filter(is_word), misses.filter(pc.invert(is_word))
+        used = pa.concat_batches([hits, self._encode_words(words), self._encode(others)])
         cache = pa.concat_batches([used, self._cache.filter(pc.invert(is_used))])
         self._cache = cache[: len(cache) * CACHE_BYTES // max(cache.nbytes, CACHE_BYTES)]
         return used["ids"].take(pc.index_in(chunks, used["string"]))
 
+    def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
+        """Words are tokenized in sentences, which is faster, and found again by their lengths."""
+        sentences = pa.ListArray.from_arrays([*range(0, len(words), _SENTENCE), len(words)], words)
+        ids = self._encode(pc.binary_join(sentences, ""))["ids"].values
+        token_ends = np.cumsum(self._token_bytes[ids.to_numpy()])
+        ends = np.searchsorted(token_ends, np.cumsum(pc.binary_length(words)), "right")
+        lists = pa.ListArray.from_arrays(np.append(0, ends), ids)
+        return pa.record_batch({"string": words, "ids": lists})
+
     def _encode(self, strings: pa.Array) -> pa.RecordBatch:
         calls = (
             self._tokenizer.encode_batch_fast(
@@ -63,22 +81,31 @@ class BatchTokenizer:
         return pa.record_batch({"string": strings, "ids": pa.array(ids, pa.list_(pa.uint32()))})
 
 
-def _stops_at_white_space(settings: dict) -> bool:
+def _is_plain_byte_level(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and not settings["model"].get("dropout")
+        and settings["model"]["type"] == "BPE"
+        and not any(map(settings["model"].get, _MODEL_EXTRAS))
+        and settings["model"]["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(
-            token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+            token["lstrip"] or token["rstrip"] or re.search(r"[\s,.]", token["content"])
             for token in settings["added_tokens"]
         )
     )
 
 
-def _cut_before_white_space(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+def _token_bytes(settings: dict) -> np.ndarray:
+    """How many bytes of text each id stands for. The vocabulary has a character for each byte."""
+    sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
+def _cut_into_chunks(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     """The chunks of all texts, without copying; and where each text's begin, and the last's end."""
     _, offsets, buffer = texts.buffers()
     bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
@@ -91,6 +118,8 @@ def _cut_before_white_space(texts: pa.StringArray) -> tuple[pa.StringArray, np.n
     )
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[after_other]] = is_cut[bounds - bounds[0]] = True
+    stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    is_cut[stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]] = True
     cuts = (np.flatnonzero(is_cut) + bounds[0]).astype(np.int32)
     chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), buffer)
     return chunks, np.searchsorted(cuts, bounds)

@@ -49,7 +49,7 @@ def test_pieces_equal_a_plain_decomposition(docs, rows, tokenizer_path, tmp_path
 def test_cutting_and_caching_change_no_id(monkeypatch, name, cache_bytes):
     monkeypatch.setattr(tokenizing, "CACHE_BYTES", cache_bytes)
     spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
-    parts = [*spaces, *[" ", "\n"] * 8, *"aé1.'s漢😀\x00", "the", "'ll", "<|endoftext|>"]
+    parts = [*spaces, *[" ", "\n"] * 8, *"aé1.,'s漢😀\x00", "the", "'ll", "<|endoftext|>"]
     ours = tokenizing.BatchTokenizer(tokenizer_file(name))
     theirs = Tokenizer.from_file(tokenizer_file(name))
     draw = random.Random(6)
