@@ -16,5 +16,9 @@ def computed_once(value: Column) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where ``body`` uses it inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """``body(value)`` with ``value`` computed once, even where ``body`` uses it inside a lambda.
+
+    A fold over nothing hands its start to its last step, and copies neither that nor the result.
+    """
+    nothing = F.array().cast("array<int>")
+    return F.aggregate(nothing, value, lambda start, _: start, lambda bound: body(bound))
