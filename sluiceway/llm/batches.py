@@ -1,6 +1,7 @@
 """Working on Arrow batches of texts inside tasks, in slices of bounded size."""
 
 import pickle
+import string
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 2 * 1024 * 1024
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_PUNCTUATION = string.punctuation + "¡¿«»‹›“”„‘’‚–—…·。、，：；！？（）「」،؟।"
 # The multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
@@ -108,8 +110,7 @@ def split_words(texts: pa.Array) -> Words:
 
 def bare(words: pa.Array) -> pa.Array:
     """Words in lower case, without the punctuation around them."""
-    found = pc.extract_regex(pc.utf8_lower(words), r"(?P<word>[\pL\pN](?:.*[\pL\pM\pN])?)")
-    return pc.struct_field(found, "word").fill_null("")
+    return pc.utf8_trim(pc.utf8_lower(words), _PUNCTUATION)
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:

@@ -6,11 +6,13 @@ that later models learn from are out of fold: each comes from a model that never
 """
 
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
+Map = Callable[[Callable[[int], np.ndarray], range], Iterable[np.ndarray]]
+
 _MAX_ITERATIONS, _MEMORY, _TOLERANCE = 200, 10, 1e-6
 
 
@@ -40,31 +42,33 @@ class SparseRows:
 
 
 def fit_chain(
-    features: SparseRows, labels: np.ndarray, fold: np.ndarray, penalty: float
+    features: SparseRows, labels: np.ndarray, fold: np.ndarray, penalty: float, each: Map = map
 ) -> list[np.ndarray]:
     """The weights for each column of ``labels``, in which NaN means unknown.
 
-    A model's weights are those of the features, of the constant, and of the earlier labels.
+    A model's weights are those of the features, of the constant, and of the earlier labels. The
+    fits for one label are independent, and ``each`` may run them side by side.
     """
-    inputs = features.with_column(np.ones(len(labels)))
-    chain = []
-    for number, label in enumerate(labels.T, 1):
-        known = ~np.isnan(label)
-        chain.append(fit_logistic(inputs, label, known, penalty))
-        if number < labels.shape[1]:
-            inputs = inputs.with_column(out_of_fold(inputs, label, fold, penalty))
-    return chain
-
-
-def out_of_fold(
-    inputs: SparseRows, label: np.ndarray, fold: np.ndarray, penalty: float
-) -> np.ndarray:
-    """Each row's probability by a model of the rows in the other folds."""
-    probability = np.empty(len(label))
-    for held_out in (fold == number for number in np.unique(fold)):
-        weights = fit_logistic(inputs, label, ~np.isnan(label) & ~held_out, penalty)
-        probability[held_out] = _sigmoid(inputs.times(weights))[held_out]
-    return probability
+    inputs, chain = features.with_column(np.ones(len(labels))), []
+    for label in labels.T[:-1]:
+        weights, probability = cross_fit(inputs, label, fold, penalty, each)
+        chain.append(weights)
+        inputs = inputs.with_column(probability)
+    return [*chain, fit_logistic(inputs, labels[:, -1], ~np.isnan(labels[:, -1]), penalty)]
+
+
+def cross_fit(
+    inputs: SparseRows, label: np.ndarray, fold: np.ndarray, penalty: float, each: Map = map
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights from all rows, and each row's probability by a model of the other folds."""
+
+    def without(number: int) -> np.ndarray:
+        return fit_logistic(inputs, label, ~np.isnan(label) & (fold != number), penalty)
+
+    # No row is in the last of these folds, so leaving it out leaves all rows.
+    *of_folds, of_all = each(without, range(fold.max() + 2))
+    margins = np.array([inputs.times(weights) for weights in of_folds])
+    return of_all, _sigmoid(margins[fold, np.arange(len(fold))])
 
 
 def predict_chain(features: SparseRows, chain: Sequence[np.ndarray]) -> list[np.ndarray]:

@@ -5,15 +5,15 @@ Spark counts them over all labelled texts and keeps those that mark a category m
 chain is fitted on a bounded sample of rows of those features, and then applied to every document.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.llm.batches import (
@@ -50,6 +50,8 @@ PENALTY = 0.1
 _STEM_LENGTHS = range(4, 8)
 # Chance alone gives this likelihood-ratio statistic to about one feature in a million.
 _MIN_EVIDENCE = 24.0
+# In a large corpus, even a slight link is significant, such as that of a language's common words.
+_MIN_ODDS_RATIO = 8.0
 _MAX_COUNT = 4
 
 
@@ -121,7 +123,8 @@ def train_toxicity_model(
     )
     labels = np.column_stack([sample[name].to_numpy() for name in names])
     fold = sample["draw"].to_numpy() % folds
-    return ToxicityModel(categories, features, fit_chain(rows, labels, fold, PENALTY))
+    chain = fit_chain(rows, labels, fold, PENALTY, partial(_as_tasks, labelled.sparkSession))
+    return ToxicityModel(categories, features, chain)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -137,6 +140,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     return docs.withColumns({**probabilities, OVERALL: found[model.categories[-1]] >= threshold})
 
 
+def _as_tasks(spark: SparkSession, fit: Callable[[int], np.ndarray], folds: range) -> list:
+    """Each fold's weights, from a task of its own."""
+    shared = share(spark, fit)
+
+    def run(numbers: pa.Array) -> pa.Array:
+        return pa.array([shared.value(number) for number in numbers.to_pylist()])
+
+    tasks = spark.range(len(folds), numPartitions=len(folds))
+    fitted = tasks.select("id", F.arrow_udf(run, "array<double>")("id")).collect()
+    shared.unpersist()
+    return [np.array(weights) for _, weights in sorted(fitted)]
+
+
 def _select_features(examples: DataFrame, labels: Sequence[str], limit: int) -> np.ndarray:
     """The features that texts of some category have most clearly more often than other texts."""
 
@@ -170,7 +186,7 @@ def _select_features(examples: DataFrame, labels: Sequence[str], limit: int) ->
 
 
 def _evidence(both: Column, with_feature: Column, positives: float, texts: int) -> Column:
-    """Dunning's likelihood-ratio statistic where a feature favours the label, and otherwise 0."""
+    """Dunning's likelihood-ratio statistic if a feature multiplies the label's odds, or else 0."""
 
     def x_log_x(*counts) -> Column:
         return sum(F.lit(n) * F.log(F.greatest(F.lit(n), F.lit(1))) for n in counts)
@@ -178,7 +194,8 @@ def _evidence(both: Column, with_feature: Column, positives: float, texts: int)
     cells = x_log_x(both, with_feature - both, positives - both)
     cells += x_log_x(texts - positives - with_feature + both, texts)
     margins = x_log_x(with_feature, texts - with_feature, positives, texts - positives)
-    return F.when(both * texts > with_feature * positives, 2 * (cells - margins)).otherwise(0.0)
+    is_marker = both * (texts - positives) > _MIN_ODDS_RATIO * (with_feature - both) * positives
+    return F.when(is_marker, 2 * (cells - margins)).otherwise(0.0)
 
 
 def _sample_feature_rows(

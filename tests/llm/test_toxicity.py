@@ -67,9 +67,9 @@ def test_a_chain_learns_what_one_linear_model_cannot():
 def test_out_of_fold_probabilities_do_not_know_a_row_s_own_label():
     label = np.arange(100) % 2.0
     own_feature_each, fold = dense(np.eye(100)), np.arange(100) % 5
-    in_sample = classifier_chain.fit_logistic(own_feature_each, label, fold >= 0, 0.01)
+    in_sample, out_of_fold = classifier_chain.cross_fit(own_feature_each, label, fold, 0.01)
     assert np.array_equal(in_sample > 0, label)
-    assert classifier_chain.out_of_fold(own_feature_each, label, fold, 0.01) == pytest.approx(0.5)
+    assert out_of_fold == pytest.approx(0.5)
 
 
 def test_without_labels_nothing_is_toxic(docs, no_docs):
