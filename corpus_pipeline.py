@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sluiceway.llm import exact_dedup, packing, quality, secret_scan, simhash
 from sluiceway.llm.corpus import lower_ascii, read_corpus_table, tokenizer_file
 from sluiceway.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER
-from sluiceway.workspace import spool
+from sluiceway.workspace import new_folder, own_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,6 +56,10 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packed sequences of the ``documents`` table. An empty table gives none."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = spool(stage(spark, docs, data_dir), name)
-    return docs
+    *filters, (_, last) = STAGES
+    for name, stage in filters:
+        path = new_folder(spark, name)
+        with own_scratch(spark):
+            stage(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.schema(docs.schema).parquet(path)
+    return last(spark, docs, data_dir)
