@@ -1,7 +1,8 @@
 """Exact deduplication: group by a 128-bit content hash, then compare bytes inside the groups.
 
-Only hashes are shuffled for all documents. Texts are shuffled where a hash repeats, and then at
-most once per task and distinct text, so a group of copies may be of any size.
+Hashes are counted first, and only texts whose hash repeats are compared. Each task reduces its
+copies to one before they are shuffled, so a group may be of any size. While the repeated hashes are
+few enough to broadcast, no other text moves; beyond that, texts meet them in a salted join.
 """
 
 from collections.abc import Callable
@@ -9,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.llm.corpus import chosen_by_id, unwrap, whole_text, wrap, wrapped_columns
+from sluiceway.llm.corpus import chosen_by_id, unwrap, wrap, wrapped_columns
 from sluiceway.operators.joins import join_measured
 from sluiceway.workspace import spool
 
@@ -62,27 +63,32 @@ def drop_exact_copies(
     Of several rows with the id to keep, repeated rows included, one stays.
     """
     rows, repeated = _hash_contents(docs, normalise, content_hash)
-    single = join_measured(rows, repeated, ["hash"], "left_anti")
+    # The content is derived again after the join, so that a text is not shuffled in two forms.
+    rows = join_measured(rows.drop("content"), repeated, ["hash"], "left")
     columns = wrapped_columns(rows)
     row = chosen_by_id(F.struct(*columns.values()), F.col("doc_id"), keep, columns["text"])
     chosen = (
-        join_measured(rows, repeated, ["hash"], "left_semi")
-        .groupBy("hash", "content")
+        rows.where(F.col("count").isNotNull())
+        .groupBy("hash", _content(columns["text"], normalise))
         .agg(row.alias("row"))
         .select("row.*")
     )
-    return unwrap(single).union(unwrap(chosen))
+    return unwrap(rows.where(F.col("count").isNull())).union(unwrap(chosen))
 
 
 def _hash_contents(
     docs: DataFrame, normalise: TextFunction | None, content_hash: TextFunction
 ) -> tuple[DataFrame, DataFrame]:
     """The rows with their ``content`` and its ``hash``, and a stored table of repeated hashes."""
-    content = normalise(whole_text()) if normalise else whole_text()
-    rows = wrap(docs, doc_id=F.col("doc_id"), content=content.cast("binary"))
+    rows = wrap(docs, doc_id=F.col("doc_id"), content=_content(F.col("text"), normalise))
     rows = rows.withColumn("hash", content_hash(F.col("content")))
     return rows, spool(_repeated_hashes(rows), "repeated-hashes")
 
 
+def _content(text: Column, normalise: TextFunction | None) -> Column:
+    text = F.coalesce(text, F.lit(""))
+    return (normalise(text) if normalise else text).cast("binary")
+
+
 def _repeated_hashes(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    return rows.groupBy("hash").count().where(F.col("count") > 1)

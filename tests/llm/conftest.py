@@ -1,5 +1,6 @@
 import pytest
 
+from sluiceway.operators import joins
 from tests.llm.samples import odd_rows, table
 
 
@@ -17,3 +18,16 @@ def docs(spark, rows):
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return table(spark, [])
+
+
+@pytest.fixture
+def as_if_huge(monkeypatch, no_automatic_broadcast):
+    """Plan as for a corpus in which no derived table is small enough to broadcast."""
+    monkeypatch.setattr(joins, "size_in_bytes", lambda rows: joins.BROADCAST_LIMIT_BYTES + 1)
+
+
+@pytest.fixture(scope="session")
+def hot_docs(spark):
+    """A third of the rows are copies of row 0, and the others are unrelated."""
+    text = "if(id % 3 = 0, 'the same', concat_ws(' ', id, md5(string(id)))) AS text"
+    return spark.range(63_000, numPartitions=4).selectExpr("id AS doc_id", text)

@@ -52,6 +52,13 @@ def test_exactly_one_row_of_each_group_stays(docs, rows, options, normalise, cho
     assert_extras_unchanged(kept)
 
 
+def test_a_hot_group_in_a_corpus_too_large_to_broadcast(hot_docs, as_if_huge):
+    marked = exact_dedup.mark_exact_copies(hot_docs)
+    assert dict(marked.groupBy("group_size").count().collect()) == {1: 42_000, 21_000: 21_000}
+    kept = exact_dedup.drop_exact_copies(hot_docs).select("doc_id").collect()
+    assert sorted(row[0] for row in kept) == [n for n in range(63_000) if n % 3 or n == 0]
+
+
 def test_empty_table(no_docs):
     assert exact_dedup.mark_exact_copies(no_docs).collect() == []
     assert exact_dedup.drop_exact_copies(no_docs).collect() == []

@@ -89,6 +89,11 @@ def test_one_row_of_each_component_stays(spark, rows):
     assert_extras_unchanged(kept)
 
 
+def test_a_hot_group_in_a_corpus_too_large_to_broadcast(hot_docs, as_if_huge):
+    kept = simhash.drop_near_copies(hot_docs).select("doc_id").collect()
+    assert sorted(row[0] for row in kept) == [n for n in range(63_000) if n % 3 or n == 0]
+
+
 def test_empty_table(no_docs):
     assert simhash.cluster_near_copies(no_docs).collect() == []
     assert simhash.drop_near_copies(no_docs).collect() == []
