@@ -11,16 +11,18 @@ every executor. The rare rest is folded where it occurs, so neither texts nor id
 import base64
 import heapq
 import json
-import zlib
-from collections.abc import Callable, Iterator, Mapping
+from array import array
+from collections.abc import Iterator, Mapping
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.evaluation import computed_once, let
-from sluiceway.llm.batches import row_ranges
+from sluiceway.llm.batches import row_ranges, struct_of, use_small_batches
 from sluiceway.llm.corpus import most_frequent, unwrap, whole_text, wrap
 from sluiceway.workspace import spool
 
@@ -34,8 +36,9 @@ DICTIONARY_WORD_BYTES = 32
 # A fold takes time quadratic in the word. Longer words are merged from a heap, in the same order.
 FOLD_BYTES = 512
 
-_RANKS_PER_BUCKET = 8
+_SPREAD = 257
 _WORDS_AT_ONCE = 1 << 21
+_PARTS = "runs array<array<int>>, rare array<array<int>>"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -58,23 +61,28 @@ def encode_documents(
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a rank for each single byte")
+    use_small_batches(docs.sparkSession)
     words = F.regexp_extract_all(whole_text(), F.lit(f"(?U){pattern}"), 0)
-    dictionary = _fold_frequent_words(docs.select(F.explode(words)), ranks, dictionary_words)
-    shared = docs.sparkSession.sparkContext.broadcast((dictionary, dict(ranks)))
+    context, literal = docs.sparkSession.sparkContext, _rank_map(ranks)
+    shared_ranks = context.broadcast(dict(ranks))
+    frequent = _frequent_words(docs.select(F.explode(words)), dictionary_words)
+    dictionary = context.broadcast(_fold_all(frequent, shared_ranks, literal))
 
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for rows in row_ranges(pc.list_value_length(batch).to_numpy(), _WORDS_AT_ONCE):
-                yield _known_ids(batch[rows], *shared.value)
+                yield _known_runs(batch[rows], dictionary.value, shared_ranks.value)
 
     def complete(rank_map: Column) -> Column:
-        return F.flatten(
-            F.zip_with("words", "known", lambda word, ids: F.coalesce(ids, _fold(word, rank_map)))
-        )
+        def with_rare_word(run: Column, word: Column) -> Column:
+            return F.array(run, F.when(word.isNull(), F.array()).otherwise(_fold(word, rank_map)))
+
+        return F.zip_with("parts.runs", "parts.rare", with_rare_word)
 
     rows = wrap(docs, words=computed_once(words))
-    rows = rows.withColumn("known", F.arrow_udf(look_up, "array<array<int>>")("words"))
-    return unwrap(rows, {"ids": let(_rank_map(ranks), complete)})
+    rows = rows.withColumn("parts", F.arrow_udf(look_up, _PARTS)("words"))
+    ids = F.flatten(F.flatten(let(literal, complete)))
+    return unwrap(rows, {"ids": computed_once(ids)})
 
 
 def decode(ids: Column, ranks: Ranks) -> Column:
@@ -87,19 +95,21 @@ def decode(ids: Column, ranks: Ranks) -> Column:
     return F.array_join(F.transform(ids, lambda token: F.get(by_id, token)), "").cast("binary")
 
 
-def _fold_frequent_words(words: DataFrame, ranks: Ranks, limit: int) -> pa.Table:
-    counts = spool(
-        words.toDF("word")
-        .where(F.octet_length("word") <= DICTIONARY_WORD_BYTES)
-        .groupBy("word")
-        .count(),
-        "word-counts",
-    )
-    ids = let(_rank_map(ranks), lambda rank_map: _fold(F.col("word"), rank_map))
+def _frequent_words(words: DataFrame, limit: int) -> DataFrame:
+    short = words.toDF("word").where(F.octet_length("word") <= DICTIONARY_WORD_BYTES)
+    frequent = most_frequent(spool(short.groupBy("word").count(), "word-counts"), limit)
+    return frequent.repartition(words.sparkSession.sparkContext.defaultParallelism)
+
+
+def _fold_all(words: DataFrame, ranks: Broadcast, literal: Column) -> pa.Table:
+    """Each ``word`` with its ``ids``."""
+
+    def unmerged(some: pa.Array) -> pa.Array:
+        return _unmerged(some, ranks.value)
+
     return (
-        most_frequent(counts, limit)
-        .repartition(words.sparkSession.sparkContext.defaultParallelism)
-        .select("word", ids.alias("ids"))
+        words.withColumn("bytes", F.arrow_udf(unmerged, "array<int>")("word"))
+        .select("word", let(literal, lambda rank_map: _fold(F.col("bytes"), rank_map)).alias("ids"))
         .toArrow()
         .cast(pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())}))
         .combine_chunks()
@@ -107,87 +117,106 @@ def _fold_frequent_words(words: DataFrame, ranks: Ranks, limit: int) -> pa.Table
 
 
 def _rank_map(ranks: Ranks) -> Column:
-    """The ranks as a literal. Spark searches a map entry by entry, so it is many small ones."""
-    buckets = [{} for _ in range(len(ranks) // _RANKS_PER_BUCKET)]
+    """A literal with the rank of every two pieces that join to a third.
+
+    Spark searches a map entry by entry, so it is an array of tiny maps. Both ids choose the map and
+    the right one is its key, which leaves only one left id that fits.
+    """
+    buckets = [{} for _ in range(1 << max(ranks.values()).bit_length())]
     for piece, rank in ranks.items():
-        buckets[zlib.crc32(piece) % len(buckets)][piece.hex().upper()] = rank
-    return F.from_json(F.lit(json.dumps(buckets, separators=",:")), "array<map<string,int>>")
+        for cut in range(1, len(piece)):
+            left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
+            if left is not None and right is not None:
+                buckets[(left * _SPREAD + right) % len(buckets)][right] = rank
+    literal = F.from_json(F.lit(json.dumps(buckets, separators=",:")), "array<map<string,int>>")
+    return literal.cast("array<map<int,int>>")
 
 
-def _fold(word: Column, rank_map: Column) -> Column:
-    """The ids of one word.
+def _fold(unmerged: Column, rank_map: Column) -> Column:
+    """The ids of one word, from those of its bytes.
 
-    The state has ``cuts``, the positions between the pieces with a null at either end, and
-    ``ranks``, in which entry i is that of the two pieces from cut i to cut i + 2, or null.
+    The state has the pieces' ``ids`` and, in ``ranks``, the rank of joining each to the one before
+    it, or null. The rank of a merge is also the id of the piece that it makes.
     """
-    data, size = word.cast("binary"), F.octet_length(word)
 
-    def rank_of(piece: Column) -> Column:
-        return rank_map[(F.crc32(piece) % F.size(rank_map)).cast("int")][F.hex(piece)]
+    def rank_of(left: Column, right: Column) -> Column:
+        return rank_map[(left * _SPREAD + right).bitwiseAND(F.size(rank_map) - 1)][right]
 
-    def rank_between(cuts: Column, first: Column, last: Column) -> Column:
-        start, end = F.get(cuts, first), F.get(cuts, last)
-        return rank_of(F.substr(data, start, end - start))
+    def merge(state: Column, piece: Column, at: Column) -> Column:
+        """Put ``piece`` in place of those at ``at - 1`` and ``at``, which count from 1."""
+        ids, ranks = state["ids"], state["ranks"]
+        around = F.array(rank_of(F.get(ids, at - 3), piece), rank_of(piece, F.get(ids, at)))
+        ids = F.array(F.slice(ids, 1, at - 2), F.array(piece), F.slice(ids, at + 1, FOLD_BYTES))
+        ranks = F.array(F.slice(ranks, 1, at - 2), around, F.slice(ranks, at + 2, FOLD_BYTES))
+        return F.struct(F.flatten(ids).alias("ids"), F.flatten(ranks).alias("ranks"))
 
-    def for_each(count: Column, value: Callable[[Column], Column]) -> Column:
-        return F.transform(F.sequence(F.lit(0), count - 1), value)
-
-    def begin(cuts: Column) -> Column:
-        ranks = for_each(size + 1, lambda i: rank_between(cuts, i, i + 2))
-        return F.struct(cuts.alias("cuts"), ranks.alias("ranks"))
-
-    def merge_at(state: Column, i: Column) -> Column:
-        cuts, ranks = state["cuts"], state["ranks"]
-        around = F.array(rank_between(cuts, i - 1, i + 2), rank_between(cuts, i, i + 3))
-        merged = F.struct(
-            F.concat(F.slice(cuts, 1, i + 1), F.slice(cuts, i + 3, size)).alias("cuts"),
-            F.concat(F.slice(ranks, 1, i - 1), around, F.slice(ranks, i + 3, size)).alias("ranks"),
-        )
-        return F.when(i.isNull(), state).otherwise(merged)
+    def merge_leftmost(state: Column, rank: Column) -> Column:
+        leftmost = F.array_position(state["ranks"], rank).cast("int")
+        merged = let(leftmost, lambda at: merge(state, rank, at))
+        return F.when(rank.isNull(), state).otherwise(merged)
 
     def step(state: Column, _: Column) -> Column:
-        best = F.array_position(state["ranks"], F.array_min(state["ranks"])).cast("int") - 1
-        return let(best, lambda i: merge_at(state, i))
+        return let(F.array_min(state["ranks"]), lambda lowest: merge_leftmost(state, lowest))
 
-    def finish(state: Column) -> Column:
-        cuts = state["cuts"]
-        return for_each(F.size(cuts) - 3, lambda i: rank_between(cuts, i + 1, i + 2))
+    ranks = F.transform(unmerged, lambda piece, i: rank_of(F.get(unmerged, i - 1), piece))
+    start = F.struct(unmerged.alias("ids"), ranks.alias("ranks"))
+    return F.aggregate(F.slice(unmerged, 2, FOLD_BYTES), start, step)["ids"]
 
-    edge = F.array(F.lit(None).cast("int"))
-    single_bytes = let(F.concat(edge, F.sequence(F.lit(1), size + 1), edge), begin)
-    folded = F.aggregate(F.array_repeat(F.lit(0), size - 1), single_bytes, step, finish)
-    return F.when(rank_of(data).isNull(), folded).otherwise(F.array(rank_of(data)))
 
+def _unmerged(words: pa.Array, ranks: Ranks) -> pa.ListArray:
+    """The ids of each word's bytes. A word that is itself a piece has just that one id."""
+    data = words.cast(pa.binary()).to_pylist()
+    of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+    ids = of_byte[np.frombuffer(b"".join(data), np.uint8)]
+    by_byte = pa.ListArray.from_arrays(np.cumsum([0, *map(len, data)]), ids)
+    whole = pa.array(map(ranks.get, data), pa.int32())
+    as_one = pa.ListArray.from_arrays(np.arange(len(data) + 1), whole)
+    return pc.if_else(whole.is_null(), by_byte, as_one)
 
-def _known_ids(words: pa.ListArray, dictionary: pa.Table, ranks: Ranks) -> pa.ListArray:
-    """The ids of each word that is in the dictionary or too long to fold; null for the others."""
+
+def _known_runs(words: pa.ListArray, dictionary: pa.Table, ranks: Ranks) -> pa.StructArray:
+    """Each text's ``rare`` words, still to be folded, and the ``runs`` of known ids around them."""
     flat = words.flatten().cast(pa.string())
     long_words = flat.filter(pc.greater(pc.binary_length(flat), FOLD_BYTES)).unique()
     merged = [_merge_from_heap(word.encode(), ranks) for word in long_words.to_pylist()]
     known = pa.concat_tables([dictionary, pa.table([long_words, merged], schema=dictionary.schema)])
     ids = known["ids"].combine_chunks().take(pc.index_in(flat, known["word"]))
-    return pa.ListArray.from_arrays(pc.subtract(words.offsets, words.offsets[0]), ids)
+
+    first_words = words.offsets.to_numpy() - words.offsets[0].as_py()
+    rare = np.flatnonzero(ids.is_null())
+    first_rare = np.searchsorted(rare, first_words)
+    run_starts = ids.offsets.take(np.sort(np.concatenate([first_words, rare])))
+    runs = pa.ListArray.from_arrays(run_starts, ids.values)
+    return struct_of(
+        {
+            "runs": pa.ListArray.from_arrays(first_rare + np.arange(len(first_rare)), runs),
+            "rare": pa.ListArray.from_arrays(first_rare, _unmerged(flat.take(rare), ranks)),
+        }
+    )
 
 
 def _merge_from_heap(word: bytes, ranks: Ranks) -> list[int]:
-    end_of = {start: start + 1 for start in range(len(word))}
-    start_of = {end: start for start, end in end_of.items()}
-    waiting: list[tuple[int, int, int]] = []
-
-    def offer(cut: int) -> None:
-        if cut in start_of and cut in end_of:
-            start, end = start_of[cut], end_of[cut]
-            if (rank := ranks.get(word[start:end])) is not None:
-                heapq.heappush(waiting, (rank, start, end))
-
-    for cut in range(len(word)):
-        offer(cut)
+    """Pieces form a linked list by their starts. A heap entry is a rank and a start in one."""
+    size = len(word)
+    after, before = array("i", range(1, size + 2)), array("i", range(-1, size))
+    waiting: list[int] = []
+
+    def rank_at(start: int) -> int | None:
+        has_pair = start >= 0 and after[start] < size
+        return ranks.get(word[start : after[after[start]]]) if has_pair else None
+
+    def offer(start: int) -> None:
+        if (rank := rank_at(start)) is not None:
+            heapq.heappush(waiting, rank * size + start)
+
+    for start in range(size):
+        offer(start)
     while waiting:
-        _, start, end = heapq.heappop(waiting)
-        cut = end_of.get(start)
-        if end_of.get(cut) == end:
-            del end_of[cut], start_of[cut]
-            end_of[start], start_of[end] = end, start
+        rank, start = divmod(heapq.heappop(waiting), size)
+        if rank_at(start) == rank:
+            absorbed = after[start]
+            after[start], before[after[absorbed]] = after[absorbed], start
+            after[absorbed] = size + 1
+            offer(before[start])
             offer(start)
-            offer(end)
-    return [ranks[word[start:end]] for start, end in end_of.items()]
+    return [ranks[word[start:end]] for start, end in enumerate(after) if end <= size]

@@ -21,7 +21,7 @@ from sluiceway.llm import (
 )
 from sluiceway.llm.corpus import lower_ascii, read_corpus_table, tokenizer_file, whole_text
 from sluiceway.operators.joins import join_lookup
-from sluiceway.workspace import new_folder, spool
+from sluiceway.workspace import new_folder, new_output, spool
 
 BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -35,7 +35,7 @@ def byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = Non
     return bpe.encode_documents(_texts(spark, data_dir), ranks).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json(ids), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(ids, ranks), 256).alias("decoded_sha256"),
     )
 
@@ -76,7 +76,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warc_revisits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages, store each payload once, and report the records as they read back."""
-    crawled, deduplicated = new_folder(spark, "crawl"), output_dir or new_folder(spark, "archive")
+    crawled, deduplicated = new_folder(spark, "crawl"), output_dir or new_output(spark, "archive")
     warc.write_archive(read_corpus_table(spark, data_dir, "pages"), crawled)
     warc.deduplicate_archive(spark, crawled, deduplicated, min_bytes=0, keep="largest")
     refers_to = F.when(F.col("record_type") == "revisit", F.col("original.page_id"))
