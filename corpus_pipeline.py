@@ -8,6 +8,7 @@ All stages but the last return the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.llm import exact_dedup, packing, quality, secret_scan, simhash
+from sluiceway.llm.batches import use_small_batches
 from sluiceway.llm.corpus import lower_ascii, read_corpus_table, tokenizer_file
 from sluiceway.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER
 from sluiceway.workspace import new_folder, own_scratch
@@ -15,6 +16,7 @@ from sluiceway.workspace import new_folder, own_scratch
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are probably bad, too short (null and empty ones too) or repetitive."""
+    use_small_batches(spark)
     return quality.keep_good_documents(docs)
 
 

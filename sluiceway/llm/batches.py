@@ -4,6 +4,7 @@ import pickle
 import string
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+Batch = TypeVar("Batch")
+
 SLICE_BYTES = 2 * 1024 * 1024
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -21,12 +24,17 @@ _PUNCTUATION = string.punctuation + "¡¿«»‹›“”„‘’‚–—…·
 _GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Limit the session's Arrow batches to 16 MB, unless its owner has chosen a size.
+def use_small_batches(spark: SparkSession, megabytes: int = 4) -> None:
+    """Lower the size of the session's Arrow batches, which both sides hold outside the heap."""
+    spark.conf.set(_BATCH_SETTING, min(spark._jconf.arrowMaxBytesPerBatch(), megabytes << 20))
 
-    This is for operators whose workers need the memory for tables of their own.
-    """
-    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, "16m"))
+
+def releasing_memory(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """Hand freed memory back before and after a task. Workers are reused, and would hoard it."""
+    for rest in (batches, ()):
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        yield from rest
 
 
 def row_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -41,7 +49,7 @@ def row_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(batches: Iterable[pa.Array], limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    for texts in batches:
+    for texts in releasing_memory(batches):
         yield from (texts[rows] for rows in row_ranges(pc.binary_length(texts).to_numpy(), limit))
 
 
@@ -49,7 +57,7 @@ def row_slices(
     batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Batches cut by the size of their ``text``."""
-    for batch in batches:
+    for batch in releasing_memory(batches):
         sizes = pc.binary_length(batch["text"]).to_numpy()
         yield from (batch[rows] for rows in row_ranges(sizes, limit))
 

@@ -61,7 +61,7 @@ def encode_documents(
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a rank for each single byte")
-    use_small_batches(docs.sparkSession)
+    use_small_batches(docs.sparkSession, 16)
     words = F.regexp_extract_all(whole_text(), F.lit(f"(?U){pattern}"), 0)
     context, literal = docs.sparkSession.sparkContext, _rank_map(ranks)
     shared_ranks = context.broadcast(dict(ranks))

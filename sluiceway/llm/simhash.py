@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.evaluation import computed_once, let
-from sluiceway.llm.batches import row_ranges
+from sluiceway.llm.batches import releasing_memory, row_ranges
 from sluiceway.llm.corpus import WORD_PATTERN, chosen_by_id, lower_ascii, unwrap, whole_text, wrap
 from sluiceway.operators.components import connected_components, smallest_reachable
 from sluiceway.operators.joins import join_measured
@@ -181,7 +181,7 @@ def _row_key() -> Column:
 def _majority_bits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Count bits through a histogram of each byte, which is cheaper than unpacking all 64."""
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
-    for batch in batches:
+    for batch in releasing_memory(batches):
         sizes = pc.list_value_length(batch).to_numpy()
         for rows in row_ranges(sizes + 256, _CELLS_AT_ONCE):
             hashes = batch[rows].flatten().to_numpy().view(np.uint8).reshape(-1, 8)

@@ -18,7 +18,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 CACHE_BYTES = 32 * 1024 * 1024
 
-_STRINGS_PER_CALL = 512
+_STRINGS_PER_CALL = 64
 _SENTENCE = 64
 _MODEL_EXTRAS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
 # In UTF-8, the last byte but one of every white space character beyond ASCII is one of these.
@@ -38,7 +38,7 @@ class BatchTokenizer:
         settings = json.loads(self._tokenizer.to_str())
         self._can_cut = _is_plain_byte_level(settings)
         self._token_bytes = _token_bytes(settings) if self._can_cut else None
-        self._cache = self._encode(pa.array([], pa.string()))
+        self._cache = [self._encode(pa.array([], pa.string()))]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         texts = texts.cast(pa.string())
@@ -50,17 +50,28 @@ class BatchTokenizer:
         return pa.ListArray.from_arrays(ids.offsets.take(first_chunks), ids.values)
 
     def _encode_cached(self, chunks: pa.Array) -> pa.ListArray:
-        """The chunks just used move to the front of the cache, and the longest unused drop out."""
-        is_used = pc.is_in(self._cache["string"], chunks)
-        hits = self._cache.filter(is_used)
+        """The chunks just used become the cache's newest batch, and its oldest batches drop out."""
+        hits = self._take_from_cache(chunks)
         misses = chunks.filter(pc.invert(pc.is_in(chunks, hits["string"])))
         is_word = pc.match_substring_regex(misses, r"^ \pL+$")
         words, others = misses.filter(is_word), misses.filter(pc.invert(is_word))
         used = pa.concat_batches([hits, self._encode_words(words), self._encode(others)])
-        cache = pa.concat_batches([used, self._cache.filter(pc.invert(is_used))])
-        self._cache = cache[: len(cache) * CACHE_BYTES // max(cache.nbytes, CACHE_BYTES)]
+        self._cache = [batch for batch in self._cache if len(batch)] + [used]
+        while len(self._cache) > 1 and sum(batch.nbytes for batch in self._cache) > CACHE_BYTES:
+            del self._cache[0]
         return used["ids"].take(pc.index_in(chunks, used["string"]))
 
+    def _take_from_cache(self, chunks: pa.Array) -> pa.RecordBatch:
+        """Remove and return the entries of ``chunks``, copying only one batch at a time."""
+        cached = pa.chunked_array([batch["string"] for batch in self._cache])
+        wanted, hits = pc.is_in(cached, chunks).to_numpy(), []
+        del cached
+        for number, batch in enumerate(self._cache):
+            is_hit, wanted = np.split(wanted, [len(batch)])
+            hits.append(batch.filter(is_hit))
+            self._cache[number] = batch.filter(~is_hit)
+        return pa.concat_batches(hits)
+
     def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
         """Words are tokenized in sentences, which is faster, and found again by their lengths."""
         sentences = pa.ListArray.from_arrays([*range(0, len(words), _SENTENCE), len(words)], words)
