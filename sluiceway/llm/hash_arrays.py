@@ -12,6 +12,7 @@ operating system keeps only the pages in use.
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from sluiceway.storage import create_file, open_store
 _WORD = np.dtype("<u8")
 # A process may have only so many mappings.
 _MAX_MAPPED = 8192
+_WORTH_GUESSING = 256
 
 
 def by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -67,7 +69,7 @@ class HashArrays:
             if len(entries):
                 bits, wanted = _row_bits(len(rows)), ascending[places]
                 keys = hashes[wanted] >> bits << bits
-                row = entries[np.minimum(np.searchsorted(entries, keys), len(entries) - 1)] ^ keys
+                row = entries.take(_search(entries, keys), mode="clip") ^ keys
                 hit = row < len(rows)
                 found[wanted[hit]] = rows.take(row[hit].view(np.int64), axis=0)
         return found
@@ -96,6 +98,26 @@ class HashArrays:
         return self._mapped[shard]
 
 
+def _search(entries: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """``np.searchsorted``, with few misses of the processor's cache.
+
+    Hashes are spread evenly, so a key's distance from an entry tells how many places lie between
+    them. Three such guesses end close by, and only the few keys that do not are searched in full.
+    """
+    if len(keys) < _WORTH_GUESSING:
+        return np.searchsorted(entries, keys)
+    entry_at, places_per_unit = partial(entries.take, mode="clip"), len(entries) / 2**64
+    place = (keys * places_per_unit).astype(np.int64)
+    for _ in range(3):
+        place += ((keys - entry_at(place)).view(np.int64) * places_per_unit).astype(np.int64)
+    place -= 8
+    for step in (8, 4, 2, 1):
+        place += step * (entry_at(place + (step - 1)) < keys)
+    missed = np.flatnonzero((entry_at(place) < keys) | (entry_at(place - 1) >= keys))
+    place[missed] = np.searchsorted(entries, keys[missed])
+    return place
+
+
 def _row_bits(rows: int) -> int:
     return max(rows - 1, 0).bit_length()
 

@@ -87,7 +87,10 @@ class LanguageModel:
         context = np.array([[0, total, total - once, twice, distinct - once - twice]])
         probability = np.full(len(tokens.index), 1 / (self.words["distinct"] + 1))
         for order, (table, summary) in enumerate(zip(self.tables.grams, self.grams), 1):
-            counts = table.look_up(hash_rows(columns[-order:]))
+            if order == 1:
+                counts = table.look_up(hash_rows([numbers])).take(tokens.index, axis=0)
+            else:
+                counts = table.look_up(hash_rows(columns[-order:]))
             discount = np.array([0, *discounts(summary)])
             own = counts[:, COUNT] - discount[np.minimum(counts[:, COUNT], 3)]
             total = context[:, TOTAL]

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from sluiceway.llm.batches import hash_rows, hash_strings, split_words, text_slices
 from sluiceway.llm.count_blocks import BLOCKS, BLOCKS_SQL, Columns, deal, totals
 from sluiceway.llm.hash_arrays import HashArrays
-from sluiceway.workspace import releasing_shuffles, spool
+from sluiceway.workspace import own_scratch, releasing_shuffles, spool
 
 # The number of the padding before a text. An unknown token has 0, and counted ones have more.
 START = 1
@@ -107,7 +107,7 @@ def count_ngrams(texts: DataFrame, folder: str, order: int, shards: int) -> str:
             .applyInArrow(lambda rows: store(rows["shard"][0].as_py(), rows), BLOCKS_SQL)
         )
 
-    with releasing_shuffles(spark):
+    with releasing_shuffles(spark), own_scratch(spark):
         per_shard(from_texts(partial(_count_words, shards)), partial(_store_words, tables)).count()
         tables.vocabulary.distribute(spark)
         blocks = from_texts(partial(_count_grams, tables))
