@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.evaluation import computed_once, let
-from sluiceway.llm.batches import row_ranges, struct_of, use_small_batches
+from sluiceway.llm.batches import releasing_memory, row_ranges, struct_of, use_small_batches
 from sluiceway.llm.corpus import most_frequent, unwrap, whole_text, wrap
 from sluiceway.workspace import spool
 
@@ -61,7 +61,7 @@ def encode_documents(
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a rank for each single byte")
-    use_small_batches(docs.sparkSession, 16)
+    use_small_batches(docs.sparkSession, 8)
     words = F.regexp_extract_all(whole_text(), F.lit(f"(?U){pattern}"), 0)
     context, literal = docs.sparkSession.sparkContext, _rank_map(ranks)
     shared_ranks = context.broadcast(dict(ranks))
@@ -69,7 +69,7 @@ def encode_documents(
     dictionary = context.broadcast(_fold_all(frequent, shared_ranks, literal))
 
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in releasing_memory(batches):
             for rows in row_ranges(pc.list_value_length(batch).to_numpy(), _WORDS_AT_ONCE):
                 yield _known_runs(batch[rows], dictionary.value, shared_ranks.value)
 
