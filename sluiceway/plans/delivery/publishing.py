@@ -8,13 +8,13 @@ from pyspark.sql.types import StructType
 
 from sluiceway import schemas
 from sluiceway.clock import DEFAULT_RUN, RunTime
-from sluiceway.functions.delimited import split_record, stored_bytes
+from sluiceway.functions.delimited import encode_record, stored_bytes
 from sluiceway.operators.tenants import Tenants
 from sluiceway.plans.exports.snapshots import export_mailing_list
 from sluiceway.sinks.archive import publish_files
 from sluiceway.sinks.delimited import write_delimited
 from sluiceway.sources.delivered import DeliveredFiles, read_delivered
-from sluiceway.sources.record_blocks import list_files, read_records
+from sluiceway.sources.record_blocks import list_files
 from sluiceway.sources.tables import read_table
 from sluiceway.vendors import CAMPAIGN_VENDOR, MAIN_VENDOR
 from sluiceway.workspace import new_output
@@ -98,11 +98,8 @@ def publish_single_files(
 def encode_delimited_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the raw prospects in the delivery format, and return the records as stored."""
+    """Write the raw prospects in the delivery format, and return the records and their sizes."""
     rows = read_table(spark, data_dir, "prospects")
-    folder = output_dir or new_output(spark, "records")
-    write_delimited(rows, folder)
-    tenant = split_record(F.col("record"))[rows.columns.index("fi_id")].cast("bigint")
-    return read_records(list_files(spark, folder)).select(
-        tenant.alias("fi_id"), "record", stored_bytes("record").alias("byte_count")
-    )
+    write_delimited(rows, output_dir or new_output(spark, "records"))
+    records = rows.select("fi_id", encode_record(rows.schema).alias("record"))
+    return records.withColumn("byte_count", stored_bytes("record"))
