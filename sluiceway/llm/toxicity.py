@@ -1,10 +1,11 @@
 """Toxicity scoring with a classifier chain over the categories.
 
 The features are a text's words and their first letters, which catch a stem whatever its ending.
-Spark counts them over all labelled texts and keeps those that mark a category most clearly. The
-chain is fitted on a bounded sample of rows of those features, and then applied to every document.
+Spark counts them over all labelled texts, and every one that marks a category is hashed into a
+vector of bounded width. The chain is fitted on those vectors, and then applied to every document.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 
 from sluiceway.llm.batches import (
     bare,
-    find_sorted,
     hash_rows,
     hash_strings,
     row_slices,
@@ -28,7 +28,7 @@ from sluiceway.llm.batches import (
     struct_of,
     text_udf,
 )
-from sluiceway.llm.classifier_chain import SparseRows, fit_chain, predict_chain
+from sluiceway.llm.classifier_chain import Map, SparseRows, fit_chain, predict_chain
 from sluiceway.llm.corpus import whole_text
 from sluiceway.workspace import releasing_shuffles, spool
 
@@ -41,9 +41,10 @@ SEED_WORDS = {
 OTHER_CATEGORY = "other_abuse"
 OVERALL = "toxic"
 
+# The size of one fit. More labelled rows than this are fitted in parts.
 MAX_TRAINING_ROWS = 100_000
 MAX_TRAINING_ENTRIES = 4_000_000
-MAX_FEATURES = 2_000
+COLUMN_BITS = 20
 FOLDS = 5
 PENALTY = 0.1
 
@@ -55,12 +56,34 @@ _MIN_ODDS_RATIO = 8.0
 _MAX_COUNT = 4
 
 
+@dataclass(frozen=True)
+class FeatureColumns:
+    """The lowest and the highest hash of the markers in each column, in ascending order.
+
+    Markers whose hashes begin with the same ``COLUMN_BITS`` bits share a column, so any number of
+    them fits. Another feature is taken for a marker only if its hash lies between two such.
+    """
+
+    low: np.ndarray
+    high: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.low)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The column of each hash, or -1."""
+        if not len(self):
+            return np.full(len(hashes), -1)
+        column = np.minimum(np.searchsorted(self.high, hashes), len(self) - 1)
+        return np.where((self.low[column] <= hashes) & (hashes <= self.high[column]), column, -1)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The categories in chain order, the sorted hashes of the features, and each link's weights."""
+    """The categories in chain order, the columns of the features, and each link's weights."""
 
     categories: Sequence[str]
-    features: np.ndarray
+    features: FeatureColumns
     chain: Sequence[np.ndarray]
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
@@ -91,16 +114,15 @@ def train_toxicity_model(
     labelled: DataFrame,
     categories: Sequence[str],
     max_rows: int = MAX_TRAINING_ROWS,
-    max_features: int = MAX_FEATURES,
     folds: int = FOLDS,
 ) -> ToxicityModel:
     """Learn a chain from rows with a ``text`` and a 0/1 or boolean column per category.
 
     A null label is unknown, and the row is left out of that category's model. Rows with the same
     text count once, with the highest of their labels, so a copy never lands in another fold.
-    Features are chosen from all rows. The weights are fitted on at most ``max_rows``, picked by a
-    hash of the text, and on fewer if those would have over ``MAX_TRAINING_ENTRIES`` features in
-    all. Without any labelled row, the model gives every text probability 0.
+    Features and weights are learned from all rows. Beyond ``max_rows`` rows, or
+    ``MAX_TRAINING_ENTRIES`` features in all, a hash of the text deals the rows into parts of about
+    that size, whose weights are averaged. Without any labelled row, every text gets probability 0.
     """
     names = [f"label_{number}" for number in range(len(categories))]
     with releasing_shuffles(labelled.sparkSession):
@@ -110,20 +132,18 @@ def train_toxicity_model(
             .dropna(how="all", subset=names),
             "labelled-texts",
         )
-        features = _select_features(examples, names, max_features)
-    sample = _sample_feature_rows(examples, names, features, max_rows)
-    if not len(sample):
+        features = _select_features(examples, names)
+    rows = _training_rows(examples, names, features)
+    count, size = rows.agg(F.count("*"), F.sum(F.size("entries"))).first()
+    if not count:
         return ToxicityModel(categories, features, [])
 
-    entries = sample["entries"].combine_chunks()
-    rows = SparseRows(
-        (len(sample), len(features) + 1),
-        pc.list_parent_indices(entries).to_numpy(),
-        *(field.to_numpy() for field in entries.flatten().flatten()),
-    )
-    labels = np.column_stack([sample[name].to_numpy() for name in names])
-    fold = sample["draw"].to_numpy() % folds
-    chain = fit_chain(rows, labels, fold, PENALTY, partial(_as_tasks, labelled.sparkSession))
+    parts = math.ceil(max(count / max_rows, size / MAX_TRAINING_ENTRIES))
+    fit = partial(_fit, labels=names, width=len(features) + 1, folds=folds, parts=parts)
+    if parts == 1:
+        chain = fit(rows.toArrow(), each=partial(_as_tasks, labelled.sparkSession))
+    else:
+        chain = _fit_in_parts(rows, fit, parts, len(features) + 1, len(names))
     return ToxicityModel(categories, features, chain)
 
 
@@ -140,6 +160,51 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     return docs.withColumns({**probabilities, OVERALL: found[model.categories[-1]] >= threshold})
 
 
+def _fit(
+    rows: pa.Table, labels: Sequence[str], width: int, folds: int, parts: int, each: Map = map
+) -> list[np.ndarray]:
+    """The chain for one of ``parts`` shares of the rows, under the same share of the penalty."""
+    rows = rows.sort_by("draw")
+    entries = rows["entries"].combine_chunks()
+    inputs = SparseRows(
+        (len(rows), width),
+        pc.list_parent_indices(entries).to_numpy(),
+        *(field.to_numpy() for field in entries.flatten().flatten()),
+    )
+    known = np.column_stack([rows[name].to_numpy() for name in labels])
+    return fit_chain(inputs, known, rows["draw"].to_numpy() % folds, PENALTY / parts, each)
+
+
+def _fit_in_parts(
+    rows: DataFrame, fit: Callable[[pa.Table], list], parts: int, width: int, links: int
+) -> list[np.ndarray]:
+    """Fit a chain to each part in a task, and average every weight over the parts that learned it.
+
+    A part that never met a feature leaves its weight at 0, which must not water down the others'.
+    """
+
+    def learned(part: pa.Table) -> pa.Table:
+        found = []
+        for link, weights in enumerate(fit(part)):
+            at = np.flatnonzero(weights)
+            found.append(pa.table({"link": np.full_like(at, link), "at": at, "value": weights[at]}))
+        return pa.concat_tables(found)
+
+    means = (
+        rows.withColumn("part", F.pmod(F.xxhash64("draw"), F.lit(parts)))
+        .repartition(parts, "part")
+        .groupBy("part")
+        .applyInArrow(learned, "link bigint, at bigint, value double")
+        .groupBy("link", "at")
+        .agg(F.avg("value"))
+        .toArrow()
+    )
+    link, at, value = (column.to_numpy() for column in means.columns)
+    chain = np.zeros((links, width + links))
+    chain[link, at] = value
+    return [weights[: width + 1 + earlier] for earlier, weights in enumerate(chain)]
+
+
 def _as_tasks(spark: SparkSession, fit: Callable[[int], np.ndarray], folds: range) -> list:
     """Each fold's weights, from a task of its own."""
     shared = share(spark, fit)
@@ -148,13 +213,13 @@ def _as_tasks(spark: SparkSession, fit: Callable[[int], np.ndarray], folds: rang
         return pa.array([shared.value(number) for number in numbers.to_pylist()])
 
     tasks = spark.range(len(folds), numPartitions=len(folds))
-    fitted = tasks.select("id", F.arrow_udf(run, "array<double>")("id")).collect()
+    fitted = tasks.withColumn("weights", F.arrow_udf(run, "array<double>")("id")).toArrow()
     shared.unpersist()
-    return [np.array(weights) for _, weights in sorted(fitted)]
+    return [weights.values.to_numpy() for weights in fitted.sort_by("id")["weights"]]
 
 
-def _select_features(examples: DataFrame, labels: Sequence[str], limit: int) -> np.ndarray:
-    """The features that texts of some category have most clearly more often than other texts."""
+def _select_features(examples: DataFrame, labels: Sequence[str]) -> FeatureColumns:
+    """All the features that texts of some category have far more often than other texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches):
@@ -179,10 +244,11 @@ def _select_features(examples: DataFrame, labels: Sequence[str], limit: int) ->
         .agg(*[F.sum(name).alias(name) for name in summed])
         .select("feature", F.greatest(F.lit(0.0), *evidence).alias("evidence"))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(limit)
+        .groupBy(F.shiftright("feature", 64 - COLUMN_BITS).alias("column"))
+        .agg(F.min("feature").alias("low"), F.max("feature").alias("high"))
+        .drop("column")
     )
-    return np.sort(np.array([row["feature"] for row in chosen.collect()], np.int64))
+    return FeatureColumns(*(field.to_numpy() for field in chosen.toArrow().sort_by("low").columns))
 
 
 def _evidence(both: Column, with_feature: Column, positives: float, texts: int) -> Column:
@@ -198,37 +264,39 @@ def _evidence(both: Column, with_feature: Column, positives: float, texts: int)
     return F.when(is_marker, 2 * (cells - margins)).otherwise(0.0)
 
 
-def _sample_feature_rows(
-    examples: DataFrame, labels: Sequence[str], features: np.ndarray, max_rows: int
-) -> pa.Table:
+def _training_rows(
+    examples: DataFrame, labels: Sequence[str], features: FeatureColumns
+) -> DataFrame:
+    shared = share(examples.sparkSession, features)
+
     def entries_of(texts: pa.Array) -> pa.ListArray:
-        rows = _feature_rows(texts, features)
+        rows = _feature_rows(texts, shared.value)
         order = np.argsort(rows.row, kind="stable")
         entries = struct_of({"column": rows.column[order], "value": rows.value[order]})
         return pa.ListArray.from_arrays([*run_starts(rows.row[order]), len(order)], entries)
 
     entries = text_udf(entries_of, "array<struct<column: bigint, value: double>>")("text")
-    draws = 1 << 40
-    draw = F.pmod(F.xxhash64("text"), F.lit(draws))
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
     rows = spool(examples.select(draw.alias("draw"), entries.alias("entries"), *labels), "features")
-    count, size = rows.agg(F.count("*"), F.sum(F.size("entries"))).first()
-    taken = min(max_rows / (count or 1), MAX_TRAINING_ENTRIES / (size or 1), 1)
-    return rows.where(F.col("draw") < taken * draws).toArrow().sort_by("draw")[:max_rows]
+    shared.unpersist()
+    return rows
 
 
-def _feature_rows(texts: pa.Array, features: np.ndarray) -> SparseRows:
+def _feature_rows(texts: pa.Array, features: FeatureColumns) -> SparseRows:
     """A column for each known feature's count, and a last one for the length of the text."""
     _, feature, text, count = _count_features(texts, features)
     rows = SparseRows((len(texts), len(features)), text, feature, np.minimum(count, _MAX_COUNT))
     return rows.with_column(np.sqrt(pc.binary_length(texts).to_numpy() / 1000))
 
 
-def _count_features(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """The sorted hashes of all or the ``known`` features; then feature, text and count."""
+def _count_features(texts: pa.Array, known: FeatureColumns | None = None) -> tuple:
+    """The sorted hashes of all features, or the ``known`` ones; then feature, text and count."""
     words = split_words(texts)
     word, hashes = _word_features(bare(words.distinct))
-    known = np.unique(hashes) if known is None else known
-    feature = find_sorted(known, hashes)
+    if known is None:
+        known, feature = np.unique(hashes, return_inverse=True)
+    else:
+        feature = known.find(hashes)
     word, feature = word[feature >= 0], feature[feature >= 0]
 
     offsets = np.searchsorted(word, np.arange(len(words.distinct) + 1))

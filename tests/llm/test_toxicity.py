@@ -1,8 +1,10 @@
 """The abusive texts in this file are made up for the tests."""
 
 import random
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +46,31 @@ def test_categories_of_unseen_texts(spark, labelled, max_rows):
         assert likely == ([category] if category else [])
 
 
+def test_near_copies_of_a_long_toxic_text_push_out_no_other_marker(spark):
+    draw = random.Random(6)
+    long_text = " ".join("".join(draw.choices("bcdfhjpqvwyz", k=8)) for _ in range(800))
+    rows = [(text, int(category is not None)) for text, category in map(example, range(400))]
+    rows += [(f"{long_text} {number}", 1) for number in range(100)]
+    labelled = spark.createDataFrame(rows, "text string, abuse int")
+    model = toxicity.train_toxicity_model(labelled, ["abuse"])
+    texts, categories = zip(*map(example, range(400, 500)))
+    flagged = model.predict(pa.array(texts)).field("abuse").to_numpy() >= 0.5
+    assert flagged.tolist() == [category is not None for category in categories]
+
+
+def test_every_marker_counts_when_columns_are_shared_and_rows_come_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "COLUMN_BITS", 4)
+    words = [f"q{letter}" for letter in "abcdefghijklmnopqrst"]
+    rows = [(word + "!" * marks, 1) for word in words for marks in range(10)]
+    # The clean texts have no words, since in so few columns any word might pass for a marker.
+    rows += [("".join(marks), 0) for marks in product(".,;:", repeat=5)]
+    labelled = spark.createDataFrame(rows, "text string, abuse int")
+    model = toxicity.train_toxicity_model(labelled, ["abuse"], max_rows=100)
+    assert len(model.features) <= 16
+    flagged = model.predict(pa.array([*words, ""])).field("abuse").to_numpy() >= 0.5
+    assert flagged.tolist() == [True] * len(words) + [False]
+
+
 def test_odd_rows_are_scored_and_clean(docs, rows, labelled):
     scored = toxicity.score_toxicity(docs, toxicity.train_toxicity_model(*labelled)).collect()
     assert [row["toxic"] for row in scored] == [False] * len(rows)
