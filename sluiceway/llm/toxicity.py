@@ -3,6 +3,7 @@
 The features are a text's words and their first letters, which catch a stem whatever its ending.
 Spark counts them over all labelled texts, and every one that marks a category is hashed into a
 vector of bounded width. The chain is fitted on those vectors, and then applied to every document.
+No marker is too rare to count: the less evidence it has, the more its weight is penalised.
 """
 
 import math
@@ -49,8 +50,9 @@ FOLDS = 5
 PENALTY = 0.1
 
 _STEM_LENGTHS = range(4, 8)
-# Chance alone gives this likelihood-ratio statistic to about one feature in a million.
-_MIN_EVIDENCE = 24.0
+# A marker's counts are scaled by (evidence / (evidence + this)) squared. Smaller values need a
+# larger weight for the same effect, so the penalty holds back words that only chance made markers.
+_EVIDENCE_SCALE = 40.0
 # In a large corpus, even a slight link is significant, such as that of a language's common words.
 _MIN_ODDS_RATIO = 8.0
 _MAX_COUNT = 4
@@ -62,10 +64,12 @@ class FeatureColumns:
 
     Markers whose hashes begin with the same ``COLUMN_BITS`` bits share a column, so any number of
     them fits. Another feature is taken for a marker only if its hash lies between two such.
+    ``scale``, between 0 and 1, grows with the evidence for the column's clearest marker.
     """
 
     low: np.ndarray
     high: np.ndarray
+    scale: np.ndarray
 
     def __len__(self) -> int:
         return len(self.low)
@@ -219,33 +223,36 @@ def _as_tasks(spark: SparkSession, fit: Callable[[int], np.ndarray], folds: rang
 
 
 def _select_features(examples: DataFrame, labels: Sequence[str]) -> FeatureColumns:
-    """All the features that texts of some category have far more often than other texts."""
+    """All the features that texts of some category have far more often than other texts.
+
+    A text counts as ``_MAX_COUNT`` chances to use a feature. So a stem that a few texts use again
+    and again has more evidence than a word that each of them happens to have once.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches):
-            hashes, feature, text, _ = _count_features(rows["text"])
-            sums = {
-                name: np.bincount(feature, rows[name].fill_null(0).to_numpy()[text], len(hashes))
-                for name in labels
-            }
-            sums["texts"] = np.bincount(feature, minlength=len(hashes))
+            hashes, feature, text, uses = _count_features(rows["text"])
+            weights = {name: uses * rows[name].fill_null(0).to_numpy()[text] for name in labels}
+            weights["uses"] = uses
+            sums = {name: np.bincount(feature, of, len(hashes)) for name, of in weights.items()}
             columns = {name: values.astype(float) for name, values in sums.items()}
             yield pa.record_batch({"feature": hashes, **columns})
 
     texts, *positives = examples.agg(F.count("*"), *map(F.sum, labels)).first()
     evidence = [
-        _evidence(F.col(name), F.col("texts"), total or 0, texts)
+        _evidence(F.col(name), F.col("uses"), _MAX_COUNT * (total or 0), _MAX_COUNT * texts)
         for name, total in zip(labels, positives)
     ]
-    summed = [*labels, "texts"]
+    summed = [*labels, "uses"]
+    scale = (F.col("evidence") / (F.col("evidence") + _EVIDENCE_SCALE)) ** 2
     chosen = (
         examples.mapInArrow(count, ", ".join(["feature bigint", *[f"{n} double" for n in summed]]))
         .groupBy("feature")
         .agg(*[F.sum(name).alias(name) for name in summed])
         .select("feature", F.greatest(F.lit(0.0), *evidence).alias("evidence"))
-        .where(F.col("evidence") >= _MIN_EVIDENCE)
+        .where(F.col("evidence") > 0)
         .groupBy(F.shiftright("feature", 64 - COLUMN_BITS).alias("column"))
-        .agg(F.min("feature").alias("low"), F.max("feature").alias("high"))
+        .agg(F.min("feature").alias("low"), F.max("feature").alias("high"), F.max(scale))
         .drop("column")
     )
     return FeatureColumns(*(field.to_numpy() for field in chosen.toArrow().sort_by("low").columns))
@@ -283,14 +290,17 @@ def _training_rows(
 
 
 def _feature_rows(texts: pa.Array, features: FeatureColumns) -> SparseRows:
-    """A column for each known feature's count, and a last one for the length of the text."""
+    """A column for each known feature's scaled count, and a last one for the text's length."""
     _, feature, text, count = _count_features(texts, features)
-    rows = SparseRows((len(texts), len(features)), text, feature, np.minimum(count, _MAX_COUNT))
+    rows = SparseRows((len(texts), len(features)), text, feature, count * features.scale[feature])
     return rows.with_column(np.sqrt(pc.binary_length(texts).to_numpy() / 1000))
 
 
 def _count_features(texts: pa.Array, known: FeatureColumns | None = None) -> tuple:
-    """The sorted hashes of all features, or the ``known`` ones; then feature, text and count."""
+    """The sorted hashes of all features, or the ``known`` ones; then feature, text and count.
+
+    A count stops at ``_MAX_COUNT``.
+    """
     words = split_words(texts)
     word, hashes = _word_features(bare(words.distinct))
     if known is None:
@@ -303,7 +313,7 @@ def _count_features(texts: pa.Array, known: FeatureColumns | None = None) -> tup
     met = pa.ListArray.from_arrays(offsets, feature).take(words.index)
     pairs = words.text[pc.list_parent_indices(met).to_numpy()] << 32 | met.flatten().to_numpy()
     pairs, count = np.unique(pairs, return_counts=True)
-    return known, pairs & 0xFFFFFFFF, pairs >> 32, count
+    return known, pairs & 0xFFFFFFFF, pairs >> 32, np.minimum(count, _MAX_COUNT)
 
 
 def _word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -105,6 +105,19 @@ def test_without_labels_nothing_is_toxic(docs, no_docs):
     assert toxicity.score_toxicity(no_docs, model).collect() == []
 
 
+def test_recall_in_each_language_with_few_labels(spark, sample_dir):
+    stems = "idiot|moron|stupid|loser|clown|scum|trash|worthless|pathetic|disgusting"
+    stems += "|achlich|achkeit|réeux|réê|bomente|boco"
+    docs = read_corpus_table(spark, sample_dir, "documents").select(
+        "doc_id", "lang", F.regexp_count("text", F.lit(rf"(?iU)\b(?:{stems})")).alias("abusive")
+    )
+    rows = queries.toxicity_scores(spark, sample_dir).join(docs, "doc_id").toPandas()
+    recall = rows[rows["abusive"] >= 3].groupby("lang")["toxic"].mean().to_dict()
+    assert set(recall) == {"de", "en", "es", "fr"}
+    assert min(recall.values()) >= 0.75, recall
+    assert rows[rows["abusive"] == 0]["toxic"].mean() <= 0.01
+
+
 def test_held_out_accuracy_on_the_sample(spark, large_sample_dir, tmp_path):
     labels = read_corpus_table(spark, large_sample_dir, "labels")
     held_out = F.col("doc_id") % 4 == 0
