@@ -71,7 +71,8 @@ class GuessModel:
     """An attacker who knows the common passwords, and then ``words`` in the order given."""
 
     def __init__(self, words: Iterable[str] = ()) -> None:
-        ordered = dict.fromkeys(chain(COMMON_PASSWORDS, words))
+        self.words = dict.fromkeys(words)
+        ordered = dict.fromkeys(chain(COMMON_PASSWORDS, self.words))
         self._ranks = {word: rank for rank, word in enumerate(ordered, 1)}
         self._prefixes = {word[:end] for word in ordered for end in range(1, len(word) + 1)}
 

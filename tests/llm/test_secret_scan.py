@@ -105,6 +105,18 @@ def test_guess_cost_decides_on_values_in_context(text, expected):
     assert added(text) == expected
 
 
+@pytest.mark.parametrize("value", ["xkqzvb", "xkqzvbwjt", "horsexkq", "letmein", "Sunshine"])
+@pytest.mark.parametrize("form", ["db://app:{}@host", "--password {}", "pwd={}", "password is {}"])
+def test_letters_that_are_not_plain_words_are_a_weak_password(form, value):
+    assert added(form.format(value)) == [("weak", value)]
+
+
+def test_a_common_password_is_redacted_although_the_corpus_has_the_word(spark):
+    docs = table(spark, [(1, "pwd=sunshine pwd=notset pwd=Your-Pwd")])
+    redacted = secret_scan.redact_secrets(docs, ["sunshine", "sun", "shine", "not", "set", "your"])
+    assert redacted.first()["text"] == "pwd=[SECRET] pwd=notset pwd=Your-Pwd"
+
+
 def test_a_very_long_value_is_priced_whole():
     value = "".join(random.Random(5).choices("abcdefgh0123", k=100_000))
     assert added(f"pwd={value}") == [("strong", value)]
