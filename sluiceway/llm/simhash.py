@@ -156,8 +156,8 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, part_size:
         "distinct-fingerprints",
     )
     links = spool(link_fingerprints(distinct, max_distance, part_size).distinct(), "links")
-    # Components are found per tenant, and a corpus is a single one.
-    roots = connected_components(links.withColumn("fi_id", F.lit(0).cast("bigint")))
+    # Components are found per tenant, and a corpus is a single one, which no task may get whole.
+    roots = connected_components(links.withColumn("fi_id", F.lit(0).cast("bigint")), edges_per_task=0)
     grouped = spool(
         distinct.join(roots.selectExpr("node AS fingerprint", "component"), "fingerprint", "left")
         .where(F.col("component").isNotNull() | (F.col("copies") > 1))

@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """Label the nodes of undirected edges ``(fi_id, a, b)``, none of which may be null.
 
     Returns each ``node`` once, with the smallest node of its ``component`` and that component's
-    ``size``. An edge from a node to itself brings in a node that has no ties.
+    ``size``. An edge from a node to itself brings in a node that has no ties. With
+    ``edges_per_task`` 0, every tenant is contracted until no edge remains.
     """
     small, large = _split_by_size(edges.select("fi_id", "a", "b"), edges_per_task)
     solved = _solve_in_tasks(small)
@@ -38,6 +39,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 def _split_by_size(edges: DataFrame, edges_per_task: int) -> tuple[DataFrame, DataFrame | None]:
     """The edges of tenants that fit into a task, and those of the others if there are any."""
+    if not edges_per_task:
+        return edges.limit(0), None if edges.isEmpty() else edges
     counts = edges.groupBy("fi_id").count()
     large = pin(counts.where(F.col("count") > edges_per_task).select("fi_id"))
     if large.isEmpty():

@@ -7,6 +7,7 @@ import xxhash
 
 from sluiceway.llm import queries, simhash
 from sluiceway.llm.corpus import read_corpus_table
+from sluiceway.operators import components
 from tests.llm.samples import assert_extras_unchanged, bag, lowered, prose, table, words_of
 
 
@@ -102,3 +103,16 @@ def test_empty_table(no_docs):
 def test_report_on_the_sample(spark, sample_dir):
     rows = read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     assert bag(queries.simhash_components(spark, sample_dir), "*") == plain_components(rows)
+
+
+def test_links_are_never_gathered_in_one_task(spark, monkeypatch):
+    def refuse(edges):
+        raise AssertionError(f"One task got {len(edges)} links")
+
+    monkeypatch.setattr(components, "_solve_tenant", refuse)
+    rows = [(number, f"{prose(number % 3, 300)} {number}") for number in range(30)]
+    marks = {number: plain_fingerprint(text) for number, text in rows}
+    close = [(a, b) for a in marks for b in marks if (marks[a] ^ marks[b]).bit_count() <= 4]
+    assert any(marks[a] != marks[b] for a, b in close)
+    found = simhash.cluster_near_copies(table(spark, rows)).select("doc_id", "component_id")
+    assert dict(found.collect()) == {n: min(group) for n, group in groups_of(marks, close).items()}
