@@ -25,7 +25,7 @@ def plain_base_spans(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *found.span(group))
+        (kind, *found.span())
         for kind, pattern, group, least in kinds
         for found in re.finditer(pattern, text or "")
         if len(found[group]) >= least
@@ -54,6 +54,21 @@ def test_base_spans_equal_the_plain_patterns(spark, rows):
     assert_extras_unchanged(found, "secrets")
 
 
+def test_an_assignment_is_reported_from_its_name_and_only_its_value_is_redacted(spark):
+    # The hexadecimal run of the second text ends with the first letter of the name.
+    docs = table(spark, [(1, 'é😀 Token: "xxxxxx" token=short'), (2, f"{'0' * 23}apikey=xxxxxx")])
+    found = secret_scan.scan_secrets(docs).orderBy("doc_id").collect()
+    assert [[span[:3] for span in row["secrets"]] for row in found] == [
+        [("assign", 3, 17)],
+        [("hex", 0, 24), ("assign", 23, 36)],
+    ]
+    redacted = secret_scan.redact_secrets(docs).orderBy("doc_id").collect()
+    assert [row["text"] for row in redacted] == [
+        'é😀 Token: "[SECRET]" token=short',
+        "[SECRET]pikey=[SECRET]",
+    ]
+
+
 @pytest.mark.parametrize(
     ("value", "kinds"),
     [
