@@ -1,5 +1,7 @@
 """Keeping a warehouse table in step with the dated archive, without reading it all again."""
 
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluiceway import storage
+from sluiceway.functions.dates import day_literal
 from sluiceway.operators.grouping import greatest_row
 from sluiceway.plans.delivery.publishing import MAILING_LISTS, DailyFiles
 from sluiceway.sinks.merged import MergedTable
@@ -15,18 +18,22 @@ from sluiceway.sources.delivered import parse_records
 from sluiceway.sources.record_blocks import read_records
 from sluiceway.workspace import new_output, spool
 
-_FILE = ("vendor", "file_date", "fi_id")
+_DAY = ("vendor", "file_date")
+_FILE = (*_DAY, "fi_id")
 _VERSION = ("length", "modified")
 _FROM_THE_LOAD = "fi_id bigint, vendor string, file_date date, loaded_in_run int"
 
 
 @dataclass(frozen=True)
 class ArchiveTable:
-    """The records of one dataset's daily files, with a partition per file, and a ledger of files.
+    """The records of one dataset's daily files, with a partition per day, and a ledger of files.
 
-    A file counts as changed if its size or modification time is not the one in the ledger. The
-    ledger is written last, and loading a file replaces its partition, so a run that was interrupted
-    can simply be repeated.
+    A file counts as changed if its size or modification time is not the one in the ledger. A day
+    with changed files is rewritten from those and from the stored rows of its other files. Spark
+    keeps track of every partition in the application, so one per file would outgrow it.
+
+    The rows that stay are backed up first and the ledger is written last, so a run that was
+    interrupted can simply be repeated. Only such a run leaves its ``backup-*`` folder behind.
     """
 
     spark: SparkSession
@@ -36,21 +43,19 @@ class ArchiveTable:
     def load(self, archive: str) -> DataFrame:
         """Load the files that are new or were replaced, and list them. No other file is opened."""
         ledger = self._ledger()
+        run = ledger.next_batch() + 1
         listed = self.dataset.list(self.spark, archive)
-        changed = spool(listed.join(ledger.read(), [*_FILE, *_VERSION], "left_anti"), "files")
-        if changed.isEmpty():
+        changed = spool(_without(listed, ledger.read(), [*_FILE, *_VERSION]), "files")
+        left_behind = storage.last_match(self.spark, f"{self.path}/backup-{run}-*")
+        if changed.isEmpty() and not left_behind:
             return changed
 
-        run = F.lit(ledger.next_batch() + 1)
-        records = parse_records(read_records(changed), self.dataset.layout)
-        records = records.withColumns({**self.dataset.place_of("file"), "loaded_in_run": run})
-        replace_partitions(
-            records.drop("file", "record"),
-            f"{self.path}/records",
-            _FILE,
-            scope=lambda table: table.join(changed, list(_FILE), "left_semi"),
-        )
-        ledger.merge(changed.withColumn("loaded_in_run", run))
+        own_backup = f"{self.path}/backup-{run}-{uuid.uuid4().hex}"
+        self._rewrite_days(changed, run, left_behind or own_backup)
+        ledger.merge(changed.withColumn("loaded_in_run", F.lit(run)))
+        if not left_behind:
+            file_system, location = storage.locate(self.spark, own_backup)
+            file_system.delete(location, True)
         return changed
 
     def rows(self) -> DataFrame:
@@ -63,6 +68,32 @@ class ArchiveTable:
         """The records that were set aside, as ``bad_record``."""
         return self._stored().where(F.col("bad_record").isNotNull()).drop("fields")
 
+    def _rewrite_days(self, changed: DataFrame, run: int, backup_path: str) -> None:
+        """Spark removes a partition before it moves the new one in, hence the backup."""
+        stored = self._stored()
+        backup = MergedTable(self.spark, backup_path, stored.schema)
+        is_repeat = backup.next_batch() > 0
+        at_hand = changed.select(*_FILE).union(backup.read().select(*_FILE).distinct())
+        days = at_hand.select("file_date")
+        if stored.columns[-1] == "fi_id":
+            # Partition columns come last. A table with a partition per file is converted whole.
+            days = days.union(stored.select("file_date"))
+        on_days = F.col("file_date").isin([day_literal(d) for (d,) in days.distinct().collect()])
+
+        backup.merge(_without(stored.where(on_days), at_hand, _FILE))
+        kept = _without(backup.read(), changed, _FILE) if is_repeat else backup.read()
+        loaded = (
+            parse_records(read_records(changed), self.dataset.layout)
+            .withColumns({**self.dataset.place_of("file"), "loaded_in_run": F.lit(run)})
+            .drop("file", "record")
+        )
+        replace_partitions(
+            loaded.unionByName(kept),
+            f"{self.path}/records",
+            _DAY,
+            scope=lambda table: table.where(on_days),
+        )
+
     def _stored(self) -> DataFrame:
         schema = StructType.fromDDL(f"{_FROM_THE_LOAD}, bad_record string")
         folders = [path for path in [f"{self.path}/records"] if storage.exists(self.spark, path)]
@@ -77,6 +108,11 @@ class ArchiveTable:
         )
 
 
+def _without(rows: DataFrame, files: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A list of files compresses so well that Spark would broadcast even a very long one."""
+    return rows.join(files.select(*on).hint("merge"), list(on), "left_anti")
+
+
 def load_archived_lists(
     spark: SparkSession, data_dir: str, archive: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -13,8 +13,9 @@ from sluiceway.operators.tenants import Tenants
 from sluiceway.plans.exports.snapshots import export_mailing_list
 from sluiceway.sinks.archive import publish_files
 from sluiceway.sinks.delimited import write_delimited
-from sluiceway.sources.delivered import DeliveredFiles, read_delivered
-from sluiceway.sources.record_blocks import list_files
+from sluiceway.sources.delivered import DeliveredFiles, parse_records
+from sluiceway.sources.listing import find_files
+from sluiceway.sources.record_blocks import read_records
 from sluiceway.sources.tables import read_table
 from sluiceway.vendors import CAMPAIGN_VENDOR, MAIN_VENDOR
 from sluiceway.workspace import new_output
@@ -45,11 +46,12 @@ class DailyFiles:
 
     def read(self, spark: SparkSession, archive: str, run: RunTime) -> DeliveredFiles:
         """All tenants' files of the run day."""
-        return read_delivered(spark, f"{archive}/{self._path('*', run.day)}", self.layout)
+        records = read_records(find_files(spark, archive, self._path("*", run.day)))
+        return DeliveredFiles(parse_records(records, self.layout).drop("record"))
 
     def list(self, spark: SparkSession, archive: str) -> DataFrame:
         """The files of all tenants and days, with their places. No file is opened."""
-        files = list_files(spark, f"{archive}/{self._path('*', '????-??-??')}")
+        files = find_files(spark, archive, self._path("*", "????-??-??"))
         return files.withColumns(self.place_of("path")).dropna()
 
     def place_of(self, file: str) -> dict[str, Column]:

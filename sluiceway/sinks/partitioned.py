@@ -37,7 +37,7 @@ def replace_partitions(
     )
     if old_files is not None:
         # Spark replaces only partitions that get rows, so those that still have old files got none.
-        stale = files_in_scope().join(old_files, "file_path", "left_semi")
+        stale = files_in_scope().join(old_files.hint("merge"), "file_path", "left_semi")
         folders = stale.select(F.regexp_replace("file_path", "/[^/]*$", "")).distinct()
         nothing = spark.createDataFrame([], rows.drop(*partition_by).schema).coalesce(1)
         for (folder,) in spool(folders.toDF("folder"), "emptied").toLocalIterator():

@@ -1,19 +1,30 @@
 """Loading from the archive step by step, and purging it."""
 
+import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from sluiceway.clock import DEFAULT_RUN
+from sluiceway.plans.delivery import increments
 from sluiceway.plans.delivery.expiry import purge_prospect_files
 from sluiceway.plans.delivery.increments import ArchiveTable, load_archived_lists
 from sluiceway.plans.delivery.publishing import MAILING_LISTS, PROSPECTS
 from sluiceway.plans.exports.extracts import prospect_layout
 from sluiceway.sinks.merged import MergedTable
+from sluiceway.sources.record_blocks import list_files
 from tests.tables import files_in, frame, values
 
 
+def put_list(archive: Path, tenant: object, day: int, *keys: str) -> None:
+    folder = archive / f"reservoir/mailing_list/{tenant}/vendor_livetech/2024-02-{day}"
+    folder.mkdir(parents=True, exist_ok=True)
+    records = "".join(f"{key}\x1f\x1f{tenant}\x1f\r\n" for key in keys)
+    (folder / "mailing_list.txt").write_bytes(records.encode())
+
+
 def test_only_changed_files_are_loaded_and_a_stopped_run_can_be_repeated(
     spark, tmp_path, monkeypatch
 ):
@@ -50,6 +61,74 @@ def test_only_changed_files_are_loaded_and_a_stopped_run_can_be_repeated(
     assert table.load(str(archive)).isEmpty() and files_in(tmp_path / "table") == stored
 
 
+def test_listing_takes_no_task_per_file_and_the_table_no_folder_per_file(spark, tmp_path):
+    archive, context = tmp_path / "an archive", spark.sparkContext
+    tenants = range(10 * context.defaultParallelism + 40)
+    for tenant in tenants:
+        put_list(archive, tenant, 15, "member")
+    put_list(archive, 1, 14)
+    put_list(archive, "lookalike", 15, "member")
+    (archive / "reservoir/mailing_list/notes.txt").write_text("not a tenant")
+
+    context.addJobTag("listing")
+    try:
+        listed = values(MAILING_LISTS.list(spark, str(archive)), "path", "length", "modified")
+    finally:
+        context.removeJobTag("listing")
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, context._jsc.sc().statusTracker().getJobIdsForTag("listing"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert 0 < sum(stage.numTasks for stage in stages if stage) < len(tenants)
+    by_spark = list_files(spark, f"{archive}/reservoir/mailing_list/[0-9]*/*/*/*")
+    assert listed == values(by_spark, "path", "length", "modified")
+
+    rows = load_archived_lists(spark, "", str(archive), f"{tmp_path}/table")
+    assert sorted(row.fi_id for row in rows.collect()) == list(tenants)
+    assert len({Path(file).parent for file in rows.inputFiles()}) == 1
+    assert {folder.name for folder in (tmp_path / "table").iterdir()} == {"ledger", "records"}
+
+
+def test_a_run_stopped_while_it_swaps_a_day_loses_no_other_tenant(spark, tmp_path, monkeypatch):
+    archive, table = tmp_path / "archive", ArchiveTable(spark, f"{tmp_path}/table", MAILING_LISTS)
+    for tenant in (1, 2, 3):
+        put_list(archive, tenant, 15, "old", "old")
+    table.load(str(archive))
+
+    def stop_halfway(*_, **__) -> None:
+        shutil.rmtree(tmp_path / "table/records/vendor=livetech/file_date=2024-02-15")
+        raise InterruptedError
+
+    put_list(archive, 1, 15, "new")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(increments, "replace_partitions", stop_halfway)
+        table.load(str(archive))
+    put_list(archive, 2, 15, "newer")
+    assert values(table.load(str(archive)), "fi_id", "vendor") == [(1, "livetech"), (2, "livetech")]
+    assert values(table.rows(), "fi_id", "customer_key", "loaded_in_run") == [
+        (1, "new", 2),
+        (2, "newer", 2),
+        *[(3, "old", 1)] * 2,
+    ]
+
+
+def test_a_table_with_a_partition_per_file_is_converted(spark, tmp_path):
+    archive, table = tmp_path / "archive", ArchiveTable(spark, f"{tmp_path}/table", MAILING_LISTS)
+    put_list(archive, 1, 14, "first")
+    put_list(archive, 1, 15, "second")
+    table.load(str(archive))
+    records = spark.read.parquet(f"{table.path}/records").localCheckpoint()
+    records.write.parquet(f"{table.path}/records", "overwrite", ["vendor", "file_date", "fi_id"])
+
+    put_list(archive, 2, 15, "third")
+    table.load(str(archive))
+    assert values(table.rows(), "fi_id", "customer_key", "loaded_in_run") == [
+        (1, "first", 1),
+        (1, "second", 1),
+        (2, "third", 2),
+    ]
+    assert not list(tmp_path.rglob("fi_id=*"))
+
+
 def test_a_purge_rewrites_only_files_with_expired_records_and_deletes_none(spark, tmp_path):
     past, today = "2024-02-14", "2024-02-15"
     ends = {1: [today, None], 2: [past, today, past], 3: [past], 4: [past, None]}
