@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -19,7 +19,12 @@ from pyspark.sql import functions as F
 from sluiceway import storage
 from sluiceway.operators.tenants import TENANT_ID_PATTERN, MissingTenantError, Tenants
 from sluiceway.schemas import DATES_AS_TEXT, SOURCE_TABLES, TENANT_OWN_TABLES
-from sluiceway.sources.database import Connection, read_database_table
+from sluiceway.sources.database import (
+    Connection,
+    read_database_table,
+    read_together,
+    small_databases,
+)
 from sluiceway.sources.tables import read_table, read_tables
 from sluiceway.sources.tenant_copies import DATABASE_PREFIX, read_copies, tenants_with_copies
 from sluiceway.workspace import new_folder
@@ -27,6 +32,7 @@ from sluiceway.workspace import new_folder
 logger = logging.getLogger(__name__)
 
 _DATABASES_PER_GROUP = 256
+_DATABASES_PER_STATEMENT = 24
 
 
 class Fetched(NamedTuple):
@@ -102,7 +108,9 @@ class DatabaseOrigin:
     A shared database does the filtering by tenant and day, and sends only the columns that are
     used. The tenants' own databases are landed in the shared folder, ``databases_at_once`` at a
     time, and read from there as one scan. So no plan grows with the number of tenants, the number
-    of connections is bounded, and a database that fails at any point fails alone.
+    of connections is bounded, and a database that fails at any point fails alone. Small databases
+    share a statement, since a job for each would cost more than its rows; if that statement fails,
+    they are read one by one.
     """
 
     connections: Mapping[str, Connection]
@@ -128,8 +136,10 @@ class DatabaseOrigin:
         storage.make_folder(spark, folder)
         with ThreadPoolExecutor(self.databases_at_once) as pool:
             while group:
-                landed = pool.map(partial(self._land, spark, table, tenants, folder), group)
-                unreadable += [database.fi_id for database, done in zip(group, landed) if not done]
+                land_small = partial(self._land_small, spark, table, tenants, folder)
+                rest = [one for left in pool.map(land_small, self._batches(group)) for one in left]
+                landed = pool.map(partial(self._land, spark, table, tenants, folder), rest)
+                unreadable += [database.fi_id for database, done in zip(rest, landed) if not done]
                 group = list(islice(waiting, _DATABASES_PER_GROUP))
         reader = spark.read.schema(SOURCE_TABLES[table])
         return Fetched(reader.parquet(folder, recursiveFileLookup=True), unreadable)
@@ -146,6 +156,30 @@ class DatabaseOrigin:
         connection, schema = self.connections[cluster], SOURCE_TABLES[table]
         return read_database_table(spark, connection, name, table, schema, chosen, DATES_AS_TEXT)
 
+    def _batches(self, databases: Sequence[Row]) -> Iterator[list[Row]]:
+        """Databases of one cluster each, few enough at a time to keep all connections busy."""
+        size = min(max(len(databases) // self.databases_at_once, 1), _DATABASES_PER_STATEMENT)
+        for cluster in {database.source_cluster for database in databases}:
+            hosted = [database for database in databases if database.source_cluster == cluster]
+            yield from (hosted[at : at + size] for at in range(0, len(hosted), size))
+
+    def _land_small(
+        self, spark: SparkSession, table: str, tenants: Tenants, folder: str, batch: list[Row]
+    ) -> list[Row]:
+        """Land the small databases of a batch together, and return those still to be landed."""
+        if len(batch) == 1:
+            return batch
+        connection, schema = self.connections[batch[0].source_cluster], SOURCE_TABLES[table]
+        chosen = {name: tenants if only is None else only for _, name, only in batch}
+        try:
+            if small := small_databases(spark, connection, chosen, table):
+                rows = read_together(spark, connection, small, table, schema, DATES_AS_TEXT)
+                rows.write.parquet(f"{folder}/{uuid4().hex}")
+        except (Py4JJavaError, PySparkException):
+            logger.warning("Cannot read %s from %d databases together", table, len(batch))
+            return batch
+        return [database for database in batch if database.source_database not in small]
+
     def _land(
         self, spark: SparkSession, table: str, tenants: Tenants, folder: str, database: Row
     ) -> bool:

@@ -13,6 +13,7 @@ from sluiceway.jobs import JOBS
 from sluiceway.operators.tenants import MissingTenantError
 from sluiceway.schemas import SOURCE_TABLES, schema_of
 from sluiceway.sources.database import Connection, read_database_table
+from sluiceway.sources.origins import DatabaseOrigin
 from sluiceway.sources.sql import run_query
 from sluiceway.sources.tables import land_table, read_table
 from sluiceway.sources.tenant_copies import read_copies
@@ -75,6 +76,29 @@ def test_dates_that_may_be_zero_are_fetched_as_text(spark, url):
     assert values(rows) == [(None,), ("2019-03-05",)]
 
 
+def test_small_databases_share_a_read_but_fail_alone(spark):
+    url, sizes = new_database(spark), {1: 2, 2: 0, 3: 5, 4: 20}
+    columns = "prospect_key VARCHAR(9), customer_key CLOB, fi_id BIGINT, data_load_date TIMESTAMP"
+    links = [(tenant, f"p{n:02}") for tenant, size in sizes.items() for n in range(size)]
+    for tenant in sizes:
+        rows = ", ".join(["(99, 'stray')", *(str(link) for link in links if link[0] == tenant)])
+        table = f"fi_{tenant}.{MAPPING}"
+        execute(spark, url, f"CREATE TABLE {table} ({columns})")
+        execute(spark, url, f"INSERT INTO {table} (fi_id, prospect_key) VALUES {rows}")
+    origin = DatabaseOrigin({"main": Connection(url, rows_per_piece=10)}, databases_at_once=1)
+    wanted = spark.range(1, 6).selectExpr(
+        "id AS fi_id", "'main' AS source_cluster", "'fi_' || id AS source_database"
+    )
+
+    rows, unreadable = origin.read(MAPPING, wanted.where("fi_id < 5"), None)
+    assert (values(rows, "fi_id", "prospect_key"), unreadable) == (links, [])
+    pieces = rows.groupBy("_metadata.file_path").agg(F.sort_array(F.collect_set("fi_id")))
+    assert sorted(tenants for _, tenants in pieces.collect()) == [[1, 3], [4], [4]]
+
+    rows, unreadable = origin.read(MAPPING, wanted, None)
+    assert (values(rows, "fi_id", "prospect_key"), unreadable) == (links, [5])
+
+
 def test_names_cannot_carry_sql(spark, url):
     with pytest.raises(ValueError, match="identifier"):
         read_database_table(spark, Connection(url), "fi_1; DROP TABLE x", "prospects", PROSPECTS)
